@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dexloom.functions.amounts import AMOUNT, total
 from dexloom.functions.clock import utc_day
 from dexloom.operators import graphs
-from dexloom.operators.frames import first_per_key, lookup
+from dexloom.operators.frames import first_per_key, lookup, union_all
 from dexloom.sources.scratch import materialize
 from dexloom.sources.tables import Tables
 
@@ -42,19 +42,23 @@ def network_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             fees.alias("fees"),
         )
     )
+    grains = per_sender.selectExpr(
+        "*",
+        """stack(3, 'day_type', string(day), type, 'day', string(day), 'all', 'total', 'all', 'all')
+        AS (grain, event_day, msg_type)""",
+    )
+    # Unlike a rollup, this gives an overall row even when there are no messages.
+    overall = spark.sql("SELECT 'total' AS grain, 'all' AS event_day, 'all' AS msg_type")
     return (
-        per_sender.rollup("day", "type")
+        union_all([grains, overall])
+        .groupBy(*overall.columns)
         .agg(
-            F.expr("array('day_type', 'day', 'total')[grouping(day) + grouping(type)] AS grain"),
-            F.expr("coalesce(string(day), 'all') AS event_day"),
-            F.expr("coalesce(type, 'all') AS msg_type"),
-            F.sum("messages").alias("messages"),
-            F.sum("bounced").alias("bounced_messages"),
+            total("messages").alias("messages"),
+            total("bounced").alias("bounced_messages"),
             F.count_distinct("sender").alias("senders"),
-            F.sum("value").alias("total_value"),
-            F.sum("fees").alias("total_fees"),
+            total("value").alias("total_value"),
+            total("fees").alias("total_fees"),
         )
-        .drop("day", "type")
     )
 
 

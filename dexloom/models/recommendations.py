@@ -57,9 +57,10 @@ def _neighbours(touches: DataFrame) -> DataFrame:
 
 def suggest(history: DataFrame, count: int = 5) -> DataFrame:
     """For each sender of these swaps, the `count` best-scored tokens that they have not touched."""
+    history = history.dropna(subset=["sender", "created_at"]).withColumnRenamed("sender", "trader")
     touches, all_touches = scratch.materialize_counted(
-        trades.token_sides(history.dropna(subset=["sender", "created_at"]))
-        .groupBy(F.col("sender").alias("trader"), "token")
+        trades.token_sides(history)
+        .groupBy("trader", "token")
         .agg(F.min("created_at").alias("first_at"))
     )
     popularity, neighbours = run_together(
@@ -67,7 +68,8 @@ def suggest(history: DataFrame, count: int = 5) -> DataFrame:
         lambda: scratch.materialize(_popularity(touches, all_touches)),
         lambda: scratch.materialize(_neighbours(touches)),
     )
-    traders = touches.groupBy("trader").agg(F.count("*").alias("touched"))
+    tokenless = history.where("src_token IS NULL AND dst_token IS NULL").select("trader")
+    traders = union_all([touches, tokenless]).groupBy("trader").agg(F.expr("count(token) AS touched"))
     voted = touches.join(neighbours, "token").selectExpr("trader", "neighbour AS token", "vote")
     # A token without a vote scores by popularity alone, so the best of those are within this reach.
     popular = (

@@ -5,7 +5,7 @@ only what it lacks, so running a batch again completes whatever a stop left undo
 """
 
 from collections.abc import Collection
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
 
 
-class Target(Enum):
+class Target(StrEnum):
     """A table that indexing can fill."""
 
     MESSAGES = "messages"

@@ -66,16 +66,24 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select(F.encode("body", "UTF-8").alias("value"))
 
 
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_feed(spark: SparkSession, location: str) -> DataFrame:
-    """A stream of feed records: (seq, received_at, body).
+    """The feed records (seq, received_at, body) in a `<name>.parquet` table or a queue folder."""
+    if _is_table(location):
+        return spark.read.schema(schemas.FEED).parquet(location)
+    return FolderQueue(spark, location, schemas.FEED).read()
 
-    `location` is `kafka://servers/topic`, a table whose name ends in `.parquet`, or a queue folder.
-    """
+
+def stream_feed(spark: SparkSession, location: str) -> DataFrame:
+    """Like `read_feed` but as a stream, which may also come from `kafka://servers/topic`."""
     url = urlsplit(location)
     if url.scheme == "kafka":
         options = {"kafka.bootstrap.servers": url.netloc, "subscribe": url.path.strip("/")}
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
-    if location.rstrip("/").endswith(".parquet"):
+    if _is_table(location):
         return stream_parquet(spark, location, schemas.FEED)
     return FolderQueue(spark, location, schemas.FEED).stream()
 
