@@ -7,7 +7,7 @@ from dexloom.config import MARKET, PERIOD_BUILDS, Market
 from dexloom.functions.amounts import whole_tokens
 from dexloom.functions.clock import utc_day
 from dexloom.operators import rating_series, similarity, trades
-from dexloom.operators.spans import window_spans
+from dexloom.operators.spans import totals_per_build, window_spans
 from dexloom.sources.scratch import materialize
 from dexloom.sources.tables import Tables
 
@@ -23,9 +23,9 @@ def approx_active_traders(
     The error happens to be zero: counting the spans in which a trader is present costs less than
     merging 72 sketches for every token and build.
     """
-    spans = window_spans(Tables(spark, data_dir).swaps, builds, market)
-    return rating_series.active_traders(spans, builds.step).selectExpr(
-        "timestamp_seconds(build) AS build_time", "token", "traders AS active_traders"
+    presence = rating_series.presence(window_spans(Tables(spark, data_dir).swaps, builds, market))
+    return totals_per_build(presence, ["token"], builds.step).selectExpr(
+        "timestamp_seconds(build) AS build_time", "token", "spans AS active_traders"
     )
 
 

@@ -47,24 +47,25 @@ def round_trip_swaps(spark: SparkSession, data_dir: str, within_seconds: int = H
     """Swaps that their trader undid soon after, to within 1%, which inflates a token's volume.
 
     A bot may trade one pair back and forth all day, so swaps are never compared pairwise. Possible
-    returns are indexed by *band*, a range of amounts narrower than the tolerance. Within a band,
-    some return of a minute fits exactly if the minute's smallest or largest one does. A swap thus
-    reads one summary of the next hour, and then the contenders of two minutes: its own, and the
-    first later one that fits.
+    returns are indexed by *lane*, a trader's way through a pair, and by *band*, a range of amounts
+    narrower than the tolerance. Within a band, some return of a minute fits exactly if the minute's
+    smallest or largest one does. A swap thus reads one summary of the next hour's minutes, and then
+    the contenders of two of them: its own, and the first later one that fits.
     """
     swaps = Tables(spark, data_dir).swaps.where(
         """sender IS NOT NULL AND created_at IS NOT NULL
         AND src_token <> dst_token AND src_amount > 0 AND dst_amount > 0"""
     )
-    lane = ["trader", "token", "other", "band"]
-    returns = materialize(_contenders(swaps, lane))
+    returns = materialize(_contenders(swaps))
 
     reach = within_seconds + MINUTE
-    minutes = returns.groupBy(*lane, "minute").agg(F.min("sold").alias("low"), F.max("sold").alias("high"))
     own_period = round_down(F.col("minute"), reach)
     summaries = (
-        minutes.withColumn("period", F.explode(F.array(own_period, own_period - reach)))
-        .groupBy(*lane, "period")
+        returns.groupBy("lane", "band", "minute")
+        .agg(F.min("sold").alias("low"), F.max("sold").alias("high"))
+        .withColumn("period", F.explode(F.array(own_period, own_period - reach)))
+        .repartition("lane", "band", "period")
+        .groupBy("lane", "band", "period")
         .agg(F.collect_list(F.struct("minute", "low", "high")).alias("minutes"))
     )
 
@@ -76,12 +77,11 @@ def round_trip_swaps(spark: SparkSession, data_dir: str, within_seconds: int = H
             AND bought - m.high <= tolerance AND m.low - bought <= tolerance)).minute"""
     )
     probes = (
-        swaps.selectExpr(
+        swaps.withColumn("lane", _lane("dst_token", "src_token"))
+        .selectExpr(
             "id",
             "created_at",
-            "sender AS trader",
-            "dst_token AS token",
-            "src_token AS other",
+            "lane",
             "src_amount AS paid",
             "dst_amount AS bought",
             "floor(dst_amount * 0.01) AS tolerance",
@@ -89,46 +89,47 @@ def round_trip_swaps(spark: SparkSession, data_dir: str, within_seconds: int = H
         .withColumn("band", F.explode(bands))
         .withColumn("period", round_down(own_minute, reach))
     )
-    held = F.col("returned_at") - F.col("created_at")
     return (
-        lookup(probes, summaries, [*lane, "period"])
+        lookup(probes, summaries, ["lane", "band", "period"])
         .withColumn("minute", F.explode(F.array(own_minute, first_later_fit)))
-        .join(returns, [*lane, "minute"])
-        .where(held.between(1, within_seconds))
+        .join(returns, ["lane", "band", "minute"])
+        .withColumn("held_seconds", F.col("returned_at") - F.col("created_at"))
+        .where(F.col("held_seconds").between(1, within_seconds))
         .where("sold - bought <= tolerance AND bought - sold <= tolerance")
         .groupBy("id", "trader", "token")
-        .agg(F.min(F.struct(held.alias("held"), "return_id", F.expr("got - paid AS net"))).alias("first"))
-        .selectExpr(
-            "id",
-            "first.return_id",
-            "trader",
-            "token",
-            "first.held AS held_seconds",
-            "first.net AS net_amount",
-        )
+        .agg(F.expr("min(struct(held_seconds, return_id, got - paid AS net_amount)) AS back"))
+        .select("id", "back.return_id", "trader", "token", "back.held_seconds", "back.net_amount")
     )
 
 
+def _lane(token: str, other: str) -> Column:
+    """A digest of the trader and two tokens, a sixth as long to shuffle as the three addresses."""
+    return F.unhex(F.sha2(F.to_json(F.array("sender", token, other)), 256))
+
+
 def _band(amount: Column) -> Column:
     return F.floor(F.log(amount) / math.log(1.02))
 
 
-def _contenders(swaps: DataFrame, lane: list[str]) -> DataFrame:
-    """The swaps that can be the first fitting return of their second and band.
+def _contenders(swaps: DataFrame) -> DataFrame:
+    """The swaps that can be the first fitting return of their lane, band and second.
 
     Those are the ones that sell less, or more, than all with a smaller id. Ids are hashes, so of n
     swaps in one second only about 2 ln(n) remain.
     """
-    returns = swaps.selectExpr(
-        "sender AS trader",
-        "src_token AS token",
-        "dst_token AS other",
-        "id AS return_id",
-        "created_at AS returned_at",
-        "src_amount AS sold",
-        "dst_amount AS got",
-    ).withColumns({"band": _band(as_double("sold")), "minute": round_down(F.col("returned_at"), MINUTE)})
-    before = Window.partitionBy(*lane, "returned_at").orderBy("return_id").rowsBetween(*EARLIER_ROWS)
+    returns = swaps.select(
+        _lane("src_token", "dst_token").alias("lane"),
+        _band(as_double("src_amount")).alias("band"),
+        round_down(F.col("created_at"), MINUTE).alias("minute"),
+        F.col("created_at").alias("returned_at"),
+        F.col("id").alias("return_id"),
+        F.col("sender").alias("trader"),
+        F.col("src_token").alias("token"),
+        F.col("src_amount").alias("sold"),
+        F.col("dst_amount").alias("got"),
+    )
+    same_second = Window.partitionBy("lane", "band", "returned_at")
+    before = same_second.orderBy("return_id").rowsBetween(*EARLIER_ROWS)
     is_covered = F.col("sold").between(F.min("sold").over(before), F.max("sold").over(before))
     return returns.withColumn("covered", is_covered).where("covered IS NOT TRUE").drop("covered")
 

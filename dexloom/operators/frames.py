@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 50 MB of 64-digit ids.
-MAX_BROADCAST_KEYS = 500_000
+# As a hash table of 64-bit numbers, this many take about 130 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,6 +20,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Before costly work on each row, deal a small input out to all cores.
+
+    A batch of one file, one row group or one topic partition would otherwise keep a single core
+    busy. An input with more splits than cores is large, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with null where one lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -38,14 +48,17 @@ def lookup(
 
 
 def narrow_to(table: DataFrame, keys: DataFrame, size: int | None) -> DataFrame:
-    """Before a join with a small batch, drop a large table's other keys while it is scanned.
+    """Before a join with a batch, drop nearly all other keys of a large table as it is scanned.
 
-    `size` is a known upper bound on the rows of `keys`. If there is none, or it is too large to
-    broadcast, the table is returned whole and the join that follows does the work by shuffling.
+    Only the keys' hashes are broadcast, and the join that follows drops any chance match. `size` is
+    a known upper bound on the rows of `keys`. If there is none, or it is too large to broadcast,
+    the table is returned whole and that join does all the work by shuffling.
     """
     if size is None or size > MAX_BROADCAST_KEYS:
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias("_hash")))
+    return table.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -4,8 +4,9 @@ A window partitioned by pool would sort a busy pool's whole history in one task.
 rows are cut into slices along their order and the slices are sorted independently. Only one or two
 rows per slice meet in a per-key window that carries values across the borders.
 
-The slice width never changes a result. It is read from the session's `spark.dexloom.sliceSeconds`:
-lower it if a slice of the hottest key is too much for a task.
+The slice width never changes a result. By default a day has as many slices as the session has
+shuffle partitions, so slices narrow as the cluster and its data grow. The session's
+`spark.dexloom.sliceSeconds` sets another width.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dexloom.config import DAY
 from dexloom.functions.amounts import as_double, or_zero
 from dexloom.operators.frames import union_all
 
 SLICE_SECONDS = "spark.dexloom.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 300
 BANDS_PER_DOUBLING = 16
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -26,7 +27,10 @@ ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 def slice_seconds(rows: DataFrame) -> int:
     """The width of a time slice in the session of these rows."""
-    return int(rows.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS)))
+    conf = rows.sparkSession.conf
+    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    spread_over_all = DAY // int(partitions or conf.get("spark.sql.shuffle.partitions"))
+    return int(conf.get(SLICE_SECONDS, None) or max(spread_over_all, 1))
 
 
 def time_slice(rows: DataFrame, seconds: str) -> Column:
@@ -44,8 +48,10 @@ def with_neighbours(
     """
     row = F.struct(*(name for name in rows.columns if name not in keys))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    # With an explicit shuffle, the inner rows and the border rows below are read from the same one.
     linked = (
         rows.withColumn("_slice", time_slice(rows, order[0]) if slice_by is None else slice_by)
+        .repartition(*keys, "_slice")
         .withColumns({"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)})
         .drop("_slice")
     )
@@ -140,15 +146,19 @@ def with_running_sum(
 
 
 def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `rank` of each distinct `value` of a key: largest first, nulls before all, with gaps.
+    """The `rank` of each distinct `value` of a key: largest first, nulls before all, with gaps."""
+    return ranks_of_ties(rows.groupBy(*keys, value).count(), keys, value, "count")
 
-    Ties are counted before anything is sorted, and the distinct values are sliced by magnitude.
+
+def ranks_of_ties(ties: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Like `descending_ranks`, from the `count` of rows that hold each distinct value.
+
+    Only the distinct values are sorted, and they are sliced by magnitude.
     """
-    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
     size = as_double(value)
     band = F.coalesce(
         -F.signum(size) * F.floor(F.log2(1 + F.abs(size)) * BANDS_PER_DOUBLING),
         F.lit(float("-inf")),
     )
-    counted = with_running_sum(ties, keys, band, [F.desc(value)], "_ties", "_through")
-    return counted.select(*keys, value, F.expr("_through - _ties + 1").alias("rank"))
+    counted = with_running_sum(ties, keys, band, [F.desc(value)], count, "_through")
+    return counted.select(*keys, value, (F.col("_through") - F.col(count) + 1).alias("rank"))

@@ -1,62 +1,95 @@
-"""The figures behind the token rating for many builds, in one pass over the swaps.
+"""The token rating of many builds, in one pass over the swaps.
 
 Consecutive builds share nearly all of their window, so each swap becomes a span of builds instead
-of being read once per build. The result equals `rating.token_figures` at every build.
+of being read once per build. A token's figures are spans as well, and turn into one row per build
+only as they meet their ranks. The result equals `rating.rating` at every build.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexloom.config import Market
-from dexloom.operators import prices, rating, trades
-from dexloom.operators.ordered import EARLIER_ROWS
-from dexloom.operators.spans import totals_per_build, window_spans, without_overlap
+from dexloom.operators import prices, rating, spans, trades
+from dexloom.operators.frames import union_all
+from dexloom.operators.ordered import EARLIER_ROWS, ranks_of_ties
 from dexloom.sources.scratch import materialize
 
+# A sum of nulls must stay null, so each native amount goes with a count of the legs that have one.
+_SUMS = ("valued", "native", "recent_valued", "recent_native", "recent_token")
 _NEVER = 2**62
 
 
-def token_figures(
-    swaps: DataFrame, builds: range, market: Market, known_from: Column | None = None
+def ratings(
+    swaps: DataFrame,
+    tokens: DataFrame,
+    builds: range,
+    market: Market,
+    known_from: Column | None = None,
 ) -> DataFrame:
-    """The figures of every build and token. `known_from` hides a swap from builds before it."""
-    spans = window_spans(swaps, builds, market, known_from)
-    quotes = materialize(_quotes(spans, builds.step, market))
-    parts = (
-        quotes,
-        _indirect_legs(spans, quotes.where("is_significant"), market),
-        active_traders(spans, builds.step),
+    """Rows of the rating history. `known_from` hides a swap from the builds before it."""
+    step = builds.step
+    seen = spans.window_spans(swaps, builds, market, known_from)
+    figures = materialize(_figures(seen, step, market))
+    ties = spans.totals_per_build(figures, ["market_volume"], step)
+    ranks = ranks_of_ties(ties, ["build"], "market_volume", "spans").selectExpr(
+        "market_volume", "rank AS market_volume_rank", "build AS opens", f"build + {step} AS closes"
     )
-    build_time = F.timestamp_seconds("build")
-    return rating.combine(*(part.withColumn("build_time", build_time) for part in parts), market)
+    candidates = rating.candidates(figures, tokens, market)
+    ranked = spans.overlaps(candidates, ranks, "market_volume", step)
+    return rating.listed(ranked.withColumn("build_time", F.timestamp_seconds("opens")), market)
 
 
-def active_traders(spans: DataFrame, step: int) -> DataFrame:
-    """Per `token` and `build`, the exact number of distinct `traders`, where there is any."""
-    visits = trades.token_sides(spans.where("sender IS NOT NULL"))
-    presence = without_overlap(visits, ["token", "sender"])
-    return totals_per_build(presence, ["token"], step).withColumnRenamed("spans", "traders")
+def presence(seen: DataFrame) -> DataFrame:
+    """The disjoint spans in which a `sender` counts among the traders of a `token`."""
+    visits = trades.token_sides(seen.where("sender IS NOT NULL"))
+    return spans.without_overlap(visits, ["token", "sender"])
 
 
-def _quotes(spans: DataFrame, step: int, market: Market) -> DataFrame:
-    """Per token and build, what `prices.quotes` gives for that build's window.
+def _figures(seen: DataFrame, step: int, market: Market) -> DataFrame:
+    """Each token's price, volume and traders, as spans of the builds in which it has legs."""
+    direct = materialize(_direct_sums(seen, market))
+    significant = _quoted(direct, market).where("is_significant")
+    by_other = significant.selectExpr("token AS other_token", "opens", "closes", "price_raw")
+    # Legs are rounded one by one at each price, so they cannot be summed before they are valued.
+    priced = spans.overlaps(
+        trades.cross_legs(seen, market), spans.fused(by_other, ["other_token"]), "other_token", step
+    )
+    indirect = (
+        trades.valued(priced)
+        .groupBy("token", "opens", "closes")
+        .agg(F.count("amount_native").alias("valued"), F.sum("amount_native").alias("native"))
+    )
+    traders = presence(seen).selectExpr("token", "opens", "closes", "1 AS traders")
+    sums = spans.levels(union_all([direct, indirect, traders]), ["token"], [*_SUMS, "traders"])
+    figures = _quoted(sums.where("spans > traders"), market).selectExpr(
+        "token",
+        "opens",
+        "closes",
+        "is_priced",
+        "price_raw",
+        "direct_volume AS market_volume",
+        "traders AS active_traders_24",
+    )
+    return spans.fused(figures, ["token"])
+
+
+def _quoted(sums: DataFrame, market: Market) -> DataFrame:
+    amounts = {
+        "amount_native": F.expr("if(valued > 0, native, NULL)"),
+        "recent_native": F.expr("if(recent_valued > 0, recent_native, NULL)"),
+    }
+    return prices.with_quote(sums.withColumns(amounts), market)
+
+
+def _direct_sums(seen: DataFrame, market: Market) -> DataFrame:
+    """The `_SUMS` of each token's direct legs, as disjoint spans.
 
     The legs of one second count towards the volume for their whole span, and towards the price
     until newer legs displace them.
     """
-    seconds = (
-        trades.direct_legs(spans, market)
-        .groupBy("token", "direction", "created_at", "opens", "closes")
-        .agg(
-            F.count("*").alias("legs"),
-            F.count("amount_native").alias("valued"),
-            F.sum("amount_native").alias("native"),
-            F.sum("amount_token").alias("amount_token"),
-        )
-        .repartition("token")
-    )
+    seconds = _seconds(trades.direct_legs(seen, market), market.price_trades)
     phases = (
-        _with_displacement(seconds, market.price_trades)
+        _with_displacement(seconds.repartition("token"), market.price_trades)
         .selectExpr("*", "explode(array(true, false)) AS is_recent")
         .selectExpr(
             "token",
@@ -70,15 +103,30 @@ def _quotes(spans: DataFrame, step: int, market: Market) -> DataFrame:
         )
         .where("opens < closes")
     )
-    measures = ["valued", "native", "recent_valued", "recent_native", "recent_token"]
-    sums = totals_per_build(phases, ["token"], step, measures).selectExpr(
-        "token",
-        "build",
-        "if(valued > 0, native, NULL) AS amount_native",
-        "if(recent_valued > 0, recent_native, NULL) AS recent_native",
-        "recent_token",
+    return spans.levels(phases, ["token"], _SUMS)
+
+
+def _seconds(direct: DataFrame, price_trades: int) -> DataFrame:
+    """Direct legs summed per second, and those that can never set a price summed per span.
+
+    Of the legs with the same span only the newest seconds matter on their own, so the busiest token
+    keeps a handful of rows per span.
+    """
+    span = ["token", "direction", "opens", "closes"]
+    newest_first = Window.partitionBy(*span).orderBy(F.desc("created_at"))
+    sums = {
+        "legs": F.count("*"),
+        "valued": F.count("amount_native"),
+        "native": F.sum("amount_native"),
+        "amount_token": F.sum("amount_token"),
+    }
+    return (
+        direct.groupBy(*span, "created_at")
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .withColumn("place", F.least(F.row_number().over(newest_first), F.lit(price_trades + 1)))
+        .groupBy(*span, "place")
+        .agg(F.max("created_at").alias("created_at"), *(F.sum(name).alias(name) for name in sums))
     )
-    return prices.with_quote(sums, market).drop("direct_volume")
 
 
 def _with_displacement(seconds: DataFrame, price_trades: int) -> DataFrame:
@@ -101,22 +149,3 @@ def _with_displacement(seconds: DataFrame, price_trades: int) -> DataFrame:
     same_second = Window.partitionBy("token", "direction", "_age")
     displaced = F.max(f"_sees_{price_trades}").over(same_second)
     return rows.withColumn("displaced", F.least(F.greatest(displaced, "opens"), "closes"))
-
-
-def _indirect_legs(spans: DataFrame, significant: DataFrame, market: Market) -> DataFrame:
-    """Each indirect leg once per build that can value it.
-
-    Legs are rounded one by one at each build's price, so they cannot be summed beforehand. Joining
-    on window-sized periods shuffles a leg twice at most; it fans out only inside the join.
-    """
-
-    def period(time: Column) -> Column:
-        return F.floor(time / market.window_seconds)
-
-    periods = F.sequence(period(F.col("opens")), period(F.col("closes") - 1))
-    legs = trades.cross_legs(spans, market).withColumn("_period", F.explode(periods))
-    by_other = significant.selectExpr("token AS other_token", "build", "price_raw")
-    priced = legs.join(
-        by_other.withColumn("_period", period(F.col("build"))), ["other_token", "_period"]
-    )
-    return trades.valued(priced.where("opens <= build AND build < closes"))

@@ -20,8 +20,12 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
     Sets meet in buckets, are screened by their signatures, and only the survivors are intersected.
     """
-    members = materialize(members.distinct())
-    sets = materialize(_signatures(members).where(F.col("size") >= min_size))
+    members = members.distinct()
+    large_enough = members.groupBy("owner").count().where(F.col("count") >= min_size)
+    # With a set's members side by side, its minima are found before anything is shuffled again.
+    by_set = lookup(members, large_enough, "owner", "left_semi").hint("rebalance", "owner")
+    members = materialize(by_set)
+    sets = materialize(_signatures(members))
     agreement = F.expr("size(array_intersect(signature_a, signature_b))") / (BANDS * BINS)
     likely = (
         _bucket_mates(sets)
@@ -76,5 +80,6 @@ def _bucket_mates(sets: DataFrame) -> DataFrame:
         "tiles", F.ceil(F.col("count") / SETS_PER_TILE)
     )
     in_one_tile = shared.selectExpr("owner AS a", "bucket", "pmod(xxhash64(owner), tiles) AS tile")
-    in_all_tiles = shared.selectExpr("owner AS b", "bucket", "explode(sequence(0, tiles - 1)) AS tile")
-    return in_one_tile.join(in_all_tiles, ["bucket", "tile"]).where("a < b").select("a", "b").distinct()
+    every_tile = "explode(sequence(0, tiles - 1)) AS tile"
+    met = in_one_tile.join(shared.selectExpr("owner AS b", "bucket", every_tile), ["bucket", "tile"])
+    return met.where("a < b").select("a", "b").distinct()

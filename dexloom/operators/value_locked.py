@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.config import Market
 from dexloom.functions.amounts import as_double, round_to_amount, whole_tokens
 from dexloom.functions.clock import first_second_from, moment, round_up
-from dexloom.operators import pools, prices
-from dexloom.operators.frames import last_per_key, lookup
+from dexloom.operators import pools, prices, spans
+from dexloom.operators.frames import last_per_key, lookup, union_all
+from dexloom.sources.scratch import materialize
 
 
 def with_token_details(balances: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -45,9 +46,37 @@ def with_native_slots(held: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def side_values(
-    held: DataFrame, known_prices: DataFrame, market: Market, per: Sequence[str] = ()
-) -> DataFrame:
+def _sides(held: DataFrame, market: Market) -> DataFrame:
+    """Two rows per pool, each with its `slot` and that slot's `token`."""
+    return with_native_slots(held, market).selectExpr(
+        "*",
+        "native0 OR native1 AS in_native_pool",
+        "posexplode(array(token0, token1)) AS (slot, token)",
+    )
+
+
+def _valued(priced_sides: DataFrame) -> DataFrame:
+    """Add each side's `tvl_native`, and the `token_tvl` of all slots that hold its token."""
+    native_reserve = F.greatest(
+        F.when(F.col("native0"), whole_tokens("reserve0", "token0_decimals")),
+        F.when(F.col("native1"), whole_tokens("reserve1", "token1_decimals")),
+    )
+
+    def value_of(slot: int) -> Column:
+        reserve, decimals = as_double(f"reserve{slot}"), f"token{slot}_decimals"
+        at_prices = (whole_tokens(reserve * F.col(p), decimals) for p in ("low_price", "high_price"))
+        by_price = F.rint(F.greatest(*at_prices))
+        return F.when(F.col("in_native_pool"), native_reserve).otherwise(by_price)
+
+    values = priced_sides.withColumns({"_value0": value_of(0), "_value1": value_of(1)})
+    return values.selectExpr(
+        *priced_sides.columns,
+        "if(slot = 0, _value0, _value1) AS tvl_native",
+        "if(token0 = token1, greatest(_value0, _value1), tvl_native) AS token_tvl",
+    )
+
+
+def side_values(held: DataFrame, known_prices: DataFrame, market: Market) -> DataFrame:
     """One row per pool and slot, with its `token`, `tvl_native` and `in_native_pool`.
 
     The two sides of a pool are worth the same, so in a pool with the native token both count as
@@ -57,39 +86,15 @@ def side_values(
     Args:
         held: Pools in the columns of `reserves`.
         known_prices: Prices in the columns of `prices.last_known`.
-        per: Further columns on which the two must agree.
     """
-    native_reserve = F.greatest(
-        F.when(F.col("native0"), whole_tokens("reserve0", "token0_decimals")),
-        F.when(F.col("native1"), whole_tokens("reserve1", "token1_decimals")),
-    )
-    sides = with_native_slots(held, market).select(
-        *per,
-        "id",
-        F.expr("native0 OR native1 AS in_native_pool"),
-        native_reserve.alias("native_reserve"),
-        F.expr(
-            """inline(array(
-                struct(token0 AS token, reserve0 AS reserve, token0_decimals AS decimals),
-                struct(token1 AS token, reserve1 AS reserve, token1_decimals AS decimals)))"""
-        ),
-    )
-
-    def at(price: str) -> Column:
-        return F.rint(whole_tokens(as_double("reserve") * F.col(price), "decimals"))
-
-    value = F.when(F.col("in_native_pool"), F.col("native_reserve")).otherwise(
-        F.greatest(at("low_price"), at("high_price"))
-    )
     by_token = known_prices.withColumnRenamed("address", "token")
-    return lookup(sides, by_token, [*per, "token"], "left").select(
-        *per, "id", "token", "in_native_pool", value.alias("tvl_native")
-    )
+    return _valued(lookup(_sides(held, market), by_token, "token", "left"))
 
 
-def per_pool_token(sides: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def per_pool_token(sides: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """One row per pool and token. A token that fills both slots counts with its larger side."""
-    return sides.groupBy(*per, "id", "token").agg(F.max("tvl_native").alias("tvl_native"))
+    distinct = sides.where("slot = 0 OR token0 <> token1")
+    return distinct.selectExpr(*kept, "id", "token", "token_tvl AS tvl_native")
 
 
 def current(held: DataFrame, history: DataFrame, market: Market) -> DataFrame:
@@ -97,14 +102,10 @@ def current(held: DataFrame, history: DataFrame, market: Market) -> DataFrame:
     return per_pool_token(side_values(held, prices.last_known(history), market))
 
 
-def snapshot(values: DataFrame, build_time: Column) -> DataFrame:
-    """Rows of the value-locked history, whose `reserve` is the value in whole native tokens."""
-    return values.select(
-        build_time.alias("build_time"),
-        F.col("id").alias("pool"),
-        "token",
-        round_to_amount(F.col("tvl_native")).alias("reserve"),
-    )
+def snapshot(values: DataFrame) -> DataFrame:
+    """Values as the history keeps them: by `pool`, and as a `reserve` of whole native tokens."""
+    rounded = values.withColumn("tvl_native", round_to_amount(F.col("tvl_native")))
+    return rounded.withColumnsRenamed({"id": "pool", "tvl_native": "reserve"})
 
 
 def series(
@@ -118,39 +119,47 @@ def series(
     """The snapshots of past builds, from the reserves and prices that held at each.
 
     `placed_syncs` come from `pools.in_pool_order`. Syncs and prices are first cut down to the last
-    one before each build, so the busiest pool has no more rows than there are builds.
+    one before each build, so the busiest pool has no more rows than there are builds. A value is
+    worked out once for all the builds in which neither changes.
     """
+    held = with_token_details(_balance_spans(pairs, placed_syncs, builds), tokens)
+    sides = _sides(materialize(held), market)
+    priced = spans.overlaps(
+        sides.where("NOT in_native_pool"), _price_spans(history, builds), "token", builds.step, "left"
+    )
+    valued = _valued(union_all([sides.where("in_native_pool"), priced]))
+    values = snapshot(per_pool_token(valued, ["opens", "closes"]))
+    rows = spans.in_each_build(values, builds.step)
+    return rows.selectExpr("timestamp_seconds(build) AS build_time", "pool", "token", "reserve")
 
-    def first_build(seconds: Column) -> Column:
-        return round_up(F.greatest(seconds, F.lit(builds[0])), builds.step)
 
-    def with_last_build(rows: DataFrame, key: str) -> DataFrame:
-        replaced = F.lead("build").over(Window.partitionBy(key).orderBy("build"))
-        return rows.withColumn("last_build", F.coalesce(replaced - builds.step, F.lit(builds[-1])))
+def _first_build(seconds: Column, builds: range) -> Column:
+    return round_up(F.greatest(seconds, F.lit(builds[0])), builds.step)
 
-    def in_each_build(rows: DataFrame) -> DataFrame:
-        steady = F.sequence("build", "last_build", F.lit(builds.step))
-        return rows.withColumn("build", F.explode(steady)).drop("last_build")
 
+def _balance_spans(pairs: DataFrame, placed_syncs: DataFrame, builds: range) -> DataFrame:
     reports = placed_syncs.where(F.col("created_at") <= builds[-1]).select(
         "pool",
-        first_build(F.col("created_at")).alias("build"),
+        _first_build(F.col("created_at"), builds).alias("opens"),
         *pools.EVENT_ORDER,
         "reserve0",
         "reserve1",
     )
-    standing = with_last_build(last_per_key(reports, ["pool", "build"], pools.EVENT_ORDER), "pool")
-    balances = standing.withColumn("id", F.col("pool")).join(
-        pairs.select("id", "token0", "token1"), "id"
-    )
+    changes = last_per_key(reports, ["pool", "opens"], pools.EVENT_ORDER)
+    standing = spans.until_replaced(changes.drop(*pools.EVENT_ORDER), ["pool"], builds)
+    return standing.withColumnRenamed("pool", "id").join(pairs.select("id", "token0", "token1"), "id")
+
+
+def _price_spans(history: DataFrame, builds: range) -> DataFrame:
+    """Spans that cover all builds for each priced `token`, with null prices before its first."""
     published = history.where(F.col("build_time") <= moment(builds[-1])).withColumn(
-        "build", first_build(first_second_from("build_time"))
+        "opens", _first_build(first_second_from("build_time"), builds)
     )
-    known_prices = with_last_build(prices.last_known(published, ["address", "build"]), "address")
-    sides = side_values(
-        in_each_build(with_token_details(balances, tokens)),
-        in_each_build(known_prices),
-        market,
-        per=["build"],
+    changes = materialize(prices.last_known(published, ["address", "opens"]).drop("price_time"))
+    unpriced = (
+        changes.groupBy("address")
+        .agg(F.lit(builds[0]).alias("opens"), F.min("opens").alias("closes"))
+        .where("opens < closes")
     )
-    return snapshot(per_pool_token(sides, ["build"]), F.timestamp_seconds("build"))
+    priced = spans.until_replaced(changes, ["address"], builds)
+    return union_all([priced, unpriced]).withColumnRenamed("address", "token")

@@ -10,7 +10,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 
 from dexloom.operators import feed, payloads, pools, tokens
-from dexloom.operators.frames import narrow_to
+from dexloom.operators.frames import narrow_to, spread
 from dexloom.session import run_together
 from dexloom.sources import scratch
 from dexloom.sources.tables import Tables
@@ -36,17 +36,17 @@ def ingest(
 ) -> None:
     """Bring the `targets` up to date with a landed feed, and quarantine what is invalid."""
     with scratch.scope(warehouse.spark):
-        records = scratch.materialize(feed.parse_records(raw_records))
+        records, size = scratch.materialize_counted(feed.parse_records(spread(raw_records, "seq")))
         requests = feed.requests(feed.routed(records))
         steps = [
-            lambda: decode_requests(warehouse, requests, Target.EVENTS in targets),
+            lambda: decode_requests(warehouse, requests, Target.EVENTS in targets, size),
             lambda: warehouse.feed_rejects.insert_absent(feed.rejected(records)),
         ]
         # A sync's pool is the sender of its stored message, so pairs need the messages too.
         if Target.MESSAGES in targets or Target.PAIRS in targets:
-            steps.append(lambda: warehouse.messages.insert_absent(feed.messages(records)))
+            steps.append(lambda: warehouse.messages.insert_absent(feed.messages(records), size))
         decoded, *_ = run_together(warehouse.spark, *steps)
-        store_decoded(warehouse, decoded, targets)
+        store_decoded(warehouse, decoded, targets, size)
 
 
 def decode_requests(

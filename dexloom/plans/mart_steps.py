@@ -14,6 +14,7 @@ from dexloom.plans.views import dex_reserves, dex_swaps
 from dexloom.sources.tables import Tables
 
 _LEG = ("id", "direction", "token", "amount_token", "amount_native")
+_SIDE = ("id", "token", "tvl_native")
 
 
 def _window(spark: SparkSession, data_dir: str, build_time: int) -> DataFrame:
@@ -160,14 +161,14 @@ def classify_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def native_pool_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both slots of each pool with the native token, valued at its native reserve."""
-    return _sides(spark, data_dir).where("in_native_pool").drop("in_native_pool")
+    return _sides(spark, data_dir).where("in_native_pool").select(*_SIDE)
 
 
 def non_native_pool_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both slots of each pool without the native token, valued at the last published prices."""
-    return _sides(spark, data_dir).where("NOT in_native_pool").drop("in_native_pool")
+    return _sides(spark, data_dir).where("NOT in_native_pool").select(*_SIDE)
 
 
 def pool_token_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per pool and token, and whether it rests on a native reserve or on a price."""
-    return value_locked.per_pool_token(_sides(spark, data_dir), per=["in_native_pool"])
+    return value_locked.per_pool_token(_sides(spark, data_dir), kept=["in_native_pool"])

@@ -51,7 +51,7 @@ def build_value_locked(warehouse: Warehouse, build_time: int, market: Market = M
         warehouse.pairs.read(), warehouse.syncs.read(), warehouse.tokens.read()
     )
     values = value_locked.current(held, warehouse.prices(market), market)
-    rows = value_locked.snapshot(values, moment(build_time))
+    rows = value_locked.snapshot(values).withColumn("build_time", moment(build_time))
     warehouse.value_locked.replace(rows, build_time, build_time)
 
 
@@ -89,8 +89,8 @@ def publish_rating_series(
     for stretch in _stretches(builds):
         with scratch.scope(history.spark):
             seen = _seen_by(swaps, stretch[0], stretch[-1], market)
-            figures = rating_series.token_figures(seen, stretch, market, known_from)
-            history.replace(rating.rating(figures, tokens.read(), market), stretch[0], stretch[-1])
+            rows = rating_series.ratings(seen, tokens.read(), stretch, market, known_from)
+            history.replace(rows, stretch[0], stretch[-1])
 
 
 def backfill_ratings(warehouse: Warehouse, builds: range, market: Market = MARKET) -> None:
@@ -101,10 +101,12 @@ def backfill_ratings(warehouse: Warehouse, builds: range, market: Market = MARKE
 def backfill_value_locked(warehouse: Warehouse, builds: range, market: Market = MARKET) -> None:
     """Publish the value locked at many builds, from the reserves and prices that held at each."""
     syncs = pools.in_pool_order(warehouse.syncs.read(), warehouse.messages.read())
-    pairs, tokens, history = warehouse.pairs.read(), warehouse.tokens.read(), warehouse.prices(market)
+    pairs, tokens = warehouse.pairs.read(), warehouse.tokens.read()
+    history = warehouse.prices(market)
     for stretch in _stretches(builds):
-        rows = value_locked.series(pairs, syncs, tokens, history, stretch, market)
-        warehouse.value_locked.replace(rows, stretch[0], stretch[-1])
+        with scratch.scope(warehouse.spark):
+            rows = value_locked.series(pairs, syncs, tokens, history, stretch, market)
+            warehouse.value_locked.replace(rows, stretch[0], stretch[-1])
 
 
 def top_tokens_mart(

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins on random ids need no sort wherever each partition is measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No event is ever too late, so streaming state has no watermark and belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

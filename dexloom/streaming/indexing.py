@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dexloom.config import BUILD_TIME
 from dexloom.operators import feed
+from dexloom.operators.frames import spread
 from dexloom.plans.ingest import decode_requests, store_decoded
 from dexloom.session import run_together
 from dexloom.sources import schemas, scratch
@@ -54,7 +55,10 @@ def start_indexer(
 
     def index(batch: DataFrame) -> None:
         records, measured = scratch.materialize_measured(
-            feed.parse_records(batch), size=F.count("*"), first=F.min("seq"), last=F.max("seq")
+            feed.parse_records(spread(batch, "seq")),
+            size=F.count("*"),
+            first=F.min("seq"),
+            last=F.max("seq"),
         )
         run_together(
             warehouse.spark,
