@@ -67,7 +67,7 @@ def pool_fee_yield(
         F.col("token") == market.native_token
     )
     collected = (
-        pools.with_pool(trades.in_window(tables.swaps, build_time, market), tables.messages)
+        pools.with_pool(tables.window(build_time, market), tables.messages)
         .groupBy("pool", "src_token")
         .agg(F.count("*").alias("swaps"), F.sum(as_double("pool_fee")).alias("fee"))
     )

@@ -13,7 +13,7 @@ from dexloom.catalog import QUERIES
 from dexloom.config import MARKET, Market
 from dexloom.plans import ingest, lookups, maintenance, marts, views
 from dexloom.session import build_session
-from dexloom.sources import schemas, scratch
+from dexloom.sources import schemas, scratch, store
 from dexloom.sources.queues import FolderQueue, read_feed, stream_feed
 from dexloom.sources.services import CallPolicy, HttpClient
 from dexloom.sources.tables import Tables
@@ -39,9 +39,10 @@ def _required(help_text: str, **settings) -> dict:
 
 _OPTIONS = {
     "--warehouse": _required("root folder of the stored tables"),
-    "--seed": {"help": "data folder with earlier tables, which the warehouse continues"},
-    "--lookups": {"help": "data folder where the remote services' answers land"},
-    "--data": _required("folder with one <table>.parquet per table"),
+    "--seed": {"help": "on first use: data folder with earlier tables to continue"},
+    "--lookups": {"help": "on first use: data folder where the services' answers land"},
+    "--data": _required("a warehouse, or a folder with one <table>.parquet per table"),
+    "--table": _required("folder of a table that is updated by key, such as dex_pair"),
     "--feed": _required("a queue folder, a <name>.parquet table, or kafka://servers/topic"),
     "--target": _required("a queue folder or kafka://servers/topic"),
     "--queue": _required("folder of the decode queue"),
@@ -62,7 +63,7 @@ _OPTIONS = {
     "--pool-url": _required("URL of a pool's tokens, with {key} for its address"),
     "--tasks": {"type": int, "default": CallPolicy.tasks, "help": "tasks that call at once"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see `dexloom list`"},
-    "statement": {"help": "Spark SQL over the six views"},
+    "statement": {"help": "Spark SQL over the tables and the six views"},
 }
 _STORE = ("--warehouse", "--seed", "--lookups")
 _BUILD = ("--build-time", "--native-token")
@@ -87,7 +88,7 @@ def _command(name: str, *options: str) -> Callable:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.seed, options.lookups)
+    return Warehouse.open(spark, options.warehouse, options.seed, options.lookups)
 
 
 def _market(options: Options) -> Market:
@@ -234,15 +235,20 @@ def _token_history(spark: SparkSession, options: Options) -> None:
     maintenance.merge_token_versions(warehouse, warehouse.token_answers.read())
 
 
+@_command("superseded", "--table")
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders of a table that a newer full copy has made obsolete."""
+    for folder in store.superseded(spark, options.table):
+        print(folder)
+
+
 @_command("watch-rating", "--first", "--native-token", *_WATCH)
 def _watch_rating(spark: SparkSession, options: Options) -> None:
     """Publish each rating from a stream of swaps as its time passes."""
-    market = _market(options)
-    tokens = Warehouse(spark, options.state, seed_dir=options.data).tokens
+    tables, market = Tables(spark, options.data), _market(options)
     builds = market.builds(options.first, sys.maxsize)
-    publisher = trading.RatingPublisher(tokens, options.state, builds, market)
-    swaps = Tables(spark, options.data).stream("exchange_event")
-    publisher.start(swaps, options.interval).awaitTermination()
+    publisher = trading.RatingPublisher(tables, options.state, builds, market)
+    publisher.start(tables.stream("exchange_event"), options.interval).awaitTermination()
 
 
 @_command("watch-volume", "--native-token", *_WATCH)
@@ -263,15 +269,17 @@ def _watch_sessions(spark: SparkSession, options: Options) -> None:
 @_command("watch-pools", *_WATCH)
 def _watch_pools(spark: SparkSession, options: Options) -> None:
     """Keep each pool's newest reserves."""
-    tables, tracker = Tables(spark, options.data), reserves.PoolTracker(spark, options.state)
-    tracker.start(tables.stream("sync_event"), tables.messages, options.interval).awaitTermination()
+    tables = Tables(spark, options.data)
+    tracker = reserves.PoolTracker(tables, options.state)
+    tracker.start(tables.stream("sync_event"), options.interval).awaitTermination()
 
 
 @_command("watch-drops", *_WATCH)
 def _watch_drops(spark: SparkSession, options: Options) -> None:
     """Keep alerts for pools that lose more than half of their reserves."""
-    tables, watcher = Tables(spark, options.data), reserves.DropWatcher(spark, options.state)
-    watcher.start(tables.stream("sync_event"), tables.messages, options.interval).awaitTermination()
+    tables = Tables(spark, options.data)
+    watcher = reserves.DropWatcher(tables, options.state)
+    watcher.start(tables.stream("sync_event"), options.interval).awaitTermination()
 
 
 @_command("watch-lag", "--feed", "--state", "--interval")
@@ -291,7 +299,8 @@ def _watch_payloads(spark: SparkSession, options: Options) -> None:
 
 @_command("sql", "statement", "--data", *_BUILD, "--output")
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run SQL over the exchange's views."""
+    """Run SQL over the exchange's tables, marts and views."""
+    views.register_tables(spark, options.data)
     views.register_views(spark, options.data, *_build(options))
     _deliver(spark.sql(options.statement), options)
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dexloom.config import DAY
 
+MICROS = 1_000_000
 UNKNOWN_DAY = "unknown"
 
 _EPOCH = date(1970, 1, 1)
-_MICROS = 1_000_000
 
 
 def moment(seconds: int) -> Column:
@@ -20,7 +20,7 @@ def moment(seconds: int) -> Column:
 
 def first_second_from(timestamp: Column | str) -> Column:
     """The first whole epoch second at or after a timestamp."""
-    return F.ceil(F.unix_micros(timestamp) / _MICROS)
+    return F.ceil(F.unix_micros(timestamp) / MICROS)
 
 
 def round_down(seconds: Column, step: int) -> Column:
@@ -56,5 +56,5 @@ def day_labels(first: int, last: int) -> list[str]:
 
 def lag_seconds(received_at: Column | str, created_at: Column) -> Column:
     """Seconds from an event to its arrival, cut toward zero. Negative if it came early."""
-    micros = F.unix_micros(received_at) - created_at.cast("decimal(19,0)") * _MICROS
-    return (micros / _MICROS).try_cast("bigint")
+    micros = F.unix_micros(received_at) - created_at.cast("decimal(19,0)") * MICROS
+    return (micros / MICROS).try_cast("bigint")

@@ -1,6 +1,5 @@
-"""What the models share: daily activity features, linear scoring, and saving to a folder."""
+"""What the models share: daily activity features, linear scoring and quality reports."""
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dexloom.config import DAY
 from dexloom.functions.amounts import total
+from dexloom.sources import files
 
 log = logging.getLogger("dexloom.models")
 
@@ -33,20 +33,10 @@ def as_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def save(spark: SparkSession, values: dict, path: str) -> None:
-    """Write a model's parameters, or a report on it, to a new folder as one line of JSON."""
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(values))).write.text(path)
-
-
-def load(spark: SparkSession, path: str) -> dict:
-    """Read what `save` wrote."""
-    return json.loads(spark.read.text(path).first()[0])
-
-
 def report(spark: SparkSession, quality: dict, model_dir: str) -> None:
     """Log how a model did on the held-out day, and keep that in its folder under `quality`."""
     log.info("Held-out quality of %s: %s", model_dir, quality)
-    save(spark, quality, f"{model_dir}/quality")
+    files.save_json(spark, quality, f"{model_dir}/quality")
 
 
 def daily_activity(events: DataFrame, key: str, cutoff: int) -> DataFrame:

@@ -16,7 +16,7 @@ from dexloom.config import TRAINING_CUTOFF
 from dexloom.models import base
 from dexloom.models.base import LinearModel
 from dexloom.operators import trades
-from dexloom.sources import scratch
+from dexloom.sources import files, scratch
 from dexloom.sources.tables import Tables
 
 TRAINING_DAYS = (-3, -2, -1)
@@ -91,7 +91,7 @@ def trader_return_model(
     model_dir = model_dir or scratch.new_folder(spark)
     daily = scratch.materialize(base.daily_activity(Tables(spark, data_dir).swaps, "sender", cutoff))
     model = learn_returns(daily)
-    base.save(spark, asdict(model), f"{model_dir}/model")
+    files.save_json(spark, asdict(model), f"{model_dir}/model")
 
     outcome = F.col("came_back").cast("double")
     predictions, quality = scratch.materialize_measured(
@@ -115,7 +115,7 @@ def token_activity_forecast(
     sides = trades.token_sides(Tables(spark, data_dir).swaps)
     daily = scratch.materialize(base.daily_activity(sides, "token", cutoff))
     model = learn_activity(daily)
-    base.save(spark, asdict(model), f"{model_dir}/model")
+    files.save_json(spark, asdict(model), f"{model_dir}/model")
 
     def log_error(guess: str) -> Column:
         return F.avg(F.pow(F.log1p(guess) - F.log1p("actual_swaps"), 2))

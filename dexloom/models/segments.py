@@ -11,7 +11,7 @@ from dexloom.functions.amounts import total, whole_tokens
 from dexloom.functions.clock import utc_day
 from dexloom.models import base
 from dexloom.operators import trades
-from dexloom.sources import scratch
+from dexloom.sources import files, scratch
 from dexloom.sources.tables import Tables
 
 MEASURES = ("swaps", "tokens", "active_days", "volume_native")
@@ -77,5 +77,5 @@ def trader_segments(
     """Each trader's profile and learned segment. The segments are saved under `model_dir`."""
     traders = scratch.materialize(profiles(Tables(spark, data_dir).swaps, market))
     segments = learn_segments(traders)
-    base.save(spark, asdict(segments), f"{model_dir or scratch.new_folder(spark)}/model")
+    files.save_json(spark, asdict(segments), f"{model_dir or scratch.new_folder(spark)}/model")
     return segments.assign(traders)

@@ -18,7 +18,7 @@ _SIDE = ("id", "token", "tvl_native")
 
 
 def _window(spark: SparkSession, data_dir: str, build_time: int) -> DataFrame:
-    return trades.in_window(Tables(spark, data_dir).swaps, build_time, MARKET)
+    return Tables(spark, data_dir).window(build_time, MARKET)
 
 
 def _direct(spark: SparkSession, data_dir: str, build_time: int) -> DataFrame:
@@ -30,7 +30,7 @@ def _quotes(spark: SparkSession, data_dir: str, build_time: int) -> DataFrame:
 
 
 def _figures(spark: SparkSession, data_dir: str, build_time: int) -> DataFrame:
-    return rating.token_figures(Tables(spark, data_dir).swaps, build_time, MARKET)
+    return rating.token_figures(_window(spark, data_dir, build_time), build_time, MARKET)
 
 
 def _sides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def ingest_and_refresh(
 
 def publish_rating_series(
     swaps: InsertOnlyTable,
-    tokens: InsertOnlyTable,
+    tokens: DataFrame,
     history: SnapshotHistory,
     builds: range,
     market: Market,
@@ -89,13 +89,14 @@ def publish_rating_series(
     for stretch in _stretches(builds):
         with scratch.scope(history.spark):
             seen = _seen_by(swaps, stretch[0], stretch[-1], market)
-            rows = rating_series.ratings(seen, tokens.read(), stretch, market, known_from)
+            rows = rating_series.ratings(seen, tokens, stretch, market, known_from)
             history.replace(rows, stretch[0], stretch[-1])
 
 
 def backfill_ratings(warehouse: Warehouse, builds: range, market: Market = MARKET) -> None:
     """Publish the ratings of past builds, from all the swaps that are stored by now."""
-    publish_rating_series(warehouse.swaps, warehouse.tokens, warehouse.ratings, builds, market)
+    tokens = warehouse.tokens.read()
+    publish_rating_series(warehouse.swaps, tokens, warehouse.ratings, builds, market)
 
 
 def backfill_value_locked(warehouse: Warehouse, builds: range, market: Market = MARKET) -> None:

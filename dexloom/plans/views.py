@@ -24,6 +24,13 @@ def register_views(
         rows.createOrReplaceTempView(name)
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables themselves available to `spark.sql`; in a warehouse, the marts too."""
+    tables = Tables(spark, data_dir)
+    for name in tables.names():
+        tables.read(name).createOrReplaceTempView(name)
+
+
 def token_info_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token table as a SQL user sees it, after all views have been registered."""
     register_views(spark, data_dir)
@@ -58,7 +65,7 @@ def trades_24h(
     spark: SparkSession, data_dir: str, build_time: int = BUILD_TIME, market: Market = MARKET
 ) -> DataFrame:
     """The swaps of the last 24 hours, with their native sides flagged."""
-    window = trades.in_window(Tables(spark, data_dir).swaps, build_time, market)
+    window = Tables(spark, data_dir).window(build_time, market)
     return trades.with_native_flags(window, market).select(
         "id",
         F.lit(market.platform).alias("platform"),
@@ -78,7 +85,7 @@ def trades_24h_native(
     spark: SparkSession, data_dir: str, build_time: int = BUILD_TIME, market: Market = MARKET
 ) -> DataFrame:
     """Each token's side of the last 24 hours' swaps, valued in smallest native units."""
-    window = trades.in_window(Tables(spark, data_dir).swaps, build_time, market)
+    window = Tables(spark, data_dir).window(build_time, market)
     return prices.valued_legs(window, market).select(
         "id",
         "direction",

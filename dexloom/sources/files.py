@@ -1,7 +1,10 @@
-"""Folder listings through Hadoop's file system API, so that any URI that Spark reads will do."""
+"""Folder listings and small JSON notes, at any URI that Spark can read."""
+
+import json
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -10,6 +13,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same from any working directory."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, located = locate(spark, path)
@@ -27,3 +36,13 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
+
+
+def save_json(spark: SparkSession, values: dict, path: str) -> None:
+    """Write a few values, such as settings or a model's parameters, to a new folder."""
+    spark.range(1, numPartitions=1).select(F.lit(json.dumps(values))).write.text(path)
+
+
+def load_json(spark: SparkSession, path: str) -> dict:
+    """Read what `save_json` wrote."""
+    return json.loads(spark.read.text(path).first()[0])

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from dexloom.sources import files, schemas
+from dexloom.sources.parquet import stream_parquet
 from dexloom.sources.store import write_marked
-from dexloom.sources.tables import stream_parquet
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 MAX_TOPIC_PARTITIONS = 4_096

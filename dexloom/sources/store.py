@@ -5,6 +5,7 @@ from elsewhere that is read in place rather than copied. Each table allows one w
 """
 
 import secrets
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dexloom.functions.clock import day_label, moment
+from dexloom.functions.clock import MICROS, day_label, moment
 from dexloom.operators.frames import last_per_key, narrow_to, union_all
 from dexloom.sources import files, schemas
-from dexloom.sources.tables import empty_table
+from dexloom.sources.parquet import empty_table, stream_parquet
 
 CHANGES_BEFORE_COMPACTION = 32
 
@@ -45,6 +46,12 @@ class InsertOnlyTable:
             parts.append(self._inserted(days))
         return union_all(parts) if parts else empty_table(self.spark, self.schema)
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stored rows, and those that are inserted later, as a stream."""
+        files.make_folder(self.spark, self.path)
+        paths = filter(None, [self.seed, self.path])
+        return union_all(stream_parquet(self.spark, p, self.schema, files_per_batch) for p in paths)
+
     def _inserted(self, days: Sequence[str] | None) -> DataFrame:
         if not self.by_day:
             return self.spark.read.schema(self.schema).parquet(self.path)
@@ -108,8 +115,8 @@ class KeyedTable:
     """A table whose rows can be replaced and removed by key. Keys are never null.
 
     An update writes only the changed rows, and readers lay the changes over the last full copy.
-    A new full copy is made every `CHANGES_BEFORE_COMPACTION` updates; folders numbered below it
-    are never read again.
+    A new full copy is made every `CHANGES_BEFORE_COMPACTION` updates, which leaves all earlier
+    folders `superseded`.
     """
 
     spark: SparkSession
@@ -162,6 +169,22 @@ class KeyedTable:
         return union_all([kept, newest.where("NOT _removed")]).select(*self.schema.names)
 
 
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a keyed table that no new read opens, for retention tooling to remove."""
+    commits = _commits(spark, path.rstrip("/"))
+    last_full = max((commit.number for commit in commits if commit.label == "full"), default=0)
+    return [commit.path for commit in commits if commit.number < last_full]
+
+
+def _claim(taken: list[tuple[int, int]], first: int, last: int) -> list[tuple[int, int]]:
+    """Merge a range into sorted, disjoint ones, and return those of them that it overlapped."""
+    start = bisect_left(taken, first, key=lambda ends: ends[1])
+    stop = bisect_right(taken, last, key=lambda ends: ends[0])
+    met = taken[start:stop]
+    taken[start:stop] = [(min(first, met[0][0]), max(last, met[-1][1])) if met else (first, last)]
+    return met
+
+
 @dataclass(frozen=True)
 class SnapshotHistory:
     """A mart's snapshots by `build_time`, where a write replaces a whole range of builds at once.
@@ -191,13 +214,28 @@ class SnapshotHistory:
         """The latest build time that has been published."""
         return max((last for _, last in self.published().values()), default=None)
 
+    def has_build(self, time: Column, step: int) -> Column:
+        """Whether a timestamp is that of a published build, where builds are `step` apart."""
+        runs: list[list[int]] = []
+        for first, last in sorted(self.published().values()):
+            if runs and first <= runs[-1][1] + step and (first - runs[-1][0]) % step == 0:
+                runs[-1][1] = max(runs[-1][1], last)
+            else:
+                runs.append([first, last])
+
+        def holds_it(run: Column) -> Column:
+            since = F.unix_micros(time) - run[0] * MICROS
+            return since.between(0, (run[1] - run[0]) * MICROS) & (since % (step * MICROS) == 0)
+
+        return F.exists(F.lit(runs).cast("array<array<bigint>>"), holds_it) if runs else F.lit(False)
+
     def read(self, build_time: int | None = None) -> DataFrame:
         """The current rows of one build, or of all builds."""
         intact, parts, newer = [], [], []
         for path, (first, last) in reversed(self.published().items()):
             if build_time is not None and not first <= build_time <= last:
                 continue
-            replaced = [(low, high) for low, high in newer if low <= last and first <= high]
+            replaced = _claim(newer, first, last)
             if not replaced:
                 intact.append(path)
             elif not any(low <= first and last <= high for low, high in replaced):
@@ -205,7 +243,6 @@ class SnapshotHistory:
                 for low, high in replaced:
                     rows = rows.where(~F.col("build_time").between(moment(low), moment(high)))
                 parts.append(rows)
-            newer.append((first, last))
         if not intact:
             return empty_table(self.spark, self.schema)
         rows = union_all([self.spark.read.schema(self.schema).parquet(*intact), *parts])

@@ -1,32 +1,14 @@
-"""Read-only input: a folder with one `<table>.parquet` file or folder per table."""
+"""Read access to the tables, for views, reports and monitors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from dexloom.config import Market
+from dexloom.functions.clock import day_labels
+from dexloom.operators.trades import in_window
+from dexloom.sources import files
+from dexloom.sources.parquet import stream_parquet, table_path
 from dexloom.sources.schemas import INPUT_TABLES
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies within a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer drops from joins and unions."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet file, or the files that land in a folder, as a stream in order of landing."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path only if it is a folder; a pattern may also match a file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+from dexloom.sources.warehouse import Warehouse
 
 
 def _table(name: str) -> property:
@@ -34,7 +16,11 @@ def _table(name: str) -> property:
 
 
 class Tables:
-    """The tables of a data folder, each read with its declared schema when it is asked for."""
+    """The tables at a location, each read with its declared schema when it is asked for.
+
+    The location is either a *data folder*, with one `<table>.parquet` file or folder per table, or
+    the root of a warehouse that `Warehouse.open` has made.
+    """
 
     feed = _table("message_feed")
     payloads = _table("decoded_payloads")
@@ -50,12 +36,30 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._warehouse = Warehouse.find(spark, data_dir)
+
+    def names(self) -> list[str]:
+        """The tables that are there."""
+        if self._warehouse:
+            return [*self._warehouse.tables, "price_history"]
+        paths = {name: table_path(self.data_dir, name) for name in INPUT_TABLES}
+        return [name for name, path in paths.items() if files.exists(self.spark, path)]
 
     def read(self, name: str) -> DataFrame:
-        """A table at rest."""
+        """A table as it is now."""
+        if self._warehouse:
+            return self._warehouse.read(name)
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(table_path(self.data_dir, name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream."""
+        """A table's rows, and those that are added later, as a stream."""
+        if self._warehouse:
+            return self._warehouse.table(name).stream(files_per_batch)
         path = table_path(self.data_dir, name)
         return stream_parquet(self.spark, path, INPUT_TABLES[name], files_per_batch)
+
+    def window(self, build_time: int, market: Market) -> DataFrame:
+        """The swaps that a build sees. In a warehouse, other days' folders are not opened."""
+        days = day_labels(build_time - market.window_seconds + 1, build_time)
+        swaps = self._warehouse.swaps.read(days) if self._warehouse else self.swaps
+        return in_window(swaps, build_time, market)

@@ -4,11 +4,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from dexloom.config import MARKET, Market
-from dexloom.sources import schemas, scratch
+from dexloom.sources import files, schemas, scratch
+from dexloom.sources.parquet import table_path
 from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory
-from dexloom.sources.tables import Tables, table_path
+
+StoredTable = InsertOnlyTable | KeyedTable | SnapshotHistory
 
 
 class Warehouse:
@@ -30,6 +33,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.seed_dir = seed_dir
+        self.lookup_dir = lookup_dir
 
         def continued(name: str, data_dir: str | None, **layout) -> InsertOnlyTable:
             seed = data_dir and table_path(data_dir, name)
@@ -63,30 +67,75 @@ class Warehouse:
             spark, f"{root}/token_versions", schemas.TOKEN_VERSIONS, ("address", "version_no")
         )
 
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        root: str,
+        seed_dir: str | None = None,
+        lookup_dir: str | None = None,
+    ) -> Self:
+        """The warehouse at `root`, made on first use. It remembers the two folders from then on.
+
+        A run with another seed would store rows that are stored already, so it is refused.
+        """
+        named = {"seed_dir": seed_dir, "lookup_dir": lookup_dir}
+        given = {name: files.qualified(spark, path) for name, path in named.items() if path}
+        warehouse = cls.find(spark, root)
+        if warehouse is None:
+            files.save_json(spark, given, f"{root}/origins")
+            return cls(spark, root, **given)
+        for name, path in given.items():
+            if path != getattr(warehouse, name):
+                raise ValueError(f"{root} has the {name} {getattr(warehouse, name)}, not {path}.")
+        return warehouse
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> Self | None:
+        """The warehouse that `open` has made at `root`, if there is one."""
+        if not files.exists(spark, f"{root}/origins"):
+            return None
+        return cls(spark, root, **files.load_json(spark, f"{root}/origins"))
+
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str) -> Self:
         """A new warehouse in scratch space on top of a data folder, which stays untouched."""
         return cls(spark, scratch.new_folder(spark), seed_dir=data_dir, lookup_dir=data_dir)
 
-    def prices(self, market: Market = MARKET) -> DataFrame:
-        """Every published price as (build_time, address, price), kept to 20 decimal places.
+    @property
+    def tables(self) -> dict[str, StoredTable]:
+        """The stored tables, by the names of their folders."""
+        stored = (value for value in vars(self).values() if isinstance(value, StoredTable))
+        return {table.path.rpartition("/")[2]: table for table in stored}
+
+    def table(self, name: str) -> StoredTable:
+        """The stored table of that name."""
+        if name not in self.tables:
+            raise ValueError(f"A warehouse keeps no table {name}; read it from a data folder.")
+        return self.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows, in the columns that it would have in a data folder."""
+        if name == "price_history":
+            return self.prices(kind=schemas.PRICE)
+        table = self.table(name)
+        return table.read().select(*schemas.INPUT_TABLES.get(name, table.schema).names)
+
+    def prices(self, market: Market = MARKET, kind: DataType = schemas.DOUBLE) -> DataFrame:
+        """Every published price as (id, build_time, address, price), kept to 20 decimal places.
 
         A rating replaces the seed's prices of exactly its build time, even if it lists no token.
         """
-        to_20_places = F.col("price").try_cast(schemas.PRICE).cast("double")
+        price = F.col("price")
         rated = self.ratings.read().select(
-            "build_time", "address", F.coalesce(to_20_places, "price").alias("price")
+            F.xxhash64("build_time", "address").alias("id"),
+            "build_time",
+            "address",
+            F.coalesce(price.try_cast(schemas.PRICE).cast(kind), price.try_cast(kind)).alias("price"),
         )
         if not self.seed_dir:
             return rated
-        earlier = Tables(self.spark, self.seed_dir).prices
-        rebuilt = ", ".join(
-            f"timestamp_seconds({build})"
-            for first, last in set(self.ratings.published().values())
-            for build in range(first, last + 1, market.build_seconds)
-        )
-        if rebuilt:
-            earlier = earlier.where(f"build_time NOT IN ({rebuilt})")
-        return rated.unionByName(
-            earlier.select("build_time", "address", F.col("price").cast("double"))
-        )
+        path = table_path(self.seed_dir, "price_history")
+        seeded = self.spark.read.schema(schemas.PRICES).parquet(path)
+        kept = seeded.where(~self.ratings.has_build(F.col("build_time"), market.build_seconds))
+        return rated.unionByName(kept.withColumn("price", price.cast(kind)))

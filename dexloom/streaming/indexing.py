@@ -13,8 +13,9 @@ from dexloom.operators.frames import spread
 from dexloom.plans.ingest import decode_requests, store_decoded
 from dexloom.session import run_together
 from dexloom.sources import schemas, scratch
+from dexloom.sources.parquet import empty_table
 from dexloom.sources.queues import FolderQueue, feed_writer
-from dexloom.sources.tables import Tables, empty_table
+from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
 from dexloom.streaming import runner
 

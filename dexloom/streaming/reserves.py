@@ -1,14 +1,15 @@
 """Streams of syncs: each pool's newest reserves, and alerts when reserves collapse.
 
-The message table, which says what pool a sync belongs to, is read at rest.
+The message table says what pool a sync belongs to. Each batch reads it afresh: a stream-static join
+would list its files only once, and so lose the syncs of all messages stored after the start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dexloom.functions.amounts import AMOUNT, ratio
-from dexloom.operators.frames import last_per_key, union_all
+from dexloom.functions.amounts import AMOUNT, or_zero, ratio
+from dexloom.operators.frames import last_per_key, narrow_to, union_all
 from dexloom.operators.ordered import with_neighbours
 from dexloom.operators.pools import EVENT_ORDER, in_pool_order
 from dexloom.sources import scratch
@@ -25,6 +26,8 @@ POOL_STATES = columns(
     reserve1=AMOUNT,
     lp_supply=AMOUNT,
     syncs=LONG,
+    created_lt=LONG,
+    batch_mark=TEXT,
 )
 BALANCES = columns(
     id=TEXT, pool=TEXT, created_at=LONG, created_lt=LONG, reserve0=AMOUNT, reserve1=AMOUNT
@@ -32,26 +35,48 @@ BALANCES = columns(
 ALERTS = columns(id=TEXT, pool=TEXT, previous_id=TEXT, created_at=LONG, left0=DOUBLE, left1=DOUBLE)
 
 
+def _placed(syncs: DataFrame, tables: Tables) -> tuple[DataFrame, int]:
+    """A batch of syncs `in_pool_order`, and an upper bound on their number."""
+    size = syncs.count()
+    return in_pool_order(syncs, narrow_to(tables.messages, syncs.select("id"), size)), size
+
+
 class PoolTracker:
-    """Keeps the `states` of pools by event order, so that a late sync never moves one backwards."""
+    """Keeps the `states` of pools by event order, so that a late sync never moves one backwards.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A state notes the largest sync id of the last batch that it counted, and so knows a repeat.
+    """
+
+    def __init__(self, tables: Tables, folder: str) -> None:
+        self.tables = tables
         self.folder = folder
-        self.states = KeyedTable(spark, f"{folder}/states", POOL_STATES, ["pool"])
+        self.states = KeyedTable(tables.spark, f"{folder}/states", POOL_STATES, ["pool"])
 
-    def start(
-        self, syncs: DataFrame, messages: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, syncs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of syncs, in any order."""
+        return runner.for_each_batch(syncs, self._update, f"{self.folder}/checkpoint", interval)
+
+    def read(self) -> DataFrame:
+        """Each pool's newest reserves, and how many syncs it has had."""
+        return self.states.read().drop("created_lt", "batch_mark")
+
+    def _update(self, batch: DataFrame) -> None:
+        placed, _ = _placed(batch, self.tables)
         report = F.struct(*EVENT_ORDER, "reserve0", "reserve1", "lp_supply")
-        states = (
-            in_pool_order(syncs, messages)
-            .groupBy("pool")
-            .agg(F.max(report).alias("newest"), F.count("*").alias("syncs"))
-            .selectExpr("pool", "newest.id AS sync_id", "newest.*", "syncs")
+        arrived = placed.groupBy("pool").agg(
+            F.max(report).alias("report"),
+            F.count("*").alias("syncs"),
+            F.max("id").alias("batch_mark"),
+        )
+        stored = self.states.read().withColumnRenamed("sync_id", "id")
+        before = F.struct(report.alias("report"), "syncs", "batch_mark").alias("before")
+        self.states.upsert(
+            arrived.join(stored.select("pool", before), "pool", "left")
+            .where("NOT batch_mark <=> before.batch_mark")
+            .withColumn("newest", F.greatest("report", "before.report"))
+            .withColumn("syncs", F.col("syncs") + or_zero("before.syncs"))
+            .selectExpr("pool", "newest.id AS sync_id", "newest.*", "syncs", "batch_mark")
         )
-        checkpoint = f"{self.folder}/checkpoint"
-        return runner.for_each_batch(states, self.states.upsert, checkpoint, interval)
 
 
 class DropWatcher:
@@ -61,21 +86,20 @@ class DropWatcher:
     or withdraw the alert of the sync after it; no other alert is affected.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, tables: Tables, folder: str) -> None:
+        self.tables = tables
         self.folder = folder
-        self.balances = InsertOnlyTable(spark, f"{folder}/balances", BALANCES)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS)
+        self.balances = InsertOnlyTable(tables.spark, f"{folder}/balances", BALANCES)
+        self.alerts = KeyedTable(tables.spark, f"{folder}/alerts", ALERTS)
 
-    def start(
-        self, syncs: DataFrame, messages: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, syncs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of syncs, in any order."""
         complete = syncs.dropna(subset=["reserve0", "reserve1"])
-        balances = in_pool_order(complete, messages).select(*BALANCES.names)
-        return runner.for_each_batch(balances, self._update, f"{self.folder}/checkpoint", interval)
+        return runner.for_each_batch(complete, self._update, f"{self.folder}/checkpoint", interval)
 
-    def _update(self, batch: DataFrame) -> None:
-        batch, size = scratch.materialize_counted(batch)
+    def _update(self, syncs: DataFrame) -> None:
+        placed, size = _placed(syncs, self.tables)
+        batch = scratch.materialize(placed.select(*BALANCES.names))
         timeline = union_all([batch.selectExpr("*", "true AS is_new"), self._surroundings(batch)])
         collapsed = F.expr(
             """(previous.reserve0 > 0 AND reserve0 < previous.reserve0 - reserve0
@@ -108,14 +132,14 @@ class DropWatcher:
 def stream_pair_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's newest reserves and number of syncs, once all syncs have been streamed."""
     tables = Tables(spark, data_dir)
-    tracker = PoolTracker(spark, scratch.new_folder(spark))
-    tracker.start(tables.stream("sync_event"), tables.messages).awaitTermination()
-    return tracker.states.read()
+    tracker = PoolTracker(tables, scratch.new_folder(spark))
+    tracker.start(tables.stream("sync_event")).awaitTermination()
+    return tracker.read()
 
 
 def stream_reserve_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for sudden losses of both reserves, once all syncs have been streamed."""
     tables = Tables(spark, data_dir)
-    watcher = DropWatcher(spark, scratch.new_folder(spark))
-    watcher.start(tables.stream("sync_event"), tables.messages).awaitTermination()
+    watcher = DropWatcher(tables, scratch.new_folder(spark))
+    watcher.start(tables.stream("sync_event")).awaitTermination()
     return watcher.alerts.read()

@@ -1,5 +1,8 @@
 """Every query that plain SQL can state, on the sample tables and on a market of edge cases."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from dexloom import plain_sql
@@ -11,12 +14,36 @@ STATED = sorted(name for name in QUERIES if plain_sql.has_statement(name))
 WHOLE_JOBS = [name for name in STATED if not QUERIES[name].__module__.endswith("_steps")]
 
 
+def comparisons(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the comparisons of all selected tests, as one small query leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+
+    selected = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_dir):
+    yield from comparisons(request, spark.newSession(), sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    abroad = spark.newSession()
+    abroad.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    yield from comparisons(request, abroad, odd_dir)
+
+
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)
+def test_on_sample_tables(on_samples, name):
+    on_samples[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_another_time_zone(spark, configure, odd_dir, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
+def test_on_odd_rows_in_another_time_zone(on_odd_rows, name):
+    on_odd_rows[name].result()

@@ -2,10 +2,12 @@
 
 import pytest
 
-from dexloom import Warehouse, cli
+from dexloom import Tables, Warehouse, cli
 from dexloom.catalog import QUERIES
 from dexloom.config import BUILD_TIME
-from tests.compare import assert_matches_sql
+from dexloom.sources.schemas import INPUT_TABLES
+from tests.compare import assert_matches_sql, assert_same_rows, records
+from tests.samples import frame, land
 
 
 @pytest.mark.parametrize("text", ["1709856000", "2024-03-08", "2024-03-08T01:00:00+01:00"])
@@ -18,14 +20,45 @@ def test_list_describes_every_query(capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(QUERIES)
 
 
-def test_the_streaming_chain_and_a_refresh(spark, odd_dir, tmp_path):
-    store = ["--warehouse", f"{tmp_path}/tables", "--seed", odd_dir, "--lookups", odd_dir]
-    queue, feed = ["--queue", f"{tmp_path}/queue"], ["--feed", f"{odd_dir}/message_feed.parquet"]
-    cli.main(["index", *feed, *queue, *store, "--checkpoint", f"{tmp_path}/indexer"])
-    cli.main(["decode", *queue, *store, "--checkpoint", f"{tmp_path}/decoder"])
+@pytest.fixture(scope="module")
+def warehouse_dir(spark, odd_dir, tmp_path_factory) -> str:
+    """A warehouse after the streaming chain and a refresh. Only the first run names its seed."""
+    folder = tmp_path_factory.mktemp("deployment")
+    store, origins = ["--warehouse", f"{folder}/tables"], ["--seed", odd_dir, "--lookups", odd_dir]
+    queue, feed = ["--queue", f"{folder}/queue"], ["--feed", f"{odd_dir}/message_feed.parquet"]
+    cli.main(["index", *feed, *queue, *store, *origins, "--checkpoint", f"{folder}/indexer"])
+    cli.main(["decode", *queue, *store, "--checkpoint", f"{folder}/decoder"])
     cli.main(["refresh", *store, "--build-time", "2024-03-08T18:00"])
-    history = Warehouse(spark, f"{tmp_path}/tables").value_locked.read()
-    assert_matches_sql(history, odd_dir, "feed_to_tvl")
+    return f"{folder}/tables"
+
+
+@pytest.mark.parametrize(
+    ("statement", "name"),
+    [
+        ("SELECT * FROM tvl_history", "feed_to_tvl"),
+        ("SELECT * FROM rating_history", "feed_to_top_tokens"),
+        ("SELECT * EXCEPT (inserted_at) FROM dex_pair", "upsert_pairs"),
+        ("SELECT * EXCEPT (updated_at) FROM token_info", "discover_tokens"),
+    ],
+)
+def test_sql_sees_what_the_jobs_have_stored(spark, odd_dir, warehouse_dir, tmp_path, statement, name):
+    cli.main(["sql", statement, "--data", warehouse_dir, "--output", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), odd_dir, name)
+
+
+def test_reports_read_a_warehouse_as_they_would_its_copy(spark, warehouse_dir, tmp_path):
+    tables = Tables(spark, warehouse_dir)
+    for name in set(tables.names()) & set(INPUT_TABLES):
+        assert tables.read(name).dtypes == frame(spark, [], INPUT_TABLES[name]).dtypes
+        land(tmp_path, name, records(tables.read(name)))
+    for name in ("tvl_current", "trades_24h", "latest_prices", "pool_sync_summary"):
+        assert_same_rows(QUERIES[name](spark, warehouse_dir), QUERIES[name](spark, str(tmp_path)))
+
+
+def test_a_warehouse_refuses_another_seed(spark, odd_dir, warehouse_dir, tmp_path):
+    assert Warehouse.open(spark, warehouse_dir, f"{odd_dir}/").seed_dir.endswith(odd_dir)
+    with pytest.raises(ValueError, match="seed_dir"):
+        cli.main(["tvl", "--warehouse", warehouse_dir, "--seed", str(tmp_path)])
 
 
 def test_sql_and_named_queries_write_their_result(spark, odd_dir, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 from dexloom import Tables, plain_sql
 from dexloom.config import BUILD_TIME, DAY, TRAINING_CUTOFF
 from dexloom.models import anomalies, base, next_day, recommendations, segments
+from dexloom.sources.files import load_json
 from tests.compare import assert_same_rows, records, run_sql
 from tests.samples import NATIVE, G, swap, write_tables
 
@@ -45,7 +46,7 @@ def test_segments_are_compact_and_can_be_reused(spark, large_sample_dir, tmp_pat
     learned, quartiles = traders["segment"].to_numpy(), rows * 4 // len(points)
     assert (distances(learned).argmin(1) == learned).mean() >= 0.95
     assert distances(learned)[rows, learned].sum() < distances(quartiles)[rows, quartiles].sum()
-    saved = segments.Segments(**base.load(spark, f"{tmp_path}/model"))
+    saved = segments.Segments(**load_json(spark, f"{tmp_path}/model"))
     assert_same_rows(saved.assign(result.drop("segment")), result)
 
 
@@ -66,8 +67,8 @@ def test_return_model_beats_ranking_by_recency_and_can_be_reused(spark, large_sa
     traders = result.toPandas()
     area = area_under_roc(traders["probability"], traders["came_back"])
     assert area > area_under_roc(-traders["idle_seconds"], traders["came_back"])
-    assert base.load(spark, f"{tmp_path}/quality")["area_under_roc"] == pytest.approx(area, abs=0.005)
-    saved = base.LinearModel(**base.load(spark, f"{tmp_path}/model"))
+    assert load_json(spark, f"{tmp_path}/quality")["area_under_roc"] == pytest.approx(area, abs=0.005)
+    saved = base.LinearModel(**load_json(spark, f"{tmp_path}/model"))
     daily = base.daily_activity(Tables(spark, large_sample_dir).swaps, "sender", TRAINING_CUTOFF)
     assert_same_rows(next_day.predict_returns(saved, daily), result)
 
@@ -77,7 +78,7 @@ def test_forecast_beats_repeating_yesterday(spark, large_sample_dir, tmp_path):
     logs = np.log1p(result.toPandas().set_index("token"))
     errors = (logs.sub(logs["actual_swaps"], axis=0) ** 2).mean()
     assert errors["forecast"] <= 0.9 * errors["previous_swaps"]
-    quality = base.load(spark, f"{tmp_path}/quality")
+    quality = load_json(spark, f"{tmp_path}/quality")
     assert quality["mean_squared_log_error"] == pytest.approx(errors["forecast"])
 
 
@@ -109,7 +110,7 @@ def test_suggestions_hit_about_as_often_as_the_most_popular_tokens(spark, large_
     result = recommendations.token_recommendations(spark, large_sample_dir, model_dir=str(tmp_path))
     hits = sum(row.token in traded_next[row.trader] for row in result.collect())
     assert hits >= 0.9 * baseline
-    assert base.load(spark, f"{tmp_path}/quality")["hits"] == hits
+    assert load_json(spark, f"{tmp_path}/quality")["hits"] == hits
 
 
 def test_each_trader_gets_five_new_tokens_or_all_that_are_left(spark, odd_tables, tmp_path):

@@ -52,7 +52,9 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
         table.upsert(frame(spark, list(change.items()), FACTS), removed=F.isnull("created_at"))
         expected = {key: value for key, value in (expected | change).items() if value is not None}
         assert rows_of(table.read()) == sorted(expected.items())
-    assert not any("seed/" in path for path in table.read().inputFiles())
+    unused = [seed, *store.superseded(spark, table.path)]
+    assert len(unused) == 4
+    assert not any(f"{folder}/" in path for folder in unused for path in table.read().inputFiles())
 
 
 def test_an_unfinished_upsert_changes_nothing(spark, tmp_path):
@@ -82,6 +84,17 @@ def test_a_range_of_builds_is_replaced_even_by_nothing(spark, tmp_path):
     assert history.last_build() == 5
 
 
+def test_a_history_knows_its_builds_to_the_microsecond(spark, tmp_path):
+    history = SnapshotHistory(spark, str(tmp_path), SNAPSHOTS)
+    for first, last in [(30, 30), (10, 20), (25, 25), (50, 60)]:
+        history.replace(frame(spark, [], SNAPSHOTS), first, last)
+    times = frame(spark, [(at(s, micros),) for s in range(80) for micros in (0, 1)], SNAPSHOTS)
+    builds = times.where(history.has_build(F.col("build_time"), step=10))
+    assert rows_of(builds.select(F.unix_seconds("build_time"))) == [
+        (second,) for second in (10, 20, 25, 30, 50, 60)
+    ]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(
     spark, configure, tmp_path
 ):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from dexloom import Tables, Warehouse
 from dexloom.config import BUILD_TIME, PERIOD_BUILDS
+from dexloom.plans.ingest import Target, ingest
 from dexloom.sources import queues, schemas
 from dexloom.sources.queues import FolderQueue
 from dexloom.streaming import feed_health, indexing, reserves, trading
@@ -149,8 +150,8 @@ def test_a_late_payload_is_stored_once_and_does_not_move_its_pool_back(spark, tm
 
 
 def test_rating_publisher(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
-    tokens = Warehouse.trial(spark, odd_dir).tokens
-    publisher = trading.RatingPublisher(tokens, str(tmp_path / "state"), PERIOD_BUILDS)
+    tables = Tables(spark, odd_dir)
+    publisher = trading.RatingPublisher(tables, str(tmp_path / "state"), PERIOD_BUILDS)
     replay(
         lambda: publisher.start(inbox.stream("exchange_event")),
         crash_after=(publisher.history, "replace"),
@@ -184,19 +185,37 @@ def test_sessions(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
 
 
 def test_pool_tracker(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
-    tracker = reserves.PoolTracker(spark, str(tmp_path / "state"))
+    tracker = reserves.PoolTracker(Tables(spark, odd_dir), str(tmp_path / "state"))
     replay(
-        lambda: tracker.start(inbox.stream("sync_event"), Tables(spark, odd_dir).messages),
+        lambda: tracker.start(inbox.stream("sync_event")),
         crash_after=(tracker.states, "upsert"),
         sync_event=shuffled(odd_tables["sync_event"]),
     )
-    assert_matches_sql(tracker.states.read(), odd_dir, "stream_pair_state")
+    assert_matches_sql(tracker.read(), odd_dir, "stream_pair_state")
+
+
+def test_a_running_tracker_follows_a_warehouse_that_is_being_filled(spark, tmp_path):
+    reports = {"first": samples.sync_event(), "second": samples.sync_event(reserves=["7", "8"])}
+    lookup_dir = samples.write_tables(tmp_path, decoded_payloads=samples.payload_rows(**reports))
+    warehouse = Warehouse.open(spark, str(tmp_path / "warehouse"), lookup_dir=lookup_dir)
+    tables = Tables(spark, warehouse.root)
+    tracker = reserves.PoolTracker(tables, str(tmp_path / "state"))
+    query = tracker.start(tables.stream("sync_event"), interval="1 second")
+    try:
+        for seq, name in enumerate(reports):
+            delivery = samples.feed_rows(samples.message(name), first_seq=seq)
+            ingest(warehouse, frame(spark, delivery, schemas.FEED), {Target.MESSAGES, Target.SYNCS})
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    state = tracker.read().select("pool", "sync_id", "reserve0", "syncs")
+    assert records(state) == [{"pool": "pool", "sync_id": "second", "reserve0": 7, "syncs": 2}]
 
 
 def test_drop_watcher(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
-    watcher = reserves.DropWatcher(spark, str(tmp_path / "state"))
+    watcher = reserves.DropWatcher(Tables(spark, odd_dir), str(tmp_path / "state"))
     replay(
-        lambda: watcher.start(inbox.stream("sync_event"), Tables(spark, odd_dir).messages),
+        lambda: watcher.start(inbox.stream("sync_event")),
         crash_after=(watcher.balances, "insert_absent"),
         sync_event=shuffled(odd_tables["sync_event"]),
     )
