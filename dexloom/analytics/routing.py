@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from dexloom.config import MARKET, Market
 from dexloom.functions.amounts import as_double, or_zero, ratio, whole_tokens
-from dexloom.operators import pools, prices
+from dexloom.operators import graphs, pools, prices
 from dexloom.operators.frames import first_per_key, lookup, union_all
-from dexloom.operators.ordered import ROWS_SO_FAR
+from dexloom.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
 from dexloom.sources.scratch import materialize, materialize_counted
 from dexloom.sources.tables import Tables
 
 USUAL_FEE = 0.003
+HUB_SHARDS = 256
 
 
 def triangular_arbitrage(spark: SparkSession, data_dir: str, min_gain: float = 1.01) -> DataFrame:
@@ -81,27 +82,19 @@ def multi_hop_prices(spark: SparkSession, data_dir: str, market: Market = MARKET
         F.lit(1.0).alias("price_raw"),
     )
     links = materialize(pools.live_directions(tables.pairs, tables.syncs))
-    rings, size = [native], 1
-    while size:
-        # Pools work both ways, so a priced neighbour of the last ring is in one of the last two.
-        offers = (
-            links.join(rings[-1].selectExpr("token AS other", "price_raw"), "other")
-            .selectExpr("token", "pool", "reserve", "other_reserve * price_raw AS depth")
-        )
-        ring, size = materialize_counted(
-            first_per_key(offers, ["token"], [-F.col("depth"), "pool"])
-            .join(union_all(rings[-2:]), "token", "left_anti")
-            .selectExpr(
-                "token", f"{len(rings)} AS hops", "pool AS via_pool", "depth / reserve AS price_raw"
-            )
+
+    def priced_from(ring: DataFrame) -> DataFrame:
+        offers = links.join(ring.selectExpr("token AS other", "hops", "price_raw"), "other")
+        offers = offers.withColumn("depth", F.col("other_reserve") * F.col("price_raw"))
+        return first_per_key(offers, ["token"], [-F.col("depth"), "pool"]).selectExpr(
+            "token", "hops + 1 AS hops", "pool AS via_pool", "depth / reserve AS price_raw"
         )
-        rings.append(ring)
-    return prices.with_unit_price(union_all(rings), tables.tokens, market)
 
+    priced = graphs.breadth_first(native, "token", priced_from)
+    return prices.with_unit_price(priced, tables.tokens, market)
 
-def best_execution_routes(
-    spark: SparkSession, data_dir: str, max_routes: int = 4, market: Market = MARKET
-) -> DataFrame:
+
+def best_execution_routes(spark: SparkSession, data_dir: str, market: Market = MARKET) -> DataFrame:
     """How to sell each token for the most native tokens, split over several pools and hops.
 
     The amount to sell is the token's largest sale so far, or 1% of its deepest pool if it has never
@@ -124,20 +117,26 @@ def best_execution_routes(
     orders = links.groupBy("token").agg(
         F.expr("coalesce(max(largest_sale), max(reserve) / 100) AS amount")
     )
-    return plan_sales(orders, links, max_routes, market)
+    return plan_sales(orders, links, market)
 
 
-def plan_sales(orders: DataFrame, links: DataFrame, max_routes: int, market: Market) -> DataFrame:
-    """Split each order (token, amount) over up to `max_routes` routes to the native token.
+def plan_sales(orders: DataFrame, links: DataFrame, market: Market) -> DataFrame:
+    """Split each order (token, amount) over routes to the native token.
 
     `links` are `pools.live_directions` with a `fee`. A chain of constant-product pools pays
     `rate * x / (1 + drag * x)` for x, just as a single one does. Over routes that share no pool,
     the best split gives all of them the same marginal rate, which has a closed form.
 
+    Every pool of a token is tried as the first step, followed by the other token's `_onward_routes`.
+    The split over the chosen routes is optimal; longer or overlapping routes might pay more still.
+
     Returns one row per token and route in use, with what goes in (smallest units) and comes out
     (whole native tokens), beside the order's total and what its best single route would pay.
     """
-    routes = _disjoint(_routes(orders, links, max_routes, market), max_routes)
+    outward = links.where(F.col("token") != market.native_token)
+    links = materialize(outward.join(orders, "token", "left"))
+    candidates = _extended(links.where("amount > 0"), _onward_routes(links, market))
+    routes = _disjoint(_worthwhile(materialize(candidates.drop("visited"))))
     per_token = Window.partitionBy("token")
     better = per_token.orderBy(F.desc("rate"), "pools").rowsBetween(*ROWS_SO_FAR)
     # The square root of the common marginal rate, if this route and all better ones were in use.
@@ -173,55 +172,80 @@ def _payout(amount: Column) -> Column:
     return F.col("rate") * amount / (1 + F.col("drag") * amount)
 
 
-def _routes(orders: DataFrame, links: DataFrame, per_length: int, market: Market) -> DataFrame:
-    """Each token's best routes of its shortest length and of one hop more.
+def _best_first() -> list[Column]:
+    return [-_payout(F.col("amount")), F.col("pools")]
+
+
+def _extended(links: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each link followed by the routes of its other token that do not come back to the start."""
+    onward = routes.selectExpr("token AS other", "pools", "visited", "rate", "drag")
+    return (
+        links.join(onward, "other")
+        .where("NOT array_contains(visited, token)")
+        .selectExpr(
+            "token",
+            "amount",
+            "array_prepend(pools, pool) AS pools",
+            "array_prepend(visited, token) AS visited",
+            "(1 - fee) / reserve * other_reserve * rate AS rate",
+            "(1 - fee) / reserve * (1 + other_reserve * drag) AS drag",
+        )
+    )
+
+
+def _onward_routes(links: DataFrame, market: Market) -> DataFrame:
+    """Each token's `_unbeaten` routes of its shortest length, and of one hop more.
 
-    Routes grow backwards from the native token, one pool per iteration, and never visit a token
-    twice. They are judged by what they pay for the token's order, or by rate if it has none.
+    Routes grow backwards from the native token, one pool per iteration.
     """
-    links = materialize(links.where(F.col("token") != market.native_token).join(orders, "token", "left"))
-    frontier = links.sparkSession.range(1).select(
+    native = links.sparkSession.range(1).select(
         F.lit(market.native_token).alias("token"),
         F.expr("cast(array() AS array<string>) AS pools"),
         F.expr("cast(array() AS array<string>) AS visited"),
         F.lit(1.0).alias("rate"),
         F.lit(0.0).alias("drag"),
     )
-    best_first = Window.partitionBy("token").orderBy(
-        _payout(F.col("amount")).desc(), F.desc("rate"), "pools"
-    )
-    found, size = [], 1
+    by_length, size = [native], 1
     while size:
-        longer = links.join(frontier.withColumnRenamed("token", "other"), "other")
-        if found[:-1]:
-            longer = longer.join(union_all(found[:-1]), "token", "left_anti")
-        frontier, size = materialize_counted(
-            longer.where("NOT array_contains(visited, token)")
-            .selectExpr(
-                "token",
-                "amount",
-                "array_prepend(pools, pool) AS pools",
-                "array_prepend(visited, token) AS visited",
-                "(1 - fee) / reserve * other_reserve * rate AS rate",
-                "(1 - fee) / reserve * (1 + other_reserve * drag) AS drag",
-            )
-            .withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") <= per_length)
-        )
-        found.append(frontier)
-        frontier = frontier.drop("amount", "place")
-    return union_all(found).where("amount > 0")
+        settled = union_all(by_length[:-1] or by_length)
+        longer = _extended(links.join(settled, "token", "left_anti"), by_length[-1])
+        routes, size = materialize_counted(_unbeaten(longer))
+        by_length.append(routes)
+    return union_all(by_length)
+
 
+def _unbeaten(routes: DataFrame) -> DataFrame:
+    """Drop each route that another of its token beats at every amount.
 
-def _disjoint(routes: DataFrame, max_routes: int) -> DataFrame:
-    """Of each token's handful of routes, the best ones that share no pool with a better one."""
-    route = F.struct((-_payout(F.col("amount"))).alias("order"), "pools", "rate", "drag")
+    That one has both the better rate, which decides for a tiny amount, and the larger `rate / drag`,
+    which is all that a route can ever pay. A hub's routes are first thinned out in shards.
+    """
+    most = F.col("rate") / F.col("drag")
+    for keys in (["token", F.pmod(F.xxhash64("pools"), HUB_SHARDS)], ["token"]):
+        by_rate = Window.partitionBy(*keys).orderBy(F.desc("rate"), most.desc(), "pools")
+        is_beaten = most <= F.max(most).over(by_rate.rowsBetween(*EARLIER_ROWS))
+        routes = routes.withColumn("beaten", is_beaten).where("beaten IS NOT TRUE").drop("beaten")
+    return routes
 
-    def add_if_free(chosen: Column, candidate: Column) -> Column:
-        is_free = ~F.arrays_overlap(F.flatten(chosen["pools"]), candidate["pools"])
-        has_room = F.size(chosen) < max_routes
-        return F.when(is_free & has_room, F.array_append(chosen, candidate)).otherwise(chosen)
 
-    ranked = routes.groupBy("token", "amount").agg(F.array_sort(F.collect_list(route)).alias("all"))
-    chosen = F.aggregate("all", F.slice("all", 1, 1), add_if_free)
-    return ranked.select("token", "amount", F.inline(chosen)).drop("order")
+def _worthwhile(routes: DataFrame) -> DataFrame:
+    """The routes whose first unit pays at least what the order's last does on its best route."""
+    best = first_per_key(routes, ["token"], _best_first())
+    bars = best.selectExpr("token", "rate / pow(1 + drag * amount, 2) AS bar")
+    return lookup(routes, bars, "token").where("rate >= bar").drop("bar")
+
+
+def _disjoint(routes: DataFrame) -> DataFrame:
+    """Choose each token's routes from the best down, skipping those that reuse a pool.
+
+    An iteration takes every route that is the best one left in all of its pools.
+    """
+    chosen, left, size = [], materialize(routes), 1
+    while size:
+        uses = left.withColumn("pool", F.explode("pools"))
+        won = first_per_key(uses, ["token", "pool"], _best_first()).groupBy(*left.columns).count()
+        chosen.append(materialize(won.where("count = size(pools)").drop("count")))
+        taken = chosen[-1].select("token", F.explode("pools").alias("pool"))
+        blocked = uses.join(taken, ["token", "pool"], "left_semi")
+        left, size = materialize_counted(left.join(blocked, ["token", "pools"], "left_anti"))
+    return union_all(chosen)

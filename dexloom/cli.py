@@ -41,6 +41,10 @@ _OPTIONS = {
     "--warehouse": _required("root folder of the stored tables"),
     "--seed": {"help": "on first use: data folder with earlier tables to continue"},
     "--lookups": {"help": "on first use: data folder where the services' answers land"},
+    "--repeats-keep-time": {
+        "action": "store_true",
+        "help": "a repeated message has the same time, so look for it on its own day only",
+    },
     "--data": _required("a warehouse, or a folder with one <table>.parquet per table"),
     "--table": _required("folder of a table that is updated by key, such as dex_pair"),
     "--feed": _required("a queue folder, a <name>.parquet table, or kafka://servers/topic"),
@@ -65,7 +69,7 @@ _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "see `dexloom list`"},
     "statement": {"help": "Spark SQL over the tables and the six views"},
 }
-_STORE = ("--warehouse", "--seed", "--lookups")
+_STORE = ("--warehouse", "--seed", "--lookups", "--repeats-keep-time")
 _BUILD = ("--build-time", "--native-token")
 _RANGE = ("--first", "--last", "--native-token")
 _RESUME = ("--checkpoint", "--interval")
@@ -88,7 +92,8 @@ def _command(name: str, *options: str) -> Callable:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse.open(spark, options.warehouse, options.seed, options.lookups)
+    origins = (options.seed, options.lookups)
+    return Warehouse.open(spark, options.warehouse, *origins, options.repeats_keep_time)
 
 
 def _market(options: Options) -> Market:

@@ -7,7 +7,7 @@ into zero.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 AMOUNT = DecimalType(38, 0)
 
@@ -61,12 +61,12 @@ def round_to_whole_tokens(amount: Column | str, decimals: int) -> Column:
     return (F.round(amount, -decimals) / F.lit(10**decimals)).cast(AMOUNT)
 
 
-def round_to_amount(value: Column) -> Column:
-    """A double as the nearest amount, with halves away from zero."""
-    # Spark casts a double to a decimal through its text; most values can go through a long.
+def round_to_amount(value: Column, kind: DataType | str = AMOUNT) -> Column:
+    """A double as the nearest whole number, with halves away from zero."""
+    # Spark rounds a double, or casts it to a decimal, through its text; most can go through a long.
     whole = value.try_cast("bigint")
     rounded = whole + ((value - whole) * 2).try_cast("bigint")
-    return F.when(F.abs(value) < 2.0**52, rounded.cast(AMOUNT)).otherwise(value.cast(AMOUNT))
+    return F.when(F.abs(value) < 2.0**52, rounded.cast(kind)).otherwise(value.cast(kind))
 
 
 def unit_price(price_raw: Column | str, decimals: Column | str, native_decimals: int) -> Column:

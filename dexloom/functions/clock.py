@@ -1,5 +1,6 @@
 """Event times are epoch seconds. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ MICROS = 1_000_000
 UNKNOWN_DAY = "unknown"
 
 _EPOCH = date(1970, 1, 1)
+_CALENDAR = ("0001-01-01", "9999-12-31")
 
 
 def moment(seconds: int) -> Column:
@@ -45,10 +47,23 @@ def day_start(label: str) -> int:
 
 def day_label(seconds: Column) -> Column:
     """The UTC day as `yyyy-MM-dd`, or `unknown` for null and for times outside the calendar."""
-    in_calendar = seconds.between(day_start("0001-01-01"), day_start("9999-12-31") + DAY - 1)
+    in_calendar = _from_to(seconds, *_CALENDAR)
     return F.when(in_calendar, utc_day(seconds).cast("string")).otherwise(UNKNOWN_DAY)
 
 
+def within_days(seconds: Column, labels: Collection[str]) -> Column:
+    """A filter that reaches the scan, for times on these days and on any days between them."""
+    dated = set(labels) - {UNKNOWN_DAY}
+    within = _from_to(seconds, min(dated), max(dated)) if dated else F.lit(False)
+    if UNKNOWN_DAY in labels:
+        return within | seconds.isNull() | ~_from_to(seconds, *_CALENDAR)
+    return within
+
+
+def _from_to(seconds: Column, first_day: str, last_day: str) -> Column:
+    return seconds.between(day_start(first_day), day_start(last_day) + DAY - 1)
+
+
 def day_labels(first: int, last: int) -> list[str]:
     """The labels of all days that the times from `first` to `last` touch."""
     return [str(_EPOCH + timedelta(days=day)) for day in range(first // DAY, last // DAY + 1)]

@@ -2,90 +2,97 @@
 
 Two tokens are neighbours whenever a trader first touched one right before or after the other. That
 takes two rows per trader and token, where counting all co-traded pairs would explode for a bot that
-trades everything. Each token spreads one vote over its strongest neighbours, and leaves the rest,
-most of it when evidence is thin, to general popularity.
+trades everything. A token's score is its general popularity, plus the strongest vote that it gets as
+a neighbour of the trader's newest tokens. Where evidence is thin, popularity prevails.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dexloom.config import DAY, TRAINING_CUTOFF
-from dexloom.functions.amounts import total
 from dexloom.models import base
 from dexloom.operators import trades
-from dexloom.operators.frames import union_all
-from dexloom.operators.ordered import with_neighbours, with_running_sum
+from dexloom.operators.frames import lookup, union_all
+from dexloom.operators.ordered import time_slice, with_running_sum
 from dexloom.session import run_together
 from dexloom.sources import scratch
 from dexloom.sources.tables import Tables
 
-NEIGHBOURS_PER_TOKEN = 20
+# How many of the tokens that a trader took up last stand for their present interest.
+NEWEST_TOKENS = 3
 # Popularity weighs as much as this many observed neighbours.
 PRIOR_STRENGTH = 50
 TIE_SLICES = 64
 
 
+def _with_place(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number each key's tokens from 1 by falling `score`. Large ties are spread over slices."""
+    tie = F.pmod(F.hash("token"), TIE_SLICES)
+    by_score = F.struct((-F.col("score")).alias("order"), tie.alias("tie"))
+    return with_running_sum(scored, keys, by_score, ["token"], F.lit(1), "place")
+
+
+def _with_recency(touches: DataFrame) -> DataFrame:
+    """Number each trader's tokens from 1, starting with the one that they took up last."""
+    backwards, order = -time_slice(touches, "first_at"), [F.desc("first_at"), "token"]
+    return with_running_sum(touches, ["trader"], backwards, order, F.lit(1), "recency")
+
+
 def _popularity(touches: DataFrame, all_touches: int) -> DataFrame:
-    """Each token's `share` of all touches, and its `place` from 1 by falling share."""
-    counted = touches.groupBy("token").count()
-    by_count = F.struct(
-        (-F.col("count")).alias("rarity"), F.pmod(F.hash("token"), TIE_SLICES).alias("tie")
-    )
-    placed = with_running_sum(counted, [], by_count, ["token"], F.lit(1), "place")
-    return placed.select("token", "place", (F.col("count") / all_touches).alias("share"))
+    """Each token's `traders`, their share of all touches as its `score`, and its `place`."""
+    counted = touches.groupBy("token").agg(F.count("*").alias("traders"))
+    return _with_place(counted.withColumn("score", F.col("traders") / all_touches), [])
 
 
-def _neighbours(touches: DataFrame) -> DataFrame:
-    """Each token's strongest neighbours, with the `vote` that each of them gets."""
+def _neighbours(touches: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The `score` and `place` of every `token` that is a neighbour of an `anchor`."""
+    earlier = touches.selectExpr("trader", "recency - 1 AS recency", "token AS earlier")
     pairs = (
-        with_neighbours(touches, ["trader"], ["first_at", "token"])
-        .selectExpr("token", "explode(array(previous.token, next.token)) AS neighbour")
-        .dropna()
-        .groupBy("token", "neighbour")
+        touches.join(earlier, ["trader", "recency"])
+        .selectExpr("stack(2, token, earlier, earlier, token) AS (anchor, token)")
+        .groupBy("anchor", "token")
         .count()
     )
-    strongest = Window.partitionBy("token").orderBy(F.desc("count"), "neighbour")
-    audiences = touches.groupBy("token").agg(F.count("*").alias("traders"))
-    vote = F.col("count") / (2 * F.col("traders") + PRIOR_STRENGTH)
-    return (
-        pairs.withColumn("strength", F.row_number().over(strongest))
-        .where(F.col("strength") <= NEIGHBOURS_PER_TOKEN)
-        .join(audiences, "token")
-        .select("token", "neighbour", vote.alias("vote"))
+    scored = (
+        lookup(popularity.selectExpr("token AS anchor", "traders"), pairs, "anchor")
+        .join(popularity.select("token", "score"), "token")
+        .selectExpr("anchor", "token", f"score + count / (2 * traders + {PRIOR_STRENGTH}) AS score")
     )
+    return _with_place(scratch.materialize(scored), ["anchor"])
 
 
 def suggest(history: DataFrame, count: int = 5) -> DataFrame:
-    """For each sender of these swaps, the `count` best-scored tokens that they have not touched."""
+    """For each sender of these swaps, the `count` best-scored tokens that they have not touched.
+
+    A trader with n tokens finds those within the first n + `count` places of the popularity list
+    and of their anchors' lists, so the search is exact without scoring every token for everyone.
+    """
     history = history.dropna(subset=["sender", "created_at"]).withColumnRenamed("sender", "trader")
-    touches, all_touches = scratch.materialize_counted(
+    first_touches, all_touches = scratch.materialize_counted(
         trades.token_sides(history)
         .groupBy("trader", "token")
         .agg(F.min("created_at").alias("first_at"))
     )
-    popularity, neighbours = run_together(
+    touches, popularity = run_together(
         history.sparkSession,
-        lambda: scratch.materialize(_popularity(touches, all_touches)),
-        lambda: scratch.materialize(_neighbours(touches)),
+        lambda: scratch.materialize(_with_recency(first_touches)),
+        lambda: scratch.materialize(_popularity(first_touches, all_touches)),
     )
-    tokenless = history.where("src_token IS NULL AND dst_token IS NULL").select("trader")
-    traders = union_all([touches, tokenless]).groupBy("trader").agg(F.expr("count(token) AS touched"))
-    voted = touches.join(neighbours, "token").selectExpr("trader", "neighbour AS token", "vote")
-    # A token without a vote scores by popularity alone, so the best of those are within this reach.
-    popular = (
-        traders.selectExpr("trader", f"explode(sequence(1, touched + {count})) AS place")
-        .join(popularity, "place")
-        .select("trader", "token")
+    traders = history.select("trader").distinct()
+    places = traders.selectExpr("trader", f"explode(sequence(1, {count})) AS place").unionByName(
+        touches.selectExpr("trader", f"recency + {count} AS place")
     )
+    anchors = touches.where(F.col("recency") <= NEWEST_TOKENS).selectExpr("trader", "token AS anchor")
+    near = places.join(anchors, "trader").join(_neighbours(touches, popularity), ["anchor", "place"])
     own = touches.selectExpr("trader", "token", "true AS is_own")
     best_first = Window.partitionBy("trader").orderBy(F.desc("score"), "token")
     return (
-        union_all([voted, popular, own])
+        union_all([near, places.join(popularity, "place"), own])
         .groupBy("trader", "token")
-        .agg(total(F.col("vote").cast("decimal(18,12)")).alias("votes"), F.max("is_own").alias("is_own"))
+        .agg(F.max("score").alias("score"), F.max("is_own").alias("is_own"))
         .where("is_own IS NULL")
-        .join(popularity, "token")
-        .withColumn("score", F.expr("share + double(votes)"))
         .withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= count)
         .select("trader", "suggestion_rank", "token", "score")

@@ -21,13 +21,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Before costly work on each row, deal a small input out to all cores.
+    """Before costly work on each row, deal a small input out to the cores.
 
     A batch of one file, one row group or one topic partition would otherwise keep a single core
     busy. An input with more splits than cores is large, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.hint("rebalance", unique_key) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,6 +4,8 @@ Each iteration is written to shared storage, which keeps plans short and lets a
 executors. Neighbours are only ever aggregated, never collected, so hubs need no special care.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,20 @@ from dexloom.sources.scratch import materialize, materialize_counted, materializ
 LINKS_PER_SHARD = 100_000
 
 
+def breadth_first(start: DataFrame, node: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `start` and of every ring of nodes around it, in an undirected graph.
+
+    `step` gives one row for each neighbour of a ring. One that was reached before can only be in
+    that ring or the one before it, so no iteration reads the older ones.
+    """
+    rings, size = [start], 1
+    while size:
+        unseen = step(rings[-1]).join(union_all(rings[-2:]), node, "left_anti")
+        ring, size = materialize_counted(unseen)
+        rings.append(ring)
+    return union_all(rings)
+
+
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """Add the `root` and the `depth` of each `node` in a forest given by `parent`.
 

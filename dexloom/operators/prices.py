@@ -85,10 +85,13 @@ def with_unit_price(priced: DataFrame, tokens: DataFrame, market: Market) -> Dat
 
 
 def valued_legs(swaps: DataFrame, market: Market) -> DataFrame:
-    """The direct legs of the swaps, and the indirect ones that their own prices can value."""
+    """The direct legs of the swaps, and the indirect ones that their own prices can value.
+
+    `amount_native` is a double here, since an amount times a price may pass 38 digits.
+    """
     direct = trades.direct_legs(swaps, market)
     significant = quotes(direct, market).where("is_significant")
-    return direct.unionByName(trades.indirect_legs(swaps, significant, market))
+    return direct.unionByName(trades.indirect_legs(swaps, significant, market, "double"))
 
 
 def newest_published(history: DataFrame) -> DataFrame:

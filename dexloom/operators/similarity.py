@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.operators.frames import lookup
-from dexloom.sources.scratch import materialize
+from dexloom.sources.scratch import materialize, materialize_measured
 
 # Two sets with Jaccard similarity s share a bucket with a chance of about 1 - (1 - s^3)^128: above
 # 99.7% at 0.4, and 92% to 97% at 0.3, the lower figures being those of ten-member sets.
@@ -18,13 +18,43 @@ SETS_PER_TILE = 1_000
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """Pairs (a, b, similarity) of sets, given as (owner, member) rows, with a < b.
 
-    Sets meet in buckets, are screened by their signatures, and only the survivors are intersected.
+    Of equal sets only one, their *model*, takes part in the search. The others inherit its pairs
+    at the end, so a crowd of copies costs no more than the rows that it adds to the result.
     """
-    members = members.distinct()
-    large_enough = members.groupBy("owner").count().where(F.col("count") >= min_size)
+    members = materialize(members.distinct())
+    copies, measured = materialize_measured(_copies(members, min_size), most=F.max("count"))
+    models = copies.where("owner = model")
     # With a set's members side by side, its minima are found before anything is shuffled again.
-    by_set = lookup(members, large_enough, "owner", "left_semi").hint("rebalance", "owner")
-    members = materialize(by_set)
+    by_set = members.join(models, "owner", "left_semi").hint("rebalance", "owner")
+    found = _search(materialize(by_set), threshold)
+    if measured["most"] == 1:
+        return found
+
+    equal = models.where("count > 1").selectExpr("model AS a", "model AS b", "1D AS similarity")
+    half_done = (
+        found.unionByName(equal)
+        .join(copies.selectExpr("model AS a", "owner"), "a")
+        .withColumnRenamed("b", "model")
+        .join(models.select("model", "count"), "model")
+    )
+    return (
+        _meet(half_done, copies, "model")
+        .where("a <> model OR owner < other")
+        .selectExpr("least(owner, other) AS a", "greatest(owner, other) AS b", "similarity")
+    )
+
+
+def _copies(members: DataFrame, min_size: int) -> DataFrame:
+    """Each large enough set's `owner`, with the `model` and `count` of the sets equal to it."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(f"digest{n}") for n in (0, 1))
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *digests)
+    sets, content = sets.where(F.col("size") >= min_size), ["size", "digest0", "digest1"]
+    groups = sets.groupBy(*content).agg(F.min("owner").alias("model"), F.count("*").alias("count"))
+    return lookup(sets, groups, content).drop(*content)
+
+
+def _search(members: DataFrame, threshold: float) -> DataFrame:
+    """Sets meet in buckets, are screened by their signatures, and only then are intersected."""
     sets = materialize(_signatures(members))
     agreement = F.expr("size(array_intersect(signature_a, signature_b))") / (BANDS * BINS)
     likely = (
@@ -71,15 +101,20 @@ def _signatures(members: DataFrame) -> DataFrame:
 
 
 def _bucket_mates(sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that agree in a whole band. A crowded bucket is spread over many tasks."""
+    """The pairs (a, b) that agree in a whole band."""
     entries = sets.selectExpr(
         "owner", "signature", f"explode(sequence(0, {BANDS - 1})) AS band"
     ).selectExpr("owner", f"xxhash64(band, slice(signature, band * {BINS} + 1, {BINS})) AS bucket")
     crowds = entries.groupBy("bucket").count().where("count > 1")
-    shared = lookup(entries, crowds, "bucket").withColumn(
-        "tiles", F.ceil(F.col("count") / SETS_PER_TILE)
-    )
-    in_one_tile = shared.selectExpr("owner AS a", "bucket", "pmod(xxhash64(owner), tiles) AS tile")
-    every_tile = "explode(sequence(0, tiles - 1)) AS tile"
-    met = in_one_tile.join(shared.selectExpr("owner AS b", "bucket", every_tile), ["bucket", "tile"])
-    return met.where("a < b").select("a", "b").distinct()
+    shared = lookup(entries, crowds, "bucket")
+    mates = _meet(shared, shared, "bucket").where("owner < other")
+    return mates.selectExpr("owner AS a", "other AS b").distinct()
+
+
+def _meet(rows: DataFrame, crowd: DataFrame, key: str) -> DataFrame:
+    """Add each `other` owner of the row's crowd. One of a large `count` is spread over tasks."""
+    tiles = F.ceil(F.col("count") / SETS_PER_TILE)
+    in_one_tile = rows.withColumn("tile", F.pmod(F.xxhash64("owner"), tiles))
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    in_all_tiles = crowd.select(key, F.col("owner").alias("other"), every_tile)
+    return in_one_tile.join(in_all_tiles, [key, "tile"])

@@ -7,9 +7,10 @@ native side the legs are *indirect*, and each is worth the other side at the oth
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from dexloom.config import Market
-from dexloom.functions.amounts import as_double, round_to_amount, total
+from dexloom.functions.amounts import AMOUNT, as_double, round_to_amount, total
 from dexloom.operators.frames import lookup
 
 SIDE_COLUMNS = ("src_token", "src_amount", "dst_token", "dst_amount")
@@ -65,16 +66,18 @@ def cross_legs(swaps: DataFrame, market: Market) -> DataFrame:
     return legs(crossing.select(*swaps.columns))
 
 
-def valued(priced_legs: DataFrame) -> DataFrame:
+def valued(priced_legs: DataFrame, kind: DataType | str = AMOUNT) -> DataFrame:
     """Add `amount_native` to legs that carry the other token's `price_raw`."""
-    worth = round_to_amount(as_double("other_amount") * F.col("price_raw"))
+    worth = round_to_amount(as_double("other_amount") * F.col("price_raw"), kind)
     return priced_legs.withColumn("amount_native", worth).drop("price_raw")
 
 
-def indirect_legs(swaps: DataFrame, prices: DataFrame, market: Market) -> DataFrame:
+def indirect_legs(
+    swaps: DataFrame, prices: DataFrame, market: Market, kind: DataType | str = AMOUNT
+) -> DataFrame:
     """The indirect legs whose other token has one of the `prices` (token, price_raw), valued."""
     by_other = prices.selectExpr("token AS other_token", "price_raw")
-    return valued(lookup(cross_legs(swaps, market), by_other, "other_token"))
+    return valued(lookup(cross_legs(swaps, market), by_other, "other_token"), kind)
 
 
 def native_trades(swaps: DataFrame, market: Market) -> DataFrame:

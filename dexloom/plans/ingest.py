@@ -74,8 +74,8 @@ def store_decoded(
         warehouse.tokens.insert_absent(tokens.discovered(payloads.swaps(decoded), known, answers))
 
     def move_pairs() -> None:
-        synced = payloads.accepted(decoded, payloads.SYNC).select("id", "last_seq")
-        messages = narrow_to(warehouse.messages.read(), synced.select("id"), size)
+        synced = payloads.accepted(decoded, payloads.SYNC).select("id", "created_at", "last_seq")
+        messages = narrow_to(warehouse.messages.around(synced), synced.select("id"), size)
         known, answers = warehouse.pairs.read(), warehouse.pool_answers.read()
         warehouse.pairs.upsert(pools.pair_changes(synced, messages, known, answers))
 

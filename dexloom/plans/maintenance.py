@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexloom.config import DAY
-from dexloom.functions.clock import UNKNOWN_DAY, day_label, day_start
+from dexloom.functions.clock import day_label, within_days
 from dexloom.operators import pools, tokens
 from dexloom.operators.frames import union_all
 from dexloom.session import run_together
 from dexloom.sources import schemas, scratch
-from dexloom.sources.store import InsertOnlyTable
+from dexloom.sources.store import event_log
 from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
 
@@ -47,15 +46,11 @@ def archive_facts(tables: Tables, archive_dir: str, day: str | None = None) -> D
 
 def _archive_table(tables: Tables, name: str, archive_dir: str, day: str | None) -> DataFrame:
     """Archive one table, and return the times of its source rows and of its rows read back."""
-    rows, created_at = tables.read(name), F.col("created_at")
-    if day == UNKNOWN_DAY:
-        rows = rows.where(day_label(created_at) == UNKNOWN_DAY)
-    elif day:
-        rows = rows.where(created_at.between(day_start(day), day_start(day) + DAY - 1))
-    days = [day] if day else None
-    schema = schemas.INPUT_TABLES[name]
-    archive = InsertOnlyTable(tables.spark, f"{archive_dir}/{name}", schema, by_day=True)
-    archive.insert_absent(rows, days=days)
+    rows, days = tables.read(name), [day] if day else None
+    if days:
+        rows = rows.where(within_days(F.col("created_at"), days))
+    archive = event_log(tables.spark, f"{archive_dir}/{name}", schemas.INPUT_TABLES[name])
+    archive.insert_absent(rows)
     source = rows.selectExpr("created_at", "false AS archived")
     read_back = archive.read(days).selectExpr("created_at", "true AS archived")
     return source.unionByName(read_back).withColumn("table_name", F.lit(name))

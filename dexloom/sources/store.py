@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dexloom.functions.clock import MICROS, day_label, moment
+from dexloom.functions.clock import MICROS, day_label, moment, within_days
 from dexloom.operators.frames import last_per_key, narrow_to, union_all
 from dexloom.sources import files, schemas
 from dexloom.sources.parquet import empty_table, stream_parquet
@@ -29,6 +29,8 @@ class InsertOnlyTable:
     Attributes:
         stamp: The column, if any, that gets the time of insertion.
         by_day: Whether rows lie in one `event_day=` folder per UTC day of `created_at`.
+        repeats_keep_time: Whether a key that comes again is sure to have the same `created_at`.
+            An insert then reads only the days of its own rows, not the whole history.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class InsertOnlyTable:
     seed: str | None = None
     stamp: str | None = None
     by_day: bool = False
+    repeats_keep_time: bool = False
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The stored rows. `days` skips the folders of all other days; it does not cut the seed."""
@@ -61,17 +64,21 @@ class InsertOnlyTable:
             rows = rows.where(F.col("event_day").isin(list(days)))
         return rows.drop("event_day")
 
-    def insert_absent(
-        self, rows: DataFrame, size: int | None = None, days: Sequence[str] | None = None
-    ) -> None:
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows among which any with the keys of `rows` must be."""
+        if not self.repeats_keep_time or not (self.seed or files.exists(self.spark, self.path)):
+            return self.read()
+        created_at = F.col("created_at")
+        days = rows.agg(F.collect_set(day_label(created_at))).first()[0]
+        return self.read(days).where(within_days(created_at, days))
+
+    def insert_absent(self, rows: DataFrame, size: int | None = None) -> None:
         """Append those of `rows`, which hold each key once, whose key is not stored yet.
 
-        Args:
-            size: An upper bound on the number of rows, if known. It spares a small batch from
-                shuffling the stored keys.
-            days: The only days on which these keys can be stored already, if known.
+        `size` is an upper bound on the number of rows, if one is known. It spares a small batch
+        from shuffling the stored keys.
         """
-        stored = narrow_to(self.read(days).select(self.key), rows.select(self.key), size)
+        stored = narrow_to(self.around(rows).select(self.key), rows.select(self.key), size)
         absent = rows.join(stored, self.key, "left_anti")
         if self.stamp:
             absent = absent.withColumn(self.stamp, F.current_timestamp())
@@ -83,6 +90,11 @@ class InsertOnlyTable:
         writer.parquet(self.path, mode="append", partitionBy="event_day" if self.by_day else None)
 
 
+def event_log(spark: SparkSession, path: str, schema: StructType) -> InsertOnlyTable:
+    """A table by day for copies of stored events, which repeat only when a job is run again."""
+    return InsertOnlyTable(spark, path, schema, by_day=True, repeats_keep_time=True)
+
+
 class _Commit(NamedTuple):
     """A numbered folder of rows. It counts from the moment Spark marks its write as complete."""
 

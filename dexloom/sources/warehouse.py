@@ -11,6 +11,8 @@ from dexloom.sources import files, schemas, scratch
 from dexloom.sources.parquet import table_path
 from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory
 
+ORIGINS = "origins"
+
 StoredTable = InsertOnlyTable | KeyedTable | SnapshotHistory
 
 
@@ -21,6 +23,8 @@ class Warehouse:
         root: The folder that is written to.
         seed_dir: A data folder with what was indexed before, which the tables continue.
         lookup_dir: A data folder where others land the answers of the remote services.
+        repeats_keep_time: A promise that a message never comes again with another `created_at`.
+            A batch then checks its ids against its own days only, however long the history is.
     """
 
     def __init__(
@@ -29,11 +33,11 @@ class Warehouse:
         root: str,
         seed_dir: str | None = None,
         lookup_dir: str | None = None,
+        repeats_keep_time: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
         self.seed_dir = seed_dir
-        self.lookup_dir = lookup_dir
 
         def continued(name: str, data_dir: str | None, **layout) -> InsertOnlyTable:
             seed = data_dir and table_path(data_dir, name)
@@ -44,7 +48,7 @@ class Warehouse:
         self.token_answers = continued("token_lookup", lookup_dir, key="call_id")
         self.pool_answers = continued("pool_lookup", lookup_dir, key="call_id")
 
-        facts = {"stamp": "inserted_at", "by_day": True}
+        facts = {"stamp": "inserted_at", "by_day": True, "repeats_keep_time": repeats_keep_time}
         self.messages = continued("chain_messages", seed_dir, **facts)
         self.events = InsertOnlyTable(spark, f"{root}/chain_events", schemas.EVENTS, **facts)
         self.swaps = continued("exchange_event", seed_dir, **facts)
@@ -74,6 +78,7 @@ class Warehouse:
         root: str,
         seed_dir: str | None = None,
         lookup_dir: str | None = None,
+        repeats_keep_time: bool = False,
     ) -> Self:
         """The warehouse at `root`, made on first use. It remembers the two folders from then on.
 
@@ -81,21 +86,20 @@ class Warehouse:
         """
         named = {"seed_dir": seed_dir, "lookup_dir": lookup_dir}
         given = {name: files.qualified(spark, path) for name, path in named.items() if path}
-        warehouse = cls.find(spark, root)
-        if warehouse is None:
-            files.save_json(spark, given, f"{root}/origins")
-            return cls(spark, root, **given)
+        if not files.exists(spark, f"{root}/{ORIGINS}"):
+            files.save_json(spark, given, f"{root}/{ORIGINS}")
+        origins = files.load_json(spark, f"{root}/{ORIGINS}")
         for name, path in given.items():
-            if path != getattr(warehouse, name):
-                raise ValueError(f"{root} has the {name} {getattr(warehouse, name)}, not {path}.")
-        return warehouse
+            if path != origins.get(name):
+                raise ValueError(f"{root} has the {name} {origins.get(name)}, not {path}.")
+        return cls(spark, root, **origins, repeats_keep_time=repeats_keep_time)
 
     @classmethod
     def find(cls, spark: SparkSession, root: str) -> Self | None:
         """The warehouse that `open` has made at `root`, if there is one."""
-        if not files.exists(spark, f"{root}/origins"):
+        if not files.exists(spark, f"{root}/{ORIGINS}"):
             return None
-        return cls(spark, root, **files.load_json(spark, f"{root}/origins"))
+        return cls(spark, root, **files.load_json(spark, f"{root}/{ORIGINS}"))
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str) -> Self:

@@ -14,7 +14,7 @@ from dexloom.operators.ordered import with_neighbours
 from dexloom.operators.pools import EVENT_ORDER, in_pool_order
 from dexloom.sources import scratch
 from dexloom.sources.schemas import DOUBLE, LONG, TEXT, columns
-from dexloom.sources.store import InsertOnlyTable, KeyedTable
+from dexloom.sources.store import KeyedTable, event_log
 from dexloom.sources.tables import Tables
 from dexloom.streaming import runner
 
@@ -89,7 +89,7 @@ class DropWatcher:
     def __init__(self, tables: Tables, folder: str) -> None:
         self.tables = tables
         self.folder = folder
-        self.balances = InsertOnlyTable(tables.spark, f"{folder}/balances", BALANCES)
+        self.balances = event_log(tables.spark, f"{folder}/balances", BALANCES)
         self.alerts = KeyedTable(tables.spark, f"{folder}/alerts", ALERTS)
 
     def start(self, syncs: DataFrame, interval: str | None = None) -> StreamingQuery:

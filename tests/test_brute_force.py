@@ -10,7 +10,7 @@ import pytest
 from dexloom import plain_sql
 from dexloom.analytics import estimates, network, patterns, routing, traders
 from dexloom.config import MARKET
-from dexloom.operators import graphs
+from dexloom.operators import graphs, similarity
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
 from tests.samples import NATIVE, G, frame, pool_tables, swap, write_tables
 
@@ -159,6 +159,25 @@ def test_audience_overlaps_are_found_and_exact(spark, data_dir):
     assert clear and clear <= found.keys()
 
 
+def test_copies_of_a_set_inherit_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_PER_TILE", 2)
+    kinds = [range(10), range(2, 12), range(10), range(50, 60), range(5)]
+    sets = {f"t{n}": set(kinds[n % 5]) for n in range(14)} | {"lone": set(range(1, 13))}
+    members = [(owner, member) for owner, held in sets.items() for member in [*held, min(held)]]
+    overlaps = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(owner for owner in sets if len(sets[owner]) >= 10), 2)
+    }
+    found = similarity.similar_sets(frame(spark, members, "owner string, member int"), 0.3, 10)
+    assert sorted(found.collect()) == [(*pair, share) for pair, share in overlaps.items() if share]
+
+
+def test_a_sale_uses_as_many_pools_as_pay_off(spark, tmp_path):
+    pools = pool_tables(*((f"p{n}", "A", 100 * G, NATIVE, 100 * G) for n in range(12)))
+    plan = routing.best_execution_routes(spark, write_tables(tmp_path, **pools)).collect()
+    assert [leg.share for leg in plan] == pytest.approx([1 / 12] * 12)
+
+
 def test_a_sale_is_split_as_well_as_a_fine_search_can(spark):
     pools = {
         "deep": ("A", 1_000.0, NATIVE, 2_000.0 * G),
@@ -182,7 +201,7 @@ def test_a_sale_is_split_as_well_as_a_fine_search_can(spark):
     columns = "pool string, token string, reserve double, other string, other_reserve double, fee double"
     both_ways = [(p, *s, 0.003) for p, (a, x, b, y) in pools.items() for s in ((a, x, b, y), (b, y, a, x))]
     orders = frame(spark, [("A", 300.0), ("cut off", 1.0), (None, 1.0)], "token string, amount double")
-    plan = routing.plan_sales(orders, frame(spark, both_ways, columns), 4, MARKET).collect()
+    plan = routing.plan_sales(orders, frame(spark, both_ways, columns), MARKET).collect()
     used = {route: amount for route, amount in searched.items() if amount}
     assert {leg.pools: leg.amount_in for leg in plan} == pytest.approx(used, abs=0.11)
     assert all(leg.native_out == pytest.approx(payout(leg.pools, leg.amount_in)) for leg in plan)

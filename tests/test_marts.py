@@ -103,6 +103,15 @@ def test_small_tokens_are_listed_only_beyond_rank_100(spark, tmp_path):
     assert "100th" not in ranks
 
 
+def test_a_leg_worth_more_than_38_digits_stays_in_the_view(spark, tmp_path):
+    swaps = [
+        swap("sets the price", BUILD_TIME, "u", N, 1_000 * G, "A", 1),
+        swap("huge", BUILD_TIME, "u", "A", 10**30, "B", 1),
+    ]
+    legs = views.trades_24h_native(spark, write_tables(tmp_path, exchange_event=swaps))
+    assert legs.where("id = 'huge'").first().amount_native == pytest.approx(1e42)
+
+
 def test_a_rerun_replaces_only_its_own_build(spark, worked_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), worked_dir)
     marts.refresh(warehouse, BUILD_TIME - 1_200)

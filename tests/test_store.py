@@ -36,6 +36,18 @@ def test_the_first_row_of_a_key_stays(spark, tmp_path, size):
     assert rows_of(table.read(["1970-01-02"])) == [("a", 1), ("c", 90_000)]
 
 
+def test_repeats_that_keep_their_time_are_looked_for_on_their_own_days(spark, tmp_path):
+    seed = plant(tmp_path / "seed", id="a", created_at=1)
+    table = InsertOnlyTable(
+        spark, str(tmp_path / "table"), FACTS, seed=seed, by_day=True, repeats_keep_time=True
+    )
+    rows = [("a", 1), ("b", 90_000), ("c", None), ("d", 2**62)]
+    for batch in (rows, [], rows[1:2], rows[2:]):
+        table.insert_absent(frame(spark, batch, FACTS))
+        assert rows_of(table.around(frame(spark, batch, FACTS))) == batch
+    assert rows_of(table.read()) == rows
+
+
 def test_tasks_of_a_killed_insert_are_not_committed_by_the_next(spark, tmp_path):
     plant(tmp_path / "_temporary/0/task_202401010000_0001_m_000000", id="a", created_at=1)
     table = InsertOnlyTable(spark, str(tmp_path), FACTS)
