@@ -65,7 +65,8 @@ def late_swap_revisions(
     }
     ones = [rows.selectExpr("opens", "closes", f"1L AS {name}") for name, rows in counted.items()]
     # A span over the whole period gives a row to the builds without any swap.
-    period = spark.range(1).selectExpr(f"{builds[0]}L AS opens", f"{builds[-1] + builds.step}L AS closes")
+    opens, closes = builds[0], builds[-1] + builds.step
+    period = spark.range(1).selectExpr(f"{opens}L AS opens", f"{closes}L AS closes")
     totals = totals_per_build(union_all([period, *ones]), [], builds.step, list(counted))
     return totals.select(F.timestamp_seconds("build").alias("build_time"), *counted)
 
@@ -165,7 +166,7 @@ def reserve_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         as_of(swaps, reports, ["pool"], pools.EVENT_ORDER, strict=True)
         .join(slots, "pool")
         .groupBy(F.col("mark.id").alias("previous_id"))
-        .agg(F.count("*").alias("swaps"), inflow("token0").alias("in0"), inflow("token1").alias("in1"))
+        .agg(F.count("*").alias("swaps"), *(inflow(f"token{n}").alias(f"in{n}") for n in (0, 1)))
     )
     return (
         with_neighbours(syncs, ["pool"], pools.EVENT_ORDER)

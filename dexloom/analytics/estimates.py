@@ -1,4 +1,4 @@
-"""Figures that tolerate a small error: distinct traders, quantiles, heavy senders, similar tokens."""
+"""Figures that tolerate a small error: traders, quantiles, heavy senders, similar tokens."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,11 @@ def approx_trade_size_quantiles(
         .groupBy("token")
         .agg(F.count("*").alias("trades"), sizes.alias("sizes"))
         .selectExpr(
-            "token", "trades", "sizes[0] AS size_p50", "sizes[1] AS size_p90", "sizes[2] AS size_p99"
+            "token",
+            "trades",
+            "sizes[0] AS size_p50",
+            "sizes[1] AS size_p90",
+            "sizes[2] AS size_p99",
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dexloom.config import BUILD_TIME, DAY, MARKET, PERIOD_START, Market
-from dexloom.functions.amounts import as_double, or_zero, ratio, total, whole_tokens
+from dexloom.functions.amounts import as_double, ratio, total, whole_tokens
 from dexloom.functions.clock import round_down, utc_day
 from dexloom.operators import pools, trades
 from dexloom.operators.ordered import with_neighbours
@@ -27,7 +27,9 @@ def pool_price_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         pools.live_directions(tables.pairs, tables.syncs)
         .where("token < other")
-        .selectExpr("pool", "token AS token_a", "other AS token_b", "other_reserve / reserve AS rate")
+        .selectExpr(
+            "pool", "token AS token_a", "other AS token_b", "other_reserve / reserve AS rate"
+        )
         .groupBy("token_a", "token_b")
         .agg(
             F.count("*").alias("pools"),
@@ -71,7 +73,9 @@ def pool_fee_yield(
         .groupBy("pool", "src_token")
         .agg(F.count("*").alias("swaps"), F.sum(as_double("pool_fee")).alias("fee"))
     )
-    in_native = F.expr("CASE src_token WHEN token THEN fee WHEN other THEN fee * reserve / other_reserve END")
+    in_native = F.expr(
+        "CASE src_token WHEN token THEN fee WHEN other THEN fee * reserve / other_reserve END"
+    )
     windows_a_year = YEAR / market.window_seconds
     return (
         native_pools.join(collected, "pool", "left")

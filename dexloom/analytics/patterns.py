@@ -158,7 +158,8 @@ def swap_routes(spark: SparkSession, data_dir: str, within_seconds: int = 10) ->
         strict=True,
         within=within_seconds,
     )
-    forest = union_all([linked, spent.where(~can_link)]).selectExpr("id AS node", "mark.id AS parent")
+    unlinked = spent.where(~can_link)
+    forest = union_all([linked, unlinked]).selectExpr("id AS node", "mark.id AS parent")
     return graphs.trace_to_roots(forest).selectExpr(
         "node AS id", "parent AS parent_id", "root AS route_id", "depth + 1 AS hop"
     )

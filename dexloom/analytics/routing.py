@@ -127,7 +127,7 @@ def plan_sales(orders: DataFrame, links: DataFrame, market: Market) -> DataFrame
     `rate * x / (1 + drag * x)` for x, just as a single one does. Over routes that share no pool,
     the best split gives all of them the same marginal rate, which has a closed form.
 
-    Every pool of a token is tried as the first step, followed by the other token's `_onward_routes`.
+    Every pool of a token is tried as the first step, then the other token's `_onward_routes`.
     The split over the chosen routes is optimal; longer or overlapping routes might pay more still.
 
     Returns one row per token and route in use, with what goes in (smallest units) and comes out
@@ -217,7 +217,7 @@ def _onward_routes(links: DataFrame, market: Market) -> DataFrame:
 def _unbeaten(routes: DataFrame) -> DataFrame:
     """Drop each route that another of its token beats at every amount.
 
-    That one has both the better rate, which decides for a tiny amount, and the larger `rate / drag`,
+    That one has the better rate, which decides for a tiny amount, and the larger `rate / drag`,
     which is all that a route can ever pay. A hub's routes are first thinned out in shards.
     """
     most = F.col("rate") / F.col("drag")

@@ -1,6 +1,6 @@
 """Reports on traders: positions, rankings, realized gains, retention and linked wallets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dexloom.config import MARKET, Market
@@ -99,9 +99,11 @@ def trader_realized_gains(spark: SparkSession, data_dir: str, market: Market = M
         .select(*position, "slice", "bought_in", "deficit_in", "unmatched_in", "matched")
     )
 
-    covered = F.expr(
-        "sold - greatest(deficit_in + deficit - greatest(unmatched_in, deficit_in + peak_before), 0)"
-    )
+    def worth(units: Column) -> Column:
+        return whole_tokens(F.sum(as_double(units) * F.col("rate")), market.native_decimals)
+
+    unmatched_before = "greatest(unmatched_in, deficit_in + peak_before)"
+    covered = F.expr(f"sold - greatest(deficit_in + deficit - {unmatched_before}, 0)")
     used_up = F.expr("greatest(least(bought, matched - bought_in - bought_before), 0)")
     return (
         steps.join(carried, [*position, "slice"])
@@ -110,10 +112,8 @@ def trader_realized_gains(spark: SparkSession, data_dir: str, market: Market = M
             F.max("matched").alias("matched_amount"),
             F.expr("sum(sold) - max(matched) AS unmatched_amount"),
             F.expr("sum(bought) - max(matched) AS open_amount"),
-            *(
-                whole_tokens(F.sum(as_double(units) * F.col("rate")), market.native_decimals).alias(name)
-                for name, units in (("proceeds_native", covered), ("cost_native", used_up))
-            ),
+            worth(covered).alias("proceeds_native"),
+            worth(used_up).alias("cost_native"),
         )
     )
 

@@ -27,8 +27,8 @@ def _with_deviation(
     rows: DataFrame, group: str, value: Column, min_spread: float, name: str
 ) -> DataFrame:
     """Add how many robust standard deviations `value` lies from the median of its group."""
-    usual = rows.groupBy(group).agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 1_000).alias("_q"))
-    quartiles = F.col("_q")
+    estimate = F.percentile_approx(value, [0.25, 0.5, 0.75], 1_000)
+    usual, quartiles = rows.groupBy(group).agg(estimate.alias("_q")), F.col("_q")
     spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_RANGE, F.lit(min_spread))
     deviation = F.abs(value - quartiles[1]) / spread
     return lookup(rows, usual, group, "left").withColumn(name, deviation).drop("_q")

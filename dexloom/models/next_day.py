@@ -48,7 +48,8 @@ def _learn(
     if not measured["is_varied"]:
         return None
     fitted = estimator.fit(base.as_vectors(examples, FEATURES))
-    return LinearModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(FEATURES, weights)))
 
 
 def learn_returns(daily: DataFrame) -> LinearModel:
@@ -89,7 +90,8 @@ def trader_return_model(
 ) -> DataFrame:
     """Which traders will swap again on the next day. Saves the model and its held-out quality."""
     model_dir = model_dir or scratch.new_folder(spark)
-    daily = scratch.materialize(base.daily_activity(Tables(spark, data_dir).swaps, "sender", cutoff))
+    swaps = Tables(spark, data_dir).swaps
+    daily = scratch.materialize(base.daily_activity(swaps, "sender", cutoff))
     model = learn_returns(daily)
     files.save_json(spark, asdict(model), f"{model_dir}/model")
 
@@ -110,7 +112,7 @@ def trader_return_model(
 def token_activity_forecast(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """How many swaps each token will have on the next day. Saves the model and its held-out error."""
+    """Each token's number of swaps on the next day. Saves the model and its held-out error."""
     model_dir = model_dir or scratch.new_folder(spark)
     sides = trades.token_sides(Tables(spark, data_dir).swaps)
     daily = scratch.materialize(base.daily_activity(sides, "token", cutoff))

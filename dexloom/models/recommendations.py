@@ -2,8 +2,8 @@
 
 Two tokens are neighbours whenever a trader first touched one right before or after the other. That
 takes two rows per trader and token, where counting all co-traded pairs would explode for a bot that
-trades everything. A token's score is its general popularity, plus the strongest vote that it gets as
-a neighbour of the trader's newest tokens. Where evidence is thin, popularity prevails.
+trades everything. A token's score is its general popularity, plus the strongest vote that it gets
+as a neighbour of the trader's newest tokens. Where evidence is thin, popularity prevails.
 """
 
 from collections.abc import Sequence
@@ -84,8 +84,9 @@ def suggest(history: DataFrame, count: int = 5) -> DataFrame:
     places = traders.selectExpr("trader", f"explode(sequence(1, {count})) AS place").unionByName(
         touches.selectExpr("trader", f"recency + {count} AS place")
     )
-    anchors = touches.where(F.col("recency") <= NEWEST_TOKENS).selectExpr("trader", "token AS anchor")
-    near = places.join(anchors, "trader").join(_neighbours(touches, popularity), ["anchor", "place"])
+    newest = touches.where(F.col("recency") <= NEWEST_TOKENS)
+    anchored = places.join(newest.selectExpr("trader", "token AS anchor"), "trader")
+    near = anchored.join(_neighbours(touches, popularity), ["anchor", "place"])
     own = touches.selectExpr("trader", "token", "true AS is_own")
     best_first = Window.partitionBy("trader").orderBy(F.desc("score"), "token")
     return (
@@ -102,7 +103,7 @@ def suggest(history: DataFrame, count: int = 5) -> DataFrame:
 def token_recommendations(
     spark: SparkSession, data_dir: str, cutoff: int = TRAINING_CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
-    """Five new tokens for each trader. Reports how many were traded on the day after the cut-off."""
+    """Five new tokens for each trader. Reports how many were traded on the held-out day."""
     swaps, created_at = Tables(spark, data_dir).swaps, F.col("created_at")
     next_day = trades.token_sides(swaps.where((created_at >= cutoff) & (created_at < cutoff + DAY)))
     traded = next_day.selectExpr("sender AS trader", "token", "true AS is_hit").distinct()

@@ -61,7 +61,8 @@ def profiles(swaps: DataFrame, market: Market = MARKET) -> DataFrame:
 def learn_segments(traders: DataFrame, count: int = 4) -> Segments:
     """Fit k-means to `profiles`. Segments are numbered from the least active to the most."""
     logs = [F.log1p(name) for name in MEASURES]
-    means, spreads = traders.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = traders.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    means, spreads = moments.first()
     scales = [1 / spread if spread and spread > 1e-9 else 0.0 for spread in spreads]
     single = Segments([mean or 0.0 for mean in means], scales, [[0.0] * len(MEASURES)])
     if not any(scales):

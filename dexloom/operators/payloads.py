@@ -81,7 +81,9 @@ def decode(answers: DataFrame) -> DataFrame:
     swap_is_sound = doc.all_read(fields, F.col("trade"), SWAP_FIELDS) & doc.all_read(
         fee, F.col("fee"), FEE_FIELDS
     )
-    sync_has_gap = F.expr("isnull(sync.reserve0) OR isnull(sync.reserve1) OR isnull(sync.lp_supply)")
+    sync_has_gap = F.expr(
+        "isnull(sync.reserve0) OR isnull(sync.reserve1) OR isnull(sync.lp_supply)"
+    )
     defect = (
         F.when(F.expr("(size(payload.headers) = 0) IS NOT TRUE"), "headers")
         .when(~doc.all_read(payload, F.col("heading"), HEADING_FIELDS), "envelope")

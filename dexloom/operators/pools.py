@@ -68,11 +68,13 @@ def placed_together(
     )
 
 
-def with_fill(swaps: DataFrame, syncs: DataFrame, messages: DataFrame, pairs: DataFrame) -> DataFrame:
+def with_fill(
+    swaps: DataFrame, syncs: DataFrame, messages: DataFrame, pairs: DataFrame
+) -> DataFrame:
     """The swaps between their pool's two tokens, with the pool's last usable report before each.
 
-    Adds that report's `sync_id`, its `src_reserve` and `spot_rate`, the `swap_rate` that the swap
-    got, and the `fill_ratio` of the two rates.
+    Adds that report's `sync_id`, `src_reserve`, `dst_reserve` and `spot_rate`, the `swap_rate` that
+    the swap got, and the `fill_ratio` of the two rates.
     """
     swaps, syncs = placed_together(
         swaps.where("src_amount > 0 AND dst_amount > 0 AND src_token <> dst_token"),
@@ -88,7 +90,8 @@ def with_fill(swaps: DataFrame, syncs: DataFrame, messages: DataFrame, pairs: Da
             *swaps.columns,
             "mark.id AS sync_id",
             "double(if(src_token = token0, mark.reserve0, mark.reserve1)) AS src_reserve",
-            "double(if(dst_token = token0, mark.reserve0, mark.reserve1)) / src_reserve AS spot_rate",
+            "double(if(dst_token = token0, mark.reserve0, mark.reserve1)) AS dst_reserve",
+            "dst_reserve / src_reserve AS spot_rate",
             "double(dst_amount) / double(src_amount) AS swap_rate",
             "swap_rate / spot_rate AS fill_ratio",
         )
@@ -150,7 +153,8 @@ def stale_pairs(pairs: DataFrame, syncs: DataFrame, messages: DataFrame) -> Data
 def balances(pairs: DataFrame, syncs: DataFrame) -> DataFrame:
     """Each pool's tokens, with the time and reserves of the sync that it points at."""
     reports = syncs.selectExpr("id AS sync_id", "created_at", "reserve0", "reserve1")
-    return pairs.select("id", "token0", "token1", "sync_id").join(reports, "sync_id").drop("sync_id")
+    pointers = pairs.select("id", "token0", "token1", "sync_id")
+    return pointers.join(reports, "sync_id").drop("sync_id")
 
 
 def live_directions(pairs: DataFrame, syncs: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ SIDE_COLUMNS = ("src_token", "src_amount", "dst_token", "dst_amount")
 
 def in_window(swaps: DataFrame, build_time: int, market: Market) -> DataFrame:
     """The swaps that a build sees. One that is exactly a window old is out."""
-    created_at = F.col("created_at")
-    return swaps.where((created_at > build_time - market.window_seconds) & (created_at <= build_time))
+    created_at, start = F.col("created_at"), build_time - market.window_seconds
+    return swaps.where((created_at > start) & (created_at <= build_time))
 
 
 def with_native_flags(swaps: DataFrame, market: Market) -> DataFrame:

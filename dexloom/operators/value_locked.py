@@ -64,8 +64,8 @@ def _valued(priced_sides: DataFrame) -> DataFrame:
 
     def value_of(slot: int) -> Column:
         reserve, decimals = as_double(f"reserve{slot}"), f"token{slot}_decimals"
-        at_prices = (whole_tokens(reserve * F.col(p), decimals) for p in ("low_price", "high_price"))
-        by_price = F.rint(F.greatest(*at_prices))
+        largest = F.greatest(reserve * F.col("low_price"), reserve * F.col("high_price"))
+        by_price = F.rint(whole_tokens(largest, decimals))
         return F.when(F.col("in_native_pool"), native_reserve).otherwise(by_price)
 
     values = priced_sides.withColumns({"_value0": value_of(0), "_value1": value_of(1)})
@@ -124,9 +124,8 @@ def series(
     """
     held = with_token_details(_balance_spans(pairs, placed_syncs, builds), tokens)
     sides = _sides(materialize(held), market)
-    priced = spans.overlaps(
-        sides.where("NOT in_native_pool"), _price_spans(history, builds), "token", builds.step, "left"
-    )
+    unvalued, known_prices = sides.where("NOT in_native_pool"), _price_spans(history, builds)
+    priced = spans.overlaps(unvalued, known_prices, "token", builds.step, "left")
     valued = _valued(union_all([sides.where("in_native_pool"), priced]))
     values = snapshot(per_pool_token(valued, ["opens", "closes"]))
     rows = spans.in_each_build(values, builds.step)
@@ -147,7 +146,8 @@ def _balance_spans(pairs: DataFrame, placed_syncs: DataFrame, builds: range) ->
     )
     changes = last_per_key(reports, ["pool", "opens"], pools.EVENT_ORDER)
     standing = spans.until_replaced(changes.drop(*pools.EVENT_ORDER), ["pool"], builds)
-    return standing.withColumnRenamed("pool", "id").join(pairs.select("id", "token0", "token1"), "id")
+    slots = pairs.select("id", "token0", "token1")
+    return standing.withColumnRenamed("pool", "id").join(slots, "id")
 
 
 def _price_spans(history: DataFrame, builds: range) -> DataFrame:

@@ -142,8 +142,8 @@ def sync_with_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_known_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored sync, and whether its pool is registered."""
-    flagged = pools.with_registration(sync_with_pool(spark, data_dir), Tables(spark, data_dir).pairs)
-    return flagged.select("id", "pool", "is_known")
+    syncs, pairs = sync_with_pool(spark, data_dir), Tables(spark, data_dir).pairs
+    return pools.with_registration(syncs, pairs).select("id", "pool", "is_known")
 
 
 def discover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,10 +68,12 @@ def _missing_details(warehouse: Warehouse, emitted: DataFrame) -> DataFrame:
     decoded = payloads.decode(payloads.attach(emitted, warehouse.payloads.read()))
     decoded = scratch.materialize(payloads.accepted(decoded).drop("event_data"))
 
-    unknown = tokens.without_metadata(tokens.traded(payloads.swaps(decoded)), warehouse.tokens.read())
+    traded = tokens.traded(payloads.swaps(decoded))
+    unknown = tokens.without_metadata(traded, warehouse.tokens.read())
     described = tokens.usable_answers(warehouse.token_answers.read()).selectExpr("address AS token")
 
-    reporting = payloads.accepted(decoded, payloads.SYNC).selectExpr("src AS id").dropna().distinct()
+    syncs = payloads.accepted(decoded, payloads.SYNC)
+    reporting = syncs.selectExpr("src AS id").dropna().distinct()
     settled = union_all([warehouse.pairs.read(), pools.roots(warehouse.pool_answers.read())])
     return _wanted(TOKEN, unknown.join(described, "token", "left_anti"), "token").unionByName(
         _wanted(POOL, reporting.join(settled, "id", "left_anti"), "id")

@@ -69,7 +69,7 @@ def repair_pairs(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_token_versions(warehouse: Warehouse, answers: DataFrame) -> None:
-    """Add the metadata service's answers to the token history, closing the versions they replace."""
+    """Add metadata answers to the token history, closing the versions they replace."""
     with scratch.scope(warehouse.spark):
         history = warehouse.token_versions
         history.upsert(tokens.version_changes(history.read(), answers))

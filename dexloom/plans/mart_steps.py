@@ -75,7 +75,9 @@ def round_native_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return direct.select("id", "direction", "amount_native", worth)
 
 
-def trade_recency_rank(spark: SparkSession, data_dir: str, build_time: int = BUILD_TIME) -> DataFrame:
+def trade_recency_rank(
+    spark: SparkSession, data_dir: str, build_time: int = BUILD_TIME
+) -> DataFrame:
     """Each direct leg's rank among its token's buys or sells, newest first."""
     ranked = prices.with_recency_rank(_direct(spark, data_dir, build_time))
     return ranked.select("id", "direction", "token", "recency_rank")
@@ -99,7 +101,9 @@ def decimal_adjusted_price(
     return prices.with_unit_price(raw_prices, Tables(spark, data_dir).tokens, MARKET)
 
 
-def significant_prices(spark: SparkSession, data_dir: str, build_time: int = BUILD_TIME) -> DataFrame:
+def significant_prices(
+    spark: SparkSession, data_dir: str, build_time: int = BUILD_TIME
+) -> DataFrame:
     """The prices with enough direct volume behind them to value other tokens."""
     return _quotes(spark, data_dir, build_time).where("is_significant").select("token", "price_raw")
 

@@ -134,7 +134,7 @@ def refresh_marts(
     """The value locked after one refresh of both marts, with the age of each token's price."""
     warehouse = Warehouse.trial(spark, data_dir)
     refresh(warehouse, build_time, market)
-    priced = prices.last_known(warehouse.prices(market)).selectExpr("address AS token", "price_time")
+    priced = prices.last_known(warehouse.prices(market)).withColumnRenamed("address", "token")
     snapshot = warehouse.value_locked.read(build_time)
     return lookup(snapshot, priced, "token", "left").select(*snapshot.columns, "price_time")
 

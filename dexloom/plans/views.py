@@ -58,7 +58,8 @@ def dex_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tvl_current(spark: SparkSession, data_dir: str, market: Market = MARKET) -> DataFrame:
     """The value now locked in each pool, per token, in whole native tokens."""
-    return value_locked.current(dex_reserves(spark, data_dir), Tables(spark, data_dir).prices, market)
+    history = Tables(spark, data_dir).prices
+    return value_locked.current(dex_reserves(spark, data_dir), history, market)
 
 
 def trades_24h(

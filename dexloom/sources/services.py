@@ -30,6 +30,7 @@ PAYLOAD, TOKEN, POOL = "payload", "token", "pool"
 
 Client = Callable[[str, str], tuple[int, str | None]]
 
+_TRY_LATER = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 _ANSWER_COLUMNS = {
     "service": "string",
     "key": "string",
@@ -102,7 +103,7 @@ def call_with_retries(client: Client, policy: CallPolicy, service: str, key: str
         except (OSError, HTTPException) as failure:
             error = repr(failure)
             continue
-        if status < 500 and status not in (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS):
+        if status < 500 and status not in _TRY_LATER:
             return service, key, attempt, status, body, None, datetime.now(UTC)
         error = f"HTTP {status}"
     return service, key, policy.attempts, None, None, error, datetime.now(UTC)

@@ -239,7 +239,9 @@ class SnapshotHistory:
             since = F.unix_micros(time) - run[0] * MICROS
             return since.between(0, (run[1] - run[0]) * MICROS) & (since % (step * MICROS) == 0)
 
-        return F.exists(F.lit(runs).cast("array<array<bigint>>"), holds_it) if runs else F.lit(False)
+        if not runs:
+            return F.lit(False)
+        return F.exists(F.lit(runs).cast("array<array<bigint>>"), holds_it)
 
     def read(self, build_time: int | None = None) -> DataFrame:
         """The current rows of one build, or of all builds."""

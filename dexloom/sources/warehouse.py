@@ -131,11 +131,12 @@ class Warehouse:
         A rating replaces the seed's prices of exactly its build time, even if it lists no token.
         """
         price = F.col("price")
+        rounded = F.coalesce(price.try_cast(schemas.PRICE).cast(kind), price.try_cast(kind))
         rated = self.ratings.read().select(
             F.xxhash64("build_time", "address").alias("id"),
             "build_time",
             "address",
-            F.coalesce(price.try_cast(schemas.PRICE).cast(kind), price.try_cast(kind)).alias("price"),
+            rounded.alias("price"),
         )
         if not self.seed_dir:
             return rated

@@ -143,5 +143,6 @@ def stream_late_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which routed messages and payloads have found each other, and which are still alone."""
     tables = Tables(spark, data_dir)
     matcher = PayloadMatcher(spark, scratch.new_folder(spark))
-    matcher.start(tables.stream("message_feed"), tables.stream("decoded_payloads")).awaitTermination()
+    source, payloads = tables.stream("message_feed"), tables.stream("decoded_payloads")
+    matcher.start(source, payloads).awaitTermination()
     return matcher.read()

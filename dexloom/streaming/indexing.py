@@ -1,6 +1,6 @@
 """The continuous indexing chain: feed -> message queue -> messages -> decode queue -> events.
 
-"First" and "last" deliveries go by `seq`, and a queue is expected to hand out batches in that order.
+"First" and "last" deliveries go by `seq`, and a queue must hand out batches in that order.
 """
 
 from pyspark.sql import DataFrame, SparkSession

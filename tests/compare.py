@@ -57,7 +57,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]
+) -> None:
     """Both hold the same rows. Doubles may differ in the last digits, and JSON text in its form."""
     got, wanted = (
         _in_order(records(rows) if isinstance(rows, DataFrame) else rows)

@@ -27,7 +27,9 @@ def _arrow(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: list[dict] | list[tuple], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[dict] | list[tuple], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of the rows, with null for the columns that a row leaves out."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -162,11 +164,14 @@ class OddMarket:
             "exchange_event": swaps,
             "sync_event": syncs,
             "chain_messages": self.messages,
-            "tokens_info": [self._token(token) for token in (NATIVE, "A", "a", "B", "C", "W", "idle")],
+            "tokens_info": [
+                self._token(token) for token in (NATIVE, "A", "a", "B", "C", "W", "idle")
+            ],
             "dex_pair": [self._pair(pool, syncs) for pool in self.POOLS],
             "price_history": [self._price(number) for number in range(120)],
         }
-        return {name: list(map(self._with_nulls, rows)) for name, rows in stored.items()} | self._raw()
+        holed = {name: list(map(self._with_nulls, rows)) for name, rows in stored.items()}
+        return holed | self._raw()
 
     def _chance(self, share: float) -> bool:
         return self.random.random() < share
@@ -188,7 +193,9 @@ class OddMarket:
     def _emit(self, pool: str, time: int, logical_time: int) -> dict:
         row = {"id": self._id(), "created_at": time}
         if self._chance(0.95):
-            self.messages.append(row | {"src": pool, "created_lt": logical_time, "msg_type": "ExtOut"})
+            self.messages.append(
+                row | {"src": pool, "created_lt": logical_time, "msg_type": "ExtOut"}
+            )
         delay = self.pick([-2, 0, 0, 1, 1_200, 2_400, 5_000, DAY, 2 * DAY])
         return row | {"inserted_at": at(time + delay, self.pick([0, 1]))}
 
@@ -278,7 +285,9 @@ class OddMarket:
 
     def _payload(self) -> dict:
         sold, bought = self.pick(list(self.UNITS)), self.pick([NATIVE, *self.UNITS])
-        amounts = {"spentAmount": str(self._amount(sold)), "receiveAmount": str(self._amount(bought))}
+        amounts = {
+            "spentAmount": str(self._amount(sold)), "receiveAmount": str(self._amount(bought))
+        }
         trade = swap_event(spentTokenRoot=sold, receiveTokenRoot=bought, **amounts)
         report = sync_event(reserves=[str(self._amount("A")) for _ in range(self.pick([2, 2, 3]))])
         other = event(self.pick(["Note", "sync", None]), {"雲": [1.5, None], "a.b": {}}, extra=None)

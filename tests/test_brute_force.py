@@ -26,7 +26,9 @@ def stated(data_dir: str, name: str) -> list[dict]:
 
 def test_realized_gains_follow_a_queue_of_lots(spark, data_dir):
     positions = defaultdict(list)
-    for trade in sorted(stated(data_dir, "native_trades"), key=lambda t: (t["created_at"], t["id"])):
+    for trade in sorted(
+        stated(data_dir, "native_trades"), key=lambda t: (t["created_at"], t["id"])
+    ):
         positions[trade["sender"], trade["token"]].append(trade)
     expected = []
     for (trader, token), trades in positions.items():
@@ -60,7 +62,12 @@ def test_multi_hop_prices_follow_a_breadth_first_search(spark, data_dir):
     while ring:
         reached |= {token: (hops, *found) for token, found in ring.items()}
         offers = sorted(
-            (-link["other_reserve"] * ring[link["other"]][1], link["pool"], link["token"], link["reserve"])
+            (
+                -link["other_reserve"] * ring[link["other"]][1],
+                link["pool"],
+                link["token"],
+                link["reserve"],
+            )
             for link in links
             if link["other"] in ring and link["token"] not in reached
         )
@@ -87,7 +94,8 @@ def test_account_rank_follows_power_iteration(spark, data_dir, monkeypatch):
         idle = sum(score for account, score in scores.items() if account not in sent)
         got = dict.fromkeys(accounts, idle / len(accounts))
         for transfer in transfers:
-            got[transfer["dst"]] += scores[transfer["src"]] * transfer["msg_value"] / sent[transfer["src"]]
+            share = transfer["msg_value"] / sent[transfer["src"]]
+            got[transfer["dst"]] += scores[transfer["src"]] * share
         scores = {account: 0.15 / len(accounts) + 0.85 * got[account] for account in accounts}
     expected = [{"account": account, "score": score} for account, score in scores.items()]
     assert_same_rows(network.account_rank(spark, data_dir), expected)
@@ -119,10 +127,19 @@ def test_round_trips_of_a_bot_with_near_misses(spark, tmp_path, unit):
     seconds = [pick.randrange(9_000) for _ in range(60)] + [0, 3_600, 3_601] * 10
 
     def amount() -> int:
-        return pick.choice([9_900, 10_000, 10_100, pick.randint(9_000, 20_000)]) * unit + pick.randint(-1, 1)
+        size = pick.choice([9_900, 10_000, 10_100, pick.randint(9_000, 20_000)])
+        return size * unit + pick.randint(-1, 1)
 
     swaps = [
-        swap(f"{pick.getrandbits(40):x}", pick.choice(seconds), "bot", sold, amount(), bought, amount())
+        swap(
+            f"{pick.getrandbits(40):x}",
+            pick.choice(seconds),
+            "bot",
+            sold,
+            amount(),
+            bought,
+            amount(),
+        )
         for sold, bought in (pick.sample("AB", 2) for _ in range(900))
     ]
     data_dir = write_tables(tmp_path, exchange_event=swaps)
@@ -198,9 +215,15 @@ def test_a_sale_is_split_as_well_as_a_fine_search_can(spark):
         best = max(searched, key=lambda r: payout(r, searched[r] + 0.1) - payout(r, searched[r]))
         searched[best] += 0.1
 
-    columns = "pool string, token string, reserve double, other string, other_reserve double, fee double"
-    both_ways = [(p, *s, 0.003) for p, (a, x, b, y) in pools.items() for s in ((a, x, b, y), (b, y, a, x))]
-    orders = frame(spark, [("A", 300.0), ("cut off", 1.0), (None, 1.0)], "token string, amount double")
+    columns = (
+        "pool string, token string, reserve double, other string, other_reserve double, fee double"
+    )
+    both_ways = [
+        (p, *s, 0.003) for p, (a, x, b, y) in pools.items() for s in ((a, x, b, y), (b, y, a, x))
+    ]
+    orders = frame(
+        spark, [("A", 300.0), ("cut off", 1.0), (None, 1.0)], "token string, amount double"
+    )
     plan = routing.plan_sales(orders, frame(spark, both_ways, columns), MARKET).collect()
     used = {route: amount for route, amount in searched.items() if amount}
     assert {leg.pools: leg.amount_in for leg in plan} == pytest.approx(used, abs=0.11)

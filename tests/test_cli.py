@@ -41,7 +41,9 @@ def warehouse_dir(spark, odd_dir, tmp_path_factory) -> str:
         ("SELECT * EXCEPT (updated_at) FROM token_info", "discover_tokens"),
     ],
 )
-def test_sql_sees_what_the_jobs_have_stored(spark, odd_dir, warehouse_dir, tmp_path, statement, name):
+def test_sql_sees_what_the_jobs_have_stored(
+    spark, odd_dir, warehouse_dir, tmp_path, statement, name
+):
     cli.main(["sql", statement, "--data", warehouse_dir, "--output", f"{tmp_path}/result"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), odd_dir, name)
 

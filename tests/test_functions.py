@@ -45,7 +45,9 @@ def test_volumes_are_rounded_once(spark):
         10**37 + 500_000_000: 10**28 + 1,
         None: None,
     }
-    rounded = evaluate(spark, lambda x: amounts.round_to_whole_tokens(x, 9), "decimal(38)", expected)
+    rounded = evaluate(
+        spark, lambda x: amounts.round_to_whole_tokens(x, 9), "decimal(38)", expected
+    )
     assert rounded == expected
 
 

@@ -39,7 +39,9 @@ def test_a_record_is_rejected_for_its_first_defect(spark, tmp_path):
         for row, (_, reason) in zip(feed, cases)
         if reason
     ]
-    assert_same_rows(ingest.feed_rejects(spark, write_tables(tmp_path, message_feed=feed)), expected)
+    assert_same_rows(
+        ingest.feed_rejects(spark, write_tables(tmp_path, message_feed=feed)), expected
+    )
 
 
 def test_an_event_is_rejected_for_its_first_defect(spark, tmp_path):
@@ -61,7 +63,9 @@ def test_an_event_is_rejected_for_its_first_defect(spark, tmp_path):
         (sync_event(lp_supply=None), "bad_field"),
     ]
     payloads = samples.payload_rows(**{f"m{n}": document for n, (document, _) in enumerate(cases)})
-    rejected = ingest.payload_violations(spark, write_tables(tmp_path, decoded_payloads=payloads * 2))
+    rejected = ingest.payload_violations(
+        spark, write_tables(tmp_path, decoded_payloads=payloads * 2)
+    )
     expected = [{"id": f"m{n}", "reason": reason} for n, (_, reason) in enumerate(cases) if reason]
     assert_same_rows(rejected.drop("body"), expected)
 
@@ -81,7 +85,9 @@ def test_a_pool_follows_the_last_delivery_and_the_first_usable_answer(spark, tmp
     data_dir = write_tables(
         tmp_path,
         message_feed=samples.feed_rows(old, new, old, message("lost", src="unanswered")),
-        decoded_payloads=samples.payload_rows(old=sync_event(), new=sync_event(), lost=sync_event()),
+        decoded_payloads=samples.payload_rows(
+            old=sync_event(), new=sync_event(), lost=sync_event()
+        ),
         pool_lookup=samples.answer_rows(
             ("unanswered", "contract call failed"),
             ("pool", {"roots": ["one root"], "lp": {"_address": "lp"}}),

@@ -51,7 +51,9 @@ def test_fetched_answers_complete_the_tables_and_are_not_asked_for_again(spark,
 
     data_dir = samples.write_tables(
         tmp_path,
-        message_feed=samples.feed_rows(*map(samples.message, ["swap", "swap", "sync", "down", "old"])),
+        message_feed=samples.feed_rows(
+            *map(samples.message, ["swap", "swap", "sync", "down", "old"])
+        ),
         decoded_payloads=[{"id": "old", "status": 204}],
         token_lookup=samples.answer_rows(("A", {"ft": {"token": None}})),
         tokens_info=[{"id": samples.NATIVE}],

@@ -26,7 +26,9 @@ def test_rewriting_a_day_adds_its_late_rows_and_touches_no_other(spark, tmp_path
 
     changed = before ^ set(archive.glob("*/*/*.parquet"))
     assert {path.parent.name for path in changed} == {"event_day=1970-01-01"}
-    assert_same_rows(spark.read.parquet(str(archive / "sync_event")).drop("event_day"), tables.syncs)
+    assert_same_rows(
+        spark.read.parquet(str(archive / "sync_event")).drop("event_day"), tables.syncs
+    )
 
 
 def test_an_archive_with_foreign_rows_is_reported(spark, tmp_path):
@@ -53,6 +55,8 @@ def test_token_history_is_the_same_when_loaded_in_overlapping_parts(spark, odd_d
     warehouse = Warehouse.trial(spark, odd_dir)
     answers = warehouse.token_answers.read()
     for first, last in [(1, 12), (13, 30), (20, 40), (1, 40)]:
-        maintenance.merge_token_versions(warehouse, answers.where(F.col("call_id").between(first, last)))
+        maintenance.merge_token_versions(
+            warehouse, answers.where(F.col("call_id").between(first, last))
+        )
     history = warehouse.token_versions.read().drop("call_id")
     assert_matches_sql(history, odd_dir, "token_metadata_history")

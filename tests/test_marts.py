@@ -97,8 +97,12 @@ def test_small_tokens_are_listed_only_beyond_rank_100(spark, tmp_path):
     volumes = {f"t{n}": 11 + n for n in range(98)} | {"100th": 2, "101st": 1, "tied": 1}
     swaps = [swap(t, BUILD_TIME, "u", N, volume * G, t, G) for t, volume in volumes.items()]
     swaps.append(swap("a null volume ranks first", BUILD_TIME, "u", N, None, None, G))
-    data_dir = write_tables(tmp_path, exchange_event=swaps, tokens_info=known(dict.fromkeys(volumes)))
-    ranks = {r.address: r.market_volume_rank for r in marts.top_tokens_mart(spark, data_dir).collect()}
+    data_dir = write_tables(
+        tmp_path, exchange_event=swaps, tokens_info=known(dict.fromkeys(volumes))
+    )
+    ranks = {
+        r.address: r.market_volume_rank for r in marts.top_tokens_mart(spark, data_dir).collect()
+    }
     assert (ranks["t97"], ranks["101st"], ranks["tied"]) == (2, 101, 101)
     assert "100th" not in ranks
 

@@ -56,7 +56,8 @@ def test_profiles_of_odd_traders(spark, odd_dir):
             list_unique(flatten(list([src_token, dst_token]))) AS tokens,
             count(DISTINCT created_at // 86400) AS active_days,
             sum(if(src_token = '{NATIVE}' AND src_amount > 0, src_amount, 0)
-                + if(dst_token = '{NATIVE}' AND dst_amount > 0, dst_amount, 0)) / 1e9 AS volume_native
+                + if(dst_token = '{NATIVE}' AND dst_amount > 0, dst_amount, 0)) / 1e9
+                AS volume_native
         FROM exchange_event WHERE sender IS NOT NULL GROUP BY sender"""
     profiles = segments.trader_segments(spark, odd_dir).drop("segment")
     assert_same_rows(profiles, records(run_sql(odd_dir, sql)))
@@ -67,7 +68,8 @@ def test_return_model_beats_ranking_by_recency_and_can_be_reused(spark, large_sa
     traders = result.toPandas()
     area = area_under_roc(traders["probability"], traders["came_back"])
     assert area > area_under_roc(-traders["idle_seconds"], traders["came_back"])
-    assert load_json(spark, f"{tmp_path}/quality")["area_under_roc"] == pytest.approx(area, abs=0.005)
+    quality = load_json(spark, f"{tmp_path}/quality")
+    assert quality["area_under_roc"] == pytest.approx(area, abs=0.005)
     saved = base.LinearModel(**load_json(spark, f"{tmp_path}/model"))
     daily = base.daily_activity(Tables(spark, large_sample_dir).swaps, "sender", TRAINING_CUTOFF)
     assert_same_rows(next_day.predict_returns(saved, daily), result)
@@ -94,11 +96,12 @@ def test_counts_beside_the_predictions(spark, odd_dir):
         SELECT token, count(*) FILTER ({NEXT_DAY}) AS actual_swaps,
             count(*) FILTER ({HISTORY} AND created_at >= {TRAINING_CUTOFF - DAY}) AS previous_swaps
         FROM {SIDES} GROUP BY token HAVING bool_or({HISTORY})"""
-    forecasts = next_day.token_activity_forecast(spark, odd_dir).where("forecast BETWEEN 0 AND 1e18")
+    forecasts = next_day.token_activity_forecast(spark, odd_dir)
+    forecasts = forecasts.where("forecast BETWEEN 0 AND 1e18")
     assert_same_rows(forecasts.drop("forecast"), records(run_sql(odd_dir, tokens)))
 
 
-def test_suggestions_hit_about_as_often_as_the_most_popular_tokens(spark, large_sample_dir, tmp_path):
+def test_suggestions_hit_about_as_often_as_popular_tokens(spark, large_sample_dir, tmp_path):
     own, traded_next = touched(large_sample_dir, HISTORY), touched(large_sample_dir, NEXT_DAY)
     audiences = Counter(token for tokens in own.values() for token in tokens)
     popular = sorted(audiences, key=lambda token: (-audiences[token], token))
@@ -130,7 +133,9 @@ def test_each_trader_gets_five_new_tokens_or_all_that_are_left(spark, odd_tables
 def test_suggestions_follow_a_traders_own_tokens(spark, tmp_path):
     swaps = [swap(f"{a}{n}", n, f"{a}{n}", a, 1, b, 1) for a, b in ("AB", "XY") for n in range(20)]
     swaps += [swap(token, 0, f"fan of {token}", token, 1, token, 1) for token in "AX"]
-    result = recommendations.token_recommendations(spark, write_tables(tmp_path, exchange_event=swaps))
+    result = recommendations.token_recommendations(
+        spark, write_tables(tmp_path, exchange_event=swaps)
+    )
     best = {row.trader: row.token for row in result.where("suggestion_rank = 1").collect()}
     assert (best["fan of A"], best["fan of X"]) == ("B", "Y")
 
@@ -144,7 +149,9 @@ def test_suggestions_follow_a_traders_own_tokens(spark, tmp_path):
     ],
 )
 def test_swaps_after_the_cutoff_change_no_prediction(spark, odd_tables, odd_dir, tmp_path, query):
-    earlier = [s for s in odd_tables["exchange_event"] if 0 < (s["created_at"] or 0) < TRAINING_CUTOFF]
+    earlier = [
+        s for s in odd_tables["exchange_event"] if 0 < (s["created_at"] or 0) < TRAINING_CUTOFF
+    ]
     blind = query(spark, write_tables(tmp_path, exchange_event=earlier))
     outcomes = ("came_back", "actual_swaps")
     assert_same_rows(blind.drop(*outcomes), query(spark, odd_dir).drop(*outcomes))
@@ -167,7 +174,9 @@ def test_planted_manipulations_stand_out(spark, tmp_path):
         tmp_path,
         exchange_event=swaps,
         sync_event=[opening],
-        chain_messages=[{"id": row["id"], "src": "p", "created_lt": 0} for row in [opening, *swaps]],
+        chain_messages=[
+            {"id": row["id"], "src": "p", "created_lt": 0} for row in [opening, *swaps]
+        ],
         dex_pair=[{"id": "p", "token0": NATIVE, "token1": "A"}],
     )
     scored = anomalies.swap_anomalies(spark, data_dir).collect()

@@ -28,7 +28,9 @@ def any_width(request, configure):
 def test_neighbours(spark):
     rows = frame(spark, events(1), COLUMNS)
     whole, row = Window.partitionBy("key").orderBy("time", "n"), F.struct("time", "n")
-    expected = rows.withColumns({"previous": F.lag(row).over(whole), "next": F.lead(row).over(whole)})
+    expected = rows.withColumns(
+        {"previous": F.lag(row).over(whole), "next": F.lead(row).over(whole)}
+    )
     assert_same_rows(ordered.with_neighbours(rows, ["key"], ["time", "n"]), expected)
 
 
@@ -43,7 +45,9 @@ def test_as_of(spark, strict, within):
             for k, t, m in marks
             if k == key and (t, m) < (time, n + (not strict)) and time - t <= (within or 1_000)
         ]
-        expected.append({"key": key, "time": time, "n": n, "mark": earlier[-1] if earlier else None})
+        expected.append(
+            {"key": key, "time": time, "n": n, "mark": earlier[-1] if earlier else None}
+        )
     sides = (frame(spark, probes, COLUMNS), frame(spark, marks, COLUMNS))
     assert_same_rows(ordered.as_of(*sides, ["key"], ["time", "n"], strict, within), expected)
 

@@ -41,7 +41,9 @@ def test_a_window_of_a_warehouse_opens_only_its_days(spark, tmp_path, plan_of):
     swaps = frame(spark, [("new", BUILD_TIME), ("old", BUILD_TIME - 3 * DAY)], schemas.SWAPS)
     Warehouse.open(spark, str(tmp_path)).swaps.insert_absent(swaps)
     window = Tables(spark, str(tmp_path)).window(BUILD_TIME, MARKET)
-    assert re.search(r"PartitionFilters: \[event_day\S* IN \(2024-03-07,2024-03-08\)", plan_of(window))
+    assert re.search(
+        r"PartitionFilters: \[event_day\S* IN \(2024-03-07,2024-03-08\)", plan_of(window)
+    )
     assert [row.id for row in window.collect()] == ["new"]
 
 

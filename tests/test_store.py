@@ -84,7 +84,9 @@ def test_a_range_of_builds_is_replaced_even_by_nothing(spark, tmp_path):
     assert (history.last_build(), history.read().count()) == (None, 0)
 
     def publish(note, builds, first, last):
-        history.replace(frame(spark, [(at(build), note) for build in builds], SNAPSHOTS), first, last)
+        history.replace(
+            frame(spark, [(at(build), note) for build in builds], SNAPSHOTS), first, last
+        )
 
     publish("backfill", [1, 2, 3, 4], 1, 4)
     publish("draft", [2], 2, 2)

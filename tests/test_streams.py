@@ -126,7 +126,9 @@ def test_decoder(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
         (warehouse.tokens, "discover_tokens"),
         (warehouse.pairs, "upsert_pairs"),
     ]:
-        assert_matches_sql(table.read().drop("inserted_at", "updated_at", "sync_seq"), odd_dir, name)
+        assert_matches_sql(
+            table.read().drop("inserted_at", "updated_at", "sync_seq"), odd_dir, name
+        )
 
 
 def test_a_late_payload_is_stored_once_and_does_not_move_its_pool_back(spark, tmp_path):
@@ -155,7 +157,9 @@ def test_rating_publisher(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
     replay(
         lambda: publisher.start(inbox.stream("exchange_event")),
         crash_after=(publisher.history, "replace"),
-        exchange_event=sorted(odd_tables["exchange_event"], key=lambda s: s["inserted_at"] or at(0)),
+        exchange_event=sorted(
+            odd_tables["exchange_event"], key=lambda s: s["inserted_at"] or at(0)
+        ),
     )
     publisher.publish_through(BUILD_TIME)
     assert_matches_sql(publisher.history.read(), odd_dir, "stream_top_tokens")
