@@ -73,6 +73,7 @@ _STORE = ("--warehouse", "--seed", "--lookups", "--repeats-keep-time")
 _BUILD = ("--build-time", "--native-token")
 _RANGE = ("--first", "--last", "--native-token")
 _RESUME = ("--checkpoint", "--interval")
+_SERVICES = ("--payload-url", "--token-url", "--pool-url", "--tasks")
 _WATCH = ("--data", "--state", "--interval")
 
 _PARSER = argparse.ArgumentParser(prog="dexloom", description=__doc__)
@@ -113,6 +114,11 @@ def _decode_queue(spark: SparkSession, options: Options) -> FolderQueue:
     return FolderQueue(spark, options.queue, schemas.DECODE_QUEUE)
 
 
+def _services(options: Options) -> tuple[HttpClient, CallPolicy]:
+    client = HttpClient(options.payload_url, options.token_url, options.pool_url)
+    return client, CallPolicy(tasks=options.tasks)
+
+
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -167,12 +173,18 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     ingest.ingest(_warehouse(spark, options), read_feed(spark, options.feed), targets)
 
 
-@_command("fetch", "--feed", "--payload-url", "--token-url", "--pool-url", "--tasks", *_STORE)
+@_command("fetch", "--feed", *_SERVICES, *_STORE)
 def _fetch(spark: SparkSession, options: Options) -> None:
     """Ask the remote services for the answers that a landed feed still lacks."""
-    client = HttpClient(options.payload_url, options.token_url, options.pool_url)
-    records, policy = read_feed(spark, options.feed), CallPolicy(tasks=options.tasks)
-    calls = lookups.fetch_missing(_warehouse(spark, options), records, client, policy)
+    records = read_feed(spark, options.feed)
+    calls = lookups.fetch_missing(_warehouse(spark, options), records, *_services(options))
+    calls.groupBy("service", "status").count().show()
+
+
+@_command("fetch-pending", *_SERVICES, *_STORE)
+def _fetch_pending(spark: SparkSession, options: Options) -> None:
+    """Ask the remote services for the answers that the streaming decoder is waiting on."""
+    calls = lookups.fetch_pending(_warehouse(spark, options), *_services(options))
     calls.groupBy("service", "status").count().show()
 
 

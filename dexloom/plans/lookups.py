@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexloom.operators import feed, payloads, pools, tokens
-from dexloom.operators.frames import union_all
+from dexloom.operators.frames import narrow_to, union_all
 from dexloom.session import run_together
 from dexloom.sources import scratch
 from dexloom.sources.services import PAYLOAD, POOL, TOKEN, CallPolicy, Client, fetch
@@ -22,32 +22,53 @@ def fetch_missing(
 ) -> DataFrame:
     """Ask for every answer that a feed lacks, land those that come, and report on each call.
 
-    Payloads come first, because they name the tokens and pools. A key whose calls all fail lands
-    nothing and is asked for again by the next run.
+    A key whose calls all fail lands nothing and is asked for again by the next run.
     """
-    emitted = _emitted(raw_records)
-    bodies = scratch.materialize(fetch(_missing_payloads(warehouse, emitted), client, policy))
-    answered = bodies.where("status IS NOT NULL").withColumnRenamed("key", "id")
-    warehouse.payloads.insert_absent(answered)
+    return _fetch_for(warehouse, _emitted(raw_records), client, policy)
+
+
+def fetch_pending(
+    warehouse: Warehouse, client: Client, policy: CallPolicy = CallPolicy()
+) -> DataFrame:
+    """Like `fetch_missing`, for just the messages that the streaming decoder is waiting on."""
+    waiting, size = scratch.materialize_counted(warehouse.pending.read().select("id", "created_at"))
+    messages = narrow_to(warehouse.messages.around(waiting), waiting.select("id"), size)
+    emitted = scratch.materialize(waiting.join(messages.select("id", "src"), "id", "left"))
+    return _fetch_for(warehouse, emitted, client, policy)
+
+
+def missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `service` and `key` of every answer that the feed is known to lack, without asking."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    emitted, landed = _emitted(Tables(spark, data_dir).feed), warehouse.payloads.read()
+    details = _missing_details(warehouse, emitted, landed)
+    return _missing_payloads(emitted, landed).unionByName(details)
+
 
-    details = scratch.materialize(fetch(_missing_details(warehouse, emitted), client, policy))
+def _fetch_for(
+    warehouse: Warehouse, emitted: DataFrame, client: Client, policy: CallPolicy
+) -> DataFrame:
+    """Payloads are fetched first, because they name the tokens and pools, but landed last.
+
+    A running decoder therefore never meets an event before the answers about its tokens and pool.
+    """
+    landed = warehouse.payloads.read()
+    bodies = scratch.materialize(fetch(_missing_payloads(emitted, landed), client, policy))
+    answered = bodies.where("status IS NOT NULL").selectExpr("key AS id", "status", "body")
+
+    wanted = _missing_details(warehouse, emitted, landed.unionByName(answered))
+    details = scratch.materialize(fetch(wanted, client, policy))
     run_together(
         warehouse.spark,
         lambda: _land_calls(warehouse.token_answers, details, TOKEN),
         lambda: _land_calls(warehouse.pool_answers, details, POOL),
     )
+    warehouse.payloads.insert_absent(answered)
     return bodies.unionByName(details).selectExpr(
         "service", "key", "attempts", "status", "error", "status IS NOT NULL AS landed"
     )
 
 
-def missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `service` and `key` of every answer that the feed is known to lack, without asking."""
-    warehouse = Warehouse.trial(spark, data_dir)
-    emitted = _emitted(Tables(spark, data_dir).feed)
-    return _missing_payloads(warehouse, emitted).unionByName(_missing_details(warehouse, emitted))
-
-
 def _emitted(raw_records: DataFrame) -> DataFrame:
     records = feed.valid(feed.parse_records(raw_records))
     emitted = records.where(F.col("msg_type_name") == feed.EMITTED)
@@ -58,14 +79,14 @@ def _wanted(service: str, rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.lit(service).alias("service"), F.col(key).alias("key"))
 
 
-def _missing_payloads(warehouse: Warehouse, emitted: DataFrame) -> DataFrame:
-    unanswered = emitted.select("id").distinct().join(warehouse.payloads.read(), "id", "left_anti")
+def _missing_payloads(emitted: DataFrame, answers: DataFrame) -> DataFrame:
+    unanswered = emitted.select("id").distinct().join(answers, "id", "left_anti")
     return _wanted(PAYLOAD, unanswered, "id")
 
 
-def _missing_details(warehouse: Warehouse, emitted: DataFrame) -> DataFrame:
+def _missing_details(warehouse: Warehouse, emitted: DataFrame, answers: DataFrame) -> DataFrame:
     """Tokens and pools in the feed's events that are neither stored nor usably answered for."""
-    decoded = payloads.decode(payloads.attach(emitted, warehouse.payloads.read()))
+    decoded = payloads.decode(payloads.attach(emitted, answers))
     decoded = scratch.materialize(payloads.accepted(decoded).drop("event_data"))
 
     traded = tokens.traded(payloads.swaps(decoded))

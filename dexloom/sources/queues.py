@@ -42,10 +42,17 @@ class FolderQueue:
         return sink.options(path=self.path, **JSON_OPTIONS)
 
     def publish(self, records: DataFrame, batch_name: str) -> None:
-        """Add a batch of records, unless a batch of that name has been added in full."""
-        folder = f"{self.path}/{batch_name}"
-        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
-            write_marked(records.select(*self.schema.names), folder, "json", **JSON_OPTIONS)
+        """Add a batch of records, or as much of it as an earlier try under that name left out.
+
+        Files become visible one by one, so the deliveries of an id are kept together.
+        """
+        batch = FolderQueue(self.spark, f"{self.path}/{batch_name}", self.schema)
+        if files.exists(self.spark, f"{batch.path}/_SUCCESS"):
+            return
+        if files.exists(self.spark, batch.path):
+            records = records.join(batch.read(), "seq", "left_anti")
+        by_id = records.select(*self.schema.names).hint("rebalance", "id")
+        write_marked(by_id, batch.path, "json", **JSON_OPTIONS)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

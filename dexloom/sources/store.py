@@ -22,6 +22,18 @@ from dexloom.sources.parquet import empty_table, stream_parquet
 CHANGES_BEFORE_COMPACTION = 32
 
 
+def write_marked(
+    rows: DataFrame, path: str, file_format: str = "parquet", **options: str | None
+) -> None:
+    """Add rows to a folder, and a `_SUCCESS` marker even on a cluster that has turned them off."""
+    committer = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Under the default attempt id, this job would also commit what a killed one left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    rows.write.options(**committer).save(path, file_format, mode="append", **options)
+
+
 @dataclass(frozen=True)
 class InsertOnlyTable:
     """A table in which the first row stored for a key stays for good.
@@ -85,9 +97,7 @@ class InsertOnlyTable:
         absent = absent.select(*self.schema.names)
         if self.by_day:
             absent = absent.withColumn("event_day", day_label(F.col("created_at")))
-        # Under the default attempt id, this job would also commit what a killed one left behind.
-        writer = absent.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode="append", partitionBy="event_day" if self.by_day else None)
+        write_marked(absent, self.path, partitionBy="event_day" if self.by_day else None)
 
 
 def event_log(spark: SparkSession, path: str, schema: StructType) -> InsertOnlyTable:
@@ -116,12 +126,6 @@ def _next_commit(path: str, earlier: Sequence[_Commit], label: str) -> _Commit:
     return _Commit(number, label, f"{path}/{number:010d}.{label}.{secrets.token_hex(4)}")
 
 
-def write_marked(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
-    """Add rows to a folder, and a `_SUCCESS` marker even on a cluster that has turned them off."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.save(path, file_format, mode="append", **options)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows can be replaced and removed by key. Keys are never null.

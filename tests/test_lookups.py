@@ -7,7 +7,9 @@ from urllib.error import HTTPError
 from dexloom import Tables, Warehouse
 from dexloom.plans import ingest, lookups
 from dexloom.sources import services
+from dexloom.sources.schemas import DECODE_QUEUE
 from dexloom.sources.services import CallPolicy, HttpClient
+from dexloom.streaming import indexing
 from tests import samples
 
 IMPATIENT = CallPolicy(tasks=2, attempts=3, backoff_seconds=0.0)
@@ -73,3 +75,16 @@ def test_fetched_answers_complete_the_tables_and_are_not_asked_for_again(spark,
     ingest.ingest(warehouse, feed)
     assert {row.id for row in warehouse.tokens.read().collect()} == {samples.NATIVE, "A"}
     assert warehouse.pairs.read().select("id", "sync_id").collect() == [("pool", "sync")]
+
+
+def test_the_decoder_gets_what_it_is_waiting_for(spark, tmp_path):
+    answers = {"sync": samples.sync_event(), "pool": samples.pool_answer("A", "B")}
+    data_dir = samples.write_tables(tmp_path, chain_messages=[{"id": "sync", "src": "pool"}])
+    warehouse = Warehouse.trial(spark, data_dir)
+    indexing.decode_deliveries(warehouse, samples.frame(spark, [(1, "sync")], DECODE_QUEUE))
+
+    calls = lookups.fetch_pending(warehouse, lambda _, key: (200, json.dumps(answers[key])))
+    assert sorted(row.key for row in calls.collect()) == ["pool", "sync"]
+    indexing.retry_pending(warehouse)
+    assert warehouse.pending.read().isEmpty()
+    assert warehouse.pairs.read().select("id", "token1").collect() == [("pool", "B")]

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dexloom.sources import scratch, store
-from dexloom.sources.schemas import LONG, TEXT, TIME, columns
+from dexloom.sources.queues import FolderQueue
+from dexloom.sources.schemas import DECODE_QUEUE, LONG, TEXT, TIME, columns
 from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory
 from tests.samples import at, frame
 
@@ -55,6 +56,15 @@ def test_tasks_of_a_killed_insert_are_not_committed_by_the_next(spark, tmp_path)
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_half_published_batch_is_completed_without_repeats(spark, tmp_path):
+    (tmp_path / "batch").mkdir()
+    (tmp_path / "batch/part-0.json").write_text('{"seq": 1, "id": "a"}\n')
+    queue = FolderQueue(spark, str(tmp_path), DECODE_QUEUE)
+    for _ in range(2):
+        queue.publish(frame(spark, [(1, "a"), (2, "a")], DECODE_QUEUE), "batch")
+    assert rows_of(queue.read().select("seq", "id")) == [(1, "a"), (2, "a")]
+
+
 def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "CHANGES_BEFORE_COMPACTION", 3)
     seed = plant(tmp_path / "seed", id="seeded", created_at=0)
