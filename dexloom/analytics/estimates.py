@@ -13,6 +13,8 @@ from dexloom.sources.tables import Tables
 
 # The rank of an estimated quantile is off by at most the inverse of this share of the rows.
 QUANTILE_ACCURACY = 2_000
+# A sketch of this many accounts miscounts none by more than 0.1% of the messages.
+TRACKED_ACCOUNTS = 3_000
 
 
 def approx_active_traders(
@@ -52,17 +54,28 @@ def approx_trade_size_quantiles(
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
     """The accounts that send at least `percent` of a day's messages.
 
-    Counts are exact: heavy senders are just the ones that collapse before the shuffle.
+    A sketch of each day names the candidates, and a second scan counts just those exactly. The
+    long tail of accounts is never shuffled.
     """
     sent = (
         Tables(spark, data_dir)
         .messages.where("created_at IS NOT NULL AND src <> ''")
         .select(utc_day(F.col("created_at")).alias("event_day"), F.col("src").alias("account"))
     )
-    accounts = sent.groupBy("event_day", "account").agg(F.count("*").alias("messages"))
-    days = materialize(sent.groupBy("event_day").agg(F.count("*").alias("day_messages")))
-    is_heavy = F.col("messages") * 100 >= F.col("day_messages") * percent
-    return accounts.join(days, "event_day").where(is_heavy)
+    # The sketch errs by far less than half the share, so no heavy account falls out of the places.
+    places = 2 * 100 // percent
+    busiest = F.expr(f"approx_top_k(account, {places}, {TRACKED_ACCOUNTS}).item AS accounts")
+    candidates = materialize(
+        sent.groupBy("event_day")
+        .agg(F.count("*").alias("day_messages"), busiest)
+        .select("event_day", F.explode("accounts").alias("account"), "day_messages")
+    )
+    return (
+        sent.join(candidates, ["event_day", "account"])
+        .groupBy("event_day", "account")
+        .agg(F.count("*").alias("messages"), F.max("day_messages").alias("day_messages"))
+        .where(F.col("messages") * 100 >= F.col("day_messages") * percent)
+    )
 
 
 def approx_audience_overlap(

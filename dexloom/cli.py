@@ -1,6 +1,7 @@
 """Index a blockchain's message feed, build the exchange's marts, and run reports on them."""
 
 import argparse
+import inspect
 import logging
 import sys
 import time
@@ -10,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dexloom.catalog import QUERIES
-from dexloom.config import MARKET, Market
+from dexloom.config import DAY, MARKET, Market
 from dexloom.plans import ingest, lookups, maintenance, marts, views
 from dexloom.session import build_session
 from dexloom.sources import schemas, scratch, store
@@ -56,6 +57,8 @@ _OPTIONS = {
     "--build-time": {"type": epoch_seconds, "help": "default: the last scheduled build"},
     "--first": _required("first build time", type=epoch_seconds),
     "--last": _required("last build time", type=epoch_seconds),
+    "--since": {"type": epoch_seconds, "help": "start of the period, for queries that have one"},
+    "--until": {"type": epoch_seconds, "help": "its end, and the build time of a single build"},
     "--native-token": {"default": MARKET.native_token, "help": "address of the unit of account"},
     "--only": {"nargs": "+", "type": ingest.Target, "choices": list(ingest.Target)},
     "--archive": _required("root folder of the archive"),
@@ -322,10 +325,18 @@ def _sql(spark: SparkSession, options: Options) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
-@_command("query", "name", "--data", "--output")
+@_command("query", "name", "--data", "--since", "--until", "--native-token", "--output")
 def _query(spark: SparkSession, options: Options) -> None:
-    """Run a named query over a data folder."""
-    _deliver(QUERIES[options.name](spark, options.data), options)
+    """Run a named query."""
+    query, market = QUERIES[options.name], _market(options)
+    given = {"market": market}
+    if options.since or options.until:
+        end = options.until or epoch_seconds("now")
+        start = options.since or end - DAY
+        given |= {"build_time": end, "start": start, "end": end, "cutoff": end - DAY}
+        given["builds"] = market.builds(start + 1, end)
+    taken = given.keys() & inspect.signature(query).parameters.keys()
+    _deliver(query(spark, options.data, **{name: given[name] for name in taken}), options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -116,12 +116,15 @@ def pair_changes(
         "pool AS id", "id AS new_sync_id", "last_seq"
     )
     stored = pairs.selectExpr("id", "struct(*) AS stored")
-    answered = roots(answers).selectExpr("id", "struct(*) AS answered")
-    return (
+    moved = materialize(
         last_per_key(deliveries, ["id"], ["last_seq"])
         .join(stored, "id", "left")
         .where("stored.sync_seq IS NULL OR last_seq > stored.sync_seq")
-        .join(answered, "id", "left")
+    )
+    new_pools = moved.where("stored IS NULL").selectExpr("id AS address")
+    answered = roots(answers.join(new_pools, "address", "left_semi"))
+    return (
+        moved.join(answered.selectExpr("id", "struct(*) AS answered"), "id", "left")
         .where("stored IS NOT NULL OR answered IS NOT NULL")
         .selectExpr(
             "id",

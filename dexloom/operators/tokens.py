@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.functions import documents as doc
-from dexloom.operators.frames import computed_once, first_per_key, union_all
+from dexloom.operators.frames import computed_once, first_per_key, lookup, union_all
 from dexloom.operators.ordered import with_neighbours, with_running_sum
 from dexloom.operators.trades import token_sides
 from dexloom.sources.scratch import materialize
@@ -64,8 +64,8 @@ def discovered(swaps: DataFrame, tokens: DataFrame, answers: DataFrame) -> DataF
     without a usable answer gives no row, and gets another chance with its next swap.
     """
     wanted = without_metadata(traded(swaps), tokens).selectExpr("token AS address")
-    first_answers = first_per_key(usable_answers(answers), ["address"], ["call_id"])
-    taken = first_answers.join(wanted, "address", "left_semi").drop("address", "fetched_at")
+    usable = usable_answers(lookup(answers, wanted, "address", "left_semi"))
+    taken = first_per_key(usable, ["address"], ["call_id"]).drop("address", "fetched_at")
     return first_per_key(taken, ["id"], ["call_id"]).drop("call_id")
 
 

@@ -104,6 +104,8 @@ class Warehouse:
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str) -> Self:
         """A new warehouse in scratch space on top of a data folder, which stays untouched."""
+        if files.exists(spark, f"{data_dir}/{ORIGINS}"):
+            raise ValueError(f"{data_dir} is a warehouse: run the job itself on it, not a trial.")
         return cls(spark, scratch.new_folder(spark), seed_dir=data_dir, lookup_dir=data_dir)
 
     @property

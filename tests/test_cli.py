@@ -2,9 +2,9 @@
 
 import pytest
 
-from dexloom import Tables, Warehouse, cli
+from dexloom import Market, Tables, Warehouse, cli
 from dexloom.catalog import QUERIES
-from dexloom.config import BUILD_TIME
+from dexloom.config import BUILD_TIME, DAY
 from dexloom.sources.schemas import INPUT_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows, records
 from tests.samples import frame, land
@@ -68,3 +68,10 @@ def test_sql_and_named_queries_write_their_result(spark, odd_dir, tmp_path):
     cli.main(["query", "tvl_current", "--data", odd_dir, "--output", f"{tmp_path}/b"])
     for folder in "ab":
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{folder}"), odd_dir, "tvl_current")
+
+
+def test_a_query_gets_the_time_and_the_token_that_it_takes(spark, odd_dir, tmp_path):
+    chosen = ["--until", "2024-03-07", "--native-token", "A"]
+    cli.main(["query", "trades_24h", "--data", odd_dir, *chosen, "--output", f"{tmp_path}/rows"])
+    expected = QUERIES["trades_24h"](spark, odd_dir, BUILD_TIME - DAY, Market(native_token="A"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
