@@ -12,7 +12,10 @@ BANDS = 128
 BINS = 3
 # A signature estimates similarity with a standard error below 0.03.
 SCREENING_MARGIN = 0.12
+# A member of more sets than this is *common*, and a bucket of more sets is *crowded*.
 SETS_PER_TILE = 1_000
+# Two sets with at most this share of common members owe those a similarity of 0.21 at most.
+GENERIC_SHARE = 0.35
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -55,12 +58,13 @@ def _copies(members: DataFrame, min_size: int) -> DataFrame:
 
 def _search(members: DataFrame, threshold: float) -> DataFrame:
     """Sets meet in buckets, are screened by their signatures, and only then are intersected."""
-    sets = materialize(_signatures(members))
+    sets = materialize(_signatures(members).join(_generic(members), "owner"))
+    signed = sets.select("owner", "size", "signature")
     agreement = F.expr("size(array_intersect(signature_a, signature_b))") / (BANDS * BINS)
     likely = (
         _bucket_mates(sets)
-        .join(sets.toDF("a", "size_a", "signature_a"), "a")
-        .join(sets.toDF("b", "size_b", "signature_b"), "b")
+        .join(signed.toDF("a", "size_a", "signature_a"), "a")
+        .join(signed.toDF("b", "size_b", "signature_b"), "b")
         .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1)
         .where(agreement >= threshold - SCREENING_MARGIN)
         .select("a", "b", "size_a", "size_b")
@@ -100,15 +104,29 @@ def _signatures(members: DataFrame) -> DataFrame:
     )
 
 
+def _generic(members: DataFrame) -> DataFrame:
+    """Per set, `is_generic`: whether over `GENERIC_SHARE` of its members are common."""
+    common = members.groupBy("member").count().where(F.col("count") > SETS_PER_TILE)
+    marked, share = lookup(members, common, "member", "left"), F.count("count") / F.count("*")
+    return marked.groupBy("owner").agg((share > GENERIC_SHARE).alias("is_generic"))
+
+
 def _bucket_mates(sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that agree in a whole band."""
-    entries = sets.selectExpr(
-        "owner", "signature", f"explode(sequence(0, {BANDS - 1})) AS band"
-    ).selectExpr("owner", f"xxhash64(band, slice(signature, band * {BINS} + 1, {BINS})) AS bucket")
+    """The pairs (a, b) that agree in a whole band.
+
+    Only common members, such as a few bots, can crowd a bucket, and they cannot make two sets alike
+    unless they fill much of one. So a crowded bucket pairs just those sets with the rest. Other
+    similar sets meet through their rarer members, with a chance above 99% at a similarity of 0.4.
+    """
+    bucket = F.expr(f"xxhash64(band, slice(signature, band * {BINS} + 1, {BINS}))")
+    banded = sets.withColumn("band", F.expr(f"explode(sequence(0, {BANDS - 1}))"))
+    entries = banded.select("owner", "is_generic", bucket.alias("bucket"))
     crowds = entries.groupBy("bucket").count().where("count > 1")
     shared = lookup(entries, crowds, "bucket")
-    mates = _meet(shared, shared, "bucket").where("owner < other")
-    return mates.selectExpr("owner AS a", "other AS b").distinct()
+    is_crowded = F.col("count") > SETS_PER_TILE
+    mates = _meet(shared.where(~is_crowded | F.col("is_generic")), shared, "bucket")
+    pairs = mates.where(F.expr("owner < other") | (is_crowded & F.expr("owner > other")))
+    return pairs.selectExpr("least(owner, other) AS a", "greatest(owner, other) AS b").distinct()
 
 
 def _meet(rows: DataFrame, crowd: DataFrame, key: str) -> DataFrame:

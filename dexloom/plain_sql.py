@@ -26,7 +26,7 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """A statement's text, with `{{NAME}}` filled in by a constant or by another statement."""
 
-    def fill(reference: re.Match) -> str:
-        return _CONSTANTS.get(reference[1]) or f"(\n{statement(reference[1])})"
+    def fill(placeholder: re.Match) -> str:
+        return _CONSTANTS.get(placeholder[1]) or f"(\n{statement(placeholder[1])})"
 
     return re.sub(r"\{\{(\w+)\}\}", fill, _FILES[name].read_text(encoding="utf-8"))

@@ -189,6 +189,23 @@ def test_copies_of_a_set_inherit_its_pairs(spark, monkeypatch):
     assert sorted(found.collect()) == [(*pair, share) for pair, share in overlaps.items() if share]
 
 
+def test_bots_in_every_set_do_not_pair_all_sets(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SETS_PER_TILE", 10)
+    own = {f"t{n:03}": range(10 * n, 10 * n + 7) for n in range(1, 120)}
+    own |= {"twin": range(11, 18), "small": [-4], "small too": [-5]}
+    members = [(owner, member) for owner, held in own.items() for member in [-1, -2, -3, *held]]
+    paired, bucket_mates = [], similarity._bucket_mates
+
+    def counting(sets):
+        paired.append(bucket_mates(sets).count())
+        return bucket_mates(sets)
+
+    monkeypatch.setattr(similarity, "_bucket_mates", counting)
+    found = similarity.similar_sets(frame(spark, members, "owner string, member int"), 0.3, 4)
+    assert sorted(found.collect()) == [("small", "small too", 3 / 5), ("t001", "twin", 9 / 11)]
+    assert paired[0] < 2 * len(own)
+
+
 def test_a_sale_uses_as_many_pools_as_pay_off(spark, tmp_path):
     pools = pool_tables(*((f"p{n}", "A", 100 * G, NATIVE, 100 * G) for n in range(12)))
     plan = routing.best_execution_routes(spark, write_tables(tmp_path, **pools)).collect()
