@@ -38,6 +38,16 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def save_bytes(spark: SparkSession, content: bytes, path: str) -> None:
+    """Write a small new file."""
+    file_system, located = locate(spark, path)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def save_json(spark: SparkSession, values: dict, path: str) -> None:
     """Write a few values, such as settings or a model's parameters, to a new folder."""
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(values))).write.text(path)

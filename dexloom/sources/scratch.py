@@ -39,9 +39,14 @@ def _root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
 
 
+def session_folder(spark: SparkSession) -> str:
+    """Like `new_folder`, for files that are needed as long as the session: no scope removes it."""
+    return f"{_root(spark)}/dexloom-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession) -> str:
     """The path of a folder that nothing has used yet, under the shared checkpoint folder."""
-    path = f"{_root(spark)}/dexloom-{uuid.uuid4().hex}"
+    path = session_folder(spark)
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
@@ -58,16 +63,33 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for path in made:
-            file_system, located = files.locate(spark, path)
-            file_system.delete(located, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, located = files.locate(spark, own_folder)
+    file_system.delete(located, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, and return them as a table on shared storage."""
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large table that is removed again on leaving the block."""
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    try:
+        yield _written(rows, path)
+    finally:
+        _remove(spark, path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
