@@ -5,6 +5,7 @@ Chaining follows Abouelhoda and Ohlebusch, "Chaining algorithms for multiple gen
 DNA sequences" (2000). An *anchor* (x, y) says that the texts agree from word x and word y on.
 """
 
+import itertools
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -15,6 +16,8 @@ GAP_COST = 0.1
 EDIT_COST = 5
 # An extension gives up once it has fallen this far below its best score.
 MAX_DROP = 40
+# It also does where the next so many words share no run that is long enough to pay for an edit.
+LOOKAHEAD = 48
 
 
 class Alignment(NamedTuple):
@@ -83,14 +86,22 @@ def chains(anchors: Sequence[tuple[int, int, int]]) -> list[list[int]]:
 def aligned(
     words: list[int], source: list[int], anchors: Sequence[tuple[int, int]]
 ) -> Iterator[Alignment]:
-    """Extend each anchor of a chain both ways, unless the previous alignment has passed it."""
-    end = source_end = 0
+    """Extend each anchor of a chain both ways, unless the previous alignment holds its match."""
+
+    def agree(first: int, last: int, shift: int) -> bool:
+        if min(first, first + shift) < 0 or last >= min(len(words), len(source) - shift):
+            return False
+        ends_first = itertools.chain([last], range(first, last))
+        return all(words[x] == source[x + shift] for x in ends_first)
+
+    start = end = 0
     for x, y in anchors:
-        if x >= end or y >= source_end:
+        # In repetitive text, an anchor inside an alignment can match on beyond one of its ends.
+        if x >= end or agree(x, end, y - x) or agree(start - 1, x, y - x):
             back, source_back, edits_before = _extension(words, source, x - 1, y - 1, -1)
             on, source_on, edits = _extension(words, source, x, y, 1)
-            end, source_end = x + on, y + source_on
-            yield Alignment(x - back, end, y - source_back, source_end, edits_before + edits)
+            start, end = x - back, x + on
+            yield Alignment(start, end, y - source_back, y + source_on, edits_before + edits)
 
 
 def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> tuple[int, int, int]:
@@ -114,5 +125,15 @@ def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> tuple[i
             for shift, reached in ((0, done + 1), (-1, done + 1), (1, done)):
                 if following.get(diagonal + shift, -1) < reached:
                     following[diagonal + shift] = reached
+        if best[2] == edits and not _resumes(a, b, x + step * best[0], y + step * best[1], step):
+            break
         front, edits = following, edits + 1
     return best
+
+
+def _resumes(a: list[int], b: list[int], x: int, y: int, step: int) -> bool:
+    def runs(words: list[int], at: int) -> Iterator[tuple[int, ...]]:
+        ahead = words[at : at + LOOKAHEAD] if step > 0 else words[max(at - LOOKAHEAD, 0) : at + 1]
+        return zip(*(ahead[skipped:] for skipped in range(EDIT_COST)))
+
+    return not set(runs(a, x)).isdisjoint(runs(b, y))
