@@ -50,7 +50,10 @@ def fit_quality(
 
 
 def with_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add each whole text's `score` from 0 to 1. A null or empty text is one chunk of padding."""
+    """Add each whole text's `score` from 0 to 1. A null or empty text is one chunk of padding.
+
+    The network computes in single precision, so equal texts agree to about six digits.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
