@@ -13,6 +13,8 @@ from dexloom.sources.tables import Tables
 
 USUAL_FEE = 0.003
 HUB_SHARDS = 256
+# A route is dropped if it is beaten by one that is beaten in turn, so many times over.
+DOMINANCE_LAYERS = 3
 
 
 def triangular_arbitrage(spark: SparkSession, data_dir: str, min_gain: float = 1.01) -> DataFrame:
@@ -128,7 +130,7 @@ def plan_sales(orders: DataFrame, links: DataFrame, market: Market) -> DataFrame
     the best split gives all of them the same marginal rate, which has a closed form.
 
     Every pool of a token is tried as the first step, then the other token's `_onward_routes`.
-    The split over the chosen routes is optimal; longer or overlapping routes might pay more still.
+    The split over the chosen routes is optimal; routes that overlap might pay more still.
 
     Returns one row per token and route in use, with what goes in (smallest units) and comes out
     (whole native tokens), beside the order's total and what its best single route would pay.
@@ -194,9 +196,11 @@ def _extended(links: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _onward_routes(links: DataFrame, market: Market) -> DataFrame:
-    """Each token's `_unbeaten` routes of its shortest length, and of one hop more.
+    """Each token's `_unbeaten` routes, of any length, that pass no token twice.
 
-    Routes grow backwards from the native token, one pool per iteration.
+    Routes grow backwards from the native token, one pool per iteration, until no token gains one.
+    Unless some cycle of pools pays a profit, the best route for every amount is among them. With
+    such cycles that is as hard to find as a longest path, and a rare one may be missed.
     """
     native = links.sparkSession.range(1).select(
         F.lit(market.native_token).alias("token"),
@@ -205,26 +209,31 @@ def _onward_routes(links: DataFrame, market: Market) -> DataFrame:
         F.lit(1.0).alias("rate"),
         F.lit(0.0).alias("drag"),
     )
-    by_length, size = [native], 1
-    while size:
-        settled = union_all(by_length[:-1] or by_length)
-        longer = _extended(links.join(settled, "token", "left_anti"), by_length[-1])
-        routes, size = materialize_counted(_unbeaten(longer))
-        by_length.append(routes)
-    return union_all(by_length)
+    by_length, leading = [native], native
+    while True:
+        is_new = F.size("pools") == len(by_length)
+        rivals = union_all([leading, _extended(links, by_length[-1]).drop("amount")])
+        leading, measured = materialize_measured(_unbeaten(rivals), gained=F.count_if(is_new))
+        if not measured["gained"]:
+            return union_all(by_length)
+        by_length.append(leading.where(is_new))
 
 
 def _unbeaten(routes: DataFrame) -> DataFrame:
-    """Drop each route that another of its token beats at every amount.
+    """The routes that no other of their token beats at every amount, and their runners-up.
 
-    That one has the better rate, which decides for a tiny amount, and the larger `rate / drag`,
-    which is all that a route can ever pay. A hub's routes are first thinned out in shards.
+    A route beats another if it has the better rate, which decides for a tiny amount, and the larger
+    `rate / drag`, which is all that it can ever pay. The runners-up serve the tokens that a winner
+    passes through, which cannot use it. A hub's routes are first thinned out in shards.
     """
-    most = F.col("rate") / F.col("drag")
+    most = F.col("most")
     for keys in (["token", F.pmod(F.xxhash64("pools"), HUB_SHARDS)], ["token"]):
+        routes = routes.withColumns(dict.fromkeys(["most", "unplaced"], F.expr("rate / drag")))
         by_rate = Window.partitionBy(*keys).orderBy(F.desc("rate"), most.desc(), "pools")
-        is_beaten = most <= F.max(most).over(by_rate.rowsBetween(*EARLIER_ROWS))
-        routes = routes.withColumn("beaten", is_beaten).where("beaten IS NOT TRUE").drop("beaten")
+        is_beaten = F.col("unplaced") <= F.max("unplaced").over(by_rate.rowsBetween(*EARLIER_ROWS))
+        for _ in range(DOMINANCE_LAYERS):
+            routes = routes.withColumn("unplaced", F.when(is_beaten, most))
+        routes = routes.where("unplaced IS NULL").drop("most", "unplaced")
     return routes
 
 
