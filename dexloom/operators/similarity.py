@@ -1,21 +1,22 @@
-"""Finding similar sets without comparing all of them, by locality-sensitive MinHash."""
+"""Finding all pairs of similar sets without comparing all of them.
+
+This is the exact Jaccard join of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection" (2008). Members are ordered from rare to common. Two similar sets must share one early
+in that order, so sets meet only through those, and bots that are in every set come too late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.operators.frames import lookup
+from dexloom.operators.ordered import with_running_sum
 from dexloom.sources.scratch import materialize, materialize_measured
 
-# Two sets with Jaccard similarity s share a bucket with a chance of about 1 - (1 - s^3)^128: above
-# 99.7% at 0.4, and 92% to 97% at 0.3, the lower figures being those of ten-member sets.
-BANDS = 128
-BINS = 3
-# A signature estimates similarity with a standard error below 0.03.
-SCREENING_MARGIN = 0.12
-# A member of more sets than this is *common*, and a bucket of more sets is *crowded*.
 SETS_PER_TILE = 1_000
-# Two sets with at most this share of common members owe those a similarity of 0.21 at most.
-GENERIC_SHARE = 0.35
+# Equally rare members of a large set are ordered in so many slices.
+TIE_SLICES = 64
+# Bounds are loosened by this much, so that rounding never costs a pair at the threshold.
+ROUNDING = 1e-9
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -27,9 +28,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     members = materialize(members.distinct())
     copies, measured = materialize_measured(_copies(members, min_size), most=F.max("count"))
     models = copies.where("owner = model")
-    # With a set's members side by side, its minima are found before anything is shuffled again.
-    by_set = members.join(models, "owner", "left_semi").hint("rebalance", "owner")
-    found = _search(materialize(by_set), threshold)
+    found = _search(members.join(models.select("owner", "size"), "owner"), threshold)
     if measured["most"] == 1:
         return found
 
@@ -41,98 +40,62 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
         .join(models.select("model", "count"), "model")
     )
     return (
-        _meet(half_done, copies, "model")
+        _meet(half_done, copies.select("model", "count", F.expr("owner AS other")), "model")
         .where("a <> model OR owner < other")
         .selectExpr("least(owner, other) AS a", "greatest(owner, other) AS b", "similarity")
     )
 
 
 def _copies(members: DataFrame, min_size: int) -> DataFrame:
-    """Each large enough set's `owner`, with the `model` and `count` of the sets equal to it."""
+    """Each large enough set's `owner` and `size`, and the `model` and `count` of its equals."""
     digests = (F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(f"digest{n}") for n in (0, 1))
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), *digests)
     sets, content = sets.where(F.col("size") >= min_size), ["size", "digest0", "digest1"]
     groups = sets.groupBy(*content).agg(F.min("owner").alias("model"), F.count("*").alias("count"))
-    return lookup(sets, groups, content).drop(*content)
+    return lookup(sets, groups, content).drop("digest0", "digest1")
 
 
 def _search(members: DataFrame, threshold: float) -> DataFrame:
-    """Sets meet in buckets, are screened by their signatures, and only then are intersected."""
-    sets = materialize(_signatures(members).join(_generic(members), "owner"))
-    signed = sets.select("owner", "size", "signature")
-    agreement = F.expr("size(array_intersect(signature_a, signature_b))") / (BANDS * BINS)
-    likely = (
-        _bucket_mates(sets)
-        .join(signed.toDF("a", "size_a", "signature_a"), "a")
-        .join(signed.toDF("b", "size_b", "signature_b"), "b")
-        .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1)
-        .where(agreement >= threshold - SCREENING_MARGIN)
-        .select("a", "b", "size_a", "size_b")
-    )
+    """Intersect the candidates, by looking each member of the smaller set up in the larger."""
+    holders = members.groupBy("member").count()
+    counted = materialize(lookup(members, holders.where("count > 1"), "member"))
+    commonest_first = F.struct(-F.col("count"), F.pmod(F.hash("member"), TIE_SLICES))
+    ordered = with_running_sum(counted, ["owner"], commonest_first, ["member"], F.lit(1), "left")
+    shared = counted.select("owner", "member")
     return (
-        materialize(likely)
-        .join(members.toDF("a", "member"), "a")
-        .join(members.toDF("b", "member"), ["b", "member"])
-        .groupBy("a", "b")
-        .agg(F.expr("count(*) / (max(size_a + size_b) - count(*)) AS similarity"))
+        materialize(_candidates(materialize(ordered), threshold))
+        .join(shared.toDF("other", "member"), "other")
+        .join(shared, ["owner", "member"])
+        .groupBy(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"))
+        .agg(F.expr("count(*) / (max(size + other_size) - count(*)) AS similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _signatures(members: DataFrame) -> DataFrame:
-    """Per set, its `size` and the smallest hash in each bin of each band.
+def _candidates(ordered: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of an `owner` and an `other` that is no larger which might reach the threshold.
 
-    A band deals the members out into its bins, so its minima belong to different members. One
-    member that is in every set, such as a bot, therefore cannot put two sets in one bucket.
+    From their rarest shared member on, two sets can share no more than is `left` of either. That
+    must be enough for their sizes, which also rules out most members before the join.
     """
-    hashes = members.selectExpr("owner", "xxhash64(member) AS member").selectExpr(
-        "owner", "member", f"explode(sequence(0, {BANDS - 1})) AS band"
-    )
-    minima = (
-        hashes.withColumn("hash", F.xxhash64("member", "band"))
-        .groupBy("owner", "band")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(
-                *(F.expr(f"min(if(pmod(hash, {BINS}) = {n}, hash, NULL))") for n in range(BINS))
-            ).alias("minima"),
-        )
+    bound = threshold - ROUNDING
+    share, left, size = bound / (1 + bound), F.col("left"), F.col("size")
+    as_larger = ordered.where(left >= bound * size)
+    as_smaller = ordered.where(left >= 2 * share * size).selectExpr(
+        "member", "count", "owner AS other", "size AS other_size", "left AS other_left"
     )
-    return minima.groupBy("owner").agg(
-        F.max("size").alias("size"),
-        F.expr("flatten(sort_array(collect_list(struct(band, minima))).minima) AS signature"),
+    return (
+        _meet(as_larger, as_smaller, "member")
+        .where("other_size < size OR other_size = size AND other < owner")
+        .where(F.least(left, "other_left") >= share * (size + F.col("other_size")))
+        .select("owner", "other", "size", "other_size")
+        .distinct()
     )
 
 
-def _generic(members: DataFrame) -> DataFrame:
-    """Per set, `is_generic`: whether over `GENERIC_SHARE` of its members are common."""
-    common = members.groupBy("member").count().where(F.col("count") > SETS_PER_TILE)
-    marked, share = lookup(members, common, "member", "left"), F.count("count") / F.count("*")
-    return marked.groupBy("owner").agg((share > GENERIC_SHARE).alias("is_generic"))
-
-
-def _bucket_mates(sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that agree in a whole band.
-
-    Only common members, such as a few bots, can crowd a bucket, and they cannot make two sets alike
-    unless they fill much of one. So a crowded bucket pairs just those sets with the rest. Other
-    similar sets meet through their rarer members, with a chance above 99% at a similarity of 0.4.
-    """
-    bucket = F.expr(f"xxhash64(band, slice(signature, band * {BINS} + 1, {BINS}))")
-    banded = sets.withColumn("band", F.expr(f"explode(sequence(0, {BANDS - 1}))"))
-    entries = banded.select("owner", "is_generic", bucket.alias("bucket"))
-    crowds = entries.groupBy("bucket").count().where("count > 1")
-    shared = lookup(entries, crowds, "bucket")
-    is_crowded = F.col("count") > SETS_PER_TILE
-    mates = _meet(shared.where(~is_crowded | F.col("is_generic")), shared, "bucket")
-    pairs = mates.where(F.expr("owner < other") | (is_crowded & F.expr("owner > other")))
-    return pairs.selectExpr("least(owner, other) AS a", "greatest(owner, other) AS b").distinct()
-
-
 def _meet(rows: DataFrame, crowd: DataFrame, key: str) -> DataFrame:
-    """Add each `other` owner of the row's crowd. One of a large `count` is spread over tasks."""
+    """Join each row with its key's crowd. One of a large `count` is spread over tasks."""
     tiles = F.ceil(F.col("count") / SETS_PER_TILE)
     in_one_tile = rows.withColumn("tile", F.pmod(F.xxhash64("owner"), tiles))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    in_all_tiles = crowd.select(key, F.col("owner").alias("other"), every_tile)
-    return in_one_tile.join(in_all_tiles, [key, "tile"])
+    in_all_tiles = crowd.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return in_one_tile.join(in_all_tiles.drop("count"), [key, "tile"])

@@ -7,10 +7,11 @@ from itertools import combinations
 
 import pytest
 
-from dexloom import plain_sql
+from dexloom import Tables, plain_sql
 from dexloom.analytics import estimates, network, patterns, routing, traders
 from dexloom.config import MARKET
 from dexloom.operators import graphs, similarity
+from dexloom.operators.pools import live_directions
 from tests.compare import assert_matches_sql, assert_same_rows, records, run_sql
 from tests.samples import NATIVE, G, frame, pool_tables, swap, write_tables
 
@@ -172,8 +173,7 @@ def test_audience_overlaps_are_found_and_exact(spark, data_dir):
     found = {(a, b): overlap for a, b, overlap in rows}
     assert len(found) == len(rows)
     assert all(overlap == overlaps[pair] >= 0.3 for pair, overlap in found.items())
-    clear = {pair for pair, overlap in overlaps.items() if overlap >= 0.4}
-    assert clear and clear <= found.keys()
+    assert found and found.keys() == {pair for pair, overlap in overlaps.items() if overlap >= 0.3}
 
 
 def test_copies_of_a_set_inherit_its_pairs(spark, monkeypatch):
@@ -189,21 +189,28 @@ def test_copies_of_a_set_inherit_its_pairs(spark, monkeypatch):
     assert sorted(found.collect()) == [(*pair, share) for pair, share in overlaps.items() if share]
 
 
-def test_bots_in_every_set_do_not_pair_all_sets(spark, monkeypatch):
+@pytest.mark.parametrize("sets", [120, 2_400])
+def test_bots_in_every_set_do_not_pair_all_sets(spark, monkeypatch, sets):
     monkeypatch.setattr(similarity, "SETS_PER_TILE", 10)
-    own = {f"t{n:03}": range(10 * n, 10 * n + 7) for n in range(1, 120)}
-    own |= {"twin": range(11, 18), "small": [-4], "small too": [-5]}
-    members = [(owner, member) for owner, held in own.items() for member in [-1, -2, -3, *held]]
-    paired, bucket_mates = [], similarity._bucket_mates
+    own = {f"t{n:04}": range(10 * n, 10 * n + 6) for n in range(1, sets)} | {"twin": range(11, 17)}
+    members = [(owner, member) for owner, held in own.items() for member in [-1, -2, -3, -4, *held]]
+    met, meet = [], similarity._meet
+
+    def counting(*arguments):
+        met.append(meet(*arguments).count())
+        return meet(*arguments)
+
+    monkeypatch.setattr(similarity, "_meet", counting)
+    found = similarity.similar_sets(frame(spark, members, "owner string, member int"), 0.3, 4)
+    assert found.collect() == [("t0001", "twin", 9 / 11)]
+    assert met[0] <= 20
 
-    def counting(sets):
-        paired.append(bucket_mates(sets).count())
-        return bucket_mates(sets)
 
-    monkeypatch.setattr(similarity, "_bucket_mates", counting)
+def test_sets_that_are_mostly_bots_are_alike(spark):
+    own = {"small": [1], "small too": [2], "large": range(10, 17)}
+    members = [(owner, member) for owner, held in own.items() for member in [-1, -2, -3, *held]]
     found = similarity.similar_sets(frame(spark, members, "owner string, member int"), 0.3, 4)
-    assert sorted(found.collect()) == [("small", "small too", 3 / 5), ("t001", "twin", 9 / 11)]
-    assert paired[0] < 2 * len(own)
+    assert found.collect() == [("small", "small too", 3 / 5)]
 
 
 def test_a_sale_uses_as_many_pools_as_pay_off(spark, tmp_path):
@@ -248,6 +255,40 @@ def test_a_sale_is_split_as_well_as_a_fine_search_can(spark):
     assert plan[0].total_native_out >= sum(payout(route, amount) for route, amount in used.items())
 
 
+def test_a_dust_pool_does_not_hide_a_deep_route(spark, tmp_path):
+    chain = zip("ABCD", [*"BCD", NATIVE])
+    deep = [(f"from {a}", a, 10**6 * G, b, 10**6 * G) for a, b in chain]
+    data_dir = write_tables(tmp_path, **pool_tables(*deep, ("dust", "B", 1_000, NATIVE, 1_000)))
+    (leg,) = routing.best_execution_routes(spark, data_dir).where("token = 'A'").collect()
+    assert leg.pools == "from A > from B > from C > from D"
+    assert round(leg.native_out) == 9_503
+
+
+def test_no_simple_path_pays_more_than_the_plan(spark, data_dir):
+    links = defaultdict(list)
+    for link in stated(data_dir, "pool_directions"):
+        links[link["token"]].append((link["other"], link["reserve"], link["other_reserve"]))
+
+    def best_payout(path: list[str], amount: float) -> float:
+        payouts = (
+            best_payout(
+                [*path, other], float(out) * 0.997 * amount / (float(held) + 0.997 * amount)
+            )
+            for other, held, out in links[path[-1]]
+            if other not in path
+        )
+        return amount / G if path[-1] == NATIVE else max(payouts, default=0)
+
+    amounts = {token: float(own[0][1]) / 100 for token, own in links.items() if token != NATIVE}
+    tables = Tables(spark, data_dir)
+    directions = live_directions(tables.pairs, tables.syncs).selectExpr("*", "0.003D AS fee")
+    orders = frame(spark, list(amounts.items()), "token string, amount double")
+    plan = routing.plan_sales(orders, directions, MARKET)
+    paid = dict(plan.select("token", "total_native_out").collect())
+    for token, amount in amounts.items():
+        assert paid.get(token, 0) >= best_payout([token], amount) * (1 - 1e-9)
+
+
 def test_every_connected_token_gets_a_whole_plan(spark, data_dir):
     plans = defaultdict(list)
     for leg in routing.best_execution_routes(spark, data_dir).collect():
