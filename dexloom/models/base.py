@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dexloom.config import DAY
-from dexloom.functions.amounts import total
 from dexloom.sources import files
 
 log = logging.getLogger("dexloom.models")
@@ -48,29 +47,40 @@ def daily_activity(events: DataFrame, key: str, cutoff: int) -> DataFrame:
     )
 
 
+def past_days(daily: DataFrame) -> list[int]:
+    """Every day before the cut-off on which anything happened."""
+    return sorted(daily.where("day < 0").agg(F.collect_set("day")).first()[0])
+
+
 def outlooks(daily: DataFrame, key: str, days: Sequence[int]) -> DataFrame:
     """What was known of each key as each of `days` began, and its `events` on that day.
 
     Keys without an earlier event are left out. Outlooks on negative days are complete before the
-    cut-off, and so can be trained on.
+    cut-off, and so can be trained on. Each active day of a key has running sums, and stands for
+    the days after it up to the next active one.
     """
-    age = F.col("today") - F.col("day")
-
-    def events_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("events")))
-
-    return (
-        daily.withColumn("today", F.explode(F.lit(list(days))))
-        .where(age >= 0)
-        .groupBy(key, "today")
-        .agg(
-            events_where(age == 0).alias("events"),
-            events_where(age == 1).alias("last_day"),
-            events_where(age.between(1, 3)).alias("last_3_days"),
-            events_where(age > 0).alias("all_days"),
-            F.count_if(age > 0).alias("active_days"),
-            F.max(age).alias("known_days"),
-            (F.col("today") * DAY - F.max(F.when(age > 0, F.col("last")))).alias("idle_seconds"),
-        )
-        .where("all_days > 0")
+    by_day = Window.partitionBy(key).orderBy("day")
+    entry, wanted = F.struct("day", "events"), ", ".join(f"{day}L" for day in days)
+    running = daily.withColumns(
+        {
+            "all_days": F.sum("events").over(by_day),
+            "active_days": F.count("*").over(by_day),
+            "first_day": F.min("day").over(by_day),
+            "recent": F.array(*(F.lag(entry, back).over(by_day) for back in range(3))),
+            "next": F.lead(entry).over(by_day),
+            "days": F.expr(f"CAST(array({wanted}) AS array<bigint>)"),
+        }
+    )
+    following = "filter(days, later -> later > day AND (next IS NULL OR later <= next.day))"
+    return running.withColumn("today", F.explode(F.expr(following))).selectExpr(
+        key,
+        "today",
+        "if(today = day + 1, events, 0) AS last_day",
+        "if(today = next.day, next.events, 0) AS events",
+        "aggregate(recent, 0L, (n, past) -> n + if(today - past.day <= 3, past.events, 0))"
+        " AS last_3_days",
+        "all_days",
+        "active_days",
+        "today - first_day AS known_days",
+        f"today * {DAY} - last AS idle_seconds",
     )

@@ -1,9 +1,10 @@
 """Predictions for the day after a cut-off: who will trade again, and how busy each token will be.
 
-Both models learn from the last days before the cut-off, each predicted from what preceded it. The
+Both models learn from every day before the cut-off, each predicted from what preceded it. The
 day after the cut-off is used only to report how well they did.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +20,6 @@ from dexloom.operators import trades
 from dexloom.sources import files, scratch
 from dexloom.sources.tables import Tables
 
-TRAINING_DAYS = (-3, -2, -1)
 FEATURES = {
     "log_idle_hours": "log1p(idle_seconds / 3600)",
     "log_last_day": "log1p(last_day)",
@@ -33,7 +33,7 @@ RECENT_TRADERS_RETURN = LinearModel(1.0, {"log_idle_hours": -0.5})
 YESTERDAY_REPEATS = LinearModel(0.0, {"log_last_day": 1.0})
 
 
-def _features(daily: DataFrame, key: str, days: tuple[int, ...]) -> DataFrame:
+def _features(daily: DataFrame, key: str, days: Sequence[int]) -> DataFrame:
     columns = {name: F.expr(formula) for name, formula in FEATURES.items()}
     return base.outlooks(daily, key, days).withColumns(columns)
 
@@ -41,8 +41,9 @@ def _features(daily: DataFrame, key: str, days: tuple[int, ...]) -> DataFrame:
 def _learn(
     daily: DataFrame, key: str, label: Column, estimator: LogisticRegression | LinearRegression
 ) -> LinearModel | None:
+    features = _features(daily, key, base.past_days(daily))
     examples, measured = scratch.materialize_measured(
-        _features(daily, key, TRAINING_DAYS).select(*FEATURES, label.cast("double").alias("label")),
+        features.select(*FEATURES, label.cast("double").alias("label")),
         is_varied=F.min("label") < F.max("label"),
     )
     if not measured["is_varied"]:

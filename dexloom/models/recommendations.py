@@ -3,7 +3,7 @@
 Two tokens are neighbours whenever a trader first touched one right before or after the other. That
 takes two rows per trader and token, where counting all co-traded pairs would explode for a bot that
 trades everything. A token's score is its general popularity, plus the strongest vote that it gets
-as a neighbour of the trader's newest tokens. Where evidence is thin, popularity prevails.
+as a neighbour of any of the trader's tokens. Where evidence is thin, popularity prevails.
 """
 
 from collections.abc import Sequence
@@ -20,16 +20,17 @@ from dexloom.session import run_together
 from dexloom.sources import scratch
 from dexloom.sources.tables import Tables
 
-# How many of the tokens that a trader took up last stand for their present interest.
-NEWEST_TOKENS = 3
 # Popularity weighs as much as this many observed neighbours.
 PRIOR_STRENGTH = 50
-TIE_SLICES = 64
+# Tokens with equal scores are ranked in slices, by so many of their first characters.
+TIE_SLICE_CHARACTERS = 4
+# Each pass reads the lists that are still open this many times as far as the one before.
+DEEPENING = 8
 
 
 def _with_place(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number each key's tokens from 1 by falling `score`. Large ties are spread over slices."""
-    tie = F.pmod(F.hash("token"), TIE_SLICES)
+    """Number each key's tokens from 1 by falling `score`, ties by smallest token."""
+    tie = F.substring("token", 1, TIE_SLICE_CHARACTERS)
     by_score = F.struct((-F.col("score")).alias("order"), tie.alias("tie"))
     return with_running_sum(scored, keys, by_score, ["token"], F.lit(1), "place")
 
@@ -66,8 +67,9 @@ def _neighbours(touches: DataFrame, popularity: DataFrame) -> DataFrame:
 def suggest(history: DataFrame, count: int = 5) -> DataFrame:
     """For each sender of these swaps, the `count` best-scored tokens that they have not touched.
 
-    A trader with n tokens finds those within the first n + `count` places of the popularity list
-    and of their anchors' lists, so the search is exact without scoring every token for everyone.
+    The search is exact without scoring every token for everyone. A trader with n tokens needs the
+    first n + `count` places of the popularity list. The neighbours of each of those tokens are read
+    from the top, and only while they could still displace one of the trader's best.
     """
     history = history.dropna(subset=["sender", "created_at"]).withColumnRenamed("sender", "trader")
     first_touches, all_touches = scratch.materialize_counted(
@@ -84,13 +86,26 @@ def suggest(history: DataFrame, count: int = 5) -> DataFrame:
     places = traders.selectExpr("trader", f"explode(sequence(1, {count})) AS place").unionByName(
         touches.selectExpr("trader", f"recency + {count} AS place")
     )
-    newest = touches.where(F.col("recency") <= NEWEST_TOKENS)
-    anchored = places.join(newest.selectExpr("trader", "token AS anchor"), "trader")
-    near = anchored.join(_neighbours(touches, popularity), ["anchor", "place"])
-    own = touches.selectExpr("trader", "token", "true AS is_own")
+    neighbours = scratch.materialize(_neighbours(touches, popularity))
+    best, anchors = places.join(popularity, "place"), touches.selectExpr("trader", "token anchor")
+    read, depth, still_open = 0, count, True
+    while still_open:
+        page = neighbours.where(F.col("place").between(read + 1, depth))
+        offers = union_all([best, anchors.join(page, "anchor")])
+        best = scratch.materialize(_best_untouched(offers, touches, count))
+        bars = best.groupBy("trader").agg(F.min("score").alias("bar"))
+        unread = anchors.join(neighbours.where(F.col("place") == depth + 1), "anchor")
+        anchors, still_open = scratch.materialize_counted(
+            lookup(unread, bars, "trader").where("score >= bar").select("trader", "anchor")
+        )
+        read, depth = depth, depth * DEEPENING
+    return best
+
+
+def _best_untouched(offers: DataFrame, touches: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("trader").orderBy(F.desc("score"), "token")
     return (
-        union_all([near, places.join(popularity, "place"), own])
+        union_all([offers, touches.selectExpr("trader", "token", "true AS is_own")])
         .groupBy("trader", "token")
         .agg(F.max("score").alias("score"), F.max("is_own").alias("is_own"))
         .where("is_own IS NULL")

@@ -12,7 +12,7 @@ from dexloom.config import BUILD_TIME, DAY, TRAINING_CUTOFF
 from dexloom.models import anomalies, base, next_day, recommendations, segments
 from dexloom.sources.files import load_json
 from tests.compare import assert_same_rows, records, run_sql
-from tests.samples import NATIVE, G, swap, write_tables
+from tests.samples import NATIVE, G, frame, swap, write_tables
 
 HISTORY = f"created_at < {TRAINING_CUTOFF}"
 NEXT_DAY = f"created_at >= {TRAINING_CUTOFF} AND created_at < {TRAINING_CUTOFF + DAY}"
@@ -140,6 +140,51 @@ def test_suggestions_follow_a_traders_own_tokens(spark, tmp_path):
     assert (best["fan of A"], best["fan of X"]) == ("B", "Y")
 
 
+def suggested(spark, folder, swaps: list[dict], trader: str) -> list[str]:
+    result = recommendations.token_recommendations(
+        spark, write_tables(folder, exchange_event=swaps)
+    )
+    return [row.token for row in sorted(result.collect()) if row.trader == trader]
+
+
+def test_a_traders_oldest_token_has_a_say_too(spark, tmp_path):
+    swaps = [swap(f"{a}{n}", n, f"{a}{n}", a, 1, b, 1) for a, b in ("AB", "XY") for n in range(20)]
+    swaps += [swap(token, n, "fan", token, 1, token, 1) for n, token in enumerate("Xpqrs")]
+    assert suggested(spark, tmp_path, swaps, "fan")[0] == "Y"
+
+
+def test_a_vote_is_found_behind_many_tokens_that_the_trader_has(spark, tmp_path):
+    near = [f"n{n:02}" for n in range(50)]
+    swaps = [swap(f"{t}{n}", 0, f"{t}{n}", "hub", 1, t, 1) for t in near for n in range(3)]
+    swaps += [swap(f"far{n}", 0, f"far{n}", "hub", 1, "voted", 1) for n in range(2)]
+    swaps += [swap(f"other{n}", 0, f"other{n}", "plain", 1, None, 1) for n in range(2)]
+    swaps += [swap(token, 0, "fan", token, 1, None, 1) for token in ["hub", *near]]
+    assert suggested(spark, tmp_path, swaps, "fan") == ["voted", "plain"]
+
+
+def test_tied_suggestions_go_to_the_smallest_tokens(spark, tmp_path):
+    swaps = [swap(f"s{n}", 0, f"u{n}", f"t{n:02}", 1, None, 1) for n in range(40)]
+    assert suggested(spark, tmp_path, swaps, "u2") == ["t00", "t01", "t03", "t04", "t05"]
+
+
+def test_every_past_day_is_an_example(spark):
+    days = [("a", -400), ("a", -400), ("b", -9), ("a", -3), ("a", -2), ("b", 0)]
+    events = [(key, TRAINING_CUTOFF + day * DAY) for key, day in days]
+    daily = base.daily_activity(
+        frame(spark, events, "k string, created_at long"), "k", TRAINING_CUTOFF
+    )
+    examples = base.outlooks(daily, "k", base.past_days(daily)).select(
+        "k", "today", "events", "last_day", "last_3_days", "all_days", "active_days", "known_days"
+    )
+    assert sorted(examples.collect()) == [
+        ("a", -9, 0, 0, 0, 2, 1, 391),
+        ("a", -3, 1, 0, 0, 2, 1, 397),
+        ("a", -2, 1, 1, 1, 3, 2, 398),
+        ("b", -3, 0, 0, 0, 1, 1, 6),
+        ("b", -2, 0, 0, 0, 1, 1, 7),
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [
