@@ -11,18 +11,28 @@ from dexloom.analytics import (
     liquidity,
     markets,
     network,
+    overview,
     patterns,
     routing,
     traders,
 )
 from dexloom.models import anomalies, next_day, recommendations, segments
-from dexloom.plans import ingest, ingest_steps, lookups, maintenance, mart_steps, marts, views
+from dexloom.plans import (
+    catalog_views,
+    ingest,
+    ingest_steps,
+    lookups,
+    maintenance,
+    mart_steps,
+    marts,
+    views,
+)
 from dexloom.streaming import feed_health, indexing, reserves, trading
 
 _MODULES = (
-    *(ingest, marts, views, maintenance, lookups, ingest_steps, mart_steps),
+    *(ingest, marts, views, catalog_views, maintenance, lookups, ingest_steps, mart_steps),
     *(indexing, feed_health, reserves, trading),
-    *(audits, markets, liquidity, traders, network, patterns, routing, estimates),
+    *(audits, markets, liquidity, traders, network, overview, patterns, routing, estimates),
     *(segments, next_day, recommendations, anomalies),
 )
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dexloom.catalog import QUERIES
 from dexloom.config import DAY, MARKET, Market
-from dexloom.plans import ingest, lookups, maintenance, marts, views
+from dexloom.plans import catalog_views, ingest, lookups, maintenance, marts, views
 from dexloom.session import build_session
-from dexloom.sources import schemas, scratch, store
-from dexloom.sources.queues import FolderQueue, read_feed, stream_feed
+from dexloom.sources import scratch, store
+from dexloom.sources.queues import open_decode_queue, read_feed, stream_feed
 from dexloom.sources.services import CallPolicy, HttpClient
 from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
@@ -48,12 +48,13 @@ _OPTIONS = {
     },
     "--data": _required("a warehouse, or a folder with one <table>.parquet per table"),
     "--table": _required("folder of a table that is updated by key, such as dex_pair"),
-    "--feed": _required("a queue folder, a <name>.parquet table, or kafka://servers/topic"),
+    "--feed": _required("a queue folder or <name>.parquet; for streams also kafka://servers/topic"),
     "--target": _required("a queue folder or kafka://servers/topic"),
-    "--queue": _required("folder of the decode queue"),
+    "--queue": _required("the decode queue: a folder or kafka://servers/topic"),
     "--checkpoint": _required("folder from which the stream resumes"),
     "--interval": {"help": 'keep running, with a batch every so often, say "1 minute"'},
-    "--start": {"type": epoch_seconds, "default": "now", "help": "leave out older messages"},
+    "--start": {"type": epoch_seconds, "help": "leave out older messages; default: the first run"},
+    "--per-batch": {"type": int, "help": "most files, or records of a topic, in one batch"},
     "--build-time": {"type": epoch_seconds, "help": "default: the last scheduled build"},
     "--first": _required("first build time", type=epoch_seconds),
     "--last": _required("last build time", type=epoch_seconds),
@@ -61,6 +62,7 @@ _OPTIONS = {
     "--until": {"type": epoch_seconds, "help": "its end, and the build time of a single build"},
     "--native-token": {"default": MARKET.native_token, "help": "address of the unit of account"},
     "--only": {"nargs": "+", "type": ingest.Target, "choices": list(ingest.Target)},
+    "--database": _required("the catalog's database that holds the views"),
     "--archive": _required("root folder of the archive"),
     "--day": {"help": "only this yyyy-MM-dd day, or `unknown`"},
     "--state": _required("folder of the stream's own tables and checkpoint"),
@@ -75,9 +77,9 @@ _OPTIONS = {
 _STORE = ("--warehouse", "--seed", "--lookups", "--repeats-keep-time")
 _BUILD = ("--build-time", "--native-token")
 _RANGE = ("--first", "--last", "--native-token")
-_RESUME = ("--checkpoint", "--interval")
+_RESUME = ("--checkpoint", "--interval", "--per-batch")
 _SERVICES = ("--payload-url", "--token-url", "--pool-url", "--tasks")
-_WATCH = ("--data", "--state", "--interval")
+_WATCH = ("--data", "--state", "--interval", "--per-batch")
 
 _PARSER = argparse.ArgumentParser(prog="dexloom", description=__doc__)
 _COMMANDS = _PARSER.add_subparsers(required=True, metavar="command")
@@ -113,8 +115,8 @@ def _builds(options: Options) -> tuple[range, Market]:
     return _market(options).builds(options.first, options.last), _market(options)
 
 
-def _decode_queue(spark: SparkSession, options: Options) -> FolderQueue:
-    return FolderQueue(spark, options.queue, schemas.DECODE_QUEUE)
+def _feed(spark: SparkSession, options: Options) -> DataFrame:
+    return stream_feed(spark, options.feed, options.per_batch)
 
 
 def _services(options: Options) -> tuple[HttpClient, CallPolicy]:
@@ -132,7 +134,7 @@ def _deliver(rows: DataFrame, options: Options) -> None:
 @_command("publish", "--feed", "--target", "--start", *_RESUME)
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the landed feed to the message queue."""
-    source = stream_feed(spark, options.feed)
+    source = _feed(spark, options)
     indexing.start_publisher(
         source, options.target, options.start, options.checkpoint, options.interval
     ).awaitTermination()
@@ -141,7 +143,7 @@ def _publish(spark: SparkSession, options: Options) -> None:
 @_command("index", "--feed", "--queue", *_STORE, *_RESUME)
 def _index(spark: SparkSession, options: Options) -> None:
     """Store the queue's messages, and route the emitted ones to the decode queue."""
-    source, queue = stream_feed(spark, options.feed), _decode_queue(spark, options)
+    source, queue = _feed(spark, options), open_decode_queue(spark, options.queue)
     indexing.start_indexer(
         source, _warehouse(spark, options), queue, options.checkpoint, options.interval
     ).awaitTermination()
@@ -150,14 +152,14 @@ def _index(spark: SparkSession, options: Options) -> None:
 @_command("route", "--feed", "--queue", *_RESUME)
 def _route(spark: SparkSession, options: Options) -> None:
     """Route emitted messages to a decode queue without storing them."""
-    source, queue = stream_feed(spark, options.feed), _decode_queue(spark, options)
+    source, queue = _feed(spark, options), open_decode_queue(spark, options.queue)
     indexing.start_router(source, queue, options.checkpoint, options.interval).awaitTermination()
 
 
 @_command("decode", "--queue", *_STORE, *_RESUME)
 def _decode(spark: SparkSession, options: Options) -> None:
     """Turn the decode queue into events, swaps, syncs, tokens and pairs."""
-    deliveries = _decode_queue(spark, options).stream()
+    deliveries = open_decode_queue(spark, options.queue, options.per_batch).stream()
     indexing.start_decoder(
         deliveries, _warehouse(spark, options), options.checkpoint, options.interval
     ).awaitTermination()
@@ -191,6 +193,13 @@ def _fetch_pending(spark: SparkSession, options: Options) -> None:
     calls.groupBy("service", "status").count().show()
 
 
+@_command("recover", *_SERVICES, *_STORE)
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Fetch and store the events of stored messages that the decoder never got to."""
+    recovered = lookups.recover_missed(_warehouse(spark, options), *_services(options))
+    recovered.groupBy("outcome").count().show()
+
+
 @_command("rating", *_BUILD, *_STORE)
 def _rating(spark: SparkSession, options: Options) -> None:
     """Publish one build of the token rating."""
@@ -235,6 +244,12 @@ def _backfill_tvl(spark: SparkSession, options: Options) -> None:
     marts.backfill_value_locked(_warehouse(spark, options), *_builds(options))
 
 
+@_command("publish-views", "--database", "--native-token", *_STORE)
+def _publish_views(spark: SparkSession, options: Options) -> None:
+    """Keep the four views over stored tables in the catalog, for other sessions."""
+    catalog_views.publish_views(_warehouse(spark, options), options.database, _market(options))
+
+
 @_command("archive", "--data", "--archive", "--day", "--output")
 def _archive(spark: SparkSession, options: Options) -> None:
     """Lay the fact tables out in folders by event day."""
@@ -268,21 +283,22 @@ def _watch_rating(spark: SparkSession, options: Options) -> None:
     tables, market = Tables(spark, options.data), _market(options)
     builds = market.builds(options.first, sys.maxsize)
     publisher = trading.RatingPublisher(tables, options.state, builds, market)
-    publisher.start(tables.stream("exchange_event"), options.interval).awaitTermination()
+    swaps = tables.stream("exchange_event", options.per_batch)
+    publisher.start(swaps, options.interval).awaitTermination()
 
 
 @_command("watch-volume", "--native-token", *_WATCH)
 def _watch_volume(spark: SparkSession, options: Options) -> None:
     """Keep each token's sliding 24-hour volume."""
     volume = trading.SlidingVolume(spark, options.state, _market(options))
-    swaps = Tables(spark, options.data).stream("exchange_event")
+    swaps = Tables(spark, options.data).stream("exchange_event", options.per_batch)
     volume.start(swaps, options.interval).awaitTermination()
 
 
 @_command("watch-sessions", *_WATCH)
 def _watch_sessions(spark: SparkSession, options: Options) -> None:
     """Keep each trader's sessions."""
-    swaps = Tables(spark, options.data).stream("exchange_event")
+    swaps = Tables(spark, options.data).stream("exchange_event", options.per_batch)
     trading.SessionTracker(spark, options.state).start(swaps, options.interval).awaitTermination()
 
 
@@ -291,7 +307,8 @@ def _watch_pools(spark: SparkSession, options: Options) -> None:
     """Keep each pool's newest reserves."""
     tables = Tables(spark, options.data)
     tracker = reserves.PoolTracker(tables, options.state)
-    tracker.start(tables.stream("sync_event"), options.interval).awaitTermination()
+    syncs = tables.stream("sync_event", options.per_batch)
+    tracker.start(syncs, options.interval).awaitTermination()
 
 
 @_command("watch-drops", *_WATCH)
@@ -299,22 +316,23 @@ def _watch_drops(spark: SparkSession, options: Options) -> None:
     """Keep alerts for pools that lose more than half of their reserves."""
     tables = Tables(spark, options.data)
     watcher = reserves.DropWatcher(tables, options.state)
-    watcher.start(tables.stream("sync_event"), options.interval).awaitTermination()
+    syncs = tables.stream("sync_event", options.per_batch)
+    watcher.start(syncs, options.interval).awaitTermination()
 
 
-@_command("watch-lag", "--feed", "--state", "--interval")
+@_command("watch-lag", "--feed", "--state", "--interval", "--per-batch")
 def _watch_lag(spark: SparkSession, options: Options) -> None:
     """Keep figures on the feed's lag, late records and repeats."""
     monitor = feed_health.LagMonitor(spark, options.state)
-    monitor.start(stream_feed(spark, options.feed), options.interval).awaitTermination()
+    monitor.start(_feed(spark, options), options.interval).awaitTermination()
 
 
 @_command("watch-payloads", "--feed", *_WATCH)
 def _watch_payloads(spark: SparkSession, options: Options) -> None:
     """Match routed messages with payloads as either arrives."""
-    payloads = Tables(spark, options.data).stream("decoded_payloads")
+    payloads = Tables(spark, options.data).stream("decoded_payloads", options.per_batch)
     matcher = feed_health.PayloadMatcher(spark, options.state)
-    matcher.start(stream_feed(spark, options.feed), payloads, options.interval).awaitTermination()
+    matcher.start(_feed(spark, options), payloads, options.interval).awaitTermination()
 
 
 @_command("sql", "statement", "--data", *_BUILD, "--output")

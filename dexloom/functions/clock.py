@@ -12,7 +12,8 @@ MICROS = 1_000_000
 UNKNOWN_DAY = "unknown"
 
 _EPOCH = date(1970, 1, 1)
-_CALENDAR = ("0001-01-01", "9999-12-31")
+# The first and last second of the years 1 to 9999.
+CALENDAR_SECONDS = ((date.min - _EPOCH).days * DAY, ((date.max - _EPOCH).days + 1) * DAY - 1)
 
 
 def moment(seconds: int) -> Column:
@@ -20,6 +21,16 @@ def moment(seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(seconds))
 
 
+def in_calendar(seconds: Column) -> Column:
+    """Whether a time lies in the years 1 to 9999. Indexing also stores those that do not."""
+    return seconds.between(*CALENDAR_SECONDS)
+
+
+def event_time(seconds: Column) -> Column:
+    """A time as a timestamp, or null if it lies outside the calendar."""
+    return F.timestamp_seconds(F.when(in_calendar(seconds), seconds))
+
+
 def first_second_from(timestamp: Column | str) -> Column:
     """The first whole epoch second at or after a timestamp."""
     return F.ceil(F.unix_micros(timestamp) / MICROS)
@@ -47,8 +58,7 @@ def day_start(label: str) -> int:
 
 def day_label(seconds: Column) -> Column:
     """The UTC day as `yyyy-MM-dd`, or `unknown` for null and for times outside the calendar."""
-    in_calendar = _from_to(seconds, *_CALENDAR)
-    return F.when(in_calendar, utc_day(seconds).cast("string")).otherwise(UNKNOWN_DAY)
+    return F.when(in_calendar(seconds), utc_day(seconds).cast("string")).otherwise(UNKNOWN_DAY)
 
 
 def within_days(seconds: Column, labels: Collection[str]) -> Column:
@@ -56,7 +66,7 @@ def within_days(seconds: Column, labels: Collection[str]) -> Column:
     dated = set(labels) - {UNKNOWN_DAY}
     within = _from_to(seconds, min(dated), max(dated)) if dated else F.lit(False)
     if UNKNOWN_DAY in labels:
-        return within | seconds.isNull() | ~_from_to(seconds, *_CALENDAR)
+        return within | seconds.isNull() | ~in_calendar(seconds)
     return within
 
 

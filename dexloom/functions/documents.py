@@ -16,7 +16,10 @@ from dexloom.functions.amounts import parse_amount
 
 Reader = Callable[[Column], Column]
 
-_END_MARK = "end of document"
+# A number that a variant would round to a double: one of over 38 digits, or with an exponent.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE][-+]?[0-9]++\s*+[,}\]])"
+# All strings and punctuation up to the next number, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+.0-9eE]*+)'
 
 
 def parse(text: Column | str) -> Column:
@@ -24,14 +27,32 @@ def parse(text: Column | str) -> Column:
 
     Spark stops reading after the first value and so accepts trailing garbage. The text is parsed
     inside a list, followed by a mark that is found in second place only if nothing came between.
+    The mark is a hash of the text, so the text cannot supply it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    return F.struct(listed.alias("listed"), mark.alias("mark"))
 
 
 def shaped(parsed: Column | str, layout: str) -> Column:
     """A parsed document in the given layout, with null for any part that has another shape."""
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", layout))
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
+    is_whole = F.try_variant_get(parsed["listed"], "$[1]", "bigint") == parsed["mark"]
+    return F.when(is_whole, F.try_variant_get(parsed["listed"], "$[0]", layout))
+
+
+def as_text(text: str, part: Column | str, part_of: Callable[[Column], Column]) -> Column:
+    """A `part` of the document in column `text` as JSON again, with every number's exact value.
+
+    The rare document with a number that a variant cannot hold is parsed anew with its numbers in
+    marked quotes. `part_of` takes the same part from that, and the quotes are removed again.
+    """
+    options, mark = {"ignoreNullFields": "false"}, F.concat(F.lit("#"), F.md5(text))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    quoting = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    quoted = parse(F.regexp_replace(text, F.lit(_NEXT_NUMBER), quoting))
+    exact = F.replace(F.replace(F.to_json(part_of(quoted), options), opening), closing)
+    return F.when(F.col(text).rlike(_INEXACT_NUMBER), exact).otherwise(F.to_json(part, options))
 
 
 def object_of(leaves: Iterable[str] = (), **nested: str) -> str:

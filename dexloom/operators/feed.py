@@ -1,12 +1,12 @@
 """From raw queue records to typed messages, rejects and decode requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.functions import documents as doc
 from dexloom.functions.amounts import parse_hex
 from dexloom.functions.clock import lag_seconds
-from dexloom.operators.frames import computed_once, first_per_key
+from dexloom.operators.frames import computed_once, first_per_key, union_all
 
 # The twelve keys of a message on the wire, with the JSON type of each.
 MESSAGE_FIELDS = {
@@ -27,12 +27,13 @@ HEX_FIELDS = ("created_lt", "value", "fwd_fee", "ihr_fee", "import_fee")
 # The type of the messages by which contracts emit events.
 EMITTED = "ExtOut"
 
+_LAYOUT = doc.object_of(messages=doc.object_of(MESSAGE_FIELDS))
+
 
 def unwrap(feed: DataFrame) -> DataFrame:
     """Add `envelope`: null unless the body is a JSON object, else its untyped `messages`."""
-    layout = doc.object_of(messages=doc.object_of(MESSAGE_FIELDS))
     parsed = computed_once(feed, _parsed=doc.parse("body"))
-    return computed_once(parsed, envelope=doc.shaped("_parsed", layout)).drop("_parsed")
+    return computed_once(parsed, envelope=doc.shaped("_parsed", _LAYOUT)).drop("_parsed")
 
 
 def publishable(feed: DataFrame, start: int) -> DataFrame:
@@ -45,7 +46,7 @@ def publishable(feed: DataFrame, start: int) -> DataFrame:
     return dated.where(F.col("created_at") > start).select(
         "seq",
         "received_at",
-        F.to_json("envelope", {"ignoreNullFields": "false"}).alias("body"),
+        doc.as_text("body", "envelope", lambda parsed: doc.shaped(parsed, _LAYOUT)).alias("body"),
         doc.string(message["id"]).alias("id"),
         "created_at",
         lag_seconds("received_at", F.col("created_at")).alias("lag_seconds"),
@@ -101,16 +102,29 @@ def routed(records: DataFrame) -> DataFrame:
     return emitted.select("seq", "id", "msg_type_name", "created_at")
 
 
-def requests(deliveries: DataFrame, waiting: DataFrame | None = None) -> DataFrame:
-    """One decode request per routed id, merged with the requests still `waiting` from before.
+def requests(deliveries: DataFrame) -> DataFrame:
+    """One decode request per routed id.
 
     The first delivery dates the event, and the last one decides which sync a pool points at.
     """
-    rows = deliveries.selectExpr("id", "created_at", "seq AS first_seq", "seq AS last_seq")
-    if waiting is not None:
-        rows = rows.unionByName(waiting)
+    return _per_id(_as_requests(deliveries))
+
+
+def merged_requests(deliveries: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Like `requests`, with those still `waiting`. Each `is_delivered`, `was_waiting`, or both."""
+    rows = union_all([_as_requests(deliveries).withColumn("is_new", F.lit(True)), waiting])
+    flags = ("count(is_new) > 0 AS is_delivered", "count(is_new) < count(*) AS was_waiting")
+    return _per_id(rows, *map(F.expr, flags))
+
+
+def _as_requests(deliveries: DataFrame) -> DataFrame:
+    return deliveries.selectExpr("id", "created_at", "seq AS first_seq", "seq AS last_seq")
+
+
+def _per_id(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.groupBy("id").agg(
         F.min_by("created_at", "first_seq").alias("created_at"),
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
+        *more,
     )

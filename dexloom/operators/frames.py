@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 # As a hash table of 64-bit numbers, this many take about 130 MB.
 MAX_BROADCAST_ROWS = 2_000_000
-# With more keys, a Bloom filter of that many words would let over a fifth of all others through.
-MAX_BROADCAST_KEYS = 20 * MAX_BROADCAST_ROWS
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -53,21 +51,14 @@ def narrow_to(table: DataFrame, keys: DataFrame, size: int | None) -> DataFrame:
     """Before a join with a batch, drop most other keys of a large table as it is scanned.
 
     `size` is a known upper bound on the rows of `keys`. A small batch broadcasts its keys' hashes,
-    and a larger one a Bloom filter of fixed size; the join that follows drops the chance matches.
-    Beyond that, or without a bound, the table is returned whole and that join shuffles all of it.
+    and the join that follows drops the chance matches. For a larger one, or without a bound, the
+    table is returned whole and that join shuffles all of it.
     """
-    if size is None or size > MAX_BROADCAST_KEYS:
+    if size is None or size > MAX_BROADCAST_ROWS:
         return table
     key_hash = F.xxhash64(*keys.columns)
-    if size <= MAX_BROADCAST_ROWS:
-        hashes = keys.select(key_hash.alias("_hash"))
-        return table.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
-
-    word, names = F.pmod(key_hash, MAX_BROADCAST_ROWS), ", ".join(keys.columns)
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {names}) & 63)" for seed in (0, 1)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_match, "left_semi")
+    hashes = keys.select(key_hash.alias("_hash"))
+    return table.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """From the decoding service's answers to events, swaps and syncs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.functions import documents as doc
@@ -91,9 +91,6 @@ def decode(answers: DataFrame) -> DataFrame:
         .when(is_sync & F.expr("(size(payload.tokens.reserves) > 1) IS NOT TRUE"), "reserve_count")
         .when((is_swap & ~swap_is_sound) | (is_sync & sync_has_gap), "bad_field")
     )
-    content = F.map_filter(
-        doc.shaped("parsed", "map<string, variant>"), lambda key, _: ~key.isin(*ENVELOPE_KEYS)
-    )
     return computed_once(rows, reason=F.when(F.col("outcome") == "event", defect)).select(
         *(name for name in answers.columns if name != "body"),
         "outcome",
@@ -101,12 +98,17 @@ def decode(answers: DataFrame) -> DataFrame:
         F.expr("if(reason IS NULL, NULL, body) AS body"),
         "heading.function_id",
         F.col("heading.name").alias("event_name"),
-        F.to_json(content).alias("event_data"),
+        doc.as_text("body", _content("parsed"), _content).alias("event_data"),
         F.struct("trade.*", "fee.*").alias("swap"),
         "sync",
     )
 
 
+def _content(parsed: Column | str) -> Column:
+    members = doc.shaped(parsed, "map<string, variant>")
+    return F.map_filter(members, lambda key, _: ~key.isin(*ENVELOPE_KEYS))
+
+
 def violations(decoded: DataFrame) -> DataFrame:
     """The events that break the expected shape, with their reason and raw text."""
     return decoded.where("reason IS NOT NULL").select("id", "reason", "body")

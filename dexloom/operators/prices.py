@@ -35,11 +35,15 @@ def ranked_seconds(direct: DataFrame) -> DataFrame:
 
 
 def with_recency_rank(direct: DataFrame, newest: int | None = None) -> DataFrame:
-    """The direct legs of non-null tokens with their rank; with `newest`, only up to that rank."""
-    ranks = ranked_seconds(direct).select(*_SECOND, "recency_rank")
+    """The direct legs with their rank; with `newest`, only up to that rank.
+
+    Legs without a token are ranked among themselves.
+    """
+    second = F.struct(*_SECOND).alias("second")
+    ranks = ranked_seconds(direct).select(second, "recency_rank")
     if newest is not None:
         ranks = ranks.where(F.col("recency_rank") <= newest)
-    return direct.join(ranks, _SECOND)
+    return direct.select("*", second).join(ranks, "second").drop("second")
 
 
 def quotes(direct: DataFrame, market: Market) -> DataFrame:

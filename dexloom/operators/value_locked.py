@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dexloom.config import Market
 from dexloom.functions.amounts import as_double, round_to_amount, whole_tokens
-from dexloom.functions.clock import first_second_from, moment, round_up
+from dexloom.functions.clock import event_time, first_second_from, moment, round_up
 from dexloom.operators import pools, prices, spans
 from dexloom.operators.frames import last_per_key, lookup, union_all
 from dexloom.sources.scratch import materialize
@@ -25,9 +25,14 @@ def with_token_details(balances: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def reserves(pairs: DataFrame, syncs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each pool's current reserves, with their time and both tokens' symbols and decimals."""
-    return with_token_details(pools.balances(pairs, syncs), tokens).selectExpr(
+    return described(pools.balances(pairs, syncs), tokens)
+
+
+def described(balances: DataFrame, tokens: DataFrame) -> DataFrame:
+    """`pools.balances` in the columns of `reserves`."""
+    return with_token_details(balances, tokens).select(
         "id",
-        "timestamp_seconds(created_at) AS update_time",
+        event_time(F.col("created_at")).alias("update_time"),
         "reserve0",
         "reserve1",
         "token0_decimals",

@@ -6,11 +6,13 @@ only what it lacks, so running a batch again completes whatever a stop left undo
 
 from collections.abc import Collection
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dexloom.operators import feed, payloads, pools, tokens
-from dexloom.operators.frames import narrow_to, spread
+from dexloom.operators.frames import spread
 from dexloom.session import run_together
 from dexloom.sources import scratch
 from dexloom.sources.tables import Tables
@@ -31,43 +33,62 @@ class Target(StrEnum):
 ALL_TARGETS = frozenset(Target)
 
 
+class Decoded(NamedTuple):
+    """A batch's requests with their parsed payloads, and how many start and stop waiting."""
+
+    rows: DataFrame
+    size: int
+    deferred: int = 0
+    released: int = 0
+
+
+_IS_DEFERRED = "outcome = 'pending' AND is_delivered"
+_IS_RELEASED = "outcome <> 'pending' AND was_waiting"
+
+
 def ingest(
     warehouse: Warehouse, raw_records: DataFrame, targets: Collection[Target] = ALL_TARGETS
 ) -> None:
     """Bring the `targets` up to date with a landed feed, and quarantine what is invalid."""
     with scratch.scope(warehouse.spark):
         records, size = scratch.materialize_counted(feed.parse_records(spread(raw_records, "seq")))
-        requests = feed.requests(feed.routed(records))
         steps = [
-            lambda: decode_requests(warehouse, requests, Target.EVENTS in targets, size),
+            lambda: decode(warehouse, feed.routed(records), size, Target.EVENTS in targets),
             lambda: warehouse.feed_rejects.insert_absent(feed.rejected(records)),
         ]
         # A sync's pool is the sender of its stored message, so pairs need the messages too.
         if Target.MESSAGES in targets or Target.PAIRS in targets:
             steps.append(lambda: warehouse.messages.insert_absent(feed.messages(records), size))
         decoded, *_ = run_together(warehouse.spark, *steps)
-        store_decoded(warehouse, decoded, targets, size)
-
-
-def decode_requests(
-    warehouse: Warehouse, requests: DataFrame, with_data: bool = True, size: int | None = None
-) -> DataFrame:
-    """Find and parse the requests' payloads, once for all the tables that they feed.
-
-    `size` is an upper bound on the number of requests, if one is known.
-    """
-    landed = narrow_to(warehouse.payloads.read(), requests.select("id"), size)
-    decoded = payloads.decode(payloads.attach(requests, landed))
-    return scratch.materialize(decoded if with_data else decoded.drop("event_data"))
+        store_decoded(warehouse, decoded, targets)
+
+
+def decode(
+    warehouse: Warehouse, deliveries: DataFrame, size: int, with_data: bool = True
+) -> Decoded:
+    """Find and parse the payloads of at most `size` deliveries, and of those that were waiting."""
+    waiting = warehouse.pending.read()
+    ids = deliveries.select("id").union(waiting.select("id"))
+    landed = warehouse.payloads.around(ids, size + waiting.count())
+    rows = payloads.decode(payloads.attach(feed.merged_requests(deliveries, waiting), landed))
+    rows, counts = scratch.materialize_measured(
+        rows if with_data else rows.drop("event_data"),
+        size=F.count("*"),
+        deferred=F.count_if(F.expr(_IS_DEFERRED)),
+        released=F.count_if(F.expr(_IS_RELEASED)),
+    )
+    return Decoded(rows, **counts)
 
 
 def store_decoded(
-    warehouse: Warehouse,
-    decoded: DataFrame,
-    targets: Collection[Target] = ALL_TARGETS,
-    size: int | None = None,
+    warehouse: Warehouse, batch: Decoded, targets: Collection[Target] = ALL_TARGETS
 ) -> None:
-    """Fan decoded payloads out to the `targets`, and the invalid events to quarantine."""
+    """Fan decoded payloads out to the `targets`, and the invalid events to quarantine.
+
+    A request without a payload waits for a later batch, and goes on waiting until all five tables
+    have it.
+    """
+    decoded, size = batch.rows, batch.size
 
     def add_tokens() -> None:
         known, answers = warehouse.tokens.read(), warehouse.token_answers.read()
@@ -75,10 +96,14 @@ def store_decoded(
 
     def move_pairs() -> None:
         synced = payloads.accepted(decoded, payloads.SYNC).select("id", "created_at", "last_seq")
-        messages = narrow_to(warehouse.messages.around(synced), synced.select("id"), size)
+        messages = warehouse.messages.around(synced, size)
         known, answers = warehouse.pairs.read(), warehouse.pool_answers.read()
         warehouse.pairs.upsert(pools.pair_changes(synced, messages, known, answers))
 
+    def defer() -> None:
+        if batch.deferred:
+            warehouse.pending.upsert(decoded.where(_IS_DEFERRED))
+
     writes = {
         Target.EVENTS: lambda: warehouse.events.insert_absent(payloads.events(decoded), size),
         Target.SWAPS: lambda: warehouse.swaps.insert_absent(payloads.swaps(decoded), size),
@@ -90,7 +115,11 @@ def store_decoded(
         warehouse.spark,
         lambda: warehouse.payload_rejects.insert_absent(payloads.violations(decoded)),
         *(write for target, write in writes.items() if target in targets),
+        defer,
+        warehouse.payloads.index_new_files,
     )
+    if batch.released and writes.keys() <= set(targets):
+        warehouse.pending.upsert(decoded.where(_IS_RELEASED), removed=F.lit(True))
 
 
 def _ingested(spark: SparkSession, data_dir: str, target: Target) -> Warehouse:

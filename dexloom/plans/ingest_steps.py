@@ -8,7 +8,7 @@ from dexloom.functions import documents as doc
 from dexloom.functions.amounts import parse_hex
 from dexloom.functions.clock import lag_seconds, moment
 from dexloom.operators import feed, payloads, pools, tokens
-from dexloom.plans.ingest import upsert_pairs
+from dexloom.operators.frames import union_all
 from dexloom.sources import schemas, scratch
 from dexloom.sources.queues import FolderQueue
 from dexloom.sources.tables import Tables
@@ -148,4 +148,10 @@ def split_known_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools that the feed's syncs register."""
-    return upsert_pairs(spark, data_dir).join(Tables(spark, data_dir).pairs, "id", "left_anti")
+    tables = Tables(spark, data_dir)
+    new = normalize_messages(spark, data_dir).join(tables.messages, "id", "left_anti")
+    synced = payloads.accepted(_decoded(spark, data_dir), payloads.SYNC).select("id", "last_seq")
+    pairs = tables.pairs.withColumn("sync_seq", F.lit(None).cast("bigint"))
+    messages = union_all([tables.messages, new])
+    moved = pools.pair_changes(synced, messages, pairs, tables.pool_answers)
+    return moved.join(pairs, "id", "left_anti").drop("inserted_at", "sync_seq")

@@ -8,35 +8,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexloom.operators import feed, payloads, pools, tokens
-from dexloom.operators.frames import narrow_to, union_all
+from dexloom.operators.frames import union_all
+from dexloom.plans.ingest import Decoded, Target, store_decoded
 from dexloom.session import run_together
 from dexloom.sources import scratch
-from dexloom.sources.services import PAYLOAD, POOL, TOKEN, CallPolicy, Client, fetch
+from dexloom.sources.services import (
+    PAYLOAD,
+    POOL,
+    TOKEN,
+    CallPolicy,
+    Client,
+    RecordedReplies,
+    fetch,
+)
 from dexloom.sources.store import InsertOnlyTable
 from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
 
+Services = Client | RecordedReplies
+# Recorded replies need no pause between two calls.
+PLAYBACK = CallPolicy(backoff_seconds=0.0)
+
 
 def fetch_missing(
-    warehouse: Warehouse, raw_records: DataFrame, client: Client, policy: CallPolicy = CallPolicy()
+    warehouse: Warehouse,
+    raw_records: DataFrame,
+    client: Services,
+    policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
     """Ask for every answer that a feed lacks, land those that come, and report on each call.
 
-    A key whose calls all fail lands nothing and is asked for again by the next run.
+    A key whose calls fail or are refused lands nothing and is asked for again by the next run.
     """
     return _fetch_for(warehouse, _emitted(raw_records), client, policy)
 
 
 def fetch_pending(
-    warehouse: Warehouse, client: Client, policy: CallPolicy = CallPolicy()
+    warehouse: Warehouse, client: Services, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
     """Like `fetch_missing`, for just the messages that the streaming decoder is waiting on."""
     waiting, size = scratch.materialize_counted(warehouse.pending.read().select("id", "created_at"))
-    messages = narrow_to(warehouse.messages.around(waiting), waiting.select("id"), size)
+    messages = warehouse.messages.around(waiting, size)
     emitted = scratch.materialize(waiting.join(messages.select("id", "src"), "id", "left"))
     return _fetch_for(warehouse, emitted, client, policy)
 
 
+def recover_missed(
+    warehouse: Warehouse, client: Services, policy: CallPolicy = CallPolicy()
+) -> DataFrame:
+    """Store the events of emitted messages that are neither a stored swap nor a stored sync.
+
+    Returns each such message with its `outcome`, and the values of the swap or sync that it added.
+    These syncs may be of any age, so none of them moves a pool.
+    """
+    emitted = warehouse.messages.read().where(F.col("msg_type") == feed.EMITTED)
+    stored = union_all(table.read().select("id") for table in (warehouse.swaps, warehouse.syncs))
+    missed = emitted.select("id", "src", "created_at").join(stored, "id", "left_anti")
+    missed, size = scratch.materialize_counted(missed)
+    wanted = _missing_payloads(missed, warehouse.payloads.around(missed, size))
+    answered = _answered(scratch.materialize(fetch(wanted, client, policy)))
+    warehouse.payloads.insert_absent(answered, size)
+
+    attached = payloads.attach(missed, warehouse.payloads.around(missed, size))
+    decoded = scratch.materialize(payloads.decode(attached))
+    store_decoded(warehouse, Decoded(decoded, size), {Target.EVENTS, Target.SWAPS, Target.SYNCS})
+    outcome = (
+        F.when(F.isnull("status"), "unanswered")
+        .when(F.expr("outcome <> 'event' OR reason IS NOT NULL"), "not_event")
+        .when(F.col("event_name") == payloads.SWAP, "swap")
+        .when(F.col("event_name") == payloads.SYNC, "sync")
+        .otherwise("other_event")
+    )
+    added = {kind: F.when(outcome == kind, F.col(kind)) for kind in ("swap", "sync")}
+    return decoded.withColumns({"outcome": outcome, **added}).selectExpr(
+        *missed.columns,
+        "outcome",
+        "swap.spentTokenRoot AS src_token",
+        "swap.spentAmount AS src_amount",
+        "swap.receiveTokenRoot AS dst_token",
+        "swap.receiveAmount AS dst_amount",
+        "sync.reserve0",
+        "sync.reserve1",
+    )
+
+
+def recover_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each stored emitted message without a swap or sync, once it was asked for."""
+    recorded = RecordedReplies(Tables(spark, data_dir).replies)
+    return recover_missed(Warehouse.trial(spark, data_dir), recorded, PLAYBACK)
+
+
+def fetch_missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How asking for each of the feed's missing answers ends, given the recorded replies."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse.trial(spark, data_dir)
+    return fetch_missing(warehouse, tables.feed, RecordedReplies(tables.replies), PLAYBACK)
+
+
 def missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `service` and `key` of every answer that the feed is known to lack, without asking."""
     warehouse = Warehouse.trial(spark, data_dir)
@@ -46,15 +113,15 @@ def missing_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetch_for(
-    warehouse: Warehouse, emitted: DataFrame, client: Client, policy: CallPolicy
+    warehouse: Warehouse, emitted: DataFrame, client: Services, policy: CallPolicy
 ) -> DataFrame:
     """Payloads are fetched first, because they name the tokens and pools, but landed last.
 
     A running decoder therefore never meets an event before the answers about its tokens and pool.
     """
-    landed = warehouse.payloads.read()
+    landed = warehouse.payloads.around(emitted)
     bodies = scratch.materialize(fetch(_missing_payloads(emitted, landed), client, policy))
-    answered = bodies.where("status IS NOT NULL").selectExpr("key AS id", "status", "body")
+    answered = _answered(bodies)
 
     wanted = _missing_details(warehouse, emitted, landed.unionByName(answered))
     details = scratch.materialize(fetch(wanted, client, policy))
@@ -69,6 +136,10 @@ def _fetch_for(
     )
 
 
+def _answered(calls: DataFrame) -> DataFrame:
+    return calls.where("status IS NOT NULL").selectExpr("key AS id", "status", "body")
+
+
 def _emitted(raw_records: DataFrame) -> DataFrame:
     records = feed.valid(feed.parse_records(raw_records))
     emitted = records.where(F.col("msg_type_name") == feed.EMITTED)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dexloom.config import BUILD_TIME, MARKET
 from dexloom.functions.amounts import round_to_whole_tokens, whole_tokens
-from dexloom.functions.clock import day_label
+from dexloom.functions.clock import day_label, event_time
 from dexloom.operators import prices, rating, trades, value_locked
 from dexloom.plans.views import dex_reserves, dex_swaps
 from dexloom.sources.tables import Tables
@@ -43,7 +43,7 @@ def epoch_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
     created_at = F.col("created_at")
     return Tables(spark, data_dir).swaps.select(
         "id",
-        F.timestamp_seconds(created_at).alias("swap_time"),
+        event_time(created_at).alias("swap_time"),
         day_label(created_at).alias("event_day"),
     )
 

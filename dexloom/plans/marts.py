@@ -3,7 +3,10 @@
 Every job replaces its own builds and leaves all others alone, so any of them can be run again.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dexloom.config import (
     BUILD_TIME,
@@ -18,6 +21,7 @@ from dexloom.functions.clock import day_labels, moment
 from dexloom.operators import pools, prices, rating, rating_series, value_locked
 from dexloom.operators.frames import lookup
 from dexloom.plans.ingest import Target, ingest
+from dexloom.session import run_together
 from dexloom.sources import scratch
 from dexloom.sources.store import InsertOnlyTable, SnapshotHistory
 from dexloom.sources.tables import Tables
@@ -25,6 +29,8 @@ from dexloom.sources.warehouse import Warehouse
 
 # A longer backfill is cut into stretches, which bounds a token's rows in any one task.
 BACKFILL_STRETCH = 7 * DAY
+# A refresh refuses to value pools at this price or a higher one.
+PRICE_LIMIT = 1e20
 
 
 def _seen_by(swaps: InsertOnlyTable, first: int, last: int, market: Market) -> DataFrame:
@@ -36,29 +42,64 @@ def _stretches(builds: range) -> list[range]:
     return [builds[start : start + size] for start in range(0, len(builds), size)]
 
 
-def build_rating(warehouse: Warehouse, build_time: int, market: Market = MARKET) -> None:
-    """Publish the token rating of one build."""
+def build_rating(
+    warehouse: Warehouse, build_time: int, market: Market = MARKET, price_limit: float | None = None
+) -> None:
+    """Publish the token rating of one build, or fail if any price reaches `price_limit`."""
     with scratch.scope(warehouse.spark):
         swaps = _seen_by(warehouse.swaps, build_time, build_time, market)
         figures = rating.token_figures(swaps, build_time, market)
         rows = rating.rating(figures, warehouse.tokens.read(), market)
+        if price_limit:
+            refusal = F.raise_error(F.format_string("The price of %s is too high.", "address"))
+            checked = F.when(F.abs("price") >= price_limit, refusal).otherwise(F.col("price"))
+            rows = rows.withColumn("price", checked)
+        warehouse.closing_prices.discard_if_after(build_time)
         warehouse.ratings.replace(rows, build_time, build_time)
+    _close_prices(warehouse, build_time - build_time % DAY, market)
 
 
-def build_value_locked(warehouse: Warehouse, build_time: int, market: Market = MARKET) -> None:
-    """Publish the pools' current value at the last published prices, stamped with `build_time`."""
-    held = value_locked.reserves(
-        warehouse.pairs.read(), warehouse.syncs.read(), warehouse.tokens.read()
-    )
-    values = value_locked.current(held, warehouse.prices(market), market)
+def _close_prices(warehouse: Warehouse, midnight: int, market: Market) -> None:
+    """Once a day, reduce all earlier prices to each token's newest."""
+    closed_at, _ = warehouse.closing_prices.read()
+    if closed_at is None:
+        is_due = bool(warehouse.ratings.published(until=midnight - 1))
+    else:
+        is_due = closed_at < midnight
+    if is_due:
+        earlier = warehouse.current_prices(market).where(F.col("build_time") < moment(midnight))
+        warehouse.closing_prices.write(prices.newest_published(earlier), midnight)
+
+
+def _current_reserves(warehouse: Warehouse) -> DataFrame:
+    """The pools' reserves. Only the syncs that they have moved to since last time are looked up."""
+    pairs = warehouse.pairs.read()
+    moved = pairs.select("id", "sync_id").join(warehouse.balances.read(), ["id", "sync_id"], "anti")
+    reports = warehouse.syncs.around(moved.selectExpr("sync_id AS id"))
+    warehouse.balances.upsert(moved.join(reports.withColumnRenamed("id", "sync_id"), "sync_id"))
+    balances = pairs.join(warehouse.balances.read(), ["id", "sync_id"])
+    return value_locked.described(balances, warehouse.tokens.read())
+
+
+def _publish_values(warehouse: Warehouse, held: DataFrame, build_time: int, market: Market) -> None:
+    values = value_locked.current(held, warehouse.current_prices(market), market)
     rows = value_locked.snapshot(values).withColumn("build_time", moment(build_time))
     warehouse.value_locked.replace(rows, build_time, build_time)
 
 
+def build_value_locked(warehouse: Warehouse, build_time: int, market: Market = MARKET) -> None:
+    """Publish the pools' current value at the last published prices, stamped with `build_time`."""
+    _publish_values(warehouse, _current_reserves(warehouse), build_time, market)
+
+
 def refresh(warehouse: Warehouse, build_time: int, market: Market = MARKET) -> None:
     """One scheduled refresh: the rating first, so that the pools are valued at its prices."""
-    build_rating(warehouse, build_time, market)
-    build_value_locked(warehouse, build_time, market)
+    _, held = run_together(
+        warehouse.spark,
+        lambda: build_rating(warehouse, build_time, market, PRICE_LIMIT),
+        lambda: _current_reserves(warehouse),
+    )
+    _publish_values(warehouse, held, build_time, market)
 
 
 def ingest_and_rate(
@@ -96,6 +137,7 @@ def publish_rating_series(
 def backfill_ratings(warehouse: Warehouse, builds: range, market: Market = MARKET) -> None:
     """Publish the ratings of past builds, from all the swaps that are stored by now."""
     tokens = warehouse.tokens.read()
+    warehouse.closing_prices.discard_if_after(builds.start)
     publish_rating_series(warehouse.swaps, tokens, warehouse.ratings, builds, market)
 
 
@@ -103,11 +145,12 @@ def backfill_value_locked(warehouse: Warehouse, builds: range, market: Market =
     """Publish the value locked at many builds, from the reserves and prices that held at each."""
     syncs = pools.in_pool_order(warehouse.syncs.read(), warehouse.messages.read())
     pairs, tokens = warehouse.pairs.read(), warehouse.tokens.read()
-    history = warehouse.prices(market)
-    for stretch in _stretches(builds):
-        with scratch.scope(warehouse.spark):
-            rows = value_locked.series(pairs, syncs, tokens, history, stretch, market)
-            warehouse.value_locked.replace(rows, stretch[0], stretch[-1])
+    history, stretches = warehouse.prices(market), _stretches(builds)
+    with scratch.temporary(syncs) if len(stretches) > 1 else nullcontext(syncs) as syncs:
+        for stretch in stretches:
+            with scratch.scope(warehouse.spark):
+                rows = value_locked.series(pairs, syncs, tokens, history, stretch, market)
+                warehouse.value_locked.replace(rows, stretch[0], stretch[-1])
 
 
 def top_tokens_mart(
@@ -134,7 +177,8 @@ def refresh_marts(
     """The value locked after one refresh of both marts, with the age of each token's price."""
     warehouse = Warehouse.trial(spark, data_dir)
     refresh(warehouse, build_time, market)
-    priced = prices.last_known(warehouse.prices(market)).withColumnRenamed("address", "token")
+    known = prices.last_known(warehouse.current_prices(market))
+    priced = known.withColumnRenamed("address", "token")
     snapshot = warehouse.value_locked.read(build_time)
     return lookup(snapshot, priced, "token", "left").select(*snapshot.columns, "price_time")
 

@@ -1,2 +1,2 @@
 WITH seen AS {{window_swaps}}
-SELECT id, direction, token, recency_rank FROM {{seen_direct_legs}} WHERE token IS NOT NULL
+SELECT id, direction, token, recency_rank FROM {{seen_direct_legs}}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dexloom.config import BUILD_TIME, MARKET, Market
+from dexloom.functions.clock import event_time
 from dexloom.operators import prices, trades, value_locked
 from dexloom.sources.tables import Tables
 
@@ -41,7 +42,7 @@ def dex_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every swap between two known tokens, with their symbols and decimals."""
     tables = Tables(spark, data_dir)
     swaps, tokens = tables.swaps, tables.tokens
-    columns = ["id", F.timestamp_seconds("created_at").alias("swap_time"), "sender"]
+    columns = ["id", event_time(F.col("created_at")).alias("swap_time"), "sender"]
     for side in ("src", "dst"):
         token, symbol, decimals = f"{side}_token", f"{side}_token_symbol", f"{side}_decimals"
         details = tokens.select("id", "symbol", "decimals").toDF(token, symbol, decimals)

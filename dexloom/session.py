@@ -7,11 +7,17 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results depend on these, so they are set in any session in which tables are opened.
+REQUIRED_SETTINGS = {
+    # A sum of amounts beyond 38 digits must fail rather than turn into null.
+    "spark.sql.ansi.enabled": "true",
+    # The last of two equal JSON keys wins; without this the whole document counts as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A sum of amounts beyond 38 digits must fail rather than turn into null.
-    "spark.sql.ansi.enabled": "true",
     # Joins on the native token or a busy pool are split even where that costs a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,8 +31,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default INT96, this type carries the statistics that time filters need.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The last of two equal JSON keys wins; without this the whole document counts as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Micro-batches and graph iterations rebuild the same plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,6 +45,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def require_settings(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the `REQUIRED_SETTINGS`."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

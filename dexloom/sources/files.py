@@ -31,6 +31,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what lies directly under `path`; none if there is no such folder."""
+    file_system, entries = locate(spark, f"{path}/*")
+    return sorted(entry.getPath().getName() for entry in file_system.globStatus(entries) or [])
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders under `path` that a Spark write has completed."""
     file_system, markers = locate(spark, f"{path}/*/_SUCCESS")

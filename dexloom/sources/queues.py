@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -13,20 +13,26 @@ from dexloom.sources.parquet import stream_parquet
 from dexloom.sources.store import write_marked
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-MAX_TOPIC_PARTITIONS = 4_096
+# A topic record's position is one 64-bit number: its millisecond, partition and offset in turn.
+TOPIC_EPOCH_MILLIS = 1_704_067_200_000  # 2024-01-01; positions reach 69 years either way
+MAX_TOPIC_PARTITIONS = 256
+OFFSETS_PER_MILLISECOND = 16_384
 
 
 @dataclass(frozen=True)
 class FolderQueue:
-    """A folder of JSON lines with one producer, which uses either `writer` or `publish`."""
+    """A folder of JSON lines with one producer, which uses either `writer` or `publish`.
+
+    A stream takes at most `per_batch` files at a time.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    per_batch: int | None = None
 
     def read(self) -> DataFrame:
         """All records so far."""
-        files.make_folder(self.spark, self.path)
         reader = self.spark.read.options(recursiveFileLookup="true", **JSON_OPTIONS)
         return reader.json(self.path, self.schema)
 
@@ -34,6 +40,8 @@ class FolderQueue:
         """The records as a stream. The consumer may start before the producer."""
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.options(recursiveFileLookup="true", **JSON_OPTIONS)
+        if self.per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.per_batch)
         return reader.json(self.path, self.schema)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -55,14 +63,57 @@ class FolderQueue:
         write_marked(by_id, batch.path, "json", **JSON_OPTIONS)
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as feed records.
+@dataclass(frozen=True)
+class TopicQueue:
+    """The decode queue as the topic at `kafka://servers/topic`, with the methods of a folder's.
 
-    Unkeyed records are spread evenly over a topic's partitions, so interleaving the partitions by
-    offset gives each record a unique position that follows the order of arrival closely.
+    A batch that is tried again is delivered again, which the decoder tolerates. A stream takes at
+    most `per_batch` records at a time, and a new one starts with the oldest record.
     """
+
+    spark: SparkSession
+    location: str
+    per_batch: int | None = None
+
+    def stream(self) -> DataFrame:
+        """The routed messages as a stream."""
+        options = {"includeHeaders": "true", "startingOffsets": "earliest"}
+        return routed_from_kafka(_subscribe(self.spark, self.location, self.per_batch, **options))
+
+    def writer(self, routed: DataFrame) -> DataStreamWriter:
+        """A sink for a stream of routed messages."""
+        return routed_to_kafka(routed).writeStream.format("kafka").options(**_topic(self.location))
+
+    def publish(self, routed: DataFrame, batch_name: str) -> None:
+        """Add a batch of routed messages."""
+        routed_to_kafka(routed).write.format("kafka").options(**_topic(self.location)).save()
+
+
+DecodeQueue = FolderQueue | TopicQueue
+
+
+def open_decode_queue(
+    spark: SparkSession, location: str, per_batch: int | None = None
+) -> DecodeQueue:
+    """The decode queue in a folder or at `kafka://servers/topic`."""
+    if _is_topic(location):
+        return TopicQueue(spark, location, per_batch)
+    return FolderQueue(spark, location, schemas.DECODE_QUEUE, per_batch)
+
+
+def _topic_position() -> Column:
+    """Offsets say nothing about the order across partitions, so records go by their time first."""
+    refusal = F.raise_error(f"A topic may have at most {MAX_TOPIC_PARTITIONS} partitions.")
+    partition = F.when(F.col("partition") < MAX_TOPIC_PARTITIONS, F.col("partition"))
+    millis = F.unix_millis("timestamp") - TOPIC_EPOCH_MILLIS
+    slot = millis * MAX_TOPIC_PARTITIONS + partition.otherwise(refusal)
+    return slot * OFFSETS_PER_MILLISECOND + F.col("offset") % OFFSETS_PER_MILLISECOND
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records as feed records."""
     return records.select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
+        _topic_position().alias("seq"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("body"),
     )
@@ -73,32 +124,80 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select(F.encode("body", "UTF-8").alias("value"))
 
 
+def routed_to_kafka(routed: DataFrame) -> DataFrame:
+    """Routed messages as unkeyed Kafka records.
+
+    A batch is written by many tasks at once, so its order travels in the header `seq`.
+    """
+    message = F.to_json(F.struct(*schemas.ROUTED_MESSAGE.names), JSON_OPTIONS)
+    return routed.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(message, "UTF-8").alias("value"),
+        F.expr("array(struct('seq' AS key, binary(string(seq)) AS value)) AS headers"),
+    )
+
+
+def routed_message(value: Column) -> Column:
+    """The struct that a decode topic's record holds."""
+    return F.from_json(value.cast("string"), schemas.ROUTED_MESSAGE)
+
+
+def routed_from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records as routed messages. Those of a producer that sets no `seq` go by position."""
+    header = F.expr("bigint(string(get(filter(headers, header -> header.key = 'seq'), 0).value))")
+    seq, message = F.coalesce(header, _topic_position()), routed_message(F.col("value"))
+    unpacked = records.select(seq.alias("seq"), message.alias("message")).select("seq", "message.*")
+    return unpacked.where("id IS NOT NULL")
+
+
 def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _is_topic(location: str) -> bool:
+    return urlsplit(location).scheme == "kafka"
+
+
+def _topic(location: str, option: str = "topic") -> dict[str, str]:
+    url = urlsplit(location)
+    return {"kafka.bootstrap.servers": url.netloc, option: url.path.strip("/")}
+
+
+def _subscribe(spark: SparkSession, location: str, per_batch: int | None, **options) -> DataFrame:
+    reader = spark.readStream.format("kafka").options(**_topic(location, "subscribe"), **options)
+    return (reader.option("maxOffsetsPerTrigger", per_batch) if per_batch else reader).load()
+
+
+def _require_feed(spark: SparkSession, location: str) -> None:
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"There is no feed at {location}.")
+
+
 def read_feed(spark: SparkSession, location: str) -> DataFrame:
     """The feed records (seq, received_at, body) in a `<name>.parquet` table or a queue folder."""
+    if _is_topic(location):
+        raise ValueError(f"{location} is a topic, which only the streaming jobs can follow.")
+    _require_feed(spark, location)
     if _is_table(location):
         return spark.read.schema(schemas.FEED).parquet(location)
     return FolderQueue(spark, location, schemas.FEED).read()
 
 
-def stream_feed(spark: SparkSession, location: str) -> DataFrame:
-    """Like `read_feed` but as a stream, which may also come from `kafka://servers/topic`."""
-    url = urlsplit(location)
-    if url.scheme == "kafka":
-        options = {"kafka.bootstrap.servers": url.netloc, "subscribe": url.path.strip("/")}
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+def stream_feed(spark: SparkSession, location: str, per_batch: int | None = None) -> DataFrame:
+    """Like `read_feed` but as a stream, which may also come from `kafka://servers/topic`.
+
+    A batch takes at most `per_batch` files, or records of a topic.
+    """
+    if _is_topic(location):
+        return from_kafka(_subscribe(spark, location, per_batch))
+    _require_feed(spark, location)
     if _is_table(location):
-        return stream_parquet(spark, location, schemas.FEED)
-    return FolderQueue(spark, location, schemas.FEED).stream()
+        return stream_parquet(spark, location, schemas.FEED, per_batch)
+    return FolderQueue(spark, location, schemas.FEED, per_batch).stream()
 
 
 def feed_writer(records: DataFrame, location: str) -> DataStreamWriter:
     """A sink for published feed records at `kafka://servers/topic` or in a queue folder."""
-    url = urlsplit(location)
-    if url.scheme == "kafka":
-        options = {"kafka.bootstrap.servers": url.netloc, "topic": url.path.strip("/")}
-        return to_kafka(records).writeStream.format("kafka").options(**options)
+    if _is_topic(location):
+        return to_kafka(records).writeStream.format("kafka").options(**_topic(location))
     return FolderQueue(records.sparkSession, location, schemas.PUBLISHED_FEED).writer(records)

@@ -24,9 +24,11 @@ FEED = columns(seq=LONG, received_at=TIME, body=TEXT)
 PUBLISHED_FEED = columns(
     seq=LONG, received_at=TIME, body=TEXT, id=TEXT, created_at=LONG, lag_seconds=LONG
 )
-DECODE_QUEUE = columns(seq=LONG, id=TEXT, msg_type_name=TEXT, created_at=LONG)
+ROUTED_MESSAGE = columns(id=TEXT, msg_type_name=TEXT, created_at=LONG)
+DECODE_QUEUE = T.StructType([*columns(seq=LONG), *ROUTED_MESSAGE])
 PAYLOADS = columns(id=TEXT, status=INT, body=TEXT)
 ANSWERS = columns(call_id=LONG, address=TEXT, fetched_at=TIME, body=TEXT)
+REPLIES = columns(reply_id=LONG, service=TEXT, lookup_key=TEXT, status=INT, body=TEXT)
 
 # Indexed tables.
 
@@ -89,6 +91,9 @@ REQUESTS = columns(id=TEXT, created_at=LONG, first_seq=LONG, last_seq=LONG)
 # Marts and histories.
 
 PRICES = columns(id=LONG, build_time=TIME, address=TEXT, price=PRICE)
+# A rating's price may be too large for `PRICE`.
+WIDE_PRICES = columns(build_time=TIME, address=TEXT, price=DOUBLE)
+POOL_BALANCES = columns(id=TEXT, sync_id=TEXT, created_at=LONG, reserve0=AMOUNT, reserve1=AMOUNT)
 RATINGS = columns(
     build_time=TIME,
     address=TEXT,
@@ -123,4 +128,5 @@ INPUT_TABLES = {
     "tokens_info": TOKENS,
     "dex_pair": PAIRS,
     "price_history": PRICES,
+    "service_replies": REPLIES,
 }

@@ -20,10 +20,10 @@ from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-# This is the only code that runs in Python workers. Shipping it with the task spares executors
-# from having the package installed.
+# Shipping this code with the task spares executors from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAYLOAD, TOKEN, POOL = "payload", "token", "pool"
@@ -78,6 +78,17 @@ class HttpClient:
             return response.status, response.read().decode(errors="replace") or None
 
 
+@dataclass(frozen=True)
+class RecordedReplies:
+    """The services played back from a table, for runs without a network.
+
+    In each run, the nth call for a `service` and `lookup_key` gets their nth row by `reply_id`. A
+    call whose row is missing or has no `status` times out.
+    """
+
+    replies: DataFrame
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard the services are pressed: at most `tasks * threads` calls are open at a time."""
@@ -89,10 +100,10 @@ class CallPolicy:
 
 
 def call_with_retries(client: Client, policy: CallPolicy, service: str, key: str) -> tuple:
-    """Ask until there is a final answer, waiting about twice as long after each failure.
+    """Ask until there is an answer, waiting about twice as long after each failure.
 
-    Lost connections, server errors and requests to slow down are tried again. If they outlast the
-    attempts, the row has an `error` and no status.
+    Lost connections, server errors and requests to slow down are tried again; a refusal is not.
+    Only a success is an answer. Any other row has an `error` and no status.
     """
     error = None
     for attempt in range(1, policy.attempts + 1):
@@ -103,22 +114,48 @@ def call_with_retries(client: Client, policy: CallPolicy, service: str, key: str
         except (OSError, HTTPException) as failure:
             error = repr(failure)
             continue
-        if status < 500 and status not in _TRY_LATER:
+        if 200 <= status < 300:
             return service, key, attempt, status, body, None, datetime.now(UTC)
         error = f"HTTP {status}"
-    return service, key, policy.attempts, None, None, error, datetime.now(UTC)
+        if status < 500 and status not in _TRY_LATER:
+            break
+    return service, key, attempt, None, None, error, datetime.now(UTC)
 
 
-def fetch(wanted: DataFrame, client: Client, policy: CallPolicy) -> DataFrame:
+def _with_replies(wanted: DataFrame, replies: DataFrame, calls: int) -> DataFrame:
+    """Add the `recorded` replies to each key's first calls, as JSON."""
+    turn = F.row_number().over(Window.partitionBy("service", "lookup_key").orderBy("reply_id"))
+    listed = F.sort_array(F.collect_list(F.struct("reply_id", "status", "body")))
+    first = replies.withColumn("turn", turn).where(F.col("turn") <= calls)
+    per_key = first.groupBy("service", F.col("lookup_key").alias("key"))
+    return wanted.join(per_key.agg(F.to_json(listed).alias("recorded")), ["service", "key"], "left")
+
+
+def _playing_back(recorded: str | None) -> Client:
+    replies = iter(json.loads(recorded) if isinstance(recorded, str) else ())
+
+    def client(_service: str, _key: str) -> tuple[int, str | None]:
+        reply = next(replies, {})
+        if "status" not in reply:
+            raise TimeoutError
+        return reply["status"], reply.get("body")
+
+    return client
+
+
+def fetch(wanted: DataFrame, services: Client | RecordedReplies, policy: CallPolicy) -> DataFrame:
     """One answer or error per row of `wanted` (service, key). Every action calls anew."""
+    live = None if isinstance(services, RecordedReplies) else services
+    if live is None:
+        wanted = _with_replies(wanted, services.replies, policy.attempts)
 
-    def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def call(service: str, key: str) -> tuple:
-            return call_with_retries(client, policy, service, key)
+    def call(row: tuple) -> tuple:
+        return call_with_retries(live or _playing_back(row.recorded), policy, row.service, row.key)
 
+    def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
-                answers = pool.map(call, batch["service"], batch["key"])
+                answers = pool.map(call, batch.itertuples())
                 yield pd.DataFrame(answers, columns=list(_ANSWER_COLUMNS))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _ANSWER_COLUMNS.items())

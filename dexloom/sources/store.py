@@ -1,26 +1,31 @@
-"""Three ways to keep a table in plain Parquet so that a job can stop anywhere and run again.
+"""Ways to keep a table in plain Parquet so that a job can stop anywhere and run again.
 
 No write changes or removes an existing file. A table may start from a *seed*: a read-only table
 from elsewhere that is read in place rather than copied. Each table allows one writer at a time.
 """
 
+import math
 import secrets
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dexloom.functions.clock import MICROS, day_label, moment, within_days
+from dexloom.config import DAY
+from dexloom.functions.clock import MICROS, UNKNOWN_DAY, day_label, day_start, moment, within_days
 from dexloom.operators.frames import last_per_key, narrow_to, union_all
-from dexloom.sources import files, schemas
+from dexloom.sources import files, schemas, scratch
 from dexloom.sources.parquet import empty_table, stream_parquet
 
 CHANGES_BEFORE_COMPACTION = 32
 
+_INDEX = schemas.columns(hash=schemas.LONG, place=schemas.TEXT)
+
 
 def write_marked(
     rows: DataFrame, path: str, file_format: str = "parquet", **options: str | None
@@ -42,7 +47,8 @@ class InsertOnlyTable:
         stamp: The column, if any, that gets the time of insertion.
         by_day: Whether rows lie in one `event_day=` folder per UTC day of `created_at`.
         repeats_keep_time: Whether a key that comes again is sure to have the same `created_at`.
-            An insert then reads only the days of its own rows, not the whole history.
+            An insert then opens the days of its own rows. Otherwise a table by day keeps an index
+            of (key hash, day) from its second insert on, and opens the days that this names.
     """
 
     spark: SparkSession
@@ -56,10 +62,13 @@ class InsertOnlyTable:
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The stored rows. `days` skips the folders of all other days; it does not cut the seed."""
-        parts = [self.spark.read.schema(self.schema).parquet(self.seed)] if self.seed else []
-        if files.exists(self.spark, self.path):
-            parts.append(self._inserted(days))
-        return union_all(parts) if parts else empty_table(self.spark, self.schema)
+        seeded = [self.spark.read.schema(self.schema).parquet(self.seed)] if self.seed else []
+        return union_all([*seeded, self._inserted(days)])
+
+    def since(self, time: int) -> DataFrame:
+        """The rows created at or after a time. Earlier days are not opened."""
+        days = [day for day in self._days() if day == UNKNOWN_DAY or day_start(day) + DAY > time]
+        return self.read(days).where(F.col("created_at") >= time)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored rows, and those that are inserted later, as a stream."""
@@ -67,42 +76,129 @@ class InsertOnlyTable:
         paths = filter(None, [self.seed, self.path])
         return union_all(stream_parquet(self.spark, p, self.schema, files_per_batch) for p in paths)
 
+    def around(self, rows: DataFrame, size: int | None = None) -> DataFrame:
+        """The stored rows among which any with the keys of `rows` must be.
+
+        `size` is an upper bound on the number of rows, if one is known. It spares a small batch
+        from shuffling stored keys.
+        """
+        keys = rows.select(self.key)
+        if self._is_indexed():
+            days = _places(self.spark, self._index_path, keys, size)
+        elif self.repeats_keep_time and "created_at" in rows.columns and self._has_rows():
+            days = rows.agg(F.collect_set(day_label(F.col("created_at")))).first()[0]
+        else:
+            return narrow_to(self.read(), keys, size)
+        if not days:
+            return empty_table(self.spark, self.schema)
+        return narrow_to(self.read(days).where(within_days(F.col("created_at"), days)), keys, size)
+
+    def insert_absent(self, rows: DataFrame, size: int | None = None) -> None:
+        """Append those of at most `size` rows, which hold each key once, whose key is new."""
+        if self._lacks_index():
+            self._add_to_index(self.read())
+        absent = rows.join(self.around(rows, size).select(self.key), self.key, "left_anti")
+        if self.stamp:
+            absent = absent.withColumn(self.stamp, F.current_timestamp())
+        absent = absent.select(*self.schema.names)
+        if not (self.by_day and self._is_indexed()):
+            self._append(absent)
+            return
+        with scratch.temporary(absent) as absent:
+            # The index comes first: an entry without its row only opens a day in vain.
+            self._add_to_index(absent)
+            self._append(absent)
+
+    def _append(self, rows: DataFrame) -> None:
+        if self.by_day:
+            rows = rows.withColumn("event_day", day_label(F.col("created_at")))
+            write_marked(rows.hint("rebalance", "event_day"), self.path, partitionBy="event_day")
+        else:
+            write_marked(rows, self.path)
+
+    def _days(self) -> list[str]:
+        names = files.folder_names(self.spark, self.path)
+        return [name.removeprefix("event_day=") for name in names if name.startswith("event_day=")]
+
     def _inserted(self, days: Sequence[str] | None) -> DataFrame:
+        chosen = [self.path] if days is None else [f"{self.path}/event_day={day}" for day in days]
+        paths = [path for path in chosen if files.exists(self.spark, path)]
+        if not paths:
+            return empty_table(self.spark, self.schema)
         if not self.by_day:
             return self.spark.read.schema(self.schema).parquet(self.path)
         with_day = StructType([*self.schema, *schemas.columns(event_day=schemas.TEXT)])
-        rows = self.spark.read.schema(with_day).parquet(self.path)
+        rows = self.spark.read.schema(with_day).option("basePath", self.path).parquet(*paths)
         if days is not None:
             rows = rows.where(F.col("event_day").isin(list(days)))
         return rows.drop("event_day")
 
-    def around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows among which any with the keys of `rows` must be."""
-        if not self.repeats_keep_time or not (self.seed or files.exists(self.spark, self.path)):
-            return self.read()
-        created_at = F.col("created_at")
-        days = rows.agg(F.collect_set(day_label(created_at))).first()[0]
-        return self.read(days).where(within_days(created_at, days))
+    def _has_rows(self) -> bool:
+        return bool(self.seed) or files.exists(self.spark, self.path)
 
-    def insert_absent(self, rows: DataFrame, size: int | None = None) -> None:
-        """Append those of `rows`, which hold each key once, whose key is not stored yet.
+    @property
+    def _index_path(self) -> str:
+        return f"{self.path}.index"
+
+    def _is_indexed(self) -> bool:
+        return files.exists(self.spark, f"{self._index_path}/_SUCCESS")
+
+    def _lacks_index(self) -> bool:
+        wants_one = self.by_day and not self.repeats_keep_time
+        return wants_one and files.exists(self.spark, self.path) and not self._is_indexed()
+
+    def _add_to_index(self, rows: DataFrame, place: Column | None = None) -> None:
+        place = day_label(F.col("created_at")) if place is None else place
+        entries = rows.select(F.xxhash64(self.key), place).toDF(*_INDEX.names)
+        write_marked(entries.hint("rebalance"), self._index_path)
 
-        `size` is an upper bound on the number of rows, if one is known. It spares a small batch
-        from shuffling the stored keys.
-        """
-        stored = narrow_to(self.around(rows).select(self.key), rows.select(self.key), size)
-        absent = rows.join(stored, self.key, "left_anti")
-        if self.stamp:
-            absent = absent.withColumn(self.stamp, F.current_timestamp())
-        absent = absent.select(*self.schema.names)
-        if self.by_day:
-            absent = absent.withColumn("event_day", day_label(F.col("created_at")))
-        write_marked(absent, self.path, partitionBy="event_day" if self.by_day else None)
 
+class LandedTable(InsertOnlyTable):
+    """A table in whose seed others keep landing files. Its index names files rather than days."""
 
-def event_log(spark: SparkSession, path: str, schema: StructType) -> InsertOnlyTable:
+    def around(self, rows: DataFrame, size: int | None = None) -> DataFrame:
+        """The rows of the files that hold any key of `rows`, or that are not indexed yet."""
+        keys = rows.select(self.key)
+        if not self._is_indexed():
+            return narrow_to(self.read(), keys, size)
+        hits = _places(self.spark, self._index_path, keys, size)
+        return narrow_to(self._in_files([*hits, *self._new_files()]), keys, size)
+
+    def index_new_files(self) -> None:
+        """Index the files that have landed since the last call. Only one job may do this."""
+        if not self._is_indexed():
+            if self._has_rows():
+                self._add_to_index(self.read(), F.input_file_name())
+        elif new := self._new_files():
+            self._add_to_index(self._in_files(new), F.input_file_name())
+
+    def _new_files(self) -> list[str]:
+        index = self.spark.read.schema(_INDEX).parquet(self._index_path)
+        return sorted(set(self.read().inputFiles()) - set(_distinct_places(index)))
+
+    def _in_files(self, uris: Sequence[str]) -> DataFrame:
+        paths = [path for path in map(unquote, uris) if files.exists(self.spark, path)]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _places(spark: SparkSession, index_path: str, keys: DataFrame, size: int | None) -> list[str]:
+    """The days or files that an index names for any of the keys."""
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("hash"))
+    index = narrow_to(spark.read.schema(_INDEX).parquet(index_path), hashes, size)
+    return _distinct_places(index.join(hashes, "hash", "left_semi"))
+
+
+def _distinct_places(index: DataFrame) -> list[str]:
+    return index.agg(F.collect_set("place")).first()[0]
+
+
+def event_log(
+    spark: SparkSession, path: str, schema: StructType, key: str = "id"
+) -> InsertOnlyTable:
     """A table by day for copies of stored events, which repeat only when a job is run again."""
-    return InsertOnlyTable(spark, path, schema, by_day=True, repeats_keep_time=True)
+    return InsertOnlyTable(spark, path, schema, key, by_day=True, repeats_keep_time=True)
 
 
 class _Commit(NamedTuple):
@@ -132,7 +228,7 @@ class KeyedTable:
 
     An update writes only the changed rows, and readers lay the changes over the last full copy.
     A new full copy is made every `CHANGES_BEFORE_COMPACTION` updates, which leaves all earlier
-    folders `superseded`.
+    folders `superseded`. It is laid out by `sorted_by`, so that a filter on that skips most of it.
     """
 
     spark: SparkSession
@@ -140,6 +236,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str] = ("id",)
     seed: str | None = None
+    sorted_by: str | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -158,7 +255,9 @@ class KeyedTable:
         write_marked(rows.select(*self.schema.names, *marks), change.path)
         commits.append(change)
         if len(self._layers(commits)[1]) >= CHANGES_BEFORE_COMPACTION:
-            write_marked(self._rows(commits), _next_commit(self.path, commits, "full").path)
+            full = self._rows(commits)
+            full = full.orderBy(self.sorted_by) if self.sorted_by else full
+            write_marked(full, _next_commit(self.path, commits, "full").path)
         return self.spark.read.schema(self.schema).parquet(change.path)
 
     def _layers(self, commits: Sequence[_Commit]) -> tuple[str | None, list[str]]:
@@ -192,6 +291,34 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     return [commit.path for commit in commits if commit.number < last_full]
 
 
+@dataclass(frozen=True)
+class Summary:
+    """Rows that stand for all of some history before a time. Only the newest write counts."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> tuple[int | None, DataFrame]:
+        """That time and the rows; None and no rows if there is no summary."""
+        commits = _commits(self.spark, self.path)
+        if not commits or commits[-1].label == "none":
+            return None, empty_table(self.spark, self.schema)
+        return int(commits[-1].label), self.spark.read.schema(self.schema).parquet(commits[-1].path)
+
+    def write(self, rows: DataFrame, before: int | None) -> None:
+        """Replace the summary."""
+        label = "none" if before is None else str(before)
+        commit = _next_commit(self.path, _commits(self.spark, self.path), label)
+        write_marked(rows.select(*self.schema.names), commit.path)
+
+    def discard_if_after(self, time: int) -> None:
+        """Call this before the history changes from `time` on."""
+        before, rows = self.read()
+        if before is not None and time < before:
+            self.write(rows.limit(0), None)
+
+
 def _claim(taken: list[tuple[int, int]], first: int, last: int) -> list[tuple[int, int]]:
     """Merge a range into sorted, disjoint ones, and return those of them that it overlapped."""
     start = bisect_left(taken, first, key=lambda ends: ends[1])
@@ -206,7 +333,8 @@ class SnapshotHistory:
     """A mart's snapshots by `build_time`, where a write replaces a whole range of builds at once.
 
     The range is part of the folder's name, so a build without rows still counts as published and
-    still replaces an earlier result, and readers open only the folders they need.
+    still replaces an earlier result, and readers open only the folders they need. Writes within one
+    day lie in a folder for that day, so a scheduled build lists no others.
     """
 
     spark: SparkSession
@@ -215,25 +343,45 @@ class SnapshotHistory:
 
     def replace(self, rows: DataFrame, first: int, last: int) -> None:
         """Make `rows` the only rows with a build time from `first` to `last`."""
-        commit = _next_commit(self.path, _commits(self.spark, self.path), f"{first}_{last}")
+        folder = f"{self.path}/days/{first // DAY}" if first // DAY == last // DAY else self.path
+        commit = _next_commit(folder, self._commits(first, last), f"{first}_{last}")
         write_marked(rows.select(*self.schema.names), commit.path)
 
-    def published(self) -> dict[str, tuple[int, int]]:
-        """The first and last build time of each write, by folder, oldest write first."""
+    def days(self) -> list[int]:
+        """The start of each day that has a folder of its own, in order."""
+        numbers = files.folder_names(self.spark, f"{self.path}/days")
+        return sorted(int(number) * DAY for number in numbers)
+
+    def _commits(self, since: float, until: float) -> list[_Commit]:
+        days = (day // DAY for day in self.days() if since - DAY < day <= until)
+        folders = [self.path, *(f"{self.path}/days/{day}" for day in days)]
+        return sorted(commit for folder in folders for commit in _commits(self.spark, folder))
+
+    def published(
+        self, since: float = -math.inf, until: float = math.inf
+    ) -> dict[str, tuple[int, int]]:
+        """The first and last build time of the writes that reach into a period, by folder.
+
+        Of two writes that overlap, the older comes first.
+        """
         ranges = {}
-        for commit in _commits(self.spark, self.path):
-            first, last = commit.label.split("_")
-            ranges[commit.path] = (int(first), int(last))
+        for commit in self._commits(since, until):
+            first, last = map(int, commit.label.split("_"))
+            if first <= until and last >= since:
+                ranges[commit.path] = (first, last)
         return ranges
 
     def last_build(self) -> int | None:
         """The latest build time that has been published."""
-        return max((last for _, last in self.published().values()), default=None)
+        for since in (*reversed(self.days()), -math.inf):
+            if ranges := self.published(since):
+                return max(last for _, last in ranges.values())
+        return None
 
-    def has_build(self, time: Column, step: int) -> Column:
-        """Whether a timestamp is that of a published build, where builds are `step` apart."""
+    def has_build(self, time: Column, step: int, since: float = -math.inf) -> Column:
+        """Whether a timestamp from `since` on is that of a published build, `step` apart."""
         runs: list[list[int]] = []
-        for first, last in sorted(self.published().values()):
+        for first, last in sorted(self.published(since).values()):
             if runs and first <= runs[-1][1] + step and (first - runs[-1][0]) % step == 0:
                 runs[-1][1] = max(runs[-1][1], last)
             else:
@@ -249,10 +397,12 @@ class SnapshotHistory:
 
     def read(self, build_time: int | None = None) -> DataFrame:
         """The current rows of one build, or of all builds."""
+        return self.between() if build_time is None else self.between(build_time, build_time)
+
+    def between(self, since: float = -math.inf, until: float = math.inf) -> DataFrame:
+        """The current rows of the builds in a period, both ends included."""
         intact, parts, newer = [], [], []
-        for path, (first, last) in reversed(self.published().items()):
-            if build_time is not None and not first <= build_time <= last:
-                continue
+        for path, (first, last) in reversed(self.published(since, until).items()):
             replaced = _claim(newer, first, last)
             if not replaced:
                 intact.append(path)
@@ -264,4 +414,6 @@ class SnapshotHistory:
         if not intact:
             return empty_table(self.spark, self.schema)
         rows = union_all([self.spark.read.schema(self.schema).parquet(*intact), *parts])
-        return rows if build_time is None else rows.where(F.col("build_time") == moment(build_time))
+        if math.isfinite(since):
+            rows = rows.where(F.col("build_time") >= moment(since))
+        return rows.where(F.col("build_time") <= moment(until)) if math.isfinite(until) else rows

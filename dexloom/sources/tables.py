@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dexloom.config import Market
 from dexloom.functions.clock import day_labels
 from dexloom.operators.trades import in_window
+from dexloom.session import require_settings
 from dexloom.sources import files
 from dexloom.sources.parquet import stream_parquet, table_path
 from dexloom.sources.schemas import INPUT_TABLES
+from dexloom.sources.store import InsertOnlyTable, LandedTable
 from dexloom.sources.warehouse import Warehouse
 
 
@@ -26,18 +28,24 @@ class Tables:
     payloads = _table("decoded_payloads")
     token_answers = _table("token_lookup")
     pool_answers = _table("pool_lookup")
+    replies = _table("service_replies")
     messages = _table("chain_messages")
     swaps = _table("exchange_event")
     syncs = _table("sync_event")
     tokens = _table("tokens_info")
     pairs = _table("dex_pair")
-    prices = _table("price_history")
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        require_settings(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._warehouse = Warehouse.find(spark, data_dir)
 
+    @property
+    def prices(self) -> DataFrame:
+        """The published prices. A warehouse gives the very doubles that its own jobs use."""
+        return self._warehouse.prices() if self._warehouse else self.read("price_history")
+
     def names(self) -> list[str]:
         """The tables that are there."""
         if self._warehouse:
@@ -58,6 +66,15 @@ class Tables:
         path = table_path(self.data_dir, name)
         return stream_parquet(self.spark, path, INPUT_TABLES[name], files_per_batch)
 
+    def searchable(self, name: str, index_dir: str) -> InsertOnlyTable:
+        """A fact table that finds rows by id. One of a data folder is indexed in `index_dir`."""
+        if self._warehouse:
+            return self._warehouse.table(name)
+        path = table_path(self.data_dir, name)
+        table = LandedTable(self.spark, f"{index_dir}/{name}", INPUT_TABLES[name], seed=path)
+        table.index_new_files()
+        return table
+
     def window(self, build_time: int, market: Market) -> DataFrame:
         """The swaps that a build sees. In a warehouse, other days' folders are not opened."""
         days = day_labels(build_time - market.window_seconds + 1, build_time)

@@ -1,15 +1,18 @@
 """Every table that the indexing and mart jobs write, under one root folder."""
 
+import math
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from dexloom.config import MARKET, Market
+from dexloom.functions.clock import moment
+from dexloom.operators.frames import union_all
+from dexloom.session import require_settings
 from dexloom.sources import files, schemas, scratch
 from dexloom.sources.parquet import table_path
-from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory
+from dexloom.sources.store import InsertOnlyTable, KeyedTable, LandedTable, SnapshotHistory, Summary
 
 ORIGINS = "origins"
 
@@ -24,7 +27,7 @@ class Warehouse:
         seed_dir: A data folder with what was indexed before, which the tables continue.
         lookup_dir: A data folder where others land the answers of the remote services.
         repeats_keep_time: A promise that a message never comes again with another `created_at`.
-            A batch then checks its ids against its own days only, however long the history is.
+            A batch then checks its ids against its own days, and needs no index of all ids.
     """
 
     def __init__(
@@ -35,16 +38,16 @@ class Warehouse:
         lookup_dir: str | None = None,
         repeats_keep_time: bool = False,
     ) -> None:
+        require_settings(spark)
         self.spark = spark
         self.root = root
         self.seed_dir = seed_dir
 
-        def continued(name: str, data_dir: str | None, **layout) -> InsertOnlyTable:
+        def continued(name: str, data_dir: str | None, kind: type = InsertOnlyTable, **layout):
             seed = data_dir and table_path(data_dir, name)
-            schema = schemas.INPUT_TABLES[name]
-            return InsertOnlyTable(spark, f"{root}/{name}", schema, seed=seed, **layout)
+            return kind(spark, f"{root}/{name}", schemas.INPUT_TABLES[name], seed=seed, **layout)
 
-        self.payloads = continued("decoded_payloads", lookup_dir)
+        self.payloads = continued("decoded_payloads", lookup_dir, LandedTable)
         self.token_answers = continued("token_lookup", lookup_dir, key="call_id")
         self.pool_answers = continued("pool_lookup", lookup_dir, key="call_id")
 
@@ -67,6 +70,9 @@ class Warehouse:
 
         self.ratings = SnapshotHistory(spark, f"{root}/rating_history", schemas.RATINGS)
         self.value_locked = SnapshotHistory(spark, f"{root}/tvl_history", schemas.VALUE_LOCKED)
+        # What a refresh keeps so that the next need not read all prices and syncs again.
+        self.closing_prices = Summary(spark, f"{root}/closing_prices", schemas.WIDE_PRICES)
+        self.balances = KeyedTable(spark, f"{root}/pool_balances", schemas.POOL_BALANCES)
         self.token_versions = KeyedTable(
             spark, f"{root}/token_versions", schemas.TOKEN_VERSIONS, ("address", "version_no")
         )
@@ -121,28 +127,38 @@ class Warehouse:
         return self.tables[name]
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows, in the columns that it would have in a data folder."""
+        """A table's current rows, in the columns that it would have in a data folder.
+
+        Reading a price that is too large for that column fails; `prices` has them all.
+        """
         if name == "price_history":
-            return self.prices(kind=schemas.PRICE)
+            return self._price_rows(F.col("price").cast(schemas.PRICE), MARKET, -math.inf)
         table = self.table(name)
         return table.read().select(*schemas.INPUT_TABLES.get(name, table.schema).names)
 
-    def prices(self, market: Market = MARKET, kind: DataType = schemas.DOUBLE) -> DataFrame:
-        """Every published price as (id, build_time, address, price), kept to 20 decimal places.
+    def prices(self, market: Market = MARKET, since: float = -math.inf) -> DataFrame:
+        """The published prices as (id, build_time, address, price), doubles of 20 decimal places.
 
         A rating replaces the seed's prices of exactly its build time, even if it lists no token.
         """
-        price = F.col("price")
-        rounded = F.coalesce(price.try_cast(schemas.PRICE).cast(kind), price.try_cast(kind))
-        rated = self.ratings.read().select(
-            F.xxhash64("build_time", "address").alias("id"),
-            "build_time",
-            "address",
-            rounded.alias("price"),
-        )
-        if not self.seed_dir:
-            return rated
-        path = table_path(self.seed_dir, "price_history")
-        seeded = self.spark.read.schema(schemas.PRICES).parquet(path)
-        kept = seeded.where(~self.ratings.has_build(F.col("build_time"), market.build_seconds))
-        return rated.unionByName(kept.withColumn("price", price.cast(kind)))
+        kept = F.col("price").try_cast(schemas.PRICE).cast("double")
+        return self._price_rows(F.coalesce(kept, F.col("price").cast("double")), market, since)
+
+    def current_prices(self, market: Market = MARKET) -> DataFrame:
+        """A part of `prices`, without ids, that holds each token's newest ones."""
+        closed_at, closing = self.closing_prices.read()
+        since = -math.inf if closed_at is None else closed_at
+        return self.prices(market, since).drop("id").unionByName(closing)
+
+    def _price_rows(self, price: Column, market: Market, since: float) -> DataFrame:
+        rated = self.ratings.between(since).withColumn("id", F.xxhash64("build_time", "address"))
+        parts = [rated]
+        if self.seed_dir:
+            path, build_time = table_path(self.seed_dir, "price_history"), F.col("build_time")
+            seeded = self.spark.read.schema(schemas.PRICES).parquet(path)
+            if math.isfinite(since):
+                seeded = seeded.where(build_time >= moment(since))
+            is_replaced = self.ratings.has_build(build_time, market.build_seconds, since)
+            parts.append(seeded.where(~is_replaced))
+        columns = ("id", "build_time", "address", price.alias("price"))
+        return union_all(part.select(*columns) for part in parts)

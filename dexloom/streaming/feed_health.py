@@ -1,19 +1,21 @@
 """Streams that watch the raw input: its lag and repeats, and payloads that come out of step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dexloom.functions.clock import lag_seconds, round_down
+from dexloom.functions.clock import day_label, lag_seconds, round_down
 from dexloom.operators import feed
-from dexloom.operators.frames import lookup, narrow_to, union_all
+from dexloom.operators.frames import narrow_to, union_all
 from dexloom.sources import scratch
 from dexloom.sources.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, columns
-from dexloom.sources.store import InsertOnlyTable, KeyedTable
+from dexloom.sources.store import InsertOnlyTable, KeyedTable, event_log
 from dexloom.sources.tables import Tables
 from dexloom.streaming import runner
 
-ARRIVALS = columns(seq=LONG, window=LONG, id=TEXT, lag=LONG, is_repeat=FLAG)
+# In these two, `created_at` is the start of the window in which the record arrived.
+ARRIVALS = columns(seq=LONG, created_at=LONG, is_valid=FLAG, lag=LONG, is_repeat=FLAG)
+FIRST_ARRIVALS = columns(id=TEXT, created_at=LONG, first_seq=LONG)
 LAG_FIGURES = columns(
     window_start=TIME,
     records=LONG,
@@ -30,8 +32,9 @@ MATCHES = columns(id=TEXT, first_seq=LONG, created_at=LONG, status=INT, body=TEX
 class LagMonitor:
     """Keeps `figures` on the feed's lag, late records and repeats per window of arrival.
 
-    Each record leaves one short row in a log of arrivals. The log remembers every id for good, and
-    figures are recomputed from it rather than added to, so a repeated batch counts nothing twice.
+    Each record leaves one short row in a log of `arrivals` by day. Figures are recomputed from the
+    days that a batch touches rather than added to, so a repeated batch counts nothing twice. The
+    indexed table `firsts` remembers every id for good.
     """
 
     def __init__(
@@ -40,7 +43,8 @@ class LagMonitor:
         self.folder = folder
         self.window_seconds = window_seconds
         self.late_after = late_after
-        self.arrivals = InsertOnlyTable(spark, f"{folder}/arrivals", ARRIVALS, key="seq")
+        self.arrivals = event_log(spark, f"{folder}/arrivals", ARRIVALS, key="seq")
+        self.firsts = InsertOnlyTable(spark, f"{folder}/firsts", FIRST_ARRIVALS, by_day=True)
         self.figures = KeyedTable(spark, f"{folder}/figures", LAG_FIGURES, ["window_start"])
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -49,29 +53,36 @@ class LagMonitor:
         is_valid = F.isnull("reason")
         arrivals = records.select(
             "seq",
-            round_down(F.unix_seconds("received_at"), self.window_seconds).alias("window"),
+            round_down(F.unix_seconds("received_at"), self.window_seconds).alias("created_at"),
+            is_valid.alias("is_valid"),
             F.when(is_valid, F.col("id")).alias("id"),
             F.when(is_valid, lag_seconds("received_at", F.col("created_at"))).alias("lag"),
         )
         return runner.for_each_batch(arrivals, self._update, f"{self.folder}/checkpoint", interval)
 
     def _update(self, batch: DataFrame) -> None:
+        window = F.col("created_at")
         batch, measured = scratch.materialize_measured(
-            batch, size=F.count("*"), first=F.min("window"), last=F.max("window")
+            batch,
+            size=F.count("*"),
+            first=F.min(window),
+            last=F.max(window),
+            days=F.collect_set(day_label(window)),
         )
-        seen_before = narrow_to(self.arrivals.read(), batch.select("id"), measured["size"])
-        firsts = union_all([seen_before, batch]).groupBy("id").agg(F.min("seq").alias("first_seq"))
-        judged = lookup(batch, firsts, "id", "left").selectExpr("*", "first_seq < seq AS is_repeat")
-        self.arrivals.insert_absent(judged, measured["size"])
+        size, ids = measured["size"], batch.where("is_valid")
+        earliest = F.min("seq").alias("first_seq"), F.min(window).alias("created_at")
+        self.firsts.insert_absent(ids.groupBy("id").agg(*earliest), size)
+        firsts = self.firsts.around(ids, size).select("id", "first_seq")
+        judged = batch.join(firsts, "id", "left").selectExpr("*", "first_seq < seq AS is_repeat")
+        self.arrivals.insert_absent(judged, size)
 
-        touched = F.col("window").between(measured["first"], measured["last"])
         self.figures.upsert(
-            self.arrivals.read()
-            .where(touched)
-            .groupBy(F.timestamp_seconds("window").alias("window_start"))
+            self.arrivals.read(list(measured["days"]))
+            .where(window.between(measured["first"], measured["last"]))
+            .groupBy(F.timestamp_seconds("created_at").alias("window_start"))
             .agg(
                 F.count("*").alias("records"),
-                F.count_if(F.isnull("id")).alias("invalid_records"),
+                F.count_if(~F.col("is_valid")).alias("invalid_records"),
                 F.count_if("is_repeat").alias("repeats"),
                 F.count_if(F.col("lag") > self.late_after).alias("late_records"),
                 F.min("lag").alias("min_lag"),
@@ -85,13 +96,14 @@ class PayloadMatcher:
     """Pairs routed messages with their payloads, when either may come first and by any margin.
 
     A stream-stream outer join would need a time limit. Instead, whichever side is alone stays in
-    the table `states`, and each completed pair is appended to the table `matched` once.
+    the table `states`, and each completed pair is appended to the table `matched` once. A pair
+    stays in `states` only if an earlier delivery of it turned up after it had been handed on.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.states = KeyedTable(spark, f"{folder}/states", MATCHES)
-        self.matched = InsertOnlyTable(spark, f"{folder}/matched", MATCHES)
+        self.matched = InsertOnlyTable(spark, f"{folder}/matched", MATCHES, by_day=True)
 
     def start(
         self, source: DataFrame, payloads: DataFrame, interval: str | None = None
@@ -108,27 +120,30 @@ class PayloadMatcher:
             .when(F.isnull("first_seq"), "unrequested")
             .otherwise("matched")
         )
-        return self.states.read().select(
+        return self._merged(self.states.read().unionByName(self.matched.read())).select(
             "id", match_state.alias("match_state"), "first_seq", "created_at", "status"
         )
 
     def _update(self, batch: DataFrame) -> None:
         arrived, size = scratch.materialize_counted(self._merged(batch))
-        earlier = narrow_to(self.states.read(), arrived.select("id"), size)
-        earlier = earlier.join(arrived, "id", "left_semi")
-        states = scratch.materialize(self._merged(arrived.unionByName(earlier)))
+        waiting = narrow_to(self.states.read(), arrived.select("id"), size)
+        handed_on = self.matched.around(arrived, size).withColumn("handed_seq", F.col("first_seq"))
+        earlier = union_all([waiting, handed_on.drop("body")]).join(arrived, "id", "left_semi")
+        merged = self._merged(union_all([arrived, earlier]), F.expr("min(handed_seq) handed_seq"))
+        states = scratch.materialize(merged)
         is_matched = F.expr("first_seq IS NOT NULL AND status IS NOT NULL")
-        # The body leaves the state only after it has been handed on.
-        self.matched.insert_absent(states.where(is_matched), size)
-        self.states.upsert(states.withColumn("body", F.when(~is_matched, F.col("body"))))
+        # A pair leaves the state only after it has been handed on.
+        self.matched.insert_absent(states.where(is_matched & F.isnull("handed_seq")), size)
+        self.states.upsert(states, is_matched & F.expr("(first_seq < handed_seq) IS NOT TRUE"))
 
     @staticmethod
-    def _merged(rows: DataFrame) -> DataFrame:
+    def _merged(rows: DataFrame, *more: Column) -> DataFrame:
         return rows.groupBy("id").agg(
             F.min("first_seq").alias("first_seq"),
             F.min_by("created_at", "first_seq").alias("created_at"),
             F.max("status").alias("status"),
             F.max("body").alias("body"),
+            *more,
         )
 
 

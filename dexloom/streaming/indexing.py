@@ -3,6 +3,8 @@
 "First" and "last" deliveries go by `seq`, and a queue must hand out batches in that order.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,24 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 from dexloom.config import BUILD_TIME
 from dexloom.operators import feed
 from dexloom.operators.frames import spread
-from dexloom.plans.ingest import decode_requests, store_decoded
+from dexloom.plans.ingest import decode, store_decoded
 from dexloom.session import run_together
-from dexloom.sources import schemas, scratch
+from dexloom.sources import files, queues, schemas, scratch
 from dexloom.sources.parquet import empty_table
-from dexloom.sources.queues import FolderQueue, feed_writer
+from dexloom.sources.queues import DecodeQueue, FolderQueue, feed_writer
+from dexloom.sources.store import write_marked
 from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
 from dexloom.streaming import runner
 
 
 def start_publisher(
-    source: DataFrame, target: str, start: int, checkpoint: str, interval: str | None = None
+    source: DataFrame, target: str, start: int | None, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the messages created after `start` to the queue at `target`.
 
+    The checkpoint remembers the first run's start, which is the present if none is given. A later
+    run goes on from there, so that it also publishes what was created while nothing ran.
+
     Each record in a queue folder carries its lag, and the query's progress reports the lag of
     each batch under the metric name `lag`.
     """
+    start = _first_start(source.sparkSession, start, checkpoint)
     records = feed.publishable(source, start).observe(
         "lag",
         F.count("*").alias("records"),
@@ -37,8 +44,19 @@ def start_publisher(
     return runner.start(feed_writer(records, target), checkpoint, interval)
 
 
+def _first_start(spark: SparkSession, start: int | None, checkpoint: str) -> int:
+    note = f"{checkpoint}/start"
+    if not files.exists(spark, f"{note}/_SUCCESS"):
+        chosen = int(time.time()) if start is None else start
+        write_marked(spark.range(chosen, chosen + 1, numPartitions=1), note)
+    first = spark.read.parquet(note).agg(F.min("id")).first()[0]
+    if start not in (None, first):
+        raise ValueError(f"{checkpoint} publishes from {first} on, not from {start}.")
+    return first
+
+
 def start_router(
-    source: DataFrame, queue: FolderQueue, checkpoint: str, interval: str | None = None
+    source: DataFrame, queue: DecodeQueue, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Route emitted messages to a decode queue without storing anything, say for another team."""
     routed = feed.routed(feed.parse_records(source))
@@ -48,7 +66,7 @@ def start_router(
 def start_indexer(
     source: DataFrame,
     warehouse: Warehouse,
-    queue: FolderQueue,
+    queue: DecodeQueue,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -83,14 +101,8 @@ def start_decoder(
 
 def decode_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Decode a batch of routed messages, along with those whose payloads were missing before."""
-    waiting = warehouse.pending.read()
-    requests, size = scratch.materialize_counted(feed.requests(deliveries, waiting))
-    decoded = decode_requests(warehouse, requests, size=size)
-    store_decoded(warehouse, decoded, size=size)
-    # A request stops waiting only once all five tables have it.
-    is_answered = F.col("outcome") != "pending"
-    released = decoded.where(is_answered).join(waiting, "id", "left_semi")
-    warehouse.pending.upsert(decoded.where(~is_answered).unionByName(released), removed=is_answered)
+    deliveries, size = scratch.materialize_counted(deliveries)
+    store_decoded(warehouse, decode(warehouse, deliveries, size))
 
 
 def retry_pending(warehouse: Warehouse) -> None:
@@ -117,6 +129,19 @@ def decode_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.read()
 
 
+def decode_topic_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decode queue as a topic's records, beside what the decoder reads from their bytes."""
+    folder = scratch.new_folder(spark)
+    routed = feed.routed(feed.parse_records(Tables(spark, data_dir).stream("message_feed")))
+    records = queues.routed_to_kafka(routed)
+    sink = records.writeStream.format("parquet").option("path", f"{folder}/records")
+    runner.start(sink, f"{folder}/checkpoint", None).awaitTermination()
+    written = spark.read.schema(records.schema).parquet(f"{folder}/records")
+    return written.withColumn("message", queues.routed_message(F.col("value"))).selectExpr(
+        "string(key) AS record_key", "string(value) AS record_value", "message.*"
+    )
+
+
 def _indexed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, FolderQueue]:
     warehouse = Warehouse.trial(spark, data_dir)
     queue = FolderQueue(spark, f"{warehouse.root}/decode_queue", schemas.DECODE_QUEUE)

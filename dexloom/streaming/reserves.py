@@ -1,15 +1,18 @@
 """Streams of syncs: each pool's newest reserves, and alerts when reserves collapse.
 
-The message table says what pool a sync belongs to. Each batch reads it afresh: a stream-static join
-would list its files only once, and so lose the syncs of all messages stored after the start.
+The message table says what pool a sync belongs to. Each batch looks its ids up in that table's
+index and opens only what holds them. A stream-static join would scan all of it every time, and
+lose the syncs of all messages stored after the start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from dexloom.functions.amounts import AMOUNT, or_zero, ratio
-from dexloom.operators.frames import last_per_key, narrow_to, union_all
+from dexloom.functions.clock import UNKNOWN_DAY, day_label
+from dexloom.operators.frames import last_per_key, union_all
 from dexloom.operators.ordered import with_neighbours
 from dexloom.operators.pools import EVENT_ORDER, in_pool_order
 from dexloom.sources import scratch
@@ -32,13 +35,15 @@ POOL_STATES = columns(
 BALANCES = columns(
     id=TEXT, pool=TEXT, created_at=LONG, created_lt=LONG, reserve0=AMOUNT, reserve1=AMOUNT
 )
+HEADS = columns(pool=TEXT, newest=BALANCES, days=ArrayType(TEXT))
 ALERTS = columns(id=TEXT, pool=TEXT, previous_id=TEXT, created_at=LONG, left0=DOUBLE, left1=DOUBLE)
 
 
-def _placed(syncs: DataFrame, tables: Tables) -> tuple[DataFrame, int]:
+def _placed(syncs: DataFrame, tables: Tables, folder: str) -> tuple[DataFrame, int]:
     """A batch of syncs `in_pool_order`, and an upper bound on their number."""
     size = syncs.count()
-    return in_pool_order(syncs, narrow_to(tables.messages, syncs.select("id"), size)), size
+    messages = tables.searchable("chain_messages", folder).around(syncs.select("id"), size)
+    return in_pool_order(syncs, messages), size
 
 
 class PoolTracker:
@@ -61,7 +66,7 @@ class PoolTracker:
         return self.states.read().drop("created_lt", "batch_mark")
 
     def _update(self, batch: DataFrame) -> None:
-        placed, _ = _placed(batch, self.tables)
+        placed, _ = _placed(batch, self.tables, self.folder)
         report = F.struct(*EVENT_ORDER, "reserve0", "reserve1", "lp_supply")
         arrived = placed.groupBy("pool").agg(
             F.max(report).alias("report"),
@@ -84,12 +89,16 @@ class DropWatcher:
 
     A late sync takes its place in the pool's order. That can raise an alert of its own, and change
     or withdraw the alert of the sync after it; no other alert is affected.
+
+    Each pool's *head* is its newest balance and the days on which it has any. Syncs that come in
+    order need only that, and a late one opens just the days from its predecessor's on.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
         self.tables = tables
         self.folder = folder
         self.balances = event_log(tables.spark, f"{folder}/balances", BALANCES)
+        self.heads = KeyedTable(tables.spark, f"{folder}/heads", HEADS, ["pool"])
         self.alerts = KeyedTable(tables.spark, f"{folder}/alerts", ALERTS)
 
     def start(self, syncs: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -98,9 +107,11 @@ class DropWatcher:
         return runner.for_each_batch(complete, self._update, f"{self.folder}/checkpoint", interval)
 
     def _update(self, syncs: DataFrame) -> None:
-        placed, size = _placed(syncs, self.tables)
+        placed, size = _placed(syncs, self.tables, self.folder)
         batch = scratch.materialize(placed.select(*BALANCES.names))
-        timeline = union_all([batch.selectExpr("*", "true AS is_new"), self._surroundings(batch)])
+        pools = self._pools(batch)
+        stored = self._surroundings(batch, pools)
+        timeline = union_all([batch.selectExpr("*", "true AS is_new"), stored])
         collapsed = F.expr(
             """(previous.reserve0 > 0 AND reserve0 < previous.reserve0 - reserve0
             AND previous.reserve1 > 0 AND reserve1 < previous.reserve1 - reserve1) IS TRUE"""
@@ -119,14 +130,42 @@ class DropWatcher:
         )
         self.alerts.upsert(verdicts, removed=~F.col("collapsed"))
         self.balances.insert_absent(batch, size)
+        self.heads.upsert(
+            pools.selectExpr(
+                "pool",
+                "if(head IS NULL OR last_place > head_place, newest, head.newest) AS newest",
+                "if(head IS NULL, days, array_union(days, head.days)) AS days",
+            )
+        )
 
-    def _surroundings(self, batch: DataFrame) -> DataFrame:
+    def _pools(self, batch: DataFrame) -> DataFrame:
+        """What the batch holds of each pool, beside the pool's `head`."""
+        place, head_place = F.struct(*EVENT_ORDER), F.struct(*(f"newest.{n}" for n in EVENT_ORDER))
+        arrived = batch.groupBy("pool").agg(
+            F.min(place).alias("first_place"),
+            F.max(place).alias("last_place"),
+            F.max_by(F.struct(*BALANCES.names), place).alias("newest"),
+            F.collect_set(day_label(F.col("created_at"))).alias("days"),
+        )
+        heads = self.heads.read().select(
+            "pool", F.struct("newest", "days").alias("head"), head_place.alias("head_place")
+        )
+        return scratch.materialize(arrived.join(heads, "pool", "left"))
+
+    def _surroundings(self, batch: DataFrame, pools: DataFrame) -> DataFrame:
         """The stored balances of the batch's pools, from the last one before the batch onwards."""
-        since = batch.groupBy("pool").agg(F.min("created_at").alias("since"))
-        stored = self.balances.read().join(scratch.materialize(since), "pool")
+        in_order = pools.where("head_place < first_place").select("head.newest.*")
+        late = pools.where("head_place >= first_place").selectExpr(
+            "pool", "first_place.created_at AS since", "head.days"
+        )
+        first_day = F.nullif(day_label(F.col("since")), F.lit(UNKNOWN_DAY))
+        day_before = F.array_max(F.filter("days", lambda day: day < first_day))
+        needed = late.select(day_before.alias("day_before"), F.explode("days").alias("day"))
+        (days,) = needed.where("day >= coalesce(day_before, '')").agg(F.collect_set("day")).first()
+        stored = self.balances.read(days).join(late.drop("days"), "pool")
         before = last_per_key(stored.where("created_at < since"), ["pool"], EVENT_ORDER)
         after = stored.where("created_at >= since").join(batch, "id", "left_anti")
-        return before.unionByName(after).drop("since")
+        return union_all([in_order, before, after]).drop("since")
 
 
 def stream_pair_state(spark: SparkSession, data_dir: str) -> DataFrame:

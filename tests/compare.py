@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from dexloom import plain_sql
 from dexloom.sources.schemas import INPUT_TABLES
 
-JSON_COLUMNS = {"published", "event_data"}
+JSON_COLUMNS = {"published", "event_data", "record_value"}
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 

@@ -51,6 +51,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def corrupt(folder: Path, pattern: str) -> None:
+    """Spoil files on purpose, so that any job that still opens one fails."""
+    paths = list(Path(folder).rglob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
 def swap(id, created_at, sender, src_token, src_amount, dst_token, dst_amount, **more) -> dict:
     sides = {"src_token": src_token, "src_amount": src_amount}
     sides |= {"dst_token": dst_token, "dst_amount": dst_amount}

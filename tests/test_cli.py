@@ -1,13 +1,17 @@
 """The command line reaches the jobs with the right arguments."""
 
+import time
+
 import pytest
 
 from dexloom import Market, Tables, Warehouse, cli
 from dexloom.catalog import QUERIES
 from dexloom.config import BUILD_TIME, DAY
+from dexloom.plans import catalog_views, views
 from dexloom.sources.schemas import INPUT_TABLES
+from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, records
-from tests.samples import frame, land
+from tests.samples import feed_rows, frame, land, message
 
 
 @pytest.mark.parametrize("text", ["1709856000", "2024-03-08", "2024-03-08T01:00:00+01:00"])
@@ -57,6 +61,33 @@ def test_reports_read_a_warehouse_as_they_would_its_copy(spark, warehouse_dir, t
         assert_same_rows(QUERIES[name](spark, warehouse_dir), QUERIES[name](spark, str(tmp_path)))
 
 
+def test_permanent_views_equal_those_of_a_session(spark, warehouse_dir):
+    for _ in range(2):
+        cli.main(["publish-views", "--warehouse", warehouse_dir, "--database", "exchange"])
+    reader = spark.newSession()
+    views.register_views(spark, warehouse_dir)
+    for name in catalog_views.VIEWS:
+        assert reader.table(f"exchange.{name}").dtypes == spark.table(name).dtypes
+        assert_same_rows(reader.table(f"exchange.{name}"), spark.table(name))
+
+
+def test_a_reader_of_permanent_views_sees_a_new_batch(spark, tmp_path):
+    data_dir = samples.write_tables(
+        tmp_path,
+        tokens_info=[{"id": samples.NATIVE, "decimals": 9}, {"id": "A"}],
+        message_feed=feed_rows(message("swap"), message("sync")),
+        decoded_payloads=samples.payload_rows(swap=samples.swap_event(), sync=samples.sync_event()),
+        **samples.pool_tables(("pool", samples.NATIVE, 1, "A", 1)),
+    )
+    assert sorted(catalog_views.lasting_views(spark, data_dir).collect()) == [
+        ("dex_reserves", "pool", 1, 1, True),
+        ("dex_swaps", "swap", 0, 1, True),
+        ("token_info", samples.NATIVE, 1, 1, False),
+        ("token_info", "A", 1, 1, False),
+        ("tvl_current", "pool", 2, 2, True),
+    ]
+
+
 def test_a_warehouse_refuses_another_seed(spark, odd_dir, warehouse_dir, tmp_path):
     assert Warehouse.open(spark, warehouse_dir, f"{odd_dir}/").seed_dir.endswith(odd_dir)
     with pytest.raises(ValueError, match="seed_dir"):
@@ -75,3 +106,27 @@ def test_a_query_gets_the_time_and_the_token_that_it_takes(spark, odd_dir, tmp_p
     cli.main(["query", "trades_24h", "--data", odd_dir, *chosen, "--output", f"{tmp_path}/rows"])
     expected = QUERIES["trades_24h"](spark, odd_dir, BUILD_TIME - DAY, Market(native_token="A"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
+
+
+def test_publishing_again_keeps_the_first_start(spark, tmp_path, monkeypatch):
+    places = {"feed": "message_feed.parquet", "target": "queue", "checkpoint": "checkpoint"}
+    command = ["publish", *(f"--{option}={tmp_path}/{name}" for option, name in places.items())]
+    now = int(time.time())
+    land(tmp_path, "message_feed", feed_rows(message("before", created_at=now - 600)))
+    cli.main(command)
+    land(tmp_path, "message_feed", feed_rows(message("between", created_at=now + 600), first_seq=2))
+    monkeypatch.setattr(time, "time", lambda: now + 1_200)
+    cli.main(command)
+    cli.main(command)
+    assert [row.id for row in spark.read.json(f"{tmp_path}/queue").collect()] == ["between"]
+    with pytest.raises(ValueError, match="publishes from"):
+        cli.main([*command, "--start", "5"])
+
+
+@pytest.mark.parametrize(
+    ("feed", "error"), [("{}/mistyped", FileNotFoundError), ("kafka://host/topic", ValueError)]
+)
+def test_a_feed_that_cannot_be_read_publishes_nothing(spark, tmp_path, feed, error):
+    with pytest.raises(error):
+        cli.main(["feed-to-tvl", "--feed", feed.format(tmp_path), "--warehouse", f"{tmp_path}/wh"])
+    assert not list(tmp_path.iterdir())

@@ -5,9 +5,12 @@ import json
 import pytest
 
 from dexloom import Tables, Warehouse
-from dexloom.config import FEED_BUILD_TIME
+from dexloom.catalog import QUERIES
+from dexloom.config import BUILD_TIME, FEED_BUILD_TIME
 from dexloom.plans import ingest, ingest_steps, marts
+from dexloom.session import REQUIRED_SETTINGS
 from dexloom.sources.store import InsertOnlyTable
+from dexloom.streaming import indexing
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, records
 from tests.samples import event, message, swap_event, sync_event, write_tables
@@ -23,6 +26,8 @@ def test_a_record_is_rejected_for_its_first_defect(spark, tmp_path):
         (message("m", memo="extra keys are harmless", src=None), None),
         (None, "bad_json"),
         ("[]", "bad_json"),
+        (json.dumps(message("m")) + ',"end of document"', "bad_json"),
+        (json.dumps(message("m")) + ",0]", "bad_json"),
         (json.dumps(message("m"))[:-5], "bad_json"),
         (message("m")["messages"], "no_envelope"),
         ({"messages": [message("m")["messages"]]}, "no_envelope"),
@@ -107,6 +112,70 @@ def test_a_time_far_outside_the_calendar_does_not_stop_the_job(spark, tmp_path):
     assert ingest.ingest_swaps(spark, data_dir).first().created_at == 2**63 - 1
 
 
+def test_a_time_in_microseconds_stops_no_report(spark, tmp_path):
+    times = {"sound": BUILD_TIME, "micros": BUILD_TIME * 10**6}
+    data_dir = write_tables(
+        tmp_path,
+        exchange_event=[
+            samples.swap(*row, "u", samples.NATIVE, 2, "A", 1) for row in times.items()
+        ],
+        tokens_info=[{"id": samples.NATIVE}, {"id": "A"}],
+    )
+    for name in ("dex_swaps", "epoch_to_time"):
+        dated = QUERIES[name](spark, data_dir).selectExpr("id", "unix_seconds(swap_time)")
+        assert dict(dated.collect()) == {"sound": BUILD_TIME, "micros": None}
+    assert [bar.trades for bar in QUERIES["token_candles"](spark, data_dir).collect()] == [1]
+    assert len(QUERIES["stream_sliding_volume"](spark, data_dir).collect()) == 72
+
+
+def test_wide_numbers_keep_every_digit(spark, tmp_path):
+    wide, note = 2**256 - 1, 'says "1, 2\\" and :' + "9" * 50
+    content = {"tokens": {"list": [-wide, 7, 0.5, {"deep": wide}], "note": note}, "top": wide}
+    delivered = message("m", value=wide)
+    data_dir = write_tables(
+        tmp_path,
+        message_feed=samples.feed_rows(delivered),
+        decoded_payloads=samples.payload_rows(m=event("Note", **content)),
+    )
+    assert json.loads(ingest_steps.strip_envelope(spark, data_dir).first().event_data) == content
+    assert json.loads(indexing.publish_feed(spark, data_dir).first().published) == delivered
+
+
+def test_a_repeated_extra_key_is_harmless_in_any_session(spark, tmp_path):
+    foreign = spark.newSession()
+    for key in REQUIRED_SETTINGS:
+        foreign.conf.set(key, "false")
+    body = '{"memo": 1, "memo": 2, ' + json.dumps(message("m"))[1:]
+    data_dir = write_tables(tmp_path, message_feed=samples.feed_rows(body))
+    assert ingest.feed_rejects(foreign, data_dir).isEmpty()
+
+
+def test_symbols_collide_under_a_turkish_locale(spark, tmp_path):
+    tokens = [{"id": "a", "symbol": "PIÉ"}, {"id": "b", "symbol": "pié"}]
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr"))
+    try:
+        found = QUERIES["symbol_collisions"](spark, write_tables(tmp_path, tokens_info=tokens))
+        assert [row.folded_symbol for row in found.collect()] == ["pié", "pié"]
+    finally:
+        locales.setDefault(usual)
+
+
+def test_a_payload_that_lands_after_a_batch_is_stored_by_a_retry(spark, tmp_path):
+    data_dir = write_tables(tmp_path, message_feed=samples.feed_rows(message("m")))
+    warehouse = Warehouse.trial(spark, data_dir)
+    ingest.ingest(warehouse, Tables(spark, data_dir).feed)
+    waiting = warehouse.pending.read().inputFiles()
+    indexing.retry_pending(warehouse)
+    assert warehouse.pending.read().inputFiles() == waiting
+
+    samples.land(data_dir, "decoded_payloads", samples.payload_rows(m=swap_event()))
+    indexing.retry_pending(warehouse)
+    assert [row.id for row in warehouse.swaps.read().collect()] == ["m"]
+    assert warehouse.pending.read().isEmpty()
+
+
 def test_a_stopped_run_is_completed_and_a_further_one_changes_nothing(spark, odd_dir, monkeypatch):
     warehouse, feed = Warehouse.trial(spark, odd_dir), Tables(spark, odd_dir).feed
     insert = InsertOnlyTable.insert_absent
@@ -122,7 +191,7 @@ def test_a_stopped_run_is_completed_and_a_further_one_changes_nothing(spark, odd
     marts.ingest_and_refresh(warehouse, feed, FEED_BUILD_TIME)
     assert_matches_sql(warehouse.value_locked.read(), odd_dir, "feed_to_tvl")
 
-    tables = [table for table in vars(warehouse).values() if hasattr(table, "schema")]
+    tables = warehouse.tables.values()
     before = [records(table.read()) for table in tables]
     marts.ingest_and_refresh(warehouse, feed, FEED_BUILD_TIME)
     for table, rows in zip(tables, before):

@@ -4,19 +4,22 @@ import io
 import json
 from urllib.error import HTTPError
 
-from dexloom import Tables, Warehouse
+import pytest
+
+from dexloom import Tables, Warehouse, plain_sql
 from dexloom.plans import ingest, lookups
 from dexloom.sources import services
 from dexloom.sources.schemas import DECODE_QUEUE
 from dexloom.sources.services import CallPolicy, HttpClient
 from dexloom.streaming import indexing
 from tests import samples
+from tests.compare import run_sql
 
 IMPATIENT = CallPolicy(tasks=2, attempts=3, backoff_seconds=0.0)
 
 
-def test_failures_are_retried_until_there_is_a_final_answer():
-    outcomes = iter([TimeoutError(), (429, "slow down"), (404, "unknown")])
+def test_failures_are_retried_until_there_is_an_answer():
+    outcomes = iter([TimeoutError(), (429, "slow down"), (200, "roots")])
 
     def client(_service, _key):
         outcome = next(outcomes)
@@ -25,7 +28,7 @@ def test_failures_are_retried_until_there_is_a_final_answer():
         return outcome
 
     answer = services.call_with_retries(client, IMPATIENT, "pool", "p")
-    assert answer[:6] == ("pool", "p", 3, 404, "unknown", None)
+    assert answer[:6] == ("pool", "p", 3, 200, "roots", None)
 
 
 def test_http_requests_and_refusals(monkeypatch):
@@ -88,3 +91,64 @@ def test_the_decoder_gets_what_it_is_waiting_for(spark, tmp_path):
     indexing.retry_pending(warehouse)
     assert warehouse.pending.read().isEmpty()
     assert warehouse.pairs.read().select("id", "token1").collect() == [("pool", "B")]
+
+
+@pytest.mark.parametrize("status", [401, 403, 404])
+def test_a_refusal_lands_nothing_and_is_asked_for_again(spark, tmp_path, status):
+    data_dir = samples.write_tables(tmp_path, message_feed=samples.feed_rows(samples.message("m")))
+    warehouse, feed = Warehouse.trial(spark, data_dir), Tables(spark, data_dir).feed
+    (refused,) = lookups.fetch_missing(warehouse, feed, lambda *_: (status, "no")).collect()
+    assert (refused.attempts, refused.error, refused.landed) == (1, f"HTTP {status}", False)
+    lookups.fetch_missing(warehouse, feed, lambda *_: (204, None))
+    assert warehouse.payloads.read().collect() == [("m", 204, None)]
+
+
+def test_recorded_replies_are_played_back_in_order(spark, sample_dir):
+    sql = """SELECT (service, lookup_key), list(status ORDER BY reply_id)
+        FROM service_replies GROUP BY 1"""
+    statuses = dict(run_sql(sample_dir, sql).fetchall())
+    calls = lookups.fetch_missing_lookups(spark, sample_dir).collect()
+    missing = run_sql(sample_dir, plain_sql.statement("missing_lookups")).fetchall()
+    assert set(missing) <= {call[:2] for call in calls}
+    assert any(call.landed and call.attempts > 1 for call in calls)
+    for call in calls:
+        *retried, last = [*statuses.get(call[:2], []), *[None] * 4][: call.attempts]
+        assert set(retried) <= {None, 429, 500, 502, 503}
+        assert call.landed == (last in (200, 204))
+        assert call.attempts == 4 or last in (200, 204, 401, 403, 404)
+
+
+def test_missed_events_are_recovered_once_and_move_no_pool(spark, tmp_path):
+    replies = [
+        ("swap", 503, None), ("swap", 200, json.dumps(samples.swap_event())), ("shut", 403, "")
+    ]
+    ids = ["swap", "sync", "note", "broken", "shut", "stored"]
+    data_dir = samples.write_tables(
+        tmp_path,
+        chain_messages=[{"id": id, "src": "pool", "msg_type": "ExtOut"} for id in ids],
+        sync_event=[{"id": "stored"}],
+        dex_pair=[{"id": "pool", "sync_id": "stored"}],
+        decoded_payloads=samples.payload_rows(
+            sync=samples.sync_event(),
+            note=samples.event("Note", {}),
+            broken=samples.swap_event(fees=[]),
+        ),
+        service_replies=[
+            {"reply_id": n, "service": "payload", "lookup_key": key, "status": status, "body": body}
+            for n, (key, status, body) in enumerate(replies)
+        ],
+    )
+    warehouse = Warehouse.trial(spark, data_dir)
+    recorded = services.RecordedReplies(Tables(spark, data_dir).replies)
+    found = lookups.recover_missed(warehouse, recorded, IMPATIENT)
+    assert sorted(found.select("id", "outcome", "dst_token", "reserve0").collect()) == [
+        ("broken", "not_event", None, None),
+        ("note", "other_event", None, None),
+        ("shut", "unanswered", None, None),
+        ("swap", "swap", "A", None),
+        ("sync", "sync", None, 25),
+    ]
+    assert lookups.recover_missed(warehouse, recorded, IMPATIENT).count() == 3
+    tables = (warehouse.events, warehouse.swaps, warehouse.syncs, warehouse.payload_rejects)
+    assert [table.read().count() for table in tables] == [3, 1, 2, 1]
+    assert warehouse.pairs.read().first().sync_id == "stored"

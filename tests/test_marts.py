@@ -3,14 +3,17 @@
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from dexloom import Market, Warehouse
+from dexloom import Market, Tables, Warehouse
 from dexloom.analytics.markets import token_listing_audit
 from dexloom.config import BUILD_TIME, DAY, MARKET
 from dexloom.plans import marts, views
+from dexloom.sources import files
 from tests.compare import assert_matches_sql, assert_same_rows, records
 from tests.samples import NATIVE as N
-from tests.samples import G, at, pool_tables, swap, write_tables
+from tests.samples import G, at, corrupt, land, pool_tables, swap, write_tables
 
 EDGE = BUILD_TIME - DAY
 DECIMALS = {N: 9, "A": 9, "B": 6, "C": None, "D": 12, "E": 9}
@@ -127,6 +130,61 @@ def test_a_rerun_replaces_only_its_own_build(spark, worked_dir, tmp_path):
         assert history.read().count() == 2 * len(before)
 
 
+def lone_pool_dir(folder, price: int = 2, decimals: int = 9) -> str:
+    return write_tables(
+        folder / "seed",
+        exchange_event=[swap("s", BUILD_TIME - 10, "u", N, price * 100 * G, "A", 100 * G)],
+        tokens_info=known({N: 9, "A": decimals}),
+        **pool_tables(("p", "A", 10**decimals, "A", 0)),
+    )
+
+
+def test_a_refresh_lists_one_day_and_opens_no_old_prices_or_syncs(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", lone_pool_dir(tmp_path))
+    today = BUILD_TIME + 3 * DAY
+    for build_time in (BUILD_TIME, today):
+        marts.refresh(warehouse, build_time)
+    corrupt(tmp_path, f"days/{BUILD_TIME // DAY}/*/*.parquet")
+    listed, finished_folders = set(), files.finished_folders
+    monkeypatch.setattr(
+        files, "finished_folders", lambda _, path: listed.add(path) or finished_folders(spark, path)
+    )
+    for _ in range(2):
+        warehouse.syncs.insert_absent(warehouse.syncs.read().limit(0))
+    corrupt(tmp_path, "sync_event.parquet/*.parquet")
+    marts.refresh(warehouse, today + 1_200)
+    assert [row.reserve for row in warehouse.value_locked.read(today + 1_200).collect()] == [2]
+    assert {path.rpartition("/")[2] for path in listed if "/days/" in path} == {str(today // DAY)}
+
+
+def test_a_backfill_corrects_the_prices_that_were_closed(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse", lone_pool_dir(tmp_path))
+    for day in (0, 3):
+        marts.build_rating(warehouse, BUILD_TIME + day * DAY)
+    land(warehouse.seed_dir, "exchange_event", [
+        swap("late", BUILD_TIME, "u", N, 800 * G, "A", 100 * G)
+    ])
+    marts.backfill_ratings(warehouse, MARKET.builds(BUILD_TIME, BUILD_TIME))
+    marts.build_value_locked(warehouse, BUILD_TIME + 3 * DAY)
+    assert warehouse.value_locked.read().first().reserve == 5
+
+
+def test_views_and_jobs_use_the_same_huge_price(spark, tmp_path):
+    warehouse = Warehouse.open(spark, f"{tmp_path}/warehouse", lone_pool_dir(tmp_path, 4, 28))
+    marts.refresh(warehouse, BUILD_TIME)
+    assert warehouse.value_locked.read().first().reserve == pytest.approx(4 * 10**19)
+    assert views.tvl_current(spark, warehouse.root).first().tvl_native == pytest.approx(4e19)
+    with pytest.raises(PySparkException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        Tables(spark, warehouse.root).read("price_history").collect()
+
+
+def test_a_price_beyond_the_limit_changes_neither_history(spark, tmp_path):
+    warehouse = Warehouse.trial(spark, lone_pool_dir(tmp_path, 10, 28))
+    with pytest.raises((PySparkException, Py4JJavaError), match="too high"):
+        marts.refresh(warehouse, BUILD_TIME)
+    assert not warehouse.ratings.published() and not warehouse.value_locked.published()
+
+
 def test_backfill_equals_single_builds_under_other_rules(spark, odd_dir, monkeypatch):
     market = Market(window_seconds=5_000, build_seconds=600, price_trades=4, significant_volume=300)
     builds = market.builds(BUILD_TIME - 1_200, BUILD_TIME + 600)

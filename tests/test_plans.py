@@ -77,21 +77,13 @@ def test_a_lookup_splits_a_hot_key(spark, configure, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("size", [None, 10, frames.MAX_BROADCAST_KEYS + 1])
+@pytest.mark.parametrize("size", [None, 10, frames.MAX_BROADCAST_ROWS + 1])
 def test_keys_are_broadcast_only_under_a_known_bound(spark, plan_of, size):
     narrowed = frames.narrow_to(spark.range(100), spark.range(10), size)
     assert ("Broadcast" in plan_of(narrowed)) == (size == 10)
     assert narrowed.where(F.col("id") < 10).count() == 10
 
 
-def test_a_larger_batch_is_broadcast_as_a_filter_of_fixed_size(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 50)
-    table, batch = (spark.range(size).selectExpr("string(id)") for size in (10_500, 500))
-    kept = {int(row.id) for row in frames.narrow_to(table, batch, 500).collect()}
-    assert kept >= set(range(500))
-    assert len(kept) < 1_500
-
-
 def test_slices_narrow_as_partitions_grow(spark, configure):
     for partitions, seconds in [(8, 10_800), (2_000, 43), (200_000, 1)]:
         configure({"spark.sql.shuffle.partitions": partitions})

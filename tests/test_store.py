@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from dexloom.sources import scratch, store
 from dexloom.sources.queues import FolderQueue
 from dexloom.sources.schemas import DECODE_QUEUE, LONG, TEXT, TIME, columns
-from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory
-from tests.samples import at, frame
+from dexloom.sources.store import InsertOnlyTable, KeyedTable, LandedTable, SnapshotHistory
+from tests.samples import at, corrupt, frame
 
 FACTS = columns(id=TEXT, created_at=LONG)
 SNAPSHOTS = columns(build_time=TIME, note=TEXT)
@@ -49,6 +49,38 @@ def test_repeats_that_keep_their_time_are_looked_for_on_their_own_days(spark, tm
     assert rows_of(table.read()) == rows
 
 
+def test_new_ids_open_no_stored_file_and_a_repeat_opens_only_its_day(spark, tmp_path):
+    seed = plant(tmp_path / "seed", id="seeded", created_at=1)
+    table = InsertOnlyTable(spark, str(tmp_path / "table"), FACTS, seed=seed, by_day=True)
+    table.insert_absent(frame(spark, [("a", 1)], FACTS), 1)
+    table.insert_absent(frame(spark, [("b", 90_000), ("seeded", 90_000)], FACTS), 2)
+    corrupt(tmp_path, "event_day=1970-01-01/*.parquet")
+    assert not table.around(frame(spark, [("new", 1)], FACTS), 1).inputFiles()
+    table.insert_absent(frame(spark, [("b", 180_000), ("c", 180_000)], FACTS), 2)
+    assert rows_of(table.since(86_400)) == [("b", 90_000), ("c", 180_000)]
+
+
+def test_an_insert_that_stops_after_its_index_is_completed(spark, tmp_path, monkeypatch):
+    table = InsertOnlyTable(spark, str(tmp_path / "table"), FACTS, by_day=True)
+    table.insert_absent(frame(spark, [("a", 1)], FACTS))
+    with monkeypatch.context() as patch:
+        patch.setattr(InsertOnlyTable, "_append", lambda *_: None)
+        table.insert_absent(frame(spark, [("b", None)], FACTS))
+    for _ in range(2):
+        table.insert_absent(frame(spark, [("b", None)], FACTS))
+    assert rows_of(table.read()) == [("a", 1), ("b", None)]
+
+
+def test_landed_files_are_opened_only_for_their_keys_or_while_new(spark, tmp_path):
+    landing = tmp_path / "landing 100%"
+    table = LandedTable(spark, str(tmp_path / "own"), FACTS, seed=f"{landing}/*")
+    for name in "ab":
+        plant(landing / name, id=name, created_at=1)
+        table.index_new_files()
+    plant(landing / "c", id="c", created_at=1)
+    assert rows_of(table.around(frame(spark, [("b",)], FACTS))) == [("b", 1), ("c", 1)]
+
+
 def test_tasks_of_a_killed_insert_are_not_committed_by_the_next(spark, tmp_path):
     plant(tmp_path / "_temporary/0/task_202401010000_0001_m_000000", id="a", created_at=1)
     table = InsertOnlyTable(spark, str(tmp_path), FACTS)
@@ -108,6 +140,18 @@ def test_a_range_of_builds_is_replaced_even_by_nothing(spark, tmp_path):
     assert history.last_build() == 5
 
 
+def test_writes_of_one_day_and_of_many_replace_each_other(spark, tmp_path):
+    history, expected = SnapshotHistory(spark, str(tmp_path), SNAPSHOTS), {}
+    for note, days in enumerate([[1], [1], [3], [0, 1, 2], [2], [2, 3], [0]]):
+        builds = {day * 86_400: str(note) for day in days}
+        rows = frame(spark, [(at(build), note) for build, note in builds.items()], SNAPSHOTS)
+        history.replace(rows, min(builds), max(builds))
+        expected |= builds
+        stored = history.read().select(F.unix_seconds("build_time"), "note")
+        assert rows_of(stored) == sorted(expected.items())
+        assert history.last_build() == max(expected)
+
+
 def test_a_history_knows_its_builds_to_the_microsecond(spark, tmp_path):
     history = SnapshotHistory(spark, str(tmp_path), SNAPSHOTS)
     for first, last in [(30, 30), (10, 20), (25, 25), (50, 60)]:

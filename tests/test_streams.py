@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dexloom import Tables, Warehouse
-from dexloom.config import BUILD_TIME, PERIOD_BUILDS
+from dexloom.config import BUILD_TIME, DAY, PERIOD_BUILDS
 from dexloom.plans.ingest import Target, ingest
 from dexloom.sources import queues, schemas
 from dexloom.sources.queues import FolderQueue
@@ -16,6 +16,8 @@ from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, records
 from tests.samples import at, frame, land
 
+TOPIC_RECORDS = "partition int, offset bigint, timestamp timestamp, value binary"
+
 
 def thirds(rows: list[dict]) -> list[list[dict]]:
     size = len(rows) // 3 + 1
@@ -251,9 +253,75 @@ def test_payload_matcher(spark, tmp_path, inbox, replay, odd_tables, odd_dir):
 
 
 def test_kafka_records_round_trip(spark):
-    columns = "partition int, offset bigint, timestamp timestamp, value binary"
-    polled = frame(spark, [(1, 0, at(1), '"雲"'.encode()), (0, 1, at(2), b"{}")], columns)
+    polled = frame(spark, [(1, 0, at(1), '"雲"'.encode()), (0, 1, at(2), b"{}")], TOPIC_RECORDS)
     feed = queues.from_kafka(polled)
     assert feed.dtypes == frame(spark, [], schemas.FEED).dtypes
     assert [row["body"] for row in records(feed.orderBy("seq"))] == ['"雲"', "{}"]
     assert_same_rows(queues.to_kafka(feed), polled.select("value"))
+
+
+def test_a_later_sync_on_a_partition_with_lower_offsets_moves_its_pool(spark, tmp_path):
+    reports = samples.payload_rows(early=samples.sync_event(), later=samples.sync_event())
+    data_dir = samples.write_tables(tmp_path, decoded_payloads=reports, dex_pair=[{"id": "pool"}])
+    warehouse = Warehouse.trial(spark, data_dir)
+    for name, partition, offset, time in [("early", 1, 10**9, 0), ("later", 0, 3, 7_200)]:
+        value = samples.text(samples.message(name)).encode()
+        polled = frame(spark, [(partition, offset, at(BUILD_TIME + time), value)], TOPIC_RECORDS)
+        ingest(warehouse, queues.from_kafka(polled), {Target.PAIRS})
+    assert warehouse.pairs.read().first().sync_id == "later"
+
+
+def test_routed_messages_round_trip_through_a_topic(spark):
+    rows = [(7, '雲"', "ExtOut", 2**63 - 1), (8, "undated", "ExtOut", None)]
+    routed = frame(spark, rows, schemas.DECODE_QUEUE)
+    place = ("0 AS partition", "5L AS offset", "timestamp'2024-01-01 00:00:00Z' AS timestamp")
+    polled = queues.routed_to_kafka(routed).selectExpr("*", *place)
+    assert sorted(queues.routed_from_kafka(polled).collect()) == rows
+    foreign = polled.selectExpr("* EXCEPT (headers)", "if(false, headers, NULL) AS headers")
+    assert {row.seq for row in queues.routed_from_kafka(foreign).collect()} == {5}
+    assert isinstance(queues.open_decode_queue(spark, "kafka://host/topic"), queues.TopicQueue)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for seq in range(3):
+        land(tmp_path, "message_feed", samples.feed_rows(samples.message("m"), first_seq=seq))
+    source = queues.stream_feed(spark, f"{tmp_path}/message_feed.parquet", per_batch=1)
+    queue = queues.open_decode_queue(spark, f"{tmp_path}/queue")
+    query = indexing.start_router(source, queue, f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+
+
+def test_monitors_do_not_open_old_days(spark, tmp_path, inbox):
+    state = tmp_path / "state"
+    lag = feed_health.LagMonitor(spark, f"{state}/lag")
+    matcher = feed_health.PayloadMatcher(spark, f"{state}/matches")
+    sessions = trading.SessionTracker(spark, f"{state}/sessions")
+    pools = reserves.PoolTracker(inbox, f"{state}/pools")
+    drops = reserves.DropWatcher(inbox, f"{state}/drops")
+    for day in range(3):
+        event = {"id": f"m{day}", "created_at": BUILD_TIME + day * DAY}
+        rows = {
+            "message_feed": samples.feed_rows(samples.message(**event), first_seq=day * DAY),
+            "decoded_payloads": [{"id": event["id"], "status": 204}],
+            "chain_messages": [event | {"src": "pool", "created_lt": 0}],
+            "sync_event": [event | {"reserve0": 10 ** (3 - day), "reserve1": 10 ** (3 - day)}],
+            "exchange_event": [event | {"sender": "trader"}],
+        }
+        samples.write_tables(inbox.data_dir, **rows)
+        if day == 2:
+            samples.corrupt(state, "event_day=2024-03-08/*.parquet")
+            samples.corrupt(inbox.data_dir, "chain_messages.parquet/part-0.parquet")
+        running = [
+            lag.start(inbox.stream("message_feed")),
+            matcher.start(inbox.stream("message_feed"), inbox.stream("decoded_payloads")),
+            sessions.start(inbox.stream("exchange_event")),
+            *(monitor.start(inbox.stream("sync_event")) for monitor in (pools, drops)),
+        ]
+        for query in running:
+            query.awaitTermination()
+    results = (
+        lag.figures.read(), sessions.sessions.read(), drops.alerts.read(), matcher.states.read()
+    )
+    assert [rows.count() for rows in results] == [3, 3, 2, 0]
+    assert pools.read().first().syncs == 3
