@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -19,23 +20,23 @@ from dexloom.sources import files, scratch
 SLAB_BYTES = 2 << 20
 
 _ARCHIVE = "dexloom-sources.zip"
+_SHIPPING = threading.Lock()
 _WHITE_SPACE = re.compile(rb"\s")
 
 
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this library, whether or not it is installed on them."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch.session_folder(spark)}/{_ARCHIVE}"
-    files.save_bytes(spark, content.getvalue(), path)
-    context.addPyFile(files.qualified(spark, path))
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _SHIPPING:
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch.session_folder(spark)}/{_ARCHIVE}"
+        files.save_bytes(spark, content.getvalue(), path)
+        context.addPyFile(files.qualified(spark, path))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
