@@ -8,7 +8,7 @@ from dexloom.functions.amounts import as_double, or_zero, ratio, whole_tokens
 from dexloom.operators import graphs, pools, prices
 from dexloom.operators.frames import first_per_key, lookup, union_all
 from dexloom.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
-from dexloom.sources.scratch import materialize, materialize_counted
+from dexloom.sources.scratch import materialize, materialize_counted, materialize_measured
 from dexloom.sources.tables import Tables
 
 USUAL_FEE = 0.003
@@ -209,7 +209,7 @@ def _onward_routes(links: DataFrame, market: Market) -> DataFrame:
         F.lit(1.0).alias("rate"),
         F.lit(0.0).alias("drag"),
     )
-    by_length, leading = [native], native
+    by_length, leading = [native], native.limit(0)
     while True:
         is_new = F.size("pools") == len(by_length)
         rivals = union_all([leading, _extended(links, by_length[-1]).drop("amount")])
