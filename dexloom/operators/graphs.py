@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.operators.frames import lookup, union_all
-from dexloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from dexloom.sources.scratch import (
+    Iterations,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 LINKS_PER_SHARD = 100_000
 
@@ -68,11 +73,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Every step moves an end of an edge to a smaller node, until each component is a star.
     fingerprint = {"size": F.count("*"), "digest": F.bit_xor(F.xxhash64("high", "low"))}
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, state = materialize_measured(edges.distinct(), **fingerprint)
-    previous = None
+    steps, previous = Iterations(), None
+    edges, state = steps.advance(edges.distinct(), **fingerprint)
     while state != previous:
         previous = state
-        edges, state = materialize_measured(_small_star(_large_star(edges)), **fingerprint)
+        edges, state = steps.advance(_small_star(_large_star(edges)), **fingerprint)
     return edges.toDF("node", "component")
 
 
@@ -132,11 +137,12 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = shares.unionByName(loops).repartition("source", "shard").persist()
     try:
         scores = nodes.select("number", "shards", F.lit(1 / size).alias("score"))
+        steps = Iterations()
         for _ in range(iterations):
             sent = scores.selectExpr(
                 "number AS source", "explode(sequence(0, shards - 1)) AS shard", "score"
             )
-            received, measured = materialize_measured(
+            received, measured = steps.advance(
                 shares.join(sent.hint("shuffle_hash"), ["source", "shard"])
                 .groupBy("number", "shards")
                 .agg(F.expr("sum(score * share) AS received")),

@@ -54,7 +54,7 @@ def ingest(
         records, size = scratch.materialize_counted(feed.parse_records(spread(raw_records, "seq")))
         steps = [
             lambda: decode(warehouse, feed.routed(records), size, Target.EVENTS in targets),
-            lambda: warehouse.feed_rejects.insert_absent(feed.rejected(records)),
+            lambda: warehouse.feed_rejects.insert_absent(feed.rejected(records), size),
         ]
         # A sync's pool is the sender of its stored message, so pairs need the messages too.
         if Target.MESSAGES in targets or Target.PAIRS in targets:
@@ -113,7 +113,7 @@ def store_decoded(
     }
     run_together(
         warehouse.spark,
-        lambda: warehouse.payload_rejects.insert_absent(payloads.violations(decoded)),
+        lambda: warehouse.payload_rejects.insert_absent(payloads.violations(decoded), size),
         *(write for target, write in writes.items() if target in targets),
         defer,
         warehouse.payloads.index_new_files,

@@ -94,9 +94,24 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return Iterations().advance(rows, **measures)
+
+
+class Iterations:
+    """The tables of a loop in which each step needs only the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `materialize_measured`, and then remove the table of the previous step."""
+        spark, observation = rows.sparkSession, Observation()
+        previous, self._folder = self._folder, new_folder(spark)
+        named = [measure.alias(name) for name, measure in measures.items()]
+        table = _written(rows.observe(observation, *named), self._folder)
+        if previous:
+            _remove(spark, previous)
+        return table, observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -84,6 +84,7 @@ class InsertOnlyTable:
         """
         keys = rows.select(self.key)
         if self._is_indexed():
+            size = keys.count() if size is None else size
             days = _places(self.spark, self._index_path, keys, size)
         elif self.repeats_keep_time and "created_at" in rows.columns and self._has_rows():
             days = rows.agg(F.collect_set(day_label(F.col("created_at")))).first()[0]

@@ -81,7 +81,7 @@ def start_indexer(
         )
         run_together(
             warehouse.spark,
-            lambda: warehouse.feed_rejects.insert_absent(feed.rejected(records)),
+            lambda: warehouse.feed_rejects.insert_absent(feed.rejected(records), measured["size"]),
             lambda: warehouse.messages.insert_absent(feed.messages(records), measured["size"]),
         )
         # Routing comes last, so that the decoder always finds the message behind an event.
