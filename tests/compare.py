@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from dexloom import plain_sql
-from dexloom.sources.schemas import INPUT_TABLES
 
 JSON_COLUMNS = {"published", "event_data", "record_value"}
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
@@ -19,11 +18,9 @@ SPARK_TYPES = {"varchar": "string", "integer": "int"}
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """The result of a statement over views of a data folder's tables."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection.sql(sql)
 
 
