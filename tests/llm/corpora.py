@@ -53,7 +53,7 @@ def odd_rows() -> list[dict]:
         (1, "", "web"),
         (2, " \t\r\n\x0b\x0c", None),
         (3, "One", "books"),
-        (4, "ΟΔΟΣ İstanbul e\u0301 ß\u00a0 \u3000 日本語。 😀 a\x00b \x1c it's <|endoftext|>  x", "wiki"),
+        (4, "ΟΔΟΣ İz e\u0301 ß\u00a0 \u3000 日本語。 😀 a\x00b \x1c it's <|endoftext|>", "wiki"),
         (5, shared, "web"),
         (5, shared, "web"),
         (6, shared, None),

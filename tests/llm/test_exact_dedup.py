@@ -1,18 +1,12 @@
 """Groups of identical texts against plain SQL, also where fingerprints collide."""
 
-import duckdb
-
-from dexloom import plain_sql
 from dexloom.llm import exact_dedup, queries
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_matches_sql, records
 from tests.llm import corpora
 
 
 def test_groups_are_those_of_plain_sql(spark, corpus_dir):
-    connection = duckdb.connect()
-    connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
-    expected = records(connection.sql(plain_sql.statement("exact_duplicates")))
-    assert_same_rows(queries.exact_duplicates(spark, corpus_dir), expected)
+    assert_matches_sql(queries.exact_duplicates(spark, corpus_dir), corpus_dir, "exact_duplicates")
 
 
 def test_chunks_add_up_to_the_polynomial_of_the_whole_text(spark):

@@ -18,7 +18,7 @@ def reshared(sizes: dict, weights: dict) -> dict:
     while open_sources:
         weight = sum(weights[source] for source in open_sources)
         targets |= {source: left * weights[source] / weight for source in open_sources}
-        full = {source: 3 * sizes[source] for source in open_sources if targets[source] > 3 * sizes[source]}
+        full = {name: 3 * sizes[name] for name in open_sources if targets[name] > 3 * sizes[name]}
         if not full:
             break
         targets |= full

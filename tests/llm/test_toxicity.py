@@ -34,12 +34,8 @@ def test_held_out_documents_are_judged_right(spark, large_sample_dir, tmp_path):
     rejected = {
         row["doc_id"]: row["rejected"] for row in records(queries.toxicity_scores(spark, folder))
     }
-    clean, toxic = (
-        [rejected[
-            row["doc_id"]
-        ] for row in labels if not row["doc_id"] % 7 and row["toxic"] == mark]
-        for mark in (0, 1)
-    )
+    unseen = [row for row in labels if not row["doc_id"] % 7]
+    clean, toxic = ([rejected[r["doc_id"]] for r in unseen if r["toxic"] == n] for n in (0, 1))
     assert np.mean(clean) < 0.01
     assert np.mean(toxic) > 0.9
 
