@@ -1,4 +1,6 @@
-"""Locating and streaming Parquet tables."""
+"""Locating, appending to and streaming Parquet tables."""
+
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def write_marked(
+    rows: DataFrame, path: str, file_format: str = "parquet", **options: str | None
+) -> None:
+    """Add rows to a folder, and a `_SUCCESS` marker even on a cluster that has turned them off."""
+    committer = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Under the default attempt id, this job would also commit what a killed one left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    rows.write.options(**committer).save(path, file_format, mode="append", **options)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

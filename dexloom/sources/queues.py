@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from dexloom.sources import files, schemas
-from dexloom.sources.parquet import stream_parquet
-from dexloom.sources.store import write_marked
+from dexloom.sources.parquet import stream_parquet, write_marked
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # A topic record's position is one 64-bit number: its millisecond, partition and offset in turn.

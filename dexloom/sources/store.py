@@ -10,7 +10,6 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +19,11 @@ from dexloom.config import DAY
 from dexloom.functions.clock import MICROS, UNKNOWN_DAY, day_label, day_start, moment, within_days
 from dexloom.operators.frames import last_per_key, narrow_to, union_all
 from dexloom.sources import files, schemas, scratch
-from dexloom.sources.parquet import empty_table, stream_parquet
+from dexloom.sources.key_index import KeyIndex
+from dexloom.sources.parquet import empty_table, stream_parquet, write_marked
 
 CHANGES_BEFORE_COMPACTION = 32
 
-_INDEX = schemas.columns(hash=schemas.LONG, place=schemas.TEXT)
-
-
-def write_marked(
-    rows: DataFrame, path: str, file_format: str = "parquet", **options: str | None
-) -> None:
-    """Add rows to a folder, and a `_SUCCESS` marker even on a cluster that has turned them off."""
-    committer = {
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        # Under the default attempt id, this job would also commit what a killed one left behind.
-        "mapreduce.job.application.attempt.id": secrets.randbits(31),
-    }
-    rows.write.options(**committer).save(path, file_format, mode="append", **options)
-
 
 @dataclass(frozen=True)
 class InsertOnlyTable:
@@ -60,6 +46,11 @@ class InsertOnlyTable:
     by_day: bool = False
     repeats_keep_time: bool = False
 
+    @property
+    def index(self) -> KeyIndex:
+        """The table's index, which need not exist."""
+        return KeyIndex(self.spark, f"{self.path}.index")
+
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The stored rows. `days` skips the folders of all other days; it does not cut the seed."""
         seeded = [self.spark.read.schema(self.schema).parquet(self.seed)] if self.seed else []
@@ -83,9 +74,8 @@ class InsertOnlyTable:
         from shuffling stored keys.
         """
         keys = rows.select(self.key)
-        if self._is_indexed():
-            size = keys.count() if size is None else size
-            days = _places(self.spark, self._index_path, keys, size)
+        if self.index.exists():
+            days = self.index.places(keys, size)
         elif self.repeats_keep_time and "created_at" in rows.columns and self._has_rows():
             days = rows.agg(F.collect_set(day_label(F.col("created_at")))).first()[0]
         else:
@@ -96,18 +86,20 @@ class InsertOnlyTable:
 
     def insert_absent(self, rows: DataFrame, size: int | None = None) -> None:
         """Append those of at most `size` rows, which hold each key once, whose key is new."""
-        if self._lacks_index():
-            self._add_to_index(self.read())
+        day = day_label(F.col("created_at"))
+        wants_index = self.by_day and not self.repeats_keep_time
+        if wants_index and files.exists(self.spark, self.path) and not self.index.exists():
+            self.index.add(self.read(), self.key, day)
         absent = rows.join(self.around(rows, size).select(self.key), self.key, "left_anti")
         if self.stamp:
             absent = absent.withColumn(self.stamp, F.current_timestamp())
         absent = absent.select(*self.schema.names)
-        if not (self.by_day and self._is_indexed()):
-            self._append(absent)
-            return
-        with scratch.temporary(absent) as absent:
-            # The index comes first: an entry without its row only opens a day in vain.
-            self._add_to_index(absent)
+        if self.by_day and self.index.exists():
+            with scratch.temporary(absent) as absent:
+                # The index comes first: an entry without its row only opens a day in vain.
+                self.index.add(absent, self.key, day)
+                self._append(absent)
+        else:
             self._append(absent)
 
     def _append(self, rows: DataFrame) -> None:
@@ -137,63 +129,6 @@ class InsertOnlyTable:
     def _has_rows(self) -> bool:
         return bool(self.seed) or files.exists(self.spark, self.path)
 
-    @property
-    def _index_path(self) -> str:
-        return f"{self.path}.index"
-
-    def _is_indexed(self) -> bool:
-        return files.exists(self.spark, f"{self._index_path}/_SUCCESS")
-
-    def _lacks_index(self) -> bool:
-        wants_one = self.by_day and not self.repeats_keep_time
-        return wants_one and files.exists(self.spark, self.path) and not self._is_indexed()
-
-    def _add_to_index(self, rows: DataFrame, place: Column | None = None) -> None:
-        place = day_label(F.col("created_at")) if place is None else place
-        entries = rows.select(F.xxhash64(self.key), place).toDF(*_INDEX.names)
-        write_marked(entries.hint("rebalance"), self._index_path)
-
-
-class LandedTable(InsertOnlyTable):
-    """A table in whose seed others keep landing files. Its index names files rather than days."""
-
-    def around(self, rows: DataFrame, size: int | None = None) -> DataFrame:
-        """The rows of the files that hold any key of `rows`, or that are not indexed yet."""
-        keys = rows.select(self.key)
-        if not self._is_indexed():
-            return narrow_to(self.read(), keys, size)
-        hits = _places(self.spark, self._index_path, keys, size)
-        return narrow_to(self._in_files([*hits, *self._new_files()]), keys, size)
-
-    def index_new_files(self) -> None:
-        """Index the files that have landed since the last call. Only one job may do this."""
-        if not self._is_indexed():
-            if self._has_rows():
-                self._add_to_index(self.read(), F.input_file_name())
-        elif new := self._new_files():
-            self._add_to_index(self._in_files(new), F.input_file_name())
-
-    def _new_files(self) -> list[str]:
-        index = self.spark.read.schema(_INDEX).parquet(self._index_path)
-        return sorted(set(self.read().inputFiles()) - set(_distinct_places(index)))
-
-    def _in_files(self, uris: Sequence[str]) -> DataFrame:
-        paths = [path for path in map(unquote, uris) if files.exists(self.spark, path)]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-def _places(spark: SparkSession, index_path: str, keys: DataFrame, size: int | None) -> list[str]:
-    """The days or files that an index names for any of the keys."""
-    hashes = keys.select(F.xxhash64(*keys.columns).alias("hash"))
-    index = narrow_to(spark.read.schema(_INDEX).parquet(index_path), hashes, size)
-    return _distinct_places(index.join(hashes, "hash", "left_semi"))
-
-
-def _distinct_places(index: DataFrame) -> list[str]:
-    return index.agg(F.collect_set("place")).first()[0]
-
 
 def event_log(
     spark: SparkSession, path: str, schema: StructType, key: str = "id"

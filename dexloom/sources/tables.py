@@ -7,9 +7,10 @@ from dexloom.functions.clock import day_labels
 from dexloom.operators.trades import in_window
 from dexloom.session import require_settings
 from dexloom.sources import files
+from dexloom.sources.landed import LandedTable
 from dexloom.sources.parquet import stream_parquet, table_path
 from dexloom.sources.schemas import INPUT_TABLES
-from dexloom.sources.store import InsertOnlyTable, LandedTable
+from dexloom.sources.store import InsertOnlyTable
 from dexloom.sources.warehouse import Warehouse
 
 

@@ -11,8 +11,9 @@ from dexloom.functions.clock import moment
 from dexloom.operators.frames import union_all
 from dexloom.session import require_settings
 from dexloom.sources import files, schemas, scratch
+from dexloom.sources.landed import LandedTable
 from dexloom.sources.parquet import table_path
-from dexloom.sources.store import InsertOnlyTable, KeyedTable, LandedTable, SnapshotHistory, Summary
+from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory, Summary
 
 ORIGINS = "origins"
 

@@ -15,9 +15,8 @@ from dexloom.operators.frames import spread
 from dexloom.plans.ingest import decode, store_decoded
 from dexloom.session import run_together
 from dexloom.sources import files, queues, schemas, scratch
-from dexloom.sources.parquet import empty_table
+from dexloom.sources.parquet import empty_table, write_marked
 from dexloom.sources.queues import DecodeQueue, FolderQueue, feed_writer
-from dexloom.sources.store import write_marked
 from dexloom.sources.tables import Tables
 from dexloom.sources.warehouse import Warehouse
 from dexloom.streaming import runner

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dexloom.sources import scratch, store
+from dexloom.sources.landed import LandedTable
 from dexloom.sources.queues import FolderQueue
 from dexloom.sources.schemas import DECODE_QUEUE, LONG, TEXT, TIME, columns
-from dexloom.sources.store import InsertOnlyTable, KeyedTable, LandedTable, SnapshotHistory
+from dexloom.sources.store import InsertOnlyTable, KeyedTable, SnapshotHistory
 from tests.samples import at, corrupt, frame
 
 FACTS = columns(id=TEXT, created_at=LONG)
@@ -73,13 +74,17 @@ def test_an_insert_that_stops_after_its_index_is_completed(spark, tmp_path, monk
 
 def test_landed_files_are_opened_only_for_their_keys_or_while_new(spark, tmp_path):
     landing = tmp_path / "landing 100%"
-    table = LandedTable(spark, str(tmp_path / "own"), FACTS, seed=f"{landing}/*")
+    table = LandedTable(spark, str(tmp_path / "own"), FACTS, seed=str(landing))
     for name in "ab":
         plant(landing / name, id=name, created_at=1)
         table.index_new_files()
     plant(landing / "c", id="c", created_at=1)
     assert rows_of(table.around(frame(spark, [("b",)], FACTS))) == [("b", 1), ("c", 1)]
 
+    table.index_new_files()
+    pq.write_table(pa.table({"id": ["new"], "created_at": [2]}), landing / "a/part-0.parquet")
+    assert rows_of(table.around(frame(spark, [("new",)], FACTS))) == [("new", 2)]
+
 
 def test_tasks_of_a_killed_insert_are_not_committed_by_the_next(spark, tmp_path):
     plant(tmp_path / "_temporary/0/task_202401010000_0001_m_000000", id="a", created_at=1)
