@@ -9,8 +9,13 @@ from dexloom.llm.corpus import read_documents
 from dexloom.sources.scratch import materialize
 from tests.compare import assert_same_rows, records
 from tests.llm import corpora
-from tests.llm.test_near_dedup import by_definition, close_pairs, components
-from tests.llm.test_packing import count_gapless_sequences, expected_pieces
+from tests.llm.brute_force import (
+    close_pairs,
+    components,
+    count_gapless_sequences,
+    expected_pieces,
+    plain_simhash,
+)
 
 
 def results_of_stages(spark, docs, data_dir: str) -> list[list[dict]]:
@@ -25,9 +30,9 @@ def results_of_stages(spark, docs, data_dir: str) -> list[list[dict]]:
 def assert_stages_follow(harmless, distinct, varied, mixed, packed) -> None:
     texts = {row["text"] or "" for row in harmless}
     assert sorted(row["text"] or "" for row in distinct) == sorted(texts)
-    fingerprints = {by_definition(row["text"]) for row in distinct}
+    fingerprints = {plain_simhash(row["text"]) for row in distinct}
     groups = components(fingerprints, close_pairs(fingerprints, 4))
-    staying = Counter(groups[by_definition(row["text"])] for row in varied)
+    staying = Counter(groups[plain_simhash(row["text"])] for row in varied)
     assert staying == dict.fromkeys(groups.values(), 1)
 
     copies = Counter(row["text"] for row in mixed)

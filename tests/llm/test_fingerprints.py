@@ -1,22 +1,15 @@
 """The multiset hash against its definition, and the laws that follow from being a sum."""
 
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
 from dexloom.llm import fingerprints as prints
 from dexloom.llm.corpus import read_documents
 from tests.compare import records
+from tests.llm.brute_force import multiset_hash
 from tests.llm.corpora import frame, read_rows, rows_of, runs_python, with_clashing_columns
 
 
-def by_definition(text: str | None) -> list[int]:
-    digests = [hashlib.sha512(line.encode()).digest() for line in (text or "").split("\n") if line]
-    # Each group of four bytes is read from its low end.
-    return [sum(2 * digest[lane ^ 3] - 255 for digest in digests) % 2**32 for lane in range(64)]
-
-
 def of(text: str | None):
     return prints.fingerprint(F.lit(text).cast("string"))
 
@@ -30,7 +23,7 @@ def test_every_document_has_the_defined_fingerprint(spark, corpus_dir):
     assert not runs_python(found)
     rows = records(found)
     assert len(rows) == len(read_rows(corpus_dir))
-    assert all(row["fingerprint"] == by_definition(row["text"]) for row in rows)
+    assert all(row["fingerprint"] == multiset_hash(row["text"]) for row in rows)
 
 
 def test_order_and_blank_lines_do_not_count_but_repeats_do(spark):
@@ -44,13 +37,13 @@ def test_order_and_blank_lines_do_not_count_but_repeats_do(spark):
 def test_paragraphs_are_inserted_and_deleted_without_the_rest(spark):
     edited = prints.inserted(prints.deleted(of("a\nb\nc\nb"), F.lit("b\nc")), F.lit("d"))
     emptied = prints.deleted(of("a\nb"), F.lit("b\na"))
-    assert values(spark, edited, emptied) == [by_definition("a\nb\nd"), [0] * 64]
+    assert values(spark, edited, emptied) == [multiset_hash("a\nb\nd"), [0] * 64]
 
 
 def test_a_groups_fingerprint_is_that_of_its_texts_together(spark):
     docs = prints.with_fingerprints(frame(spark, rows_of(["a\nb", None, "c", "a"])))
     (group,) = records(prints.group_fingerprints(docs, "source"))
-    assert group["fingerprint"] == by_definition("a\nb\nc\na")
+    assert group["fingerprint"] == multiset_hash("a\nb\nc\na")
 
 
 def test_likeness_follows_the_shared_paragraphs(spark):

@@ -1,36 +1,14 @@
 """SimHash groups against fingerprints by definition and a comparison of all pairs."""
 
 import random
-import re
 
 import numpy as np
 import pytest
-import xxhash
 
 from dexloom.llm import batches, near_dedup, queries, trie_join
 from tests.compare import assert_same_rows, records
 from tests.llm import corpora
-
-
-def by_definition(text: str | None) -> int:
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [words[at : at + 4] for at in range(max(len(words) - 3, min(len(words), 1)))]
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle), 42) for shingle in shingles]
-    ones = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
-
-
-def components(nodes, links) -> dict:
-    groups = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        if b not in groups[a]:
-            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
-    return groups
-
-
-def close_pairs(fingerprints, budget: int) -> list[tuple[int, int]]:
-    return [(a, b) for a in fingerprints for b in fingerprints if (a ^ b).bit_count() <= budget]
+from tests.llm.brute_force import close_pairs, components, plain_simhash
 
 
 def clustered(seed: int, centres: int, each: int, flips: int) -> list[int]:
@@ -44,7 +22,7 @@ def clustered(seed: int, centres: int, each: int, flips: int) -> list[int]:
 
 
 def test_groups_are_those_of_all_pairs(spark, corpus_dir):
-    hashed = [(row["doc_id"], by_definition(row["text"])) for row in corpora.read_rows(corpus_dir)]
+    hashed = [(row["doc_id"], plain_simhash(row["text"])) for row in corpora.read_rows(corpus_dir)]
     distinct = {fingerprint for _, fingerprint in hashed}
     groups, smallest = components(distinct, close_pairs(distinct, 4)), {}
     for doc_id, fingerprint in sorted(pair for pair in hashed if pair[0] is not None):
@@ -69,7 +47,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 def test_shingles_run_across_the_slabs_of_a_long_text(monkeypatch):
     monkeypatch.setattr(batches, "SLAB_BYTES", 3)
     for text in ("", "A  b", "a b      c", corpora.text_of(1, 4), corpora.text_of(2, 101)):
-        assert near_dedup.simhash(text.encode(), 4) % 2**64 == by_definition(text)
+        assert near_dedup.simhash(text.encode(), 4) % 2**64 == plain_simhash(text)
 
 
 @pytest.mark.parametrize("budget", [0, 1, 4, 7])

@@ -1,7 +1,6 @@
 """Packing: every token lands once, sequences have no gaps, and few of them are needed."""
 
 import random
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,30 +13,10 @@ from dexloom.llm import packing, queries
 from dexloom.llm.linear_grouping import plan_bins
 from dexloom.llm.tokenizing import tokenizer_file
 from tests.compare import assert_same_rows, records
+from tests.llm.brute_force import count_gapless_sequences, expected_pieces
 from tests.llm.corpora import frame, read_rows, rows_of, text_of, with_clashing_columns
 
 
-def expected_pieces(rows: list[dict], capacity: int) -> list[dict]:
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER)), []
-    for row in rows:
-        ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0]
-        for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
-            start = max(end - capacity, 0)
-            checksum = zlib.crc32(np.array(ids[start:end], "<u4").tobytes())
-            stretch = {"start": start, "length": end - start, "ids_crc32": checksum}
-            pieces.append({"doc_id": row["doc_id"], "piece": piece, **stretch})
-    return pieces
-
-
-def count_gapless_sequences(placed: list[dict], capacity: int) -> int:
-    filled = defaultdict(int)
-    for piece in sorted(placed, key=lambda piece: piece["offset"]):
-        assert piece["offset"] == filled[piece["sequence_id"]]
-        filled[piece["sequence_id"]] += piece["length"]
-    assert max(filled.values(), default=0) <= capacity
-    return len(filled)
-
-
 def bins(histogram: dict, capacity: int, groups: int, small_share: float) -> int:
     runs, packed = plan_bins(histogram, capacity, groups, small_share), Counter()
     for run in runs:
