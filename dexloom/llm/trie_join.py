@@ -27,7 +27,7 @@ from dexloom.sources.scratch import materialize, materialize_counted
 BITS = 64
 MAX_CELL_ROWS = 4096
 # More blocks are made to agree until unrelated fingerprints share a cell with about so many others.
-CHANCE_NEIGHBOURS = 16
+CHANCE_NEIGHBOURS = 256
 PAIRS_PER_STEP = 1 << 16
 
 # The node of its cell that a fingerprint lies under.
