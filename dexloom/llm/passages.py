@@ -16,26 +16,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexloom.llm.batches import map_batches, map_slabs, ragged_index
 from dexloom.llm.chaining import aligned, chains
-from dexloom.llm.corpus import ROW_KEY, row_key, unwrapped, whole_text, wrapped
+from dexloom.llm.corpus import row_key, unwrapped, whole_text, wrapped
 from dexloom.llm.seeds import WORD_TYPE, kmer_hashes, pick_seeds, word_hashes
+from dexloom.llm.word_blocks import SPAN, with_words, word_blocks
 from dexloom.operators.frames import lookup, narrow_to
 from dexloom.operators.ordered import EARLIER_ROWS
 from dexloom.sources.scratch import materialize, materialize_counted, temporary
 
-BLOCK_WORDS = 256
 CHAINS_PER_BATCH = 512
+# A huge document is chained and aligned in sections of so many words, in different tasks.
+SECTION_WORDS = 1 << 15
 # Stands for a null id among seeds, whose rows have only numbers so that they aggregate by hashing.
 NO_ID = -(1 << 63)
 
 _HOLDER = "doc_id bigint, version bigint, seed bigint, position int"
-_BLOCKS = f"key {ROW_KEY}, block bigint, words binary"
-_SPAN = f"struct<key: {ROW_KEY}, start: int, end: int>"
-_CHAINS = f"spans array<{_SPAN}>, anchors array<array<int>>"
+_CONTEXTS = (
+    "min_by(context, doc_id) AS first_context",
+    "count(*) > 2 AND min(context) < max(context) AS is_contested",
+)
+_CHAINS = f"spans array<{SPAN}>, anchors array<array<int>>"
 _ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
 
 
@@ -51,28 +55,27 @@ def repeated_passages(
     Words lie between ASCII white space, and A to Z equal a to z. A passage is words `start` to
     `end` of the document `key` and `source_start` to `source_end` of the earlier `source` (both as
     in `corpus.row_key`). Its `identity` is 1 less its word `edits` per word. Passages against
-    different sources may overlap.
+    different sources may overlap, and so do the parts of one that spans several sections.
 
     Every word of an exact repeat lies in some passage. An inexact one is found if it keeps a seed,
     which takes `seed_words` unchanged words in a row and is certain with `seed_spacing` more.
-    Repeats inside one document do not count, and rows with equal id and text are one document.
+    Repeats under one id do not count, and rows with equal id and text are one document.
     Null, empty and short texts have no passages.
     """
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     pick = partial(_seed_rows, k=seed_words, spacing=seed_spacing, passage=min_words)
     with temporary(map_slabs(texts, pick, f"{_HOLDER}, start int, end int, context int")) as seeds:
-        shared = materialize(_with_first_holder(seeds))
+        shared = materialize(_with_first_holder(seeds, *_CONTEXTS))
     holders, count = materialize_counted(shared.select("key").distinct())
-    blocks = map_slabs(narrow_to(texts, holders, count), _blocks, _BLOCKS)
 
-    with temporary(blocks) as blocks:
-        stretches = _with_words(_contested(shared), blocks)
+    with temporary(word_blocks(narrow_to(texts, holders, count))) as blocks:
+        stretches = with_words(_contested(shared), blocks).selectExpr("spans", "words[0] AS words")
         expand = partial(_long_seed_rows, k=min_words)
         with temporary(map_slabs(stretches, expand, _HOLDER, "words")) as long_seeds:
             long_matches = _thinned(_with_first_holder(long_seeds), min_words)
             matches = shared.selectExpr("key", "source", "x", "y", f"{seed_words} AS weight")
             chained = materialize(_chained(matches.unionByName(long_matches), margin=2 * min_words))
-        return materialize(_passages(_with_words(chained, blocks), min_words, min_identity))
+        return materialize(_passages(with_words(chained, blocks), min_words, min_identity))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -105,34 +108,38 @@ def _holder(keys: pa.StructArray, repeats: list[int] | np.ndarray) -> list[np.nd
     return [np.repeat(part.fill_null(NO_ID).to_numpy(), repeats) for part in keys.flatten()]
 
 
-def _with_first_holder(seeds: DataFrame) -> DataFrame:
+def _as_key(doc_id: str, version: str) -> Column:
+    return F.struct(F.nullif(doc_id, F.lit(NO_ID)).alias("doc_id"), F.col(version).alias("version"))
+
+
+def _with_first_holder(seeds: DataFrame, *per_seed: str) -> DataFrame:
     """Each occurrence, at word `x` of `key`, of a seed that is first at word `y` of `source`.
 
-    Seeds that only one document holds are left out.
+    Seeds that only one id holds are left out. `per_seed` are further aggregates to add.
     """
-    hashes = [name for name in ("version", "context") if name in seeds.columns]
-    of_first = (F.min_by(name, "doc_id").alias(f"first_{name}") for name in ("position", *hashes))
-    varies = (F.expr(f"min({name}) < max({name}) {name}_varies") for name in ("doc_id", *hashes))
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("count"), *of_first, *varies)
-        .where("doc_id_varies OR version_varies")
+    first_holder = (
+        "min(doc_id) AS first_doc_id",
+        "min_by(version, doc_id) AS first_version",
+        "min_by(position, doc_id) AS y",
+        "min(doc_id) < max(doc_id) AS is_shared",
     )
-    key = f"struct(nullif({{0}}doc_id, {NO_ID}L) AS doc_id, {{0}}version AS version)"
+    firsts = seeds.groupBy("seed").agg(*map(F.expr, first_holder + per_seed)).where("is_shared")
     return (
         lookup(seeds, firsts, "seed")
-        .withColumns({"key": F.expr(key.format("")), "source": F.expr(key.format("first_"))})
-        .withColumnsRenamed({"position": "x", "first_position": "y"})
-        .drop("seed", "doc_id", "version", "first_doc_id", "first_version")
+        .withColumn("key", _as_key("doc_id", "version"))
+        .withColumn("source", _as_key("first_doc_id", "first_version"))
+        .withColumnRenamed("position", "x")
+        .drop("seed", "doc_id", "version", "first_doc_id", "first_version", "is_shared")
     )
 
 
 def _contested(shared: DataFrame) -> DataFrame:
     """The spans that might repeat a document other than their leading seed's first holder."""
     return (
-        shared.where("start < end AND count > 2 AND context_varies")
+        shared.where("start < end AND is_contested")
         .where("key = source OR context <> first_context")
         .selectExpr("array(struct(key, start, end)) AS spans")
+        .distinct()
     )
 
 
@@ -163,64 +170,29 @@ def _chained(matches: DataFrame, margin: int) -> DataFrame:
                     spans, anchors = [], []
             yield [spans, anchors]
 
-    # A word starts at most one short and one long seed, so a document's length bounds its matches.
-    listed = F.sort_array(F.collect_list(F.struct("x", "y", "weight")))
-    pairs = matches.where("key <> source").groupBy("key", "source").agg(listed.alias("anchors"))
-    return map_batches(pairs, chain_pairs, _CHAINS)
-
-
-def _blocks(batch: pa.RecordBatch) -> list:
-    texts = [word_hashes(text) for text in batch["text"].to_pylist()]
-    owner, number = ragged_index(np.array([-(-len(words) // BLOCK_WORDS) for words in texts]))
-    starts = zip(owner, number * BLOCK_WORDS)
-    blocks = [texts[text][start : start + BLOCK_WORDS].tobytes() for text, start in starts]
-    return [batch["key"].take(owner), number, blocks]
-
-
-def _with_words(requests: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add to rows with distinct `spans` the `words` of them all, and how many the first one has.
-
-    A much-copied block is a hot key of a plain join, which adaptive execution splits.
-    """
-    width, first_word = WORD_TYPE.itemsize, f"block * {BLOCK_WORDS}"
-    skipped = f"greatest(span.start - {first_word}, 0)"
-    wanted = (
-        requests.selectExpr("struct(*) AS row", "posexplode(spans) AS (turn, span)")
-        .selectExpr(
-            "*",
-            f"posexplode(sequence(span.start DIV {BLOCK_WORDS}, (span.end - 1) DIV {BLOCK_WORDS}))",
-        )
-        .selectExpr("row.spans", "if(turn + pos = 0, row, NULL) row", "turn", "span", "col block")
-    )
-    parts = wanted.withColumn("key", F.col("span.key")).join(blocks, ["key", "block"])
-    size = f"(span.end - {first_word} - {skipped})"
-    part = f"substr(words, {skipped} * {width} + 1, {size} * {width})"
-    return (
-        parts.withColumn("words", F.expr(part))
-        .groupBy("spans")
-        .agg(
-            F.expr("any_value(row, true) AS row"),
-            F.expr("sort_array(collect_list(struct(turn, block, words))).words AS parts"),
-            F.expr(f"sum(if(turn = 0, length(words), 0)) DIV {width} AS first_size"),
-        )
-        .withColumn("words", F.concat_ws("", F.col("parts").cast("array<string>")).cast("binary"))
-        .select("row.*", "words", "first_size")
+    # A word starts at most one short and one long seed, so a section's length bounds its matches.
+    pairs = (
+        matches.where("NOT key.doc_id <=> source.doc_id")
+        .groupBy("key", "source", F.expr(f"x DIV {SECTION_WORDS}"))
+        .agg(F.sort_array(F.collect_set(F.struct("x", "y", "weight"))).alias("anchors"))
     )
+    return map_batches(pairs.select("key", "source", "anchors"), chain_pairs, _CHAINS)
 
 
 def _align(batch: pa.RecordBatch) -> list:
     found = []
     for row in batch.to_pylist():
-        words, size = np.frombuffer(row["words"], WORD_TYPE).tolist(), row["first_size"]
+        texts = (np.frombuffer(row[name], WORD_TYPE).tolist() for name in ("own", "source"))
         own, source = (span["start"] for span in row["spans"])
         anchors = [(x - own, y - source) for x, y in row["anchors"]]
-        found.append(list(aligned(words[:size], words[size:], anchors)))
+        found.append(list(aligned(*texts, anchors)))
     return [batch["spans"], found]
 
 
 def _passages(chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """Align the chains, and keep the good alignments that no other one of their pair contains."""
-    alignments = map_slabs(chained, _align, f"spans array<{_SPAN}>, found {_ALIGNMENTS}", "words")
+    chained = chained.selectExpr("spans", "anchors", "words[0] AS own", "words[1] AS source")
+    alignments = map_slabs(chained, _align, f"spans array<{SPAN}>, found {_ALIGNMENTS}", "own")
     earlier = Window.partitionBy("key", "source").orderBy(
         "start", F.desc("end"), "edits", "source_start", "source_end"
     )

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,11 +16,11 @@ from tests.llm.corpora import prose
 
 
 def edit_distance(a: list, b: list) -> int:
-    row = list(range(len(b) + 1))
+    row = places = np.arange(len(b) + 1)
+    others = np.array([hash(word) for word in b])
     for done, word in enumerate(a, 1):
-        above, row = row, [done]
-        for at, other in enumerate(b):
-            row.append(min(above[at] + (word != other), above[at + 1] + 1, row[at] + 1))
+        without_insertions = np.minimum(row[:-1] + (others != hash(word)), row[1:] + 1)
+        row = np.minimum.accumulate(np.append(done, without_insertions) - places) + places
     return row[-1]
 
 
@@ -98,6 +99,16 @@ def test_odd_rows_lose_only_what_an_earlier_row_has(spark):
     assert sorted(left, key=str) == sorted(expected, key=str)
 
 
+def test_a_long_passage_of_repeated_rows_is_covered_section_by_section(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SECTION_WORDS", 500)
+    shared = corpora.text_of(1, 1800)
+    docs = corpora.frame(spark, corpora.rows_of([shared, f"start {shared} end"]) * 3)
+    found = passages.repeated_passages(docs)
+    assert [row["edits"] for row in records(found)] == [0] * 4
+    left = sorted(row["text"] for row in records(passages.without_passages(docs, found)))
+    assert left == sorted([shared, "start end"] * 3)
+
+
 def test_cutting_a_passage_keeps_the_rest_as_it_was(spark):
     shared = corpora.text_of(1, 60)
     docs = corpora.frame(spark, corpora.rows_of([shared, f" Before\tit {shared}\n\nAfter  it "]))
