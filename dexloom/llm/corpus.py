@@ -47,16 +47,16 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
-def per_input_row(verdicts: DataFrame) -> DataFrame:
-    """Repeat each verdict for the `copies` of its row, of which only the first can be `kept`."""
-    repeated = verdicts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+def per_input_row(decisions: DataFrame) -> DataFrame:
+    """Repeat each decision for the `copies` of its row, of which only the first can be `kept`."""
+    repeated = decisions.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.withColumn("kept", F.expr("kept AND copy = 1")).drop("copy", "copies")
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict (`key`, `copies`, `kept`) keeps them, a repeated row once."""
+def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents whose decision (`key`, `copies`, `kept`) keeps them, a repeated row once."""
     affected, found = materialize_measured(
-        verdicts.where("NOT kept OR copies > 1").select("key", "kept"), repeats=F.count_if("kept")
+        decisions.where("NOT kept OR copies > 1").select("key", "kept"), repeats=F.count_if("kept")
     )
     rows = wrapped(docs, key=row_key())
     kept = rows.join(affected, "key", "left_anti")

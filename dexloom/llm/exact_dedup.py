@@ -29,7 +29,7 @@ _CHUNKS = f"key {ROW_KEY}, n_bytes bigint, start bigint, bytes binary"
 
 
 def exact_groups(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, prime: int = PRIME) -> DataFrame:
-    """A verdict for each distinct row: of identical texts, the one with the largest id is kept.
+    """A decision for each distinct row: of identical texts, the one with the largest id is kept.
 
     Returns the row's `key` (see `corpus.row_key`), its number of `copies` in the input, its
     `fingerprint`, the `keep_id` and `group_size` of its text, and whether it is `kept`. Null and

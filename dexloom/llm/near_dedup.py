@@ -27,7 +27,7 @@ def near_groups(
     max_distance: int = MAX_DISTANCE,
     max_cell_rows: int = MAX_CELL_ROWS,
 ) -> DataFrame:
-    """A verdict for each distinct row: of each group of near copies, the smallest id is kept.
+    """A decision for each distinct row: of each group of near copies, the smallest id is kept.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and a group is
     all that links connect; none is missed. Returns the row's `key` (see `corpus.row_key`), its
