@@ -1,6 +1,7 @@
 """Small tables for tests. Every address, message and corrupted document here is made up."""
 
 import json
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -52,11 +53,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def corrupt(folder: Path, pattern: str) -> None:
-    """Spoil files on purpose, so that any job that still opens one fails."""
+    """Spoil files on purpose, unseen in a listing, so that any job that still opens one fails."""
     paths = list(Path(folder).rglob(pattern))
     assert paths
     for path in paths:
-        path.write_bytes(b"?" * path.stat().st_size)
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def swap(id, created_at, sender, src_token, src_amount, dst_token, dst_amount, **more) -> dict:
