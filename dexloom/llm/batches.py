@@ -17,13 +17,25 @@ from pyspark.sql.types import StructType
 
 from dexloom.sources import files, scratch
 
+BATCH_BYTES = 4 << 20
 SLAB_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "dexloom-sources.zip"
 _SHIPPING = threading.Lock()
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session has chosen their size.
+
+    A batch is held several times over outside the executor's heap, in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this library, whether or not it is installed on them."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
@@ -64,6 +76,12 @@ def word_lists(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and each allocator would keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],
@@ -71,10 +89,12 @@ def text_function(
     slab_bytes: int = SLAB_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that gets one value per text from `function`, called on each slab."""
-    ship_package(spark)
+    prepare_session(spark)
 
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[slab]) for slab in slabs(texts, slab_bytes)])
+        results = [function(texts[slab]) for slab in slabs(texts, slab_bytes)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimizer from evaluating it once more for a filter on its result.
     return F.arrow_udf(per_batch, result_type).asNondeterministic()
@@ -84,7 +104,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
 ) -> DataFrame:
     """Turn each partition's Arrow batches into new ones, which `function` gives as columns."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +125,7 @@ def map_slabs(
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             yield from (function(batch[slab]) for slab in slabs(batch[column], slab_bytes))
+            _release_memory()
 
     return map_batches(rows, per_partition, schema)
 

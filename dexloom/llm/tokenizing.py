@@ -10,13 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from dexloom.llm.batches import flat_bytes
+from dexloom.llm.batches import BATCH_BYTES, flat_bytes
 
 # Large enough for most words of a slab to be repeats.
-TOKENIZER_SLAB_BYTES = 4 << 20
+TOKENIZER_SLAB_BYTES = BATCH_BYTES
 WORDS_PER_CALL = 1 << 14
 REMEMBERED_WORDS = 1 << 19
 REMEMBERED_BYTES = 32 << 20
@@ -35,7 +36,8 @@ def broadcast_definition(spark: SparkSession, path: str) -> Broadcast:
 def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts' words, each with the white space before it, and each text's offset among them."""
     data, offsets = flat_bytes(texts)
-    gaps = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    gaps = np.flatnonzero(is_space[1:] & (data[:-1] > 0x20)) + 1
     # White space outside ASCII begins with byte C2 or with E1 to E3; no cut follows such a sign.
     two_back, three_back = (data[np.maximum(gaps - back, 0)] for back in (2, 3))
     may_be_space = (two_back == 0xC2) | ((three_back >= 0xE1) & (three_back <= 0xE3))
@@ -57,13 +59,22 @@ class WordMemo:
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's result for each of the words."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = [word.decode(errors="replace") for word in coded.dictionary[known:].to_pylist()]
+        coded = words.dictionary_encode()
+        # The hash table is built of this call's words, which are far fewer than the known ones.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1, np.int32)
+        rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+
         calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        results = pa.concat_arrays([self._results, *map(self._function, calls)])
+        results = pa.concat_arrays([self._results, *map(self._computed, calls)])
         # Frequent words turn up early, so the earliest are the ones to keep.
-        fitting = np.searchsorted(flat_bytes(coded.dictionary)[1], REMEMBERED_BYTES, "right") - 1
-        room = min(REMEMBERED_WORDS, int(fitting))
-        self._words, self._results = coded.dictionary[:room], results[:room]
-        return results.take(coded.indices[known:])
+        kept = new[: REMEMBERED_WORDS - len(self._words)]
+        if len(kept) and self._words.nbytes + kept.nbytes <= REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, kept])
+            self._results = results[: len(self._words)]
+        return results.take(rows[coded.indices.to_numpy()])
+
+    def _computed(self, words: pa.Array) -> pa.Array:
+        return self._function([word.decode(errors="replace") for word in words.to_pylist()])
