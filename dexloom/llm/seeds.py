@@ -7,13 +7,12 @@ stretches of text pick equal seeds wherever they stand.
 from functools import cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from dexloom.llm.batches import word_lists
 
 WORD_TYPE = np.dtype("<u4")
-WINDOWS_PER_STEP = 1 << 15
+POSITION_BITS = (1 << 32) - 1
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -42,7 +41,8 @@ def pick_seeds(words: np.ndarray, k: int, spacing: int, passage: int) -> np.ndar
     positions = minima[np.append(True, minima[1:] != minima[:-1])]
     starts = np.flatnonzero(np.append(True, leaders[1:] != leaders[:-1]))
     ends = np.append(starts[1:], len(leaders)) + passage - 1
-    contexts = [xxh32_intdigest(words[start:end]) for start, end in zip(starts, ends)]
+    stretches = map(memoryview(words).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    contexts = np.fromiter(map(xxh32_intdigest, stretches), np.int64)
 
     seeds = np.zeros((len(positions), 5), np.int64)
     seeds[:, 0], seeds[:, 1] = hashes[positions], positions
@@ -55,11 +55,15 @@ def pick_seeds(words: np.ndarray, k: int, spacing: int, passage: int) -> np.ndar
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """The position of the first smallest value in each window."""
-    windows = sliding_window_view(values, width)
-    steps = range(0, len(windows), WINDOWS_PER_STEP)
-    offsets = [windows[start : start + WINDOWS_PER_STEP].argmin(axis=1) for start in steps]
-    return np.concatenate(offsets) + np.arange(len(windows))
+    """The position of the first value with the smallest upper half in each window.
+
+    With its position as the lower half, a minimum names itself, and windows double in each step.
+    """
+    minima, covered = values & ~POSITION_BITS | np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+    return minima & POSITION_BITS
 
 
 @cache
