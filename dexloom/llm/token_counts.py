@@ -18,7 +18,8 @@ from dexloom.llm.batches import text_function
 from dexloom.llm.corpus import whole_text
 from dexloom.llm.tokenizing import TOKENIZER_SLAB_BYTES, WordMemo, broadcast_definition, cut_words
 
-NO_MERGE = np.iinfo(np.int32).max
+# Ranks that no merge has: of a pair that never merges, and of one to be looked up again.
+NO_MERGE, STALE = np.iinfo(np.int32).max, -1
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -65,23 +66,25 @@ class MergeTable:
         symbols[last] = self._final[letters[last]]
 
         counts, active = lengths.copy(), np.arange(len(lengths))
+        ranks, changed = np.empty_like(symbols), np.arange(len(symbols))
         while len(active):
             starts = np.cumsum(lengths) - lengths
-            ranks = self._pair_ranks(symbols)
+            ranks[changed] = self._pair_ranks(symbols, changed)
             ranks[starts + lengths - 1] = NO_MERGE
             lowest = np.minimum.reduceat(ranks, starts)
             is_open = lowest < NO_MERGE
             stays = np.repeat(is_open, lengths)
             merged = _leftmost(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
             symbols[merged] = self._merged[ranks[merged]]
+            ranks[merged] = ranks[merged - 1] = STALE
             stays[merged + 1] = False
             lengths = np.add.reduceat(stays, starts, dtype=np.int64)[is_open]
-            symbols, active = symbols[stays], active[is_open]
-            counts[active] = lengths
+            symbols, ranks, active = symbols[stays], ranks[stays], active[is_open]
+            counts[active], changed = lengths, np.flatnonzero(ranks == STALE)
         return counts
 
-    def _pair_ranks(self, symbols: np.ndarray) -> np.ndarray:
-        pairs = symbols << 32 | np.roll(symbols, -1)
+    def _pair_ranks(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        pairs = symbols[places] << 32 | symbols.take(places + 1, mode="wrap")
         found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
         return np.where(self._pairs[found] == pairs, self._ranks[found], NO_MERGE)
 
