@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dexloom.llm.corpus import unwrapped, whole_text, wrapped
 from dexloom.operators.frames import computed_once
+from dexloom.operators.ordered import with_running_sum
 from dexloom.sources.scratch import materialize, materialize_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,10 +35,16 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def repeating_weights(docs: DataFrame, pattern: tuple[float, ...]) -> DataFrame:
-    """A `weight` for each `source`: the pattern, repeated over them by code point, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.array(*map(F.lit, pattern))[turn % len(pattern)]
-    return docs.select("source").distinct().select("source", weight.alias("weight"))
+    """A `weight` for each `source`: the pattern, repeated over them by code point, null last.
+
+    There may be as many sources as documents, so they are numbered range by range.
+    """
+    order = F.asc_nulls_last("source")
+    in_ranges = docs.select("source").distinct().repartitionByRange(order)
+    sources = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    numbered = with_running_sum(sources, [], F.col("range"), [order], F.lit(1), "number")
+    weight = F.array(*map(F.lit, pattern))[(F.col("number") - 1) % len(pattern)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def mix(

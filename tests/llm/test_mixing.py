@@ -53,6 +53,15 @@ def test_each_source_comes_near_its_target(spark, corpus_dir):
             assert math.floor(epochs) <= row["copies"] <= math.ceil(epochs) <= 3
 
 
+def test_many_sources_take_their_turns_across_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [*(f"site{number}" for number in range(997)), "", "Z", "\uffff", "\U0001f600"]
+    docs = corpora.frame(spark, [{"source": name} for name in [None, *names] * 2])
+    weights = mixing.repeating_weights(docs, (5, 2, 1)).collect()
+    assert len(weights) == len(names) + 1
+    assert dict(weights) == dict(zip([*sorted(names), None], cycle([5, 2, 1])))
+
+
 def test_the_draw_takes_the_smallest_keys_and_favours_quality(spark):
     docs = equal_documents(spark, 4000, quality="if(id % 2 = 0, 4D, 1D)")
     mixed = mixing.mix(docs, mixing.repeating_weights(docs, (1,)), share=1.1, seed=3)
