@@ -34,10 +34,11 @@ ALL_TARGETS = frozenset(Target)
 
 
 class Decoded(NamedTuple):
-    """A batch's requests with their parsed payloads, and how many start and stop waiting."""
+    """A batch's requests with their payloads, and how many are invalid, start and stop waiting."""
 
     rows: DataFrame
     size: int
+    invalid: int
     deferred: int = 0
     released: int = 0
 
@@ -76,6 +77,7 @@ def decode(
         size=F.count("*"),
         deferred=F.count_if(F.expr(_IS_DEFERRED)),
         released=F.count_if(F.expr(_IS_RELEASED)),
+        invalid=F.count("reason"),
     )
     return Decoded(rows, **counts)
 
@@ -104,6 +106,10 @@ def store_decoded(
         if batch.deferred:
             warehouse.pending.upsert(decoded.where(_IS_DEFERRED))
 
+    def quarantine() -> None:
+        if batch.invalid:
+            warehouse.payload_rejects.insert_absent(payloads.violations(decoded), batch.invalid)
+
     writes = {
         Target.EVENTS: lambda: warehouse.events.insert_absent(payloads.events(decoded), size),
         Target.SWAPS: lambda: warehouse.swaps.insert_absent(payloads.swaps(decoded), size),
@@ -111,13 +117,11 @@ def store_decoded(
         Target.TOKENS: add_tokens,
         Target.PAIRS: move_pairs,
     }
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.payload_rejects.insert_absent(payloads.violations(decoded), size),
-        *(write for target, write in writes.items() if target in targets),
-        defer,
-        warehouse.payloads.index_new_files,
-    )
+    steps = [quarantine, defer, *(write for target, write in writes.items() if target in targets)]
+    # Like the facts, the payloads are indexed from the second batch on: a single run gains nothing.
+    if any(table.has_inserts() for table in (warehouse.events, warehouse.swaps, warehouse.syncs)):
+        steps.append(warehouse.payloads.index_new_files)
+    run_together(warehouse.spark, *steps)
     if batch.released and writes.keys() <= set(targets):
         warehouse.pending.upsert(decoded.where(_IS_RELEASED), removed=F.lit(True))
 

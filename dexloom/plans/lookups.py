@@ -70,8 +70,11 @@ def recover_missed(
     warehouse.payloads.insert_absent(answered, size)
 
     attached = payloads.attach(missed, warehouse.payloads.around(missed, size))
-    decoded = scratch.materialize(payloads.decode(attached))
-    store_decoded(warehouse, Decoded(decoded, size), {Target.EVENTS, Target.SWAPS, Target.SYNCS})
+    decoded, counts = scratch.materialize_measured(
+        payloads.decode(attached), size=F.count("*"), invalid=F.count("reason")
+    )
+    facts = {Target.EVENTS, Target.SWAPS, Target.SYNCS}
+    store_decoded(warehouse, Decoded(decoded, **counts), facts)
     outcome = (
         F.when(F.isnull("status"), "unanswered")
         .when(F.expr("outcome <> 'event' OR reason IS NOT NULL"), "not_event")

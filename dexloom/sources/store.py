@@ -51,6 +51,10 @@ class InsertOnlyTable:
         """The table's index, which need not exist."""
         return KeyIndex(self.spark, f"{self.path}.index")
 
+    def has_inserts(self) -> bool:
+        """Whether anything has been written on top of the seed."""
+        return files.exists(self.spark, self.path)
+
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The stored rows. `days` skips the folders of all other days; it does not cut the seed."""
         seeded = [self.spark.read.schema(self.schema).parquet(self.seed)] if self.seed else []
@@ -88,7 +92,7 @@ class InsertOnlyTable:
         """Append those of at most `size` rows, which hold each key once, whose key is new."""
         day = day_label(F.col("created_at"))
         wants_index = self.by_day and not self.repeats_keep_time
-        if wants_index and files.exists(self.spark, self.path) and not self.index.exists():
+        if wants_index and self.has_inserts() and not self.index.exists():
             self.index.add(self.read(), self.key, day)
         absent = rows.join(self.around(rows, size).select(self.key), self.key, "left_anti")
         if self.stamp:
@@ -127,7 +131,7 @@ class InsertOnlyTable:
         return rows.drop("event_day")
 
     def _has_rows(self) -> bool:
-        return bool(self.seed) or files.exists(self.spark, self.path)
+        return bool(self.seed) or self.has_inserts()
 
 
 def event_log(

@@ -176,6 +176,22 @@ def test_a_payload_that_lands_after_a_batch_is_stored_by_a_retry(spark, tmp_path
     assert warehouse.pending.read().isEmpty()
 
 
+def test_a_batch_writes_the_payload_index_and_the_quarantine_only_when_needed(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        message_feed=samples.feed_rows(message("sound"), message("broken")),
+        decoded_payloads=samples.payload_rows(sound=swap_event(), broken=swap_event(fees=[])),
+    )
+    warehouse, feed = Warehouse.trial(spark, data_dir), Tables(spark, data_dir).feed
+    ingest.ingest(warehouse, feed.where("body LIKE '%sound%'"))
+    assert not warehouse.payloads.index.exists() and not warehouse.payload_rejects.has_inserts()
+
+    ingest.ingest(warehouse, feed)
+    assert warehouse.payloads.index.read().count() == 2
+    assert [row.id for row in warehouse.payload_rejects.read().collect()] == ["broken"]
+    assert [row.id for row in warehouse.swaps.read().collect()] == ["sound"]
+
+
 def test_a_stopped_run_is_completed_and_a_further_one_changes_nothing(spark, odd_dir, monkeypatch):
     warehouse, feed = Warehouse.trial(spark, odd_dir), Tables(spark, odd_dir).feed
     insert = InsertOnlyTable.insert_absent
