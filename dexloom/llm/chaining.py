@@ -16,8 +16,9 @@ GAP_COST = 0.1
 EDIT_COST = 5
 # An extension gives up once it has fallen this far below its best score.
 MAX_DROP = 40
-# It also does where the next so many words share no run that is long enough to pay for an edit.
-LOOKAHEAD = 48
+
+# One end of an alignment: its score, its words in either text and its edits, from the anchor on.
+_End = tuple[int, int, int, int]
 
 
 class Alignment(NamedTuple):
@@ -84,9 +85,13 @@ def chains(anchors: Sequence[tuple[int, int, int]]) -> list[list[int]]:
 
 
 def aligned(
-    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]]
+    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], min_words: int = 0
 ) -> Iterator[Alignment]:
-    """Extend each anchor of a chain both ways, unless the previous alignment holds its match."""
+    """Extend each anchor of a chain both ways, unless the previous alignment holds its match.
+
+    An alignment starts and ends with equal words. Where the best one is shorter than `min_words`,
+    the best one of that length takes its place, if it breaks even.
+    """
 
     def agree(first: int, last: int, shift: int) -> bool:
         if min(first, first + shift) < 0 or last >= min(len(words), len(source) - shift):
@@ -98,42 +103,50 @@ def aligned(
     for x, y in anchors:
         # In repetitive text, an anchor inside an alignment can match on beyond one of its ends.
         if x >= end or agree(x, end, y - x) or agree(start - 1, x, y - x):
-            back, source_back, edits_before = _extension(words, source, x - 1, y - 1, -1)
-            on, source_on, edits = _extension(words, source, x, y, 1)
+            before = _extension(words, source, x - 1, y - 1, -1)
+            after = _extension(words, source, x, y, 1)
+            left, right = _best_ends(before, after, min_words)
+            (_, back, source_back, edits_before), (_, on, source_on, edits) = left, right
             start, end = x - back, x + on
             yield Alignment(start, end, y - source_back, y + source_on, edits_before + edits)
 
 
-def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> tuple[int, int, int]:
-    """The words of a, the words of b and the edits of the best alignment from (x, y) one way.
+def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_End, _End]:
+    best = max(before), max(after)
+    if best[0][1] + best[1][1] >= min_words:
+        return best
+    long_enough = (
+        (left, right)
+        for left, right in itertools.product(before, after)
+        if left[1] + right[1] >= min_words and left[0] + right[0] >= 0
+    )
+    return max(long_enough, key=lambda ends: ends[0][0] + ends[1][0], default=best)
+
+
+def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> list[_End]:
+    """Where an alignment from (x, y) can end one way.
 
     The front holds, for each diagonal, how many words of a are reached with that many edits.
     """
     a_left, b_left = (len(a) - x, len(b) - y) if step > 0 else (x + 1, y + 1)
-    front, edits, best_score, best = {0: 0}, 0, 0, (0, 0, 0)
+    front, edits, best_score, ends = {0: 0}, 0, 0, [(0, 0, 0, 0)]
     while front:
         following: dict[int, int] = {}
-        for diagonal, done in front.items():
-            most = min(a_left, b_left - diagonal)
+        for diagonal, entered in front.items():
+            done, most = entered, a_left if a_left < b_left - diagonal else b_left - diagonal
             while done < most and a[x + step * done] == b[y + step * (done + diagonal)]:
                 done += 1
-            score = done + min(diagonal, 0) - EDIT_COST * edits
+            score = (done + diagonal if diagonal > 0 else done) - EDIT_COST * edits
             if done > most or score < best_score - MAX_DROP:
                 continue
-            if score > best_score:
-                best_score, best = score, (done, done + diagonal, edits)
-            for shift, reached in ((0, done + 1), (-1, done + 1), (1, done)):
-                if following.get(diagonal + shift, -1) < reached:
-                    following[diagonal + shift] = reached
-        if best[2] == edits and not _resumes(a, b, x + step * best[0], y + step * best[1], step):
-            break
+            if done > entered:
+                best_score = max(best_score, score)
+                ends.append((score, done, done + diagonal, edits))
+            if following.get(diagonal - 1, -1) <= done:
+                following[diagonal - 1] = done + 1
+            if following.get(diagonal, -1) <= done:
+                following[diagonal] = done + 1
+            if following.get(diagonal + 1, -1) < done:
+                following[diagonal + 1] = done
         front, edits = following, edits + 1
-    return best
-
-
-def _resumes(a: list[int], b: list[int], x: int, y: int, step: int) -> bool:
-    def runs(words: list[int], at: int) -> Iterator[tuple[int, ...]]:
-        ahead = words[at : at + LOOKAHEAD] if step > 0 else words[max(at - LOOKAHEAD, 0) : at + 1]
-        return zip(*(ahead[skipped:] for skipped in range(EDIT_COST)))
-
-    return not set(runs(a, x)).isdisjoint(runs(b, y))
+    return ends

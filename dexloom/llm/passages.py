@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dexloom.llm.batches import map_batches, map_slabs, ragged_index
 from dexloom.llm.chaining import aligned, chains
 from dexloom.llm.corpus import row_key, unwrapped, whole_text, wrapped
+from dexloom.llm.pieces import direct_matches, shared_pieces
 from dexloom.llm.seeds import WORD_TYPE, kmer_hashes, pick_seeds, word_hashes
 from dexloom.llm.word_blocks import SPAN, with_words, word_blocks
 from dexloom.operators.frames import lookup, narrow_to
@@ -47,8 +48,7 @@ def repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     min_identity: float = 0.8,
-    seed_words: int = 8,
-    seed_spacing: int = 16,
+    seed_words: int = 4,
 ) -> DataFrame:
     """The passages of `min_words` or more that a document shares with one of a smaller id.
 
@@ -57,23 +57,24 @@ def repeated_passages(
     in `corpus.row_key`). Its `identity` is 1 less its word `edits` per word. Passages against
     different sources may overlap, and so do the parts of one that spans several sections.
 
-    Every word of an exact repeat lies in some passage. An inexact one is found if it keeps a seed,
-    which takes `seed_words` unchanged words in a row and is certain with `seed_spacing` more.
+    Every word of an exact repeat lies in some passage. Every `seed_words` words in a row are a
+    seed, and a passage with four words in five unchanged always keeps some seeds of four.
     Repeats under one id do not count, and rows with equal id and text are one document.
     Null, empty and short texts have no passages.
     """
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
-    pick = partial(_seed_rows, k=seed_words, spacing=seed_spacing, passage=min_words)
+    pick = partial(_seed_rows, k=seed_words, passage=min_words)
     with temporary(map_slabs(texts, pick, f"{_HOLDER}, start int, end int, context int")) as seeds:
         shared = materialize(_with_first_holder(seeds, *_CONTEXTS))
-    holders, count = materialize_counted(shared.select("key").distinct())
+    pieces = materialize(shared_pieces(shared, SECTION_WORDS))
+    holders, count = materialize_counted(pieces.select("key").distinct())
 
     with temporary(word_blocks(narrow_to(texts, holders, count))) as blocks:
         stretches = with_words(_contested(shared), blocks).selectExpr("spans", "words[0] AS words")
         expand = partial(_long_seed_rows, k=min_words)
         with temporary(map_slabs(stretches, expand, _HOLDER, "words")) as long_seeds:
             long_matches = _thinned(_with_first_holder(long_seeds), min_words)
-            matches = shared.selectExpr("key", "source", "x", "y", f"{seed_words} AS weight")
+            matches = direct_matches(pieces, seed_words)
             chained = materialize(_chained(matches.unionByName(long_matches), margin=2 * min_words))
         return materialize(_passages(with_words(chained, blocks), min_words, min_identity))
 
@@ -88,9 +89,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unwrapped(rows.withColumn("text", text), "text")
 
 
-def _seed_rows(batch: pa.RecordBatch, k: int, spacing: int, passage: int) -> list:
+def _seed_rows(batch: pa.RecordBatch, k: int, passage: int) -> list:
     texts = map(word_hashes, batch["text"].to_pylist())
-    found = [pick_seeds(words, k, spacing, passage) for words in texts]
+    found = [pick_seeds(words, k, passage) for words in texts]
     *numbers, context = np.concatenate(found).T
     return [*_holder(batch["key"], list(map(len, found))), *numbers, context.astype(np.int32)]
 
@@ -161,6 +162,7 @@ def _chained(matches: DataFrame, margin: int) -> DataFrame:
             spans, anchors = [], []
             for key, source, listed in zip(*batch.columns):
                 found = list(zip(*(part.to_numpy().tolist() for part in listed.values.flatten())))
+                found = list({anchor[:2]: anchor for anchor in found}.values())
                 for chain in chains(found):
                     anchors.append([found[index][:2] for index in chain])
                     ends = zip((key.as_py(), source.as_py()), anchors[-1][0], anchors[-1][-1])
@@ -179,20 +181,21 @@ def _chained(matches: DataFrame, margin: int) -> DataFrame:
     return map_batches(pairs.select("key", "source", "anchors"), chain_pairs, _CHAINS)
 
 
-def _align(batch: pa.RecordBatch) -> list:
+def _align(batch: pa.RecordBatch, min_words: int) -> list:
     found = []
     for row in batch.to_pylist():
         texts = (np.frombuffer(row[name], WORD_TYPE).tolist() for name in ("own", "source"))
         own, source = (span["start"] for span in row["spans"])
         anchors = [(x - own, y - source) for x, y in row["anchors"]]
-        found.append(list(aligned(*texts, anchors)))
+        found.append(list(aligned(*texts, anchors, min_words)))
     return [batch["spans"], found]
 
 
 def _passages(chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """Align the chains, and keep the good alignments that no other one of their pair contains."""
     chained = chained.selectExpr("spans", "anchors", "words[0] AS own", "words[1] AS source")
-    alignments = map_slabs(chained, _align, f"spans array<{SPAN}>, found {_ALIGNMENTS}", "own")
+    align = partial(_align, min_words=min_words)
+    alignments = map_slabs(chained, align, f"spans array<{SPAN}>, found {_ALIGNMENTS}", "own")
     earlier = Window.partitionBy("key", "source").orderBy(
         "start", F.desc("end"), "edits", "source_start", "source_end"
     )

@@ -1,7 +1,7 @@
 """Word hashes, k-mer hashes and the seeds that are picked from them.
 
-A seed is the smallest k-mer hash of a window (Schleimer et al., "Winnowing", 2003), so equal
-stretches of text pick equal seeds wherever they stand.
+Every k-mer is a seed, as an edited passage may keep only a few. The smallest of a stretch leads it
+(Schleimer et al., "Winnowing", 2003), so equal stretches have equal leaders wherever they stand.
 """
 
 from functools import cache
@@ -13,6 +13,7 @@ from dexloom.llm.batches import word_lists
 
 WORD_TYPE = np.dtype("<u4")
 POSITION_BITS = (1 << 32) - 1
+REPEAT_SPACING = 16
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -26,8 +27,8 @@ def kmer_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return np.correlate(words.astype(np.uint64), _multipliers(k)).view(np.int64)
 
 
-def pick_seeds(words: np.ndarray, k: int, spacing: int, passage: int) -> np.ndarray:
-    """A text's seeds, at most `spacing` apart, as rows of hash, position, start, end and context.
+def pick_seeds(words: np.ndarray, k: int, passage: int) -> np.ndarray:
+    """A text's seeds as rows of hash, position, start, end and context.
 
     Each stretch of `passage` words is also *led* by one of them, its smallest. Words `start` to
     `end` are all the stretches that a seed leads, and `context` is their hash. All three are 0 for
@@ -37,21 +38,19 @@ def pick_seeds(words: np.ndarray, k: int, spacing: int, passage: int) -> np.ndar
         return np.empty((0, 5), np.int64)
     hashes = kmer_hashes(words, k)
     leaders = _window_minima(hashes, passage - k + 1)
-    minima = _window_minima(hashes, min(spacing, passage - k + 1))
-    positions = minima[np.append(True, minima[1:] != minima[:-1])]
+    positions = np.arange(len(hashes))
     starts = np.flatnonzero(np.append(True, leaders[1:] != leaders[:-1]))
     ends = np.append(starts[1:], len(leaders)) + passage - 1
     stretches = map(memoryview(words).__getitem__, map(slice, starts.tolist(), ends.tolist()))
     contexts = np.fromiter(map(xxh32_intdigest, stretches), np.int64)
 
     seeds = np.zeros((len(positions), 5), np.int64)
-    seeds[:, 0], seeds[:, 1] = hashes[positions], positions
-    leading = np.searchsorted(positions, leaders[starts])
-    seeds[leading, 2:] = np.column_stack([starts, ends, contexts])
+    seeds[:, 0], seeds[:, 1] = hashes, positions
+    seeds[leaders[starts], 2:] = np.column_stack([starts, ends, contexts])
     # Inside a run of one repeated word, every position has the same seed. A few stand for them all.
     is_repeat = (seeds[1:, [0, 1, 4]] - seeds[:-1, [0, 1, 4]] == (0, 1, 0)).all(axis=1)
     is_inner = np.append(False, is_repeat) & np.append(is_repeat, False)
-    return seeds[~is_inner | (positions % min(spacing, passage) == 0)]
+    return seeds[~is_inner | (positions % REPEAT_SPACING == 0)]
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -54,6 +54,11 @@ def corpus_of(folder, texts: list[list[str]]) -> str:
     return corpora.write_corpus(folder, corpora.rows_of(map(" ".join, texts)), [])
 
 
+def changed(words: list[str], places) -> list[str]:
+    """The words with made-up damage at these places."""
+    return [f"{word}-changed" if at in places else word for at, word in enumerate(words)]
+
+
 def test_every_exact_repeat_of_the_samples_is_covered(spark, sample_dir):
     assert checked_passages(spark, sample_dir)
 
@@ -71,6 +76,26 @@ def test_fuzzy_and_reordered_passages_are_found_and_short_ones_are_not(spark, tm
     assert spans == [(1, 25, 175, 5), (2, 0, 50, 0), (2, 350, 500, 0)]
 
 
+def test_planted_passages_are_found_down_to_the_least_identity(spark, tmp_path):
+    # The passages and their edits are made up for the test.
+    draw, pairs = random.Random(1), []
+    for step in (5, 6, 8, 10):
+        words = prose(step, 61)
+        pairs.append((words, changed(words, range(step - 1, 60, step))))
+    for length, percent, _ in product((50, 60, 75, 100), (5, 10, 15, 20), range(10)):
+        words = prose(100 + len(pairs), length)
+        places = draw.sample(range(1, length - 1), length * percent // 100)
+        pairs.append((words, changed(words, places)))
+        words = prose(100 + len(pairs), length)
+        longer = [w for at, word in enumerate(words) for w in ["extra"] * (at in places) + [word]]
+        pairs.append(draw.sample([words, longer], 2))
+    parts = [part for pair in pairs for part in pair]
+    texts = [prose(1000 + n, 20) + part + prose(2000 + n, 20) for n, part in enumerate(parts)]
+    found = checked_passages(spark, corpus_of(tmp_path, texts))
+    assert all(row["doc_id"] == row["source_doc_id"] + 1 for row in found)
+    assert len({row["doc_id"] for row in found}) == len(pairs)
+
+
 def test_earlier_holders_of_fragments_hide_no_repeat(spark, tmp_path):
     shared = prose(1, 50)
     parts = [shared[:40], shared[10:], shared, shared[:45], shared[5:], shared]
