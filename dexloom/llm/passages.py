@@ -5,12 +5,14 @@
 2. That first holder may share a mere fragment with two others that share much more. So where a
    seed occurs more than twice and in different contexts, every stretch of a passage's length that
    it leads becomes a long seed of its own. With these, no exact repeat of that length is missed.
+   For inexact ones, every two nearby seeds are matched with their first holder (see `seed_pairs`).
 3. The matches of each pair of documents are chained, and each chain is aligned word by word (see
    `chaining`).
 
 Texts are never shuffled. Only the word hashes of documents with matches are, in blocks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +25,7 @@ from dexloom.llm.batches import map_batches, map_slabs, ragged_index
 from dexloom.llm.chaining import aligned, chains
 from dexloom.llm.corpus import row_key, unwrapped, whole_text, wrapped
 from dexloom.llm.pieces import direct_matches, shared_pieces
+from dexloom.llm.seed_pairs import paired_matches
 from dexloom.llm.seeds import WORD_TYPE, kmer_hashes, pick_seeds, word_hashes
 from dexloom.llm.word_blocks import SPAN, with_words, word_blocks
 from dexloom.operators.frames import lookup, narrow_to
@@ -58,7 +61,9 @@ def repeated_passages(
     different sources may overlap, and so do the parts of one that spans several sections.
 
     Every word of an exact repeat lies in some passage. Every `seed_words` words in a row are a
-    seed, and a passage with four words in five unchanged always keeps some seeds of four.
+    seed, and a passage with four words in five unchanged always keeps some seeds of four. It can still
+    be hidden if every two of those also stand together, as far apart, in a yet earlier document
+    that lacks the passage.
     Repeats under one id do not count, and rows with equal id and text are one document.
     Null, empty and short texts have no passages.
     """
@@ -67,6 +72,8 @@ def repeated_passages(
     with temporary(map_slabs(texts, pick, f"{_HOLDER}, start int, end int, context int")) as seeds:
         shared = materialize(_with_first_holder(seeds, *_CONTEXTS))
     pieces = materialize(shared_pieces(shared, SECTION_WORDS))
+    slack = math.ceil(min_words * (1 - min_identity) / max(min_identity, 0.5))
+    paired = paired_matches(pieces, seed_words, min_words, slack)
     holders, count = materialize_counted(pieces.select("key").distinct())
 
     with temporary(word_blocks(narrow_to(texts, holders, count))) as blocks:
@@ -74,7 +81,7 @@ def repeated_passages(
         expand = partial(_long_seed_rows, k=min_words)
         with temporary(map_slabs(stretches, expand, _HOLDER, "words")) as long_seeds:
             long_matches = _thinned(_with_first_holder(long_seeds), min_words)
-            matches = direct_matches(pieces, seed_words)
+            matches = direct_matches(pieces, seed_words, min_words, min_identity).union(paired)
             chained = materialize(_chained(matches.unionByName(long_matches), margin=2 * min_words))
         return materialize(_passages(with_words(chained, blocks), min_words, min_identity))
 
@@ -172,7 +179,7 @@ def _chained(matches: DataFrame, margin: int) -> DataFrame:
                     spans, anchors = [], []
             yield [spans, anchors]
 
-    # A word starts at most one short and one long seed, so a section's length bounds its matches.
+    # A word is in a bounded number of seeds and pairs, so a section's length bounds its matches.
     pairs = (
         matches.where("NOT key.doc_id <=> source.doc_id")
         .groupBy("key", "source", F.expr(f"x DIV {SECTION_WORDS}"))

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexloom.llm.batches import map_batches
@@ -24,11 +24,25 @@ def shared_pieces(shared: DataFrame, section_words: int) -> DataFrame:
     return map_batches(sections.selectExpr("struct(doc_id, version) key", "seeds"), _joined, schema)
 
 
-def direct_matches(pieces: DataFrame, seed_words: int) -> DataFrame:
-    """Matches of each piece's first and last seed with its source."""
+def direct_matches(
+    pieces: DataFrame, seed_words: int, min_words: int, min_identity: float
+) -> DataFrame:
+    """Matches of each piece's first and last seed with its source, if it can be in a passage.
+
+    An edit spoils `seed_words` seeds at most, so a passage keeps a known number of them close
+    together. Where they have several sources, `seed_pairs` makes the matches.
+    """
+    fewest = int(min_words * (1 - seed_words * (1 - min_identity))) - seed_words + 1
+    nearby = Window.partitionBy("key", "source").orderBy("x")
+    nearby = nearby.rangeBetween(-2 * min_words, 2 * min_words)
     first = "struct(x, y, size AS weight)"
     last = f"struct(x + size - 1 AS x, y + size - 1 AS y, {seed_words} AS weight)"
-    return pieces.selectExpr("key", "source", f"inline(array({first}, {last}))")
+    return (
+        pieces.where("NOT key.doc_id <=> source.doc_id")
+        .withColumn("seeds", F.sum("size").over(nearby))
+        .where(F.col("seeds") >= fewest)
+        .selectExpr("key", "source", f"inline(array({first}, {last}))")
+    )
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -104,6 +104,21 @@ def test_earlier_holders_of_fragments_hide_no_repeat(spark, tmp_path):
     assert (found["doc_id"], found["source_doc_id"]) == (5, 2)
 
 
+def test_earlier_holders_of_fragments_hide_no_edited_passage(spark, tmp_path):
+    texts, expected = [], set()
+    # Word 30 is replaced, dropped or spread out. The edits are made up for the test.
+    for holders, edit in product((1, 40), (["changed"], [], ["three", "new", "words"])):
+        shared = prose(len(texts), 60)
+        for part in [shared[:45], shared[15:]] * holders:
+            own = [f"own-{len(texts)}-{at}" for at in range(60)]
+            texts.append(own[:30] + part + own[30:])
+        texts += [shared, shared[:30] + edit + shared[31:]]
+        expected.add((len(texts) - 1, len(texts) - 2, 0, len(texts[-1])))
+    found = checked_passages(spark, corpus_of(tmp_path, texts))
+    columns = ("doc_id", "source_doc_id", "start_word", "end_word")
+    assert {tuple(row[name] for name in columns) for row in found} == expected
+
+
 def test_patchworks_and_runs_of_one_word_are_covered_without_all_pairs(spark, tmp_path):
     draw, stock = random.Random(1), prose(1, 300) + ["la"] * 90 + ["tic", "tac"] * 45 + prose(2, 60)
     starts = [[draw.randrange(len(stock)) for _ in range(3)] for _ in range(300)]
