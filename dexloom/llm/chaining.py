@@ -22,13 +22,20 @@ _End = tuple[int, int, int, int]
 
 
 class Alignment(NamedTuple):
-    """A stretch of a text's words, a stretch of its source's, and the edits between them."""
+    """A stretch of a text's words, a stretch of its source's, and the edits between them.
+
+    It grew from the anchor (x, y), and is open on a side where the words ran out as it did.
+    """
 
     start: int
     end: int
     source_start: int
     source_end: int
     edits: int
+    open_start: bool
+    open_end: bool
+    x: int
+    y: int
 
 
 class PrefixMaxima:
@@ -103,12 +110,13 @@ def aligned(
     for x, y in anchors:
         # In repetitive text, an anchor inside an alignment can match on beyond one of its ends.
         if x >= end or agree(x, end, y - x) or agree(start - 1, x, y - x):
-            before = _extension(words, source, x - 1, y - 1, -1)
-            after = _extension(words, source, x, y, 1)
+            before, open_start = _extension(words, source, x - 1, y - 1, -1)
+            after, open_end = _extension(words, source, x, y, 1)
             left, right = _best_ends(before, after, min_words)
             (_, back, source_back, edits_before), (_, on, source_on, edits) = left, right
             start, end = x - back, x + on
-            yield Alignment(start, end, y - source_back, y + source_on, edits_before + edits)
+            stretches = start, end, y - source_back, y + source_on
+            yield Alignment(*stretches, edits_before + edits, open_start, open_end, x, y)
 
 
 def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_End, _End]:
@@ -123,13 +131,14 @@ def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_
     return max(long_enough, key=lambda ends: ends[0][0] + ends[1][0], default=best)
 
 
-def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> list[_End]:
-    """Where an alignment from (x, y) can end one way.
+def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> tuple[list[_End], bool]:
+    """Where an alignment from (x, y) can end one way, and whether it came to a text's border.
 
     The front holds, for each diagonal, how many words of a are reached with that many edits.
     """
     a_left, b_left = (len(a) - x, len(b) - y) if step > 0 else (x + 1, y + 1)
     front, edits, best_score, ends = {0: 0}, 0, 0, [(0, 0, 0, 0)]
+    is_open = False
     while front:
         following: dict[int, int] = {}
         for diagonal, entered in front.items():
@@ -139,6 +148,8 @@ def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> list[_E
             score = (done + diagonal if diagonal > 0 else done) - EDIT_COST * edits
             if done > most or score < best_score - MAX_DROP:
                 continue
+            if done == most:
+                is_open = True
             if done > entered:
                 best_score = max(best_score, score)
                 ends.append((score, done, done + diagonal, edits))
@@ -149,4 +160,4 @@ def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> list[_E
             if following.get(diagonal + 1, -1) < done:
                 following[diagonal + 1] = done
         front, edits = following, edits + 1
-    return ends
+    return ends, is_open

@@ -7,7 +7,7 @@
    it leads becomes a long seed of its own. With these, no exact repeat of that length is missed.
    For inexact ones, every two nearby seeds are matched with their first holder (see `seed_pairs`).
 3. The matches of each pair of documents are chained, and each chain is aligned word by word (see
-   `chaining`).
+   `chaining`). An alignment that comes to the border of the words fetched for it gets more.
 
 Texts are never shuffled. Only the word hashes of documents with matches are, in blocks.
 """
@@ -30,11 +30,13 @@ from dexloom.llm.seeds import WORD_TYPE, kmer_hashes, pick_seeds, word_hashes
 from dexloom.llm.word_blocks import SPAN, with_words, word_blocks
 from dexloom.operators.frames import lookup, narrow_to
 from dexloom.operators.ordered import EARLIER_ROWS
-from dexloom.sources.scratch import materialize, materialize_counted, temporary
+from dexloom.sources.scratch import Iterations, materialize, materialize_counted, temporary
 
 CHAINS_PER_BATCH = 512
 # A huge document is chained and aligned in sections of so many words, in different tasks.
 SECTION_WORDS = 1 << 15
+# An alignment that comes to the border of its words is repeated with so many times as many.
+GROWTH = 8
 # Stands for a null id among seeds, whose rows have only numbers so that they aggregate by hashing.
 NO_ID = -(1 << 63)
 
@@ -44,7 +46,10 @@ _CONTEXTS = (
     "count(*) > 2 AND min(context) < max(context) AS is_contested",
 )
 _CHAINS = f"spans array<{SPAN}>, anchors array<array<int>>"
-_ALIGNMENTS = "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int>>"
+_ALIGNMENTS = (
+    "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int,"
+    " open_start: boolean, open_end: boolean, x: int, y: int>>"
+)
 
 
 def repeated_passages(
@@ -83,7 +88,7 @@ def repeated_passages(
             long_matches = _thinned(_with_first_holder(long_seeds), min_words)
             matches = direct_matches(pieces, seed_words, min_words, min_identity).union(paired)
             chained = materialize(_chained(matches.unionByName(long_matches), margin=2 * min_words))
-        return materialize(_passages(with_words(chained, blocks), min_words, min_identity))
+        return materialize(_passages(_whole_alignments(chained, blocks, min_words, min_identity)))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -191,23 +196,25 @@ def _chained(matches: DataFrame, margin: int) -> DataFrame:
 def _align(batch: pa.RecordBatch, min_words: int) -> list:
     found = []
     for row in batch.to_pylist():
-        texts = (np.frombuffer(row[name], WORD_TYPE).tolist() for name in ("own", "source"))
+        texts = [np.frombuffer(row[name], WORD_TYPE).tolist() for name in ("own", "source")]
         own, source = (span["start"] for span in row["spans"])
         anchors = [(x - own, y - source) for x, y in row["anchors"]]
         found.append(list(aligned(*texts, anchors, min_words)))
-    return [batch["spans"], found]
+    return [batch["spans"], batch["has_more"], found]
 
 
-def _passages(chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """Align the chains, and keep the good alignments that no other one of their pair contains."""
-    chained = chained.selectExpr("spans", "anchors", "words[0] AS own", "words[1] AS source")
-    align = partial(_align, min_words=min_words)
-    alignments = map_slabs(chained, align, f"spans array<{SPAN}>, found {_ALIGNMENTS}", "own")
-    earlier = Window.partitionBy("key", "source").orderBy(
-        "start", F.desc("end"), "edits", "source_start", "source_end"
+def _alignments(chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Align the chains, and keep what `is_good` or is open towards words that were not fetched."""
+    is_full = f"(span, own) -> length(own) = (span.end - span.start) * {WORD_TYPE.itemsize}L"
+    chained = chained.selectExpr(
+        *("spans", "anchors", "words[0] AS own", "words[1] AS source"),
+        f"array_max(zip_with(spans, words, {is_full})) AS has_more",
     )
+    schema = f"spans array<{SPAN}>, has_more boolean, found {_ALIGNMENTS}"
+    is_good = (F.col("end") - F.col("start") >= min_words) & (F.col("identity") >= min_identity)
     return (
-        alignments.selectExpr("spans[0] AS own", "spans[1] AS other", "inline(found)")
+        map_slabs(chained, partial(_align, min_words=min_words), schema, "own")
+        .selectExpr("spans[0] AS own", "spans[1] AS other", "has_more", "inline(found)")
         .selectExpr(
             "own.key",
             "own.start + start AS start",
@@ -217,9 +224,67 @@ def _passages(chained: DataFrame, min_words: int, min_identity: float) -> DataFr
             "other.start + source_end AS source_end",
             "edits",
             "1 - edits / greatest(end - start, source_end - source_start, 1) AS identity",
+            "open_start AND greatest(own.start, other.start) > 0 AS open_start",
+            "open_end AND has_more AS open_end",
+            "array(own, other) AS spans",
+            "array(own.start + x, other.start + y) AS anchor",
         )
-        .where((F.col("end") - F.col("start") >= min_words) & (F.col("identity") >= min_identity))
+        .withColumn("is_good", is_good)
+        .where("is_good OR open_start OR open_end")
+    )
+
+
+def _whole_alignments(
+    chained: DataFrame, blocks: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """Align the chains, and again with more words until no alignment is left open."""
+    align = partial(_alignments, min_words=min_words, min_identity=min_identity)
+    steps, is_open = Iterations(), F.col("open_start") | F.col("open_end")
+    found = align(with_words(chained, blocks))
+    while True:
+        found, measured = steps.advance(_closed_where_taken_over(found), open=F.count_if(is_open))
+        if not measured["open"]:
+            return found
+        wider = _widened(found.where(is_open))
+        keys = found.where(is_open).select(F.explode("spans.key").alias("key"))
+        longer = align(with_words(wider, narrow_to(blocks, keys, 2 * measured["open"])))
+        closed = dict.fromkeys(("open_start", "open_end"), F.lit(False))
+        found = found.where("is_good").withColumns(closed).unionByName(longer)
+
+
+def _closed_where_taken_over(found: DataFrame) -> DataFrame:
+    """Close a good alignment on a side where another overlaps it in both texts and goes further."""
+    overlaps = "other.source_start < source_end AND other.source_end > source_start"
+    for side, near, far in (("open_start", "start", "end"), ("open_end", "-end", "-start")):
+        further = Window.partitionBy("key", "source").orderBy(F.expr(near))
+        further = further.rangeBetween(Window.unboundedPreceding, -1)
+        stretch = F.expr(f"if(is_good, struct({far} AS far, source_start, source_end), NULL)")
+        is_taken_over = F.expr(f"is_good AND other.far > {near} AND {overlaps}")
+        found = found.withColumn("other", F.max(stretch).over(further))
+        found = found.withColumn(side, F.col(side) & ~is_taken_over.eqNullSafe(True)).drop("other")
+    return found
+
+
+def _widened(found: DataFrame) -> DataFrame:
+    """The alignments as chains again, whose spans have grown on their open sides."""
+    more = f"{GROWTH - 1}L * array_max(transform(spans, span -> span.end - span.start))"
+    start = "int(greatest(span.start - if(open_start, more, 0), 0)) AS start"
+    end = "int(span.end + if(open_end, more, 0)) AS end"
+    return (
+        found.withColumn("more", F.expr(more))
+        .groupBy(F.expr(f"transform(spans, span -> struct(span.key, {start}, {end})) AS spans"))
+        .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+    )
+
+
+def _passages(alignments: DataFrame) -> DataFrame:
+    """The good alignments that no other one of their pair contains."""
+    earlier = Window.partitionBy("key", "source").orderBy(
+        "start", F.desc("end"), "edits", "source_start", "source_end"
+    )
+    return (
+        alignments.where("is_good")
         .withColumn("covered", F.max("end").over(earlier.rowsBetween(*EARLIER_ROWS)))
         .where("covered IS NULL OR covered < end")
-        .drop("covered")
+        .select("key", "start", "end", "source", "source_start", "source_end", "edits", "identity")
     )

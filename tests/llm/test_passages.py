@@ -149,6 +149,29 @@ def test_a_long_passage_of_repeated_rows_is_covered_section_by_section(spark, mo
     assert left == sorted([shared, "start end"] * 3)
 
 
+def test_a_passage_is_followed_however_far_it_goes_beyond_its_matches(spark, monkeypatch):
+    chained = passages._chained
+
+    def only_two_places(matches, margin):
+        return chained(matches.where("x DIV 20 IN (125, 150)"), margin)
+
+    monkeypatch.setattr(passages, "_chained", only_two_places)
+    shared = prose(1, 6001)
+    texts = [shared, ["start", *changed(shared, range(7, 5995, 8)), "end"]]
+    docs = corpora.frame(spark, corpora.rows_of(map(" ".join, texts)))
+    left = passages.without_passages(docs, passages.repeated_passages(docs))
+    assert {row["text"] for row in records(left)} == {" ".join(shared), "start end"}
+
+
+def test_long_ends_and_middles_without_a_seed_are_covered(spark):
+    shared = prose(1, 1500)
+    places = [at for at in range(7, 1490, 8) if at // 50 not in (8, 20)]
+    texts = [shared, ["start", *changed(shared, places), "end"]]
+    docs = corpora.frame(spark, corpora.rows_of(map(" ".join, texts)))
+    left = passages.without_passages(docs, passages.repeated_passages(docs, seed_words=8))
+    assert {row["text"] for row in records(left)} == {" ".join(shared), "start end"}
+
+
 def test_cutting_a_passage_keeps_the_rest_as_it_was(spark):
     shared = corpora.text_of(1, 60)
     docs = corpora.frame(spark, corpora.rows_of([shared, f" Before\tit {shared}\n\nAfter  it "]))
