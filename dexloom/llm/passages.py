@@ -5,7 +5,7 @@
 2. That first holder may share a mere fragment with two others that share much more. So where a
    seed occurs more than twice and in different contexts, every stretch of a passage's length that
    it leads becomes a long seed of its own. With these, no exact repeat of that length is missed.
-   For inexact ones, every two nearby seeds are matched with their first holder (see `seed_pairs`).
+   For inexact ones, documents are also matched on every two nearby seeds (see `seed_pairs`).
 3. The matches of each pair of documents are chained, and each chain is aligned word by word (see
    `chaining`). An alignment that comes to the border of the words fetched for it gets more.
 
@@ -66,9 +66,8 @@ def repeated_passages(
     different sources may overlap, and so do the parts of one that spans several sections.
 
     Every word of an exact repeat lies in some passage. Every `seed_words` words in a row are a
-    seed, and a passage with four words in five unchanged always keeps some seeds of four. It can still
-    be hidden if every two of those also stand together, as far apart, in a yet earlier document
-    that lacks the passage.
+    seed, and a passage with four words in five unchanged always keeps some seeds of four. It can
+    still be hidden if yet earlier documents, which lack the passage, hold those seeds together too.
     Repeats under one id do not count, and rows with equal id and text are one document.
     Null, empty and short texts have no passages.
     """
@@ -86,9 +85,11 @@ def repeated_passages(
         expand = partial(_long_seed_rows, k=min_words)
         with temporary(map_slabs(stretches, expand, _HOLDER, "words")) as long_seeds:
             long_matches = _thinned(_with_first_holder(long_seeds), min_words)
-            matches = direct_matches(pieces, seed_words, min_words, min_identity).union(paired)
-            chained = materialize(_chained(matches.unionByName(long_matches), margin=2 * min_words))
-        return materialize(_passages(_whole_alignments(chained, blocks, min_words, min_identity)))
+            direct = direct_matches(pieces, seed_words, min_words, min_identity)
+            matches = materialize(direct.unionByName(long_matches))
+        chained = materialize(_chained(matches.unionByName(paired), margin=2 * min_words))
+        alignments = _whole_alignments(chained, blocks, min_words, min_identity)
+        return materialize(_without_echoes(_passages(alignments), matches))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -288,3 +289,17 @@ def _passages(alignments: DataFrame) -> DataFrame:
         .where("covered IS NULL OR covered < end")
         .select("key", "start", "end", "source", "source_start", "source_end", "edits", "identity")
     )
+
+
+def _without_echoes(passages: DataFrame, first_matches: DataFrame) -> DataFrame:
+    """Keep a passage whose source only pairs of seeds led to unless another one contains it."""
+    firsts = first_matches.select("key", "source", F.lit(True).alias("is_first")).distinct()
+    earlier = Window.partitionBy("key").orderBy(
+        "start", F.desc("end"), F.desc("is_first"), "edits", "source"
+    )
+    return (
+        passages.join(firsts, ["key", "source"], "left")
+        .withColumn("covered", F.max("end").over(earlier.rowsBetween(*EARLIER_ROWS)))
+        .where("is_first OR covered IS NULL OR covered < end")
+        .select(*passages.columns)
+    )

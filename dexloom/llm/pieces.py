@@ -35,8 +35,9 @@ def direct_matches(
     fewest = int(min_words * (1 - seed_words * (1 - min_identity))) - seed_words + 1
     nearby = Window.partitionBy("key", "source").orderBy("x")
     nearby = nearby.rangeBetween(-2 * min_words, 2 * min_words)
-    first = "struct(x, y, size AS weight)"
-    last = f"struct(x + size - 1 AS x, y + size - 1 AS y, {seed_words} AS weight)"
+    weight = f"size + {seed_words - 1} AS weight"
+    first = f"struct(x, y, {weight})"
+    last = f"struct(x + size - 1 AS x, y + size - 1 AS y, {weight})"
     return (
         pieces.where("NOT key.doc_id <=> source.doc_id")
         .withColumn("seeds", F.sum("size").over(nearby))

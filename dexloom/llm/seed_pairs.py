@@ -1,11 +1,12 @@
 """Matching documents on two nearby seeds at once, whatever was edited between them.
 
 A passage whose parts are older than the whole consists of several pieces (see `pieces`), whose
-sources hold too little of it. So every two nearby seeds are matched with the first document that
-has both. The pairs are not listed: those of two pieces are a rectangle in the plane of their two
-sources' words, and the first rectangle to cover a point belongs to that pair's first holder.
+sources hold too little of it. So documents are also matched on every two nearby seeds. The pairs
+are not listed: those of two pieces are a rectangle in the plane of their two sources' words. A
+rectangle stands for all later ones that it contains, and is matched with all that it overlaps.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,14 +25,12 @@ TILE_WORDS = 64
 
 # A rectangle's corner and size in its tile, and the words from its first piece to its second.
 _SHAPE = ("top", "left", "height", "width", "distance")
-_UNHELD = np.iinfo(np.int32).max
 
 
 def paired_matches(pieces: DataFrame, seed_words: int, reach: int, slack: int) -> DataFrame:
-    """Matches of all seeds up to `reach` words apart with the first holders of both.
+    """Matches of all seeds up to `reach` words apart with earlier holders of both.
 
-    One partner is the first to hold them at the same distance, give or take `slack` words. Another
-    is the first to hold them at the most similar distance.
+    The two seeds' distance may differ by `slack` words between the documents.
     """
     with temporary(_rectangles(pieces, reach, slack)) as rectangles:
         distinct = rectangles.groupBy("tile", "shape").agg(
@@ -52,7 +51,7 @@ def paired_matches(pieces: DataFrame, seed_words: int, reach: int, slack: int) -
             matches = lookup(rectangles, partners, "shape").selectExpr(
                 "key", "source", "x + offset AS x", "y", f"{seed_words} AS weight"
             )
-            return materialize(matches.where("NOT key.doc_id <=> source.doc_id"))
+            return materialize(matches.where("source < key AND NOT key.doc_id <=> source.doc_id"))
 
 
 def _rectangles(pieces: DataFrame, reach: int, slack: int) -> DataFrame:
@@ -104,17 +103,18 @@ def _partner_rows(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[lis
 
 
 def _partners(shapes: list[list[int]], slack: int) -> Iterator[tuple[int, int]]:
-    """Link each rectangle of a tile, in the order of their holders, to the first on its points."""
-    layers: dict[int, np.ndarray] = {}
-    for own, (top, left, height, width, distance) in enumerate(shapes):
-        area, shift = np.s_[top : top + height, left : left + width], distance + top - left
-        if shift not in layers:
-            layers[shift] = np.full((TILE_WORDS, TILE_WORDS), _UNHELD, np.int32)
-        near = sorted((abs(at - shift), at) for at in layers if abs(at - shift) <= slack)
-        earliest = closest = exact = layers[shift][area]
-        for _, at in near[1:]:
-            earliest = np.minimum(earliest, layers[at][area])
-            closest = np.where(closest == _UNHELD, layers[at][area], closest)
-        np.minimum(exact, own, out=exact)
-        others = np.unique([earliest, closest, exact]).tolist()
-        yield from ((own, other) for other in others if other != _UNHELD)
+    """Link a tile's rectangles, oldest first, to those they overlap that no older one contains."""
+    boxes = [
+        (distance + top - left, top, left, top + height, left + width)
+        for top, left, height, width, distance in shapes
+    ]
+    outermost = defaultdict(list)
+    for own, (shift, top, left, bottom, right) in enumerate(boxes):
+        kept = outermost[shift]
+        if not any(t <= top and s <= left and b >= bottom and e >= right for _, t, s, b, e in kept):
+            kept.append((own, top, left, bottom, right))
+    for own, (shift, top, left, bottom, right) in enumerate(boxes):
+        for near in range(shift - slack, shift + slack + 1):
+            for other, t, s, b, e in outermost.get(near, ()):
+                if t < bottom and top < b and s < right and left < e:
+                    yield own, other

@@ -109,7 +109,8 @@ def test_earlier_holders_of_fragments_hide_no_edited_passage(spark, tmp_path):
     # Word 30 is replaced, dropped or spread out. The edits are made up for the test.
     for holders, edit in product((1, 40), (["changed"], [], ["three", "new", "words"])):
         shared = prose(len(texts), 60)
-        for part in [shared[:45], shared[15:]] * holders:
+        parts = [shared[:45], shared[15:]] * holders
+        for part in parts + [changed(shared, range(20, 40))] * (holders > 1):
             own = [f"own-{len(texts)}-{at}" for at in range(60)]
             texts.append(own[:30] + part + own[30:])
         texts += [shared, shared[:30] + edit + shared[31:]]
