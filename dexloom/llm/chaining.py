@@ -7,18 +7,25 @@ DNA sequences" (2000). An *anchor* (x, y) says that the texts agree from word x
 
 import itertools
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain pays for each word that it passes over in either text.
 GAP_COST = 0.1
 # An alignment scores one per word, less this per edit: it breaks even at four words in five.
 EDIT_COST = 5
 # An extension gives up once it has fallen this far below its best score.
 MAX_DROP = 40
+# So many anchors are extended side by side, and so many words compared in one step at most.
+ANCHORS_AT_ONCE = 1024
+WORDS_AT_ONCE = 1 << 18
 
 # One end of an alignment: its score, its words in either text and its edits, from the anchor on.
-_End = tuple[int, int, int, int]
+_End = Sequence[int]
+# Where a text and its source start and end among all words, and the anchors there.
+Chain = tuple[int, int, int, int, Iterable[Sequence[int]]]
 
 
 class Alignment(NamedTuple):
@@ -94,29 +101,80 @@ def chains(anchors: Sequence[tuple[int, int, int]]) -> list[list[int]]:
 def aligned(
     words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], min_words: int = 0
 ) -> Iterator[Alignment]:
+    """Like `aligned_chains`, for a single chain between two texts."""
+    size, both = len(words), np.array([*words, *source])
+    chain = 0, size, size, len(both), [(x, size + y) for x, y in anchors]
+    for _, *fields in aligned_chains(both, [chain], min_words).T.tolist():
+        found = Alignment(*fields)
+        moved = {name: getattr(found, name) - size for name in ("source_start", "source_end", "y")}
+        yield found._replace(**moved)
+
+
+def aligned_chains(words: np.ndarray, chained: Iterable[Chain], min_words: int = 0) -> np.ndarray:
     """Extend each anchor of a chain both ways, unless the previous alignment holds its match.
 
     An alignment starts and ends with equal words. Where the best one is shorter than `min_words`,
-    the best one of that length takes its place, if it breaks even.
+    the best one of that length takes its place, if it breaks even. The result has one row for the
+    numbers of the chains, then one for each field of an `Alignment`.
     """
-
-    def agree(first: int, last: int, shift: int) -> bool:
-        if min(first, first + shift) < 0 or last >= min(len(words), len(source) - shift):
-            return False
-        ends_first = itertools.chain([last], range(first, last))
-        return all(words[x] == source[x + shift] for x in ends_first)
-
-    start = end = 0
-    for x, y in anchors:
-        # In repetitive text, an anchor inside an alignment can match on beyond one of its ends.
-        if x >= end or agree(x, end, y - x) or agree(start - 1, x, y - x):
-            before, open_start = _extension(words, source, x - 1, y - 1, -1)
-            after, open_end = _extension(words, source, x, y, 1)
-            left, right = _best_ends(before, after, min_words)
-            (_, back, source_back, edits_before), (_, on, source_on, edits) = left, right
-            start, end = x - back, x + on
-            stretches = start, end, y - source_back, y + source_on
-            yield Alignment(*stretches, edits_before + edits, open_start, open_end, x, y)
+    view = memoryview(words)
+
+    def agree(first: int, last: int, shift: int, borders: list[int]) -> bool:
+        low, high, source_low, source_high = borders
+        return (
+            low <= first and last < high and source_low <= first + shift
+            and last + shift < source_high and view[last] == view[last + shift]
+            and view[first:last] == view[first + shift : last + shift]
+        )
+
+    waiting = (
+        (number, borders, iter(anchors), borders[0], borders[0])
+        for number, (*borders, anchors) in enumerate(chained)
+    )
+    found, begun = [np.empty((1 + len(Alignment._fields), 0), np.int64)], []
+    while True:
+        turn, seats = [], []
+        for number, borders, anchors, start, end in itertools.chain(begun, waiting):
+            for x, y in anchors:
+                # In repetitive text, an anchor inside an alignment can match on beyond its ends.
+                if x >= end or agree(x, end, y - x, borders) or agree(start - 1, x, y - x, borders):
+                    turn.append((number, borders, anchors))
+                    seats.append((number, x, y, *borders))
+                    break
+            if len(turn) == ANCHORS_AT_ONCE:
+                break
+        if not turn:
+            return np.hstack(found)
+        numbers, *places = np.array(seats).T
+        found.append(np.vstack([numbers, *_both_ways(words, *places, min_words)]))
+        begun = [(*chain, *ends) for chain, ends in zip(turn, found[-1][1:3].T.tolist())]
+
+
+def _both_ways(words: np.ndarray, x, y, low, high, source_low, source_high, min_words: int) -> list:
+    """The fields of the `Alignment` that grows from each anchor, within its texts' borders."""
+    size = len(x)
+    ends, is_open = _extensions(
+        words,
+        np.hstack([[x - 1, y - 1], [x, y]]),
+        np.hstack([[x - low, y - source_low], [high - x, source_high - y]]),
+        np.repeat([-1, 1], size),
+    )
+    ends = ends[:, np.argsort(ends[0], kind="stable")]
+    side, ends = ends[0], ends[1:]
+    borders = np.searchsorted(side, np.arange(2 * size + 1))
+    tops = np.flatnonzero(ends[0] == np.maximum.reduceat(ends[0], borders[:-1])[side])
+    tops = tops[np.lexsort([*ends[::-1, tops], side[tops]])]
+    best = ends[:, tops[np.diff(side[tops], append=-1) != 0]]
+
+    breaks_even = ends[0] + np.roll(best[0], size)[side] >= 0
+    longest = np.maximum.reduceat(ends[1] * breaks_even, borders[:-1]).reshape(2, -1).sum(axis=0)
+    is_short = best[1, :size] + best[1, size:] < min_words
+    for left in np.flatnonzero(is_short & (longest >= min_words)):
+        sides = (ends.T[borders[at] : borders[at + 1]].tolist() for at in (left, size + left))
+        best[:, left], best[:, size + left] = _best_ends(*sides, min_words)
+    _, (back, on), (source_back, source_on), edits = best.reshape(4, 2, size)
+    stretches = x - back, x + on, y - source_back, y + source_on
+    return [*stretches, edits.sum(axis=0), is_open[:size], is_open[size:], x, y]
 
 
 def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_End, _End]:
@@ -131,33 +189,63 @@ def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_
     return max(long_enough, key=lambda ends: ends[0][0] + ends[1][0], default=best)
 
 
-def _extension(a: list[int], b: list[int], x: int, y: int, step: int) -> tuple[list[_End], bool]:
-    """Where an alignment from (x, y) can end one way, and whether it came to a text's border.
+def _extensions(
+    words: np.ndarray, origins: np.ndarray, room: np.ndarray, step: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where alignments that go one way can end, and whether each came to a text's border.
 
-    The front holds, for each diagonal, how many words of a are reached with that many edits.
+    `origins` and `room` have a row for either text. An end is its extension's number and an `_End`.
+    The front holds, for each diagonal, how many words of the first text that many edits reach.
     """
-    a_left, b_left = (len(a) - x, len(b) - y) if step > 0 else (x + 1, y + 1)
-    front, edits, best_score, ends = {0: 0}, 0, 0, [(0, 0, 0, 0)]
-    is_open = False
-    while front:
-        following: dict[int, int] = {}
-        for diagonal, entered in front.items():
-            done, most = entered, a_left if a_left < b_left - diagonal else b_left - diagonal
-            while done < most and a[x + step * done] == b[y + step * (done + diagonal)]:
-                done += 1
-            score = (done + diagonal if diagonal > 0 else done) - EDIT_COST * edits
-            if done > most or score < best_score - MAX_DROP:
-                continue
-            if done == most:
-                is_open = True
-            if done > entered:
-                best_score = max(best_score, score)
-                ends.append((score, done, done + diagonal, edits))
-            if following.get(diagonal - 1, -1) <= done:
-                following[diagonal - 1] = done + 1
-            if following.get(diagonal, -1) <= done:
-                following[diagonal] = done + 1
-            if following.get(diagonal + 1, -1) < done:
-                following[diagonal + 1] = done
-        front, edits = following, edits + 1
-    return ends, is_open
+    owner = np.arange(len(step))
+    diagonal, entered, best = np.zeros((3, len(step)), np.int64)
+    ends, is_open = [np.vstack([owner, *[best] * 4])], np.zeros(len(step), bool)
+    for edits in itertools.count():
+        most, way = np.minimum(room[0][owner], room[1][owner] - diagonal), step[owner]
+        x, y = origins[0][owner] + way * entered, origins[1][owner] + way * (entered + diagonal)
+        is_equal = words.take(x, mode="clip") == words.take(y, mode="clip")
+        moved = np.flatnonzero(is_equal & (entered < most))
+        done = entered
+        done[moved] += _equal_runs(words, x[moved], y[moved], way[moved], most[moved] - done[moved])
+        score = done + np.maximum(diagonal, 0) - EDIT_COST * edits
+        bar = best[owner]
+        if len(moved):
+            # A diagonal's score already counts against the following ones of its extension.
+            bar[moved] = np.maximum(bar[moved], score[moved])
+            bar = np.maximum.accumulate(owner << 32 | bar) & (1 << 32) - 1
+            np.maximum.at(best, owner[moved], score[moved])
+        is_alive = (done <= most) & (score >= bar - MAX_DROP)
+        is_open[owner[is_alive & (done == most)]] = True
+        if len(at := moved[is_alive[moved]]):
+            reached = done[at], done[at] + diagonal[at]
+            ends.append(np.array([owner[at], score[at], *reached, np.full(len(at), edits)]))
+        if not is_alive.any():
+            return np.hstack(ends), is_open
+        owner, diagonal, entered = _edited(owner[is_alive], diagonal[is_alive], done[is_alive])
+
+
+def _edited(owner: np.ndarray, diagonal: np.ndarray, done: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted front after one more edit: each diagonal goes on, and into both neighbours."""
+    added, cell = np.full(len(owner), 3), (owner << 32) + diagonal
+    np.minimum(cell[1:] - cell[:-1], 3, out=added[1:])
+    above = np.cumsum(added) - 1
+    entered = np.zeros(above[-1] + 1, np.int64)
+    entered[above] = done
+    for at in (above - 1, above - 2):
+        entered[at] = np.maximum(entered[at], done + 1)
+    diagonal = np.repeat(diagonal + 1 - above, added) + np.arange(len(entered))
+    return np.repeat(owner, added), diagonal, entered
+
+
+def _equal_runs(words: np.ndarray, x, y, step, most) -> np.ndarray:
+    """How many words in a row agree from each (x, y) on, where one does, up to `most`."""
+    runs, going, width = np.ones(len(x), np.int64), np.arange(len(x)), 4
+    while len(going):
+        offsets = step[going, None] * (runs[going, None] + np.arange(width))
+        own, other = (words.take(origin[going, None] + offsets, mode="clip") for origin in (x, y))
+        differs = own != other
+        has_ended = differs.any(axis=1)
+        runs[going] += np.where(has_ended, differs.argmax(axis=1), width)
+        going = going[~has_ended & (runs[going] < most[going])]
+        width = min(8 * width, WORDS_AT_ONCE // (len(going) + 1) + 1)
+    return np.minimum(runs, most)

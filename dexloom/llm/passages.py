@@ -15,40 +15,51 @@ Texts are never shuffled. Only the word hashes of documents with matches are, in
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dexloom.llm.batches import map_batches, map_slabs, ragged_index
-from dexloom.llm.chaining import aligned, chains
+from dexloom.llm.batches import map_batches, ragged_index, slabs
+from dexloom.llm.bundles import BUNDLE, bundled, map_bundles, run_starts, task_count
+from dexloom.llm.chaining import aligned_chains, chains
 from dexloom.llm.corpus import row_key, unwrapped, whole_text, wrapped
-from dexloom.llm.pieces import direct_matches, shared_pieces
+from dexloom.llm.pieces import (
+    PAIR,
+    direct_matches,
+    key_fields,
+    pair_keys,
+    section_tasks,
+    seed_bundles,
+    shared_pieces,
+)
 from dexloom.llm.seed_pairs import paired_matches
-from dexloom.llm.seeds import WORD_TYPE, kmer_hashes, pick_seeds, word_hashes
-from dexloom.llm.word_blocks import SPAN, with_words, word_blocks
-from dexloom.operators.frames import lookup, narrow_to
+from dexloom.llm.seeds import kmer_hashes, pick_seeds, word_hashes
+from dexloom.llm.word_blocks import SPAN, Spans, map_spans, span_words, word_blocks
+from dexloom.operators.frames import narrow_to
 from dexloom.operators.ordered import EARLIER_ROWS
-from dexloom.sources.scratch import Iterations, materialize, materialize_counted, temporary
+from dexloom.sources.scratch import (
+    Iterations,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    sparing_disk,
+    temporary,
+)
 
-CHAINS_PER_BATCH = 512
+# A task sorts about so many seeds or matches, and a seed is expected for so many bytes of text.
+TASK_RECORDS = 1 << 20
+WORD_BYTES = 5
 # A huge document is chained and aligned in sections of so many words, in different tasks.
 SECTION_WORDS = 1 << 15
 # An alignment that comes to the border of its words is repeated with so many times as many.
 GROWTH = 8
-# Stands for a null id among seeds, whose rows have only numbers so that they aggregate by hashing.
-NO_ID = -(1 << 63)
 
-_HOLDER = "doc_id bigint, version bigint, seed bigint, position int"
-_CONTEXTS = (
-    "min_by(context, doc_id) AS first_context",
-    "count(*) > 2 AND min(context) < max(context) AS is_contested",
-)
-_CHAINS = f"spans array<{SPAN}>, anchors array<array<int>>"
 _ALIGNMENTS = (
-    "array<struct<start: int, end: int, source_start: int, source_end: int, edits: int,"
-    " open_start: boolean, open_end: boolean, x: int, y: int>>"
+    f"spans array<{SPAN}>, has_more boolean, start int, end int, source_start int, source_end int,"
+    " edits int, open_start boolean, open_end boolean, x int, y int"
 )
 
 
@@ -72,24 +83,13 @@ def repeated_passages(
     Null, empty and short texts have no passages.
     """
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
-    pick = partial(_seed_rows, k=seed_words, passage=min_words)
-    with temporary(map_slabs(texts, pick, f"{_HOLDER}, start int, end int, context int")) as seeds:
-        shared = materialize(_with_first_holder(seeds, *_CONTEXTS))
-    pieces = materialize(shared_pieces(shared, SECTION_WORDS))
-    slack = math.ceil(min_words * (1 - min_identity) / max(min_identity, 0.5))
-    paired = paired_matches(pieces, seed_words, min_words, slack)
-    holders, count = materialize_counted(pieces.select("key").distinct())
-
-    with temporary(word_blocks(narrow_to(texts, holders, count))) as blocks:
-        stretches = with_words(_contested(shared), blocks).selectExpr("spans", "words[0] AS words")
-        expand = partial(_long_seed_rows, k=min_words)
-        with temporary(map_slabs(stretches, expand, _HOLDER, "words")) as long_seeds:
-            long_matches = _thinned(_with_first_holder(long_seeds), min_words)
-            direct = direct_matches(pieces, seed_words, min_words, min_identity)
-            matches = materialize(direct.unionByName(long_matches))
-        chained = materialize(_chained(matches.unionByName(paired), margin=2 * min_words))
-        alignments = _whole_alignments(chained, blocks, min_words, min_identity)
-        return materialize(_without_echoes(_passages(alignments), matches))
+    with sparing_disk(docs.sparkSession):
+        texts, keys, size = _with_short_keys(texts)
+        found = _found_passages(texts, size, min_words, min_identity, seed_words)
+        for name in ("key", "source"):
+            named = found.join(keys.selectExpr(f"short AS {name}", "key AS whole"), name)
+            found = named.withColumn(name, F.col("whole")).select(found.columns)
+        return materialize(found)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -102,66 +102,81 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return unwrapped(rows.withColumn("text", text), "text")
 
 
-def _seed_rows(batch: pa.RecordBatch, k: int, passage: int) -> list:
-    texts = map(word_hashes, batch["text"].to_pylist())
-    found = [pick_seeds(words, k, passage) for words in texts]
-    *numbers, context = np.concatenate(found).T
-    return [*_holder(batch["key"], list(map(len, found))), *numbers, context.astype(np.int32)]
+def _with_short_keys(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The texts under `short` keys, the table of these, and the bytes of all texts.
 
+    Their versions count the texts of an id from 0, and so take no room in a seed if ids are unique.
+    """
+    version = F.row_number().over(Window.partitionBy("key.doc_id").orderBy("key")) - 1
+    sizes = texts.groupBy("key").agg(F.sum(F.length("text")).alias("size"))
+    keys, measured = materialize_measured(
+        sizes.withColumn("short", F.struct("key.doc_id", version.cast("bigint").alias("version"))),
+        size=F.sum("size"),
+        later=F.count_if(F.col("short.version") > 0),
+    )
+    short = F.expr("struct(key.doc_id, 0L AS version)")
+    if measured["later"]:
+        texts = texts.join(materialize(keys.where("short.version > 0")), "key", "left")
+        short = F.coalesce("short", short)
+    return texts.select(short.alias("key"), "text"), keys, measured["size"] or 0
 
-def _long_seed_rows(batch: pa.RecordBatch, k: int) -> list:
-    stretches = (np.frombuffer(words, WORD_TYPE) for words in batch["words"].to_pylist())
-    found = [kmer_hashes(words, k) for words in stretches]
-    span, sizes = batch["spans"].flatten(), np.fromiter(map(len, found), np.int64)
-    owner, offset = ragged_index(sizes)
-    positions = span.field("start").to_numpy()[owner] + offset
-    return [*_holder(span.field("key"), sizes), np.concatenate(found), positions]
 
+def _found_passages(
+    texts: DataFrame, size: int, min_words: int, min_identity: float, seed_words: int
+) -> DataFrame:
+    tasks = task_count(texts.sparkSession, size // WORD_BYTES, TASK_RECORDS)
+    pick = partial(_seed_rows, tasks=tasks, k=seed_words, passage=min_words)
+    shared = materialize(shared_pieces(map_batches(texts, pick, BUNDLE), tasks, SECTION_WORDS))
+    pieces = shared.where("NOT is_contested").drop("is_contested")
+    slack = math.ceil(min_words * (1 - min_identity) / max(min_identity, 0.5))
+    paired = paired_matches(pieces, seed_words, min_words, slack)
+    holders, count = materialize_counted(pieces.select("key").distinct())
 
-def _holder(keys: pa.StructArray, repeats: list[int] | np.ndarray) -> list[np.ndarray]:
-    return [np.repeat(part.fill_null(NO_ID).to_numpy(), repeats) for part in keys.flatten()]
+    with temporary(word_blocks(narrow_to(texts, holders, count))) as blocks:
+        long_matches = _long_matches(shared.where("is_contested"), blocks, min_words)
+        direct = direct_matches(pieces, seed_words, min_words, min_identity)
+        matches = materialize(direct.unionByName(long_matches))
+        chained = materialize(_chained(matches.unionByName(paired), margin=2 * min_words))
+        alignments = _whole_alignments(chained, blocks, min_words, min_identity)
+    return _without_echoes(_passages(alignments), matches)
 
 
-def _as_key(doc_id: str, version: str) -> Column:
-    return F.struct(F.nullif(doc_id, F.lit(NO_ID)).alias("doc_id"), F.col(version).alias("version"))
+def _seed_rows(
+    batches: Iterator[pa.RecordBatch], tasks: int, k: int, passage: int
+) -> Iterator[list]:
+    for batch in (whole[slab] for whole in batches for slab in slabs(whole["text"])):
+        for seeds in pick_seeds(word_hashes(batch["text"].to_pylist()), k, passage):
+            yield from seed_bundles(batch["key"], tasks, *seeds)
 
 
-def _with_first_holder(seeds: DataFrame, *per_seed: str) -> DataFrame:
-    """Each occurrence, at word `x` of `key`, of a seed that is first at word `y` of `source`.
+def _long_seed_rows(batch: pa.RecordBatch, spans: Spans, tasks: int, k: int) -> Iterator[list]:
+    keys, starts, _ = batch["spans"].flatten().flatten()
+    owner, offset = ragged_index(spans.ends - spans.starts - k + 1)
+    seeds = kmer_hashes(spans.words, k)[spans.starts[owner] + offset]
+    positions = starts.to_numpy()[owner] + offset
+    return seed_bundles(keys, tasks, owner, seeds, positions, *[np.zeros_like(seeds)] * 3)
 
-    Seeds that only one id holds are left out. `per_seed` are further aggregates to add.
-    """
-    first_holder = (
-        "min(doc_id) AS first_doc_id",
-        "min_by(version, doc_id) AS first_version",
-        "min_by(position, doc_id) AS y",
-        "min(doc_id) < max(doc_id) AS is_shared",
-    )
-    firsts = seeds.groupBy("seed").agg(*map(F.expr, first_holder + per_seed)).where("is_shared")
-    return (
-        lookup(seeds, firsts, "seed")
-        .withColumn("key", _as_key("doc_id", "version"))
-        .withColumn("source", _as_key("first_doc_id", "first_version"))
-        .withColumnRenamed("position", "x")
-        .drop("seed", "doc_id", "version", "first_doc_id", "first_version", "is_shared")
-    )
 
+def _long_matches(contested: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
+    """Matches of every `length` words of the contested spans with their first holder.
 
-def _contested(shared: DataFrame) -> DataFrame:
-    """The spans that might repeat a document other than their leading seed's first holder."""
-    return (
-        shared.where("start < end AND is_contested")
-        .where("key = source OR context <> first_context")
-        .selectExpr("array(struct(key, start, end)) AS spans")
-        .distinct()
+    Of those that overlap, the outermost two are kept, which cover the words of all the others.
+    """
+    spans = contested.selectExpr("array(struct(key, x AS start, x + size AS end)) AS spans")
+    tasks = task_count(spans.sparkSession, span_words(spans) // 2, TASK_RECORDS)
+    expand = partial(_long_seed_rows, tasks=tasks, k=length)
+    seeds = map_spans(spans, blocks, expand, BUNDLE, task_words=2 * TASK_RECORDS)
+    reached = f"explode(sequence(x DIV {length}, (x + size - 1) DIV {length})) AS stretch"
+    first = f"int(greatest(x, stretch * {length}))"
+    last = f"int(least(x + size, (stretch + 1) * {length}) - 1)"
+    ends = (
+        F.expr(f"struct({end}({at}) AS x, {end}_by(y - x + {at}, x) AS y)")
+        for end, at in (("min", first), ("max", last))
     )
-
-
-def _thinned(matches: DataFrame, length: int) -> DataFrame:
-    """Of long matches that overlap, the outermost two, which cover the words of all the others."""
-    ends = (F.expr(f"struct({end}(x) AS x, {end}_by(y, x) AS y)") for end in ("min", "max"))
     return (
-        matches.groupBy("key", "source", F.expr(f"x DIV {length}"))
+        shared_pieces(seeds, tasks, SECTION_WORDS)
+        .selectExpr("*", reached)
+        .groupBy("key", "source", "stretch")
         .agg(F.array_distinct(F.array(*ends)).alias("ends"))
         .selectExpr("key", "source", "inline(ends)", f"{length} AS weight")
     )
@@ -169,66 +184,80 @@ def _thinned(matches: DataFrame, length: int) -> DataFrame:
 
 def _chained(matches: DataFrame, margin: int) -> DataFrame:
     """One row per chain: its `anchors`, and its `spans` in both documents with a margin to grow."""
-
-    def chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            spans, anchors = [], []
-            for key, source, listed in zip(*batch.columns):
-                found = list(zip(*(part.to_numpy().tolist() for part in listed.values.flatten())))
-                found = list({anchor[:2]: anchor for anchor in found}.values())
-                for chain in chains(found):
-                    anchors.append([found[index][:2] for index in chain])
-                    ends = zip((key.as_py(), source.as_py()), anchors[-1][0], anchors[-1][-1])
-                    spans.append([(doc, max(a - margin, 0), b + margin) for doc, a, b in ends])
-                if len(spans) >= CHAINS_PER_BATCH:
-                    yield [spans, anchors]
-                    spans, anchors = [], []
-            yield [spans, anchors]
-
+    tasks = task_count(matches.sparkSession, matches.count(), TASK_RECORDS)
     # A word is in a bounded number of seeds and pairs, so a section's length bounds its matches.
-    pairs = (
-        matches.where("NOT key.doc_id <=> source.doc_id")
-        .groupBy("key", "source", F.expr(f"x DIV {SECTION_WORDS}"))
-        .agg(F.sort_array(F.collect_set(F.struct("x", "y", "weight"))).alias("anchors"))
+    deal = partial(_match_rows, tasks=tasks, section_words=SECTION_WORDS)
+    bundles = map_batches(matches.where("NOT key.doc_id <=> source.doc_id"), deal, BUNDLE)
+    chain = partial(_chain_rows, section_words=SECTION_WORDS)
+    spans = (
+        f"struct({name} AS key, greatest(anchors[0][{side}] - {margin}, 0) AS start,"
+        f" element_at(anchors, -1)[{side}] + {margin} AS end)"
+        for side, name in enumerate(("key", "source"))
+    )
+    return (
+        map_bundles(bundles, tasks, chain, f"{PAIR}, anchors array<array<int>>")
+        .select(*pair_keys(), "anchors")
+        .selectExpr(f"array({', '.join(spans)}) AS spans", "anchors")
     )
-    return map_batches(pairs.select("key", "source", "anchors"), chain_pairs, _CHAINS)
-
-
-def _align(batch: pa.RecordBatch, min_words: int) -> list:
-    found = []
-    for row in batch.to_pylist():
-        texts = [np.frombuffer(row[name], WORD_TYPE).tolist() for name in ("own", "source")]
-        own, source = (span["start"] for span in row["spans"])
-        anchors = [(x - own, y - source) for x, y in row["anchors"]]
-        found.append(list(aligned(*texts, anchors, min_words)))
-    return [batch["spans"], batch["has_more"], found]
 
 
-def _alignments(chained: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+def _match_rows(
+    batches: Iterator[pa.RecordBatch], tasks: int, section_words: int
+) -> Iterator[list]:
+    for batch in batches:
+        key, source = key_fields(batch["key"]), key_fields(batch["source"])
+        anchor = [batch[name].to_numpy().astype(np.int64) for name in ("x", "y", "weight")]
+        task = section_tasks(*key, anchor[0] // section_words, tasks)
+        yield from bundled(task, [*key, *source, *anchor])
+
+
+def _chain_rows(matches: np.ndarray, section_words: int) -> Iterator[list]:
+    matches = matches.take(np.lexsort(matches[::-1]), axis=1)
+    heaviest = matches[:, np.roll(run_starts(*matches[:-1]), -1)]
+    pair, anchors = heaviest[:4], heaviest[4:].T
+    starts = np.flatnonzero(run_starts(*pair, anchors[:, 0] // section_words))
+    order, borders = [], [0]
+    for start, end in pairwise([*starts.tolist(), len(anchors)]):
+        for chain in chains(anchors[start:end].tolist()):
+            order += [start + index for index in chain]
+            borders.append(len(order))
+    places = pa.FixedSizeListArray.from_arrays(anchors[order, :2].ravel(), 2)
+    yield [*pair[:, np.take(order, borders[:-1])], pa.ListArray.from_arrays(borders, places)]
+
+
+def _align(batch: pa.RecordBatch, spans: Spans, min_words: int) -> Iterator[list]:
+    asked = (part.to_numpy() for part in batch["spans"].flatten().flatten()[1:])
+    first, last, low, high = (part.reshape(-1, 2) for part in (*asked, spans.starts, spans.ends))
+    shift, has_more = low - first, (high - low == last - first).any(axis=1)
+    sizes = batch["anchors"].value_lengths().to_numpy()
+    anchors = batch["anchors"].flatten().flatten().to_numpy().reshape(-1, 2)
+    anchors = anchors + np.repeat(shift, sizes, axis=0)
+    listed = (anchors[a:b].tolist() for a, b in pairwise([0, *np.cumsum(sizes).tolist()]))
+    borders = (border[:, side].tolist() for side in (0, 1) for border in (low, high))
+    chain, *found = aligned_chains(spans.words, zip(*borders, listed), min_words)
+    start, end, source_start, source_end, edits, open_start, open_end, x, y = found
+    own, other = shift[chain].T
+    stretches = start - own, end - own, source_start - other, source_end - other
+    sides, anchor = (open_start > 0, open_end > 0), (x - own, y - other)
+    yield [batch["spans"].take(chain), has_more[chain], *stretches, edits, *sides, *anchor]
+
+
+def _alignments(
+    chained: DataFrame, blocks: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
     """Align the chains, and keep what `is_good` or is open towards words that were not fetched."""
-    is_full = f"(span, own) -> length(own) = (span.end - span.start) * {WORD_TYPE.itemsize}L"
-    chained = chained.selectExpr(
-        *("spans", "anchors", "words[0] AS own", "words[1] AS source"),
-        f"array_max(zip_with(spans, words, {is_full})) AS has_more",
-    )
-    schema = f"spans array<{SPAN}>, has_more boolean, found {_ALIGNMENTS}"
     is_good = (F.col("end") - F.col("start") >= min_words) & (F.col("identity") >= min_identity)
     return (
-        map_slabs(chained, partial(_align, min_words=min_words), schema, "own")
-        .selectExpr("spans[0] AS own", "spans[1] AS other", "has_more", "inline(found)")
+        map_spans(chained, blocks, partial(_align, min_words=min_words), _ALIGNMENTS)
         .selectExpr(
-            "own.key",
-            "own.start + start AS start",
-            "own.start + end AS end",
-            "other.key AS source",
-            "other.start + source_start AS source_start",
-            "other.start + source_end AS source_end",
+            *("spans[0].key AS key", "start", "end"),
+            *("spans[1].key AS source", "source_start", "source_end"),
             "edits",
             "1 - edits / greatest(end - start, source_end - source_start, 1) AS identity",
-            "open_start AND greatest(own.start, other.start) > 0 AS open_start",
+            "open_start AND array_max(spans.start) > 0 AS open_start",
             "open_end AND has_more AS open_end",
-            "array(own, other) AS spans",
-            "array(own.start + x, other.start + y) AS anchor",
+            "spans",
+            "array(x, y) AS anchor",
         )
         .withColumn("is_good", is_good)
         .where("is_good OR open_start OR open_end")
@@ -241,14 +270,14 @@ def _whole_alignments(
     """Align the chains, and again with more words until no alignment is left open."""
     align = partial(_alignments, min_words=min_words, min_identity=min_identity)
     steps, is_open = Iterations(), F.col("open_start") | F.col("open_end")
-    found = align(with_words(chained, blocks))
+    found = align(chained, blocks)
     while True:
         found, measured = steps.advance(_closed_where_taken_over(found), open=F.count_if(is_open))
         if not measured["open"]:
             return found
         wider = _widened(found.where(is_open))
         keys = found.where(is_open).select(F.explode("spans.key").alias("key"))
-        longer = align(with_words(wider, narrow_to(blocks, keys, 2 * measured["open"])))
+        longer = align(wider, narrow_to(blocks, keys, 2 * measured["open"]))
         closed = dict.fromkeys(("open_start", "open_end"), F.lit(False))
         found = found.where("is_good").withColumns(closed).unionByName(longer)
 

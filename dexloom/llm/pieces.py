@@ -2,26 +2,72 @@
 
 A *piece* is `size` seeds in a row from word `x` of the document `key`, all of which have their
 first occurrence in a row from word `y` of the document `source`. That may be `key` itself.
+
+Seeds are shuffled by their hash, to find the first occurrence of each. Only the shared ones are
+shuffled once more, by their document, to be joined into pieces. Both times they go in `bundles`.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dexloom.llm.batches import map_batches
-from dexloom.llm.corpus import ROW_KEY
+from dexloom.llm.bundles import BUNDLE, bundled, map_bundles, run_starts
 
+# Stands for a null id in bundles, which hold only numbers.
+NO_ID = -(1 << 63)
+# So many bits of a seed's hash go along with it, and the others choose its task.
+SEED_BITS = 48
+
+PAIR = "doc_id bigint, version bigint, source_id bigint, source_version bigint"
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def key_fields(keys: pa.StructArray) -> list[np.ndarray]:
+    """The ids and versions of keys as plain numbers."""
+    return [part.fill_null(NO_ID).to_numpy() for part in keys.flatten()]
+
+
+def pair_keys() -> list[Column]:
+    """The `key` and the `source` whose `key_fields` are the columns of a `PAIR`."""
+    sides = (("key", "doc_id", "version"), ("source", "source_id", "source_version"))
+    return [
+        F.expr(f"struct(nullif({doc_id}, {NO_ID}L) AS doc_id, {version} AS version) AS {name}")
+        for name, doc_id, version in sides
+    ]
+
+
+def section_tasks(doc_id: np.ndarray, version: np.ndarray, section: np.ndarray, tasks: int):
+    """The task that each section of a document goes to."""
+    mixed = np.zeros(len(doc_id), np.uint64)
+    for field in (doc_id, version, section):
+        mixed = (mixed + field.astype(np.uint64)) * _SCATTER
+    return (mixed >> 32).view(np.int64) % tasks
 
-def shared_pieces(shared: DataFrame, section_words: int) -> DataFrame:
-    """Join the occurrences of seeds (key, x, source, y) into pieces, a section at a time."""
-    sections = shared.groupBy("key.doc_id", "key.version", F.expr(f"x DIV {section_words}")).agg(
-        F.collect_list(F.struct("x", "y", "source")).alias("seeds")
-    )
-    schema = f"key {ROW_KEY}, source {ROW_KEY}, x int, y int, size int"
-    return map_batches(sections.selectExpr("struct(doc_id, version) key", "seeds"), _joined, schema)
+
+def seed_bundles(
+    keys: pa.StructArray, tasks: int, owner: np.ndarray, seed: np.ndarray, *place: np.ndarray
+) -> Iterator[list]:
+    """Bundle seeds of the documents with these keys, given in the columns of `pick_seeds`."""
+    task = (seed.view(np.uint64) * _SCATTER >> 32).view(np.int64) % tasks
+    holder = (field[owner] for field in key_fields(keys))
+    return bundled(task, [seed & (1 << SEED_BITS) - 1, *holder, *place])
+
+
+def shared_pieces(seeds: DataFrame, tasks: int, section_words: int) -> DataFrame:
+    """The pieces of `seed_bundles`, cut at sections. Seeds that only one id holds are left out.
+
+    A row that `is_contested` is no piece, but `size` words from `x` that a seed leads, and that
+    might repeat a document other than the seed's first holder.
+    """
+    match = partial(_with_first_holders, tasks=tasks, section_words=section_words)
+    join = partial(_joined, section_words=section_words)
+    schema = f"{PAIR}, x int, y int, size int, is_contested boolean"
+    pieces = map_bundles(map_bundles(seeds, tasks, match, BUNDLE), tasks, join, schema)
+    return pieces.select(*pair_keys(), "x", "y", "size", "is_contested")
 
 
 def direct_matches(
@@ -46,15 +92,39 @@ def direct_matches(
     )
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        x, y, source = batch["seeds"].flatten().flatten()
-        owner = batch["seeds"].value_parent_indices().to_numpy()
-        order = np.argsort(owner.astype(np.int64) << 32 | x.to_numpy())
-        x, y = x.to_numpy()[order], y.to_numpy()[order]
-        goes_on = (np.diff(owner) == 0) & (np.diff(x) == 1) & (np.diff(y) == 1)
-        for part in source.flatten():
-            goes_on &= np.diff(part.fill_null(0).to_numpy()[order]) == 0
-        starts = np.flatnonzero(np.append(True, ~goes_on))
-        documents = batch["key"].take(owner[starts]), source.take(order[starts])
-        yield [*documents, x[starts], y[starts], np.diff(starts, append=len(x))]
+def _with_first_holders(seeds: np.ndarray, tasks: int, section_words: int) -> Iterator[list]:
+    order = np.argsort(seeds[0])
+    is_start = run_starts(seeds[0][order])
+    is_repeated = ~(is_start & np.roll(is_start, -1))
+    doc_id, version, x, start, end, context = seeds[1:].take(order[is_repeated], axis=1)
+    starts = np.flatnonzero(is_start[is_repeated])
+    sizes = np.diff(starts, append=len(x))
+
+    def per_seed(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(extreme.reduceat(values, starts), sizes)
+
+    is_first = doc_id == per_seed(np.minimum, doc_id)
+    is_shared = ~per_seed(np.logical_and, is_first)
+    is_first &= version == per_seed(np.minimum, np.where(is_first, version, ~NO_ID))
+    is_first &= x == per_seed(np.maximum, np.where(is_first, x, 0))
+    first = per_seed(np.maximum, np.where(is_first, np.arange(len(x)), 0))
+    differs = context != context[first]
+    is_contested = (start < end) & np.repeat(sizes > 2, sizes) & per_seed(np.logical_or, differs)
+    is_contested &= differs | (doc_id == doc_id[first]) & (version == version[first])
+    for own in map(np.flatnonzero, (is_shared & is_contested, is_shared & ~is_contested)):
+        holder, source = ([field[at] for field in (doc_id, version, x)] for at in (own, first[own]))
+        task = section_tasks(*holder[:2], holder[2] // section_words, tasks)
+        span = (border[own] * is_contested[own] for border in (start, end))
+        yield from bundled(task, [*holder, *source, *span])
+
+
+def _joined(shared: np.ndarray, section_words: int) -> Iterator[list]:
+    order = np.lexsort(shared[2::-1])
+    order = order[run_starts(*shared[:3].take(order, axis=1))]
+    doc_id, version, x, source_id, source_version, y, start, end = shared.take(order, axis=1)
+    pair = doc_id, version, source_id, source_version
+    at = np.flatnonzero(run_starts(*pair, x - np.arange(len(x)), y - x, x // section_words))
+    sizes = np.diff(at, append=len(x))
+    yield [*(field[at] for field in (*pair, x, y)), sizes, np.zeros(len(at), bool)]
+    at = np.flatnonzero(start < end)
+    yield [*(field[at] for field in (*pair, x + start, y, end - start)), np.ones(len(at), bool)]

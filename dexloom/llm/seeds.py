@@ -4,22 +4,35 @@ Every k-mer is a seed, as an edited passage may keep only a few. The smallest of
 (Schleimer et al., "Winnowing", 2003), so equal stretches have equal leaders wherever they stand.
 """
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
-from dexloom.llm.batches import word_lists
+from dexloom.llm.batches import ragged_index
+from dexloom.llm.bundles import run_starts
 
 WORD_TYPE = np.dtype("<u4")
 POSITION_BITS = (1 << 32) - 1
 REPEAT_SPACING = 16
 
+# XXH32's constants, and the length from which it reads its input in stripes.
+_PRIMES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], WORD_TYPE)
+_STRIPE_BYTES = 16
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One 32-bit number for each word of a text."""
-    parts = (np.fromiter(map(xxh32_intdigest, words), WORD_TYPE) for words in word_lists(text))
-    return np.concatenate([np.empty(0, WORD_TYPE), *parts])
+
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, the XXH32 of its words between ASCII white space, with A to Z lowered."""
+    content = b" ".join([b"", *texts, b"   "]).lower()
+    letters = np.frombuffer(content, np.uint8)
+    is_word = (letters != 32) & (letters - 9 > 4)
+    starts, ends = (np.flatnonzero(is_word[1:] != is_word[:-1]) + 1).reshape(-1, 2).T
+    hashes = _short_hashes(letters, starts, ends)
+    long = np.flatnonzero(ends - starts >= _STRIPE_BYTES)
+    words = map(content.__getitem__, map(slice, starts[long].tolist(), ends[long].tolist()))
+    hashes[long] = np.fromiter(map(xxh32_intdigest, words), WORD_TYPE)
+    return np.split(hashes, starts.searchsorted(np.cumsum([len(text) + 1 for text in texts])))[:-1]
 
 
 def kmer_hashes(words: np.ndarray, k: int) -> np.ndarray:
@@ -27,30 +40,58 @@ def kmer_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return np.correlate(words.astype(np.uint64), _multipliers(k)).view(np.int64)
 
 
-def pick_seeds(words: np.ndarray, k: int, passage: int) -> np.ndarray:
-    """A text's seeds as rows of hash, position, start, end and context.
+def pick_seeds(texts: list[np.ndarray], k: int, passage: int) -> Iterator[list[np.ndarray]]:
+    """The seeds of texts as columns of text number, hash, position, start, end and context.
 
     Each stretch of `passage` words is also *led* by one of them, its smallest. Words `start` to
-    `end` are all the stretches that a seed leads, and `context` is their hash. All three are 0 for
-    a seed that leads none. A text that is shorter than a passage has no seeds.
+    `end`, counted from a seed, are all the stretches that it leads, and `context` is their hash.
+    All three are 0 for the seeds that lead none, which come apart from the leaders. A text that is
+    shorter than a passage has no seeds.
     """
-    if len(words) < passage:
-        return np.empty((0, 5), np.int64)
+    texts = [words if len(words) >= passage else words[:0] for words in texts]
+    words, sizes = np.concatenate(texts), np.fromiter(map(len, texts), np.int64)
+    if not len(words):
+        return
     hashes = kmer_hashes(words, k)
-    leaders = _window_minima(hashes, passage - k + 1)
-    positions = np.arange(len(hashes))
-    starts = np.flatnonzero(np.append(True, leaders[1:] != leaders[:-1]))
-    ends = np.append(starts[1:], len(leaders)) + passage - 1
+    owner, positions = (column[: len(hashes)] for column in ragged_index(sizes))
+    left = sizes[owner] - positions
+    windows = np.flatnonzero(left >= passage)
+    leaders = _window_minima(hashes, passage - k + 1)[windows]
+    is_first = run_starts(leaders)
+    leaders, starts = leaders[is_first], windows[is_first]
+    ends = windows[np.roll(is_first, -1)] + passage
     stretches = map(memoryview(words).__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    contexts = np.fromiter(map(xxh32_intdigest, stretches), np.int64)
+    contexts = np.zeros(len(hashes), np.int64)
+    contexts[leaders] = np.fromiter(map(xxh32_intdigest, stretches), np.int64)
 
-    seeds = np.zeros((len(positions), 5), np.int64)
-    seeds[:, 0], seeds[:, 1] = hashes, positions
-    seeds[leaders[starts], 2:] = np.column_stack([starts, ends, contexts])
     # Inside a run of one repeated word, every position has the same seed. A few stand for them all.
-    is_repeat = (seeds[1:, [0, 1, 4]] - seeds[:-1, [0, 1, 4]] == (0, 1, 0)).all(axis=1)
-    is_inner = np.append(False, is_repeat) & np.append(is_repeat, False)
-    return seeds[~is_inner | (positions % REPEAT_SPACING == 0)]
+    is_kept, is_new = left >= k, run_starts(hashes, contexts, left >= k)
+    inner = np.flatnonzero(~(is_new | np.roll(is_new, -1)))
+    is_kept[inner[positions[inner] % REPEAT_SPACING > 0]] = False
+    seeds = owner, hashes, positions
+    led = [*(column[leaders] for column in seeds), starts - leaders, ends - leaders]
+    yield [column[is_kept[leaders]] for column in (*led, contexts[leaders])]
+    is_kept[leaders] = False
+    yield [*(column[is_kept] for column in seeds), *[contexts[is_kept]] * 3]
+
+
+def _short_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The XXH32 of all words shorter than a stripe at once, as a call for each would be slow."""
+    first, second, third, fourth, fifth = _PRIMES
+    sizes = (ends - starts).astype(WORD_TYPE)
+    hashes, rest = sizes + fifth, sizes & 3
+    fours = np.ndarray(len(letters) - 3, WORD_TYPE, letters, 0, 1)
+    for done in range(0, _STRIPE_BYTES - 4, 4):
+        own = np.flatnonzero(sizes >= done + 4)
+        mixed = hashes[own] + fours[starts[own] + done] * third
+        hashes[own] = (mixed << 17 | mixed >> 15) * fourth
+    for left in (3, 2, 1):
+        own = np.flatnonzero(rest >= left)
+        mixed = hashes[own] + letters[ends[own] - left] * fifth
+        hashes[own] = (mixed << 11 | mixed >> 21) * first
+    hashes = (hashes ^ hashes >> 15) * second
+    hashes = (hashes ^ hashes >> 13) * third
+    return hashes ^ hashes >> 16
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -1,17 +1,34 @@
 """Documents as blocks of word hashes, from which a join fetches any span without the whole text."""
 
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dexloom.llm.batches import map_slabs, ragged_index
+from dexloom.llm.batches import flat_bytes, map_batches, map_slabs, ragged_index
+from dexloom.llm.bundles import task_count
 from dexloom.llm.corpus import ROW_KEY
+from dexloom.llm.pieces import key_fields
 from dexloom.llm.seeds import WORD_TYPE, word_hashes
 
 BLOCK_WORDS = 256
 # Words `start` to `end` of a document. The end is excluded, and may lie beyond the document's.
 SPAN = f"struct<key: {ROW_KEY}, start: int, end: int>"
+# A task gets spans of about so many words in all.
+TASK_WORDS = 1 << 23
+# Requests that start within so many words of a document go to one task, and share their words.
+NEARBY_WORDS = 4096
+
+
+class Spans(NamedTuple):
+    """Fetched words, and where each span of each request starts and ends among them."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def word_blocks(texts: DataFrame) -> DataFrame:
@@ -19,40 +36,71 @@ def word_blocks(texts: DataFrame) -> DataFrame:
     return map_slabs(texts, _cut, f"key {ROW_KEY}, block bigint, words binary")
 
 
-def with_words(requests: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add to rows with distinct lists of `spans` the list of their `words`.
+def span_words(requests: DataFrame) -> int:
+    """How many words the `spans` of all rows ask for."""
+    return requests.selectExpr("inline(spans)").selectExpr("sum(end - start)").first()[0] or 0
 
-    A much-copied block is a hot key of a plain join, which adaptive execution splits.
+
+def map_spans(
+    requests: DataFrame,
+    blocks: DataFrame,
+    function: Callable[[pa.RecordBatch, Spans], Iterable[list]],
+    schema: str,
+    task_words: int = TASK_WORDS,
+) -> DataFrame:
+    """Like `map_batches`, with one call for a task's requests and the words of their `spans`.
+
+    A task gets a block's words once, however many of its requests ask for them.
     """
-    first, last = (F.expr(f"({word}) DIV {BLOCK_WORDS}") for word in ("span.start", "span.end - 1"))
-    # Only one of a request's blocks carries its other columns through the shuffles.
-    is_carrier = (F.col("turn") == 0) & (F.col("block") == first)
+    tasks = task_count(requests.sparkSession, span_words(requests), task_words)
+    home = f"xxhash64(spans[0].key, spans[0].start DIV {NEARBY_WORDS})"
+    requests = requests.selectExpr("*", f"int(pmod({home}, {tasks})) AS task")
+    reached = f"explode(sequence(start DIV {BLOCK_WORDS}, (end - 1) DIV {BLOCK_WORDS})) AS block"
     wanted = (
-        requests.selectExpr("spans", "struct(*) AS request", "posexplode(spans) AS (turn, span)")
-        .select("*", "span.key", F.explode(F.sequence(first, last)).alias("block"))
-        .withColumn("request", F.when(is_carrier, F.col("request")))
-    )
-    block_start, width = F.col("block") * BLOCK_WORDS, WORD_TYPE.itemsize
-    skipped = F.greatest(F.col("span.start") - block_start, F.lit(0))
-    taken = F.col("span.end") - block_start - skipped
-    words = F.substr("words", skipped * width + 1, taken * width).alias("words")
-    parts = F.sort_array(F.collect_set(F.struct("turn", "block", words)))
-
-    def words_of(_span: Column, turn: Column) -> Column:
-        own = F.filter("parts", lambda part: part["turn"] == turn)["words"]
-        # Spark joins only lists of strings in one pass. The casts leave the bytes as they are.
-        return F.concat_ws("", own.cast("array<string>")).cast("binary")
-
-    return (
-        wanted.join(blocks, ["key", "block"])
-        .groupBy("spans")
-        .agg(F.any_value("request", True).alias("request"), parts.alias("parts"))
-        .select("request.*", F.transform("spans", words_of).alias("words"))
+        requests.selectExpr("task", "inline(spans)")
+        .selectExpr("task", "key.*", "start", "end", reached)
+        .groupBy("task", "doc_id", "version", "block")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .withColumn("key", F.struct("doc_id", "version"))
+        .withColumn("start", F.expr(f"greatest(start, block * {BLOCK_WORDS})"))
     )
+    width = WORD_TYPE.itemsize
+    words = f"substr(words, start % {BLOCK_WORDS} * {width} + 1, (end - start) * {width}) AS words"
+    fetched = blocks.join(wanted, ["key", "block"]).selectExpr("task", "key", "start", words)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterable[list]:
+        if not (batches := list(batches)):
+            return ()
+        own = pa.concat_batches([batch.filter(batch["spans"].is_valid()) for batch in batches])
+        parts = pa.concat_batches([batch.filter(batch["spans"].is_null()) for batch in batches])
+        return function(own, _located(own["spans"].flatten(), parts))
+
+    rows = requests.unionByName(fetched, allowMissingColumns=True)
+    return map_batches(rows.repartitionById(tasks, "task"), per_task, schema)
+
+
+def _located(spans: pa.StructArray, parts: pa.RecordBatch) -> Spans:
+    """Lay the parts of blocks end to end in order, so that those of a span come together."""
+    numbers: dict[tuple, int] = {}
+
+    def places(keys: pa.StructArray, words: pa.Array) -> np.ndarray:
+        documents = zip(*(field.tolist() for field in key_fields(keys)))
+        number = np.array([numbers.setdefault(key, len(numbers)) for key in documents], np.int64)
+        return number << 32 | words.to_numpy()
+
+    # A repeated row gives each of its blocks again.
+    origins, order = np.unique(places(parts["key"], parts["start"]), return_index=True)
+    content, borders = flat_bytes(parts["words"].take(order))
+    borders = borders // WORD_TYPE.itemsize
+    keys, *ends = spans.flatten()
+    wanted = np.array([places(keys, words) for words in ends])
+    part = np.searchsorted(origins, wanted, "right") - 1
+    located = np.minimum(borders[part] + wanted - origins[part], borders[part + 1])
+    return Spans(content.view(WORD_TYPE), *located)
 
 
 def _cut(batch: pa.RecordBatch) -> list:
-    texts = [word_hashes(text) for text in batch["text"].to_pylist()]
+    texts = word_hashes(batch["text"].to_pylist())
     owner, number = ragged_index(np.array([-(-len(words) // BLOCK_WORDS) for words in texts]))
     starts = zip(owner, number * BLOCK_WORDS)
     blocks = [texts[text][start : start + BLOCK_WORDS].tobytes() for text, start in starts]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dexloom import build_session
+from dexloom.sources import scratch
 from tests import samples
 
 
@@ -43,6 +44,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_rows(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows of each intermediate table that the test has written so far."""
+    sizes, write = [], scratch._written
+
+    def counting(rows, path):
+        table = write(rows, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_written", counting)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

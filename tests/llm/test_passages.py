@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh32_intdigest
 
-from dexloom.llm import chaining, passages, queries
+from dexloom.llm import chaining, passages, queries, seeds
 from tests.compare import records
 from tests.llm import corpora
 from tests.llm.corpora import prose
@@ -180,6 +181,25 @@ def test_cutting_a_passage_keeps_the_rest_as_it_was(spark):
     assert {row["text"] for row in records(left)} == {shared, " Before\tit After  it "}
 
 
+def test_no_table_has_a_row_for_each_word(spark, monkeypatch, scratch_rows):
+    monkeypatch.setattr(passages, "TASK_RECORDS", 4000)
+    a, b, c = (" ".join(f"{name}{n}" for n in range(2000)) for name in "abc")
+    rows = [(None, a), (-(1 << 62), b), (-(1 << 62), c), (7, f"{c} {b}"), (1 << 62, f"x {a}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(found.select("key.doc_id", "start", "end", "source.doc_id").collect()) == [
+        (7, 0, 2000, -(1 << 62)), (7, 2000, 4000, -(1 << 62)), (1 << 62, 1, 2001, None)
+    ]
+    assert max(scratch_rows) < 500
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.binary(max_size=60) | st.text("aZé \t\x0b\x1c", max_size=60).map(str.encode)))
+def test_words_hashed_together_equal_those_hashed_one_by_one(texts):
+    texts = [*texts, b" ".join(b"Abcdefghijklmnopqrst"[:size] for size in range(20))]
+    expected = [list(map(xxh32_intdigest, text.lower().split())) for text in texts]
+    assert [words.tolist() for words in seeds.word_hashes(texts)] == expected
+
+
 def test_no_documents_have_no_passages(spark, empty_corpus):
     assert not records(queries.shared_passages(spark, empty_corpus))
 
