@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from dexloom.config import MARKET, Market
 from dexloom.functions.amounts import as_double, or_zero, ratio, whole_tokens
 from dexloom.operators import graphs, pools, prices
-from dexloom.operators.frames import first_per_key, lookup, union_all
-from dexloom.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
-from dexloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from dexloom.operators.frames import first_per_key, lookup
+from dexloom.operators.ordered import ROWS_SO_FAR
+from dexloom.operators.routes import disjoint_routes
+from dexloom.sources.scratch import materialize
 from dexloom.sources.tables import Tables
 
 USUAL_FEE = 0.003
-HUB_SHARDS = 256
-# A route is dropped if it is beaten by one that is beaten in turn, so many times over.
-DOMINANCE_LAYERS = 3
 
 
 def triangular_arbitrage(spark: SparkSession, data_dir: str, min_gain: float = 1.01) -> DataFrame:
@@ -129,16 +127,14 @@ def plan_sales(orders: DataFrame, links: DataFrame, market: Market) -> DataFrame
     `rate * x / (1 + drag * x)` for x, just as a single one does. Over routes that share no pool,
     the best split gives all of them the same marginal rate, which has a closed form.
 
-    Every pool of a token is tried as the first step, then the other token's `_onward_routes`.
+    Every pool of a token is tried as the first step, then the other token's unbeaten routes.
     The split over the chosen routes is optimal; routes that overlap might pay more still.
 
     Returns one row per token and route in use, with what goes in (smallest units) and comes out
     (whole native tokens), beside the order's total and what its best single route would pay.
     """
     outward = links.where(F.col("token") != market.native_token)
-    links = materialize(outward.join(orders, "token", "left"))
-    candidates = _extended(links.where("amount > 0"), _onward_routes(links, market))
-    routes = _disjoint(_worthwhile(materialize(candidates.drop("visited"))))
+    routes = disjoint_routes(outward.join(orders, "token", "left"), market.native_token)
     per_token = Window.partitionBy("token")
     better = per_token.orderBy(F.desc("rate"), "pools").rowsBetween(*ROWS_SO_FAR)
     # The square root of the common marginal rate, if this route and all better ones were in use.
@@ -172,89 +168,3 @@ def plan_sales(orders: DataFrame, links: DataFrame, market: Market) -> DataFrame
 
 def _payout(amount: Column) -> Column:
     return F.col("rate") * amount / (1 + F.col("drag") * amount)
-
-
-def _best_first() -> list[Column]:
-    return [-_payout(F.col("amount")), F.col("pools")]
-
-
-def _extended(links: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each link followed by the routes of its other token that do not come back to the start."""
-    onward = routes.selectExpr("token AS other", "pools", "visited", "rate", "drag")
-    return (
-        links.join(onward, "other")
-        .where("NOT array_contains(visited, token)")
-        .selectExpr(
-            "token",
-            "amount",
-            "array_prepend(pools, pool) AS pools",
-            "array_prepend(visited, token) AS visited",
-            "(1 - fee) / reserve * other_reserve * rate AS rate",
-            "(1 - fee) / reserve * (1 + other_reserve * drag) AS drag",
-        )
-    )
-
-
-def _onward_routes(links: DataFrame, market: Market) -> DataFrame:
-    """Each token's `_unbeaten` routes, of any length, that pass no token twice.
-
-    Routes grow backwards from the native token, one pool per iteration, until no token gains one.
-    Unless some cycle of pools pays a profit, the best route for every amount is among them. With
-    such cycles that is as hard to find as a longest path, and a rare one may be missed.
-    """
-    native = links.sparkSession.range(1).select(
-        F.lit(market.native_token).alias("token"),
-        F.expr("cast(array() AS array<string>) AS pools"),
-        F.expr("cast(array() AS array<string>) AS visited"),
-        F.lit(1.0).alias("rate"),
-        F.lit(0.0).alias("drag"),
-    )
-    by_length, leading = [native], native.limit(0)
-    while True:
-        is_new = F.size("pools") == len(by_length)
-        rivals = union_all([leading, _extended(links, by_length[-1]).drop("amount")])
-        leading, measured = materialize_measured(_unbeaten(rivals), gained=F.count_if(is_new))
-        if not measured["gained"]:
-            return union_all(by_length)
-        by_length.append(leading.where(is_new))
-
-
-def _unbeaten(routes: DataFrame) -> DataFrame:
-    """The routes that no other of their token beats at every amount, and their runners-up.
-
-    A route beats another if it has the better rate, which decides for a tiny amount, and the larger
-    `rate / drag`, which is all that it can ever pay. The runners-up serve the tokens that a winner
-    passes through, which cannot use it. A hub's routes are first thinned out in shards.
-    """
-    most = F.col("most")
-    for keys in (["token", F.pmod(F.xxhash64("pools"), HUB_SHARDS)], ["token"]):
-        routes = routes.withColumns(dict.fromkeys(["most", "unplaced"], F.expr("rate / drag")))
-        by_rate = Window.partitionBy(*keys).orderBy(F.desc("rate"), most.desc(), "pools")
-        is_beaten = F.col("unplaced") <= F.max("unplaced").over(by_rate.rowsBetween(*EARLIER_ROWS))
-        for _ in range(DOMINANCE_LAYERS):
-            routes = routes.withColumn("unplaced", F.when(is_beaten, most))
-        routes = routes.where("unplaced IS NULL").drop("most", "unplaced")
-    return routes
-
-
-def _worthwhile(routes: DataFrame) -> DataFrame:
-    """The routes whose first unit pays at least what the order's last does on its best route."""
-    best = first_per_key(routes, ["token"], _best_first())
-    bars = best.selectExpr("token", "rate / pow(1 + drag * amount, 2) AS bar")
-    return lookup(routes, bars, "token").where("rate >= bar").drop("bar")
-
-
-def _disjoint(routes: DataFrame) -> DataFrame:
-    """Choose each token's routes from the best down, skipping those that reuse a pool.
-
-    An iteration takes every route that is the best one left in all of its pools.
-    """
-    chosen, left, size = [], materialize(routes), 1
-    while size:
-        uses = left.withColumn("pool", F.explode("pools"))
-        won = first_per_key(uses, ["token", "pool"], _best_first()).groupBy(*left.columns).count()
-        chosen.append(materialize(won.where("count = size(pools)").drop("count")))
-        taken = chosen[-1].select("token", F.explode("pools").alias("pool"))
-        blocked = uses.join(taken, ["token", "pool"], "left_semi")
-        left, size = materialize_counted(left.join(blocked, ["token", "pools"], "left_anti"))
-    return union_all(chosen)
