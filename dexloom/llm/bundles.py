@@ -64,6 +64,38 @@ def run_starts(*fields: np.ndarray) -> np.ndarray:
     return is_start
 
 
+def sorted_order(*fields: np.ndarray) -> np.ndarray:
+    """The stable order of records by their 64-bit fields, the first of which counts most.
+
+    Sorting numbers is many times faster than sorting by them. So the bits that the fields use are
+    packed above each record's place, in as few numbers as hold them, and these are sorted in turn.
+    """
+    order = np.arange(len(fields[0]))
+    if not len(order):
+        return order
+    places, place_bits = order.view(np.uint64), len(order).bit_length()
+    digits, used = [], 64
+    for field in reversed(fields):
+        excess = (field - field.min()).view(np.uint64)
+        bits, done = int(excess.max()).bit_length(), 0
+        while done < bits:
+            if used == 64:
+                digits.append(np.zeros_like(places))
+                used = place_bits
+            digits[-1] |= excess >> done << used
+            taken = min(bits - done, 64 - used)
+            done, used = done + taken, used + taken
+    for digit in digits:
+        order = order[np.sort(digit[order] | places).view(np.int64) & (1 << place_bits) - 1]
+    return order
+
+
+def distinct(records: np.ndarray) -> np.ndarray:
+    """Records with one array row per field, each once and in `sorted_order`."""
+    records = records.take(sorted_order(*records), axis=1)
+    return records.compress(run_starts(*records), axis=1)
+
+
 def _unbundled(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     alike, widths, total = defaultdict(list), b"", 0
     for batch in batches:

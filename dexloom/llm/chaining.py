@@ -6,12 +6,13 @@ DNA sequences" (2000). An *anchor* (x, y) says that the texts agree from word x
 """
 
 import itertools
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from dexloom.llm.bundles import run_starts, sorted_order
+
 # What a chain pays for each word that it passes over in either text.
 GAP_COST = 0.1
 # An alignment scores one per word, less this per edit: it breaks even at four words in five.
@@ -21,17 +22,33 @@ MAX_DROP = 40
 # So many anchors are extended side by side, and so many words compared in one step at most.
 ANCHORS_AT_ONCE = 1024
 WORDS_AT_ONCE = 1 << 18
+# An anchor's alignment is bounded by looking at so many words on either side of its match.
+BOUND_WORDS = 24
 
 # One end of an alignment: its score, its words in either text and its edits, from the anchor on.
 _End = Sequence[int]
-# Where a text and its source start and end among all words, and the anchors there.
-Chain = tuple[int, int, int, int, Iterable[Sequence[int]]]
+
+
+class Chains(NamedTuple):
+    """Chains of `sizes` anchors each, whose `anchors` are rows of two places among the `words`.
+
+    `low` and `high` say where a chain's text and its source start and end, in a row for either.
+    `cut_low` and `cut_high` say whether that text goes on there, with words that are not at hand.
+    """
+
+    words: np.ndarray
+    anchors: np.ndarray
+    sizes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    cut_low: np.ndarray
+    cut_high: np.ndarray
 
 
 class Alignment(NamedTuple):
     """A stretch of a text's words, a stretch of its source's, and the edits between them.
 
-    It grew from the anchor (x, y), and is open on a side where the words ran out as it did.
+    It grew from the anchor (x, y), and is open on a side where it came to a cut in either text.
     """
 
     start: int
@@ -46,56 +63,95 @@ class Alignment(NamedTuple):
 
 
 class PrefixMaxima:
-    """A Fenwick tree: raise one position's entry, or get the largest before a position."""
-
-    def __init__(self, size: int) -> None:
-        self._tree = [(float("-inf"), -1)] * (size + 1)
-
-    def raise_to(self, position: int, entry: tuple[float, int]) -> None:
-        """Let `position` hold at least `entry`."""
-        tree, node = self._tree, position + 1
-        while node < len(tree) and tree[node] < entry:
-            tree[node] = entry
-            node += node & -node
-
-    def before(self, position: int) -> tuple[float, int]:
-        """The largest entry of the positions below `position`."""
-        tree, best = self._tree, self._tree[0]
-        while position:
-            if tree[position] > best:
-                best = tree[position]
-            position &= position - 1
-        return best
+    """Fenwick trees side by side: raise one position's entry, or get the largest before a position.
+
+    An entry is a value and an index as one complex number, since these compare part by part.
+    """
+
+    def __init__(self, sizes: np.ndarray) -> None:
+        # Each tree has an empty node before its own, and one after them for writes beyond its end.
+        self._roots, self._spares = np.cumsum(sizes + 2) - sizes - 2, sizes + 1
+        self._nodes = np.full((sizes + 2).sum(), complex(-np.inf, -1))
+        self._levels = np.arange(int(sizes.max()).bit_length())[:, None]
+
+    def raise_to(self, trees: np.ndarray, positions: np.ndarray, entries: np.ndarray) -> None:
+        """Let one position in each of these trees hold at least its entry."""
+        nodes = (positions >> self._levels) + 1 << self._levels
+        nodes = self._roots[trees] + np.minimum(nodes, self._spares[trees])
+        self._nodes[nodes] = np.maximum(self._nodes[nodes], entries)
+
+    def before(self, trees: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The largest entry below one position in each of these trees."""
+        nodes = self._roots[trees] + (positions >> self._levels << self._levels)
+        return self._nodes[nodes].max(axis=0)
 
 
 def chains(anchors: Sequence[tuple[int, int, int]]) -> list[list[int]]:
-    """Split sorted anchors (x, y, weight) into chains that rise in x and y, as lists of indices.
+    """Like `chain_order`, for the sorted anchors (x, y, weight) of one pair, as index lists."""
+    order, starts = chain_order(np.zeros(len(anchors), np.int64), *np.reshape(anchors, (-1, 3)).T)
+    return [chain.tolist() for chain in np.split(order, starts)[1:]]
+
+
+def chain_order(
+    pair: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split sorted anchors into chains that rise in x and y: their order, and where each starts.
 
     A chain scores its anchors' weights less the costs of its gaps, and the best is taken first.
     As a gap's cost is linear, the best predecessor is the one with the largest score plus the cost
-    of its own distance from the origin, which is a prefix maximum over y.
+    of its own distance from the origin, which is a prefix maximum over y. The pairs of texts are
+    numbered from 0 and chained side by side, one anchor of each in a step.
     """
-    heights = sorted({y for _, y, _ in anchors})
-    maxima = PrefixMaxima(len(heights))
-    scores, previous = [0.0] * len(anchors), [-1] * len(anchors)
-    for index in sorted(range(len(anchors)), key=lambda i: (anchors[i][0], -anchors[i][1])):
-        x, y, weight = anchors[index]
-        height, distance = bisect_left(heights, y), GAP_COST * (x + y)
-        reach, best = maxima.before(height)
-        scores[index] = weight + max(reach - distance, 0)
-        previous[index] = best if reach > distance else -1
-        maxima.raise_to(height, (scores[index] + distance, index))
-
-    found, taken = [], {-1}
-    for index in sorted(range(len(anchors)), key=scores.__getitem__, reverse=True):
-        chain = []
-        while index not in taken:
-            taken.add(index)
-            chain.append(index)
-            index = previous[index]
-        if chain:
-            found.append(chain[::-1])
-    return found
+    if not len(pair):
+        return pair, pair
+    sizes = np.bincount(pair)
+    firsts, rising = np.cumsum(sizes) - sizes, sorted_order(pair, y)
+    height, rank = np.empty_like(y), np.empty_like(y)
+    levels = np.cumsum(run_starts(pair, y[rising]))
+    height[rising] = levels - levels[firsts][pair]
+    turn = np.arange(len(pair)) - firsts[pair]
+    visits = sorted_order(pair, x, -y)[sorted_order(turn)]
+    steps = np.split(visits, np.cumsum(np.bincount(turn))[:-1])
+
+    maxima, distances = PrefixMaxima(sizes), GAP_COST * (x + y)
+    scores, previous = np.empty(len(pair)), np.empty_like(y)
+    for at in steps:
+        place, distance = (pair[at], height[at]), distances[at]
+        best = maxima.before(*place)
+        scores[at] = score = weight[at] + np.maximum(best.real - distance, 0)
+        previous[at] = np.where(best.real > distance, best.imag, at)
+        maxima.raise_to(*place, score + distance + 1j * at)
+
+    # An anchor goes to the best of the chains that lead back to it.
+    rank[np.lexsort([-scores, pair])] = np.arange(len(pair))
+    for at in reversed(steps):
+        rank[previous[at]] = np.minimum(rank[previous[at]], rank[at])
+    order = sorted_order(rank)
+    return order, np.flatnonzero(run_starts(rank[order]))
+
+
+def can_reach(chained: Chains, min_words: int) -> np.ndarray:
+    """False for chains of which no anchor can grow into an alignment of `min_words`.
+
+    Beside an anchor's match, an extension can pair only words that both texts have there in one
+    order. With few of them it gives up within `BOUND_WORDS`, and they pay for few edits. This holds
+    as well if some different words look equal, so a part of each word's hash is enough.
+    """
+    words, owner = chained.words, np.repeat(np.arange(len(chained.sizes)), chained.sizes)
+    reaches, beside = np.zeros(len(chained.sizes), bool), np.arange(BOUND_WORDS)[:, None]
+    for start in range(0, len(owner), ANCHORS_AT_ONCE):
+        own = slice(start, start + ANCHORS_AT_ONCE)
+        origins, room, is_cut, step = _sides(chained, owner[own], *chained.anchors[own].T)
+        runs = _equal_runs(words, *origins, step, room.min(axis=0))
+        runs *= np.equal(*words.take(origins, mode="clip"))
+        text, source = words.take(origins[:, None] + step * (runs + beside), mode="clip")
+        common = _common_words(text, source)
+        goes_on = EDIT_COST * common + MAX_DROP >= (EDIT_COST - 1) * (BOUND_WORDS - 1)
+        goes_on |= (is_cut & (room < runs + BOUND_WORDS)).any(axis=0)
+        equal = (runs + common).reshape(2, -1).sum(axis=0)
+        is_enough = EDIT_COST * equal >= (EDIT_COST - 1) * min_words
+        reaches[owner[own][is_enough | goes_on.reshape(2, -1).any(axis=0)]] = True
+    return reaches
 
 
 def aligned(
@@ -103,33 +159,39 @@ def aligned(
 ) -> Iterator[Alignment]:
     """Like `aligned_chains`, for a single chain between two texts."""
     size, both = len(words), np.array([*words, *source])
-    chain = 0, size, size, len(both), [(x, size + y) for x, y in anchors]
-    for _, *fields in aligned_chains(both, [chain], min_words).T.tolist():
+    places, sizes = np.reshape(anchors, (-1, 2)) + [0, size], np.array([len(anchors)])
+    borders = np.array([[[0], [size]], [[size], [len(both)]]])
+    chain = Chains(both, places, sizes, *borders, *np.ones_like(borders, bool))
+    for _, *fields in aligned_chains(chain, min_words).T.tolist():
         found = Alignment(*fields)
         moved = {name: getattr(found, name) - size for name in ("source_start", "source_end", "y")}
         yield found._replace(**moved)
 
 
-def aligned_chains(words: np.ndarray, chained: Iterable[Chain], min_words: int = 0) -> np.ndarray:
+def aligned_chains(chained: Chains, min_words: int = 0) -> np.ndarray:
     """Extend each anchor of a chain both ways, unless the previous alignment holds its match.
 
     An alignment starts and ends with equal words. Where the best one is shorter than `min_words`,
     the best one of that length takes its place, if it breaks even. The result has one row for the
     numbers of the chains, then one for each field of an `Alignment`.
     """
-    view = memoryview(words)
+    view = memoryview(chained.words)
 
     def agree(first: int, last: int, shift: int, borders: list[int]) -> bool:
-        low, high, source_low, source_high = borders
+        low, source_low, high, source_high = borders
         return (
             low <= first and last < high and source_low <= first + shift
             and last + shift < source_high and view[last] == view[last + shift]
             and view[first:last] == view[first + shift : last + shift]
         )
 
+    # A turn takes as many steps as its longest alignment, so chains of like length go together.
+    queue, lasts = np.argsort(chained.low[0] - chained.high[0]), np.cumsum(chained.sizes)
+    listed = np.vstack([lasts - chained.sizes, lasts, chained.low, chained.high]).T[queue]
+    xs, ys = map(memoryview, chained.anchors.T)
     waiting = (
-        (number, borders, iter(anchors), borders[0], borders[0])
-        for number, (*borders, anchors) in enumerate(chained)
+        (number, borders, zip(xs[first:last], ys[first:last]), borders[0], borders[0])
+        for number, (first, last, *borders) in zip(queue.tolist(), listed.tolist())
     )
     found, begun = [np.empty((1 + len(Alignment._fields), 0), np.int64)], []
     while True:
@@ -139,26 +201,42 @@ def aligned_chains(words: np.ndarray, chained: Iterable[Chain], min_words: int =
                 # In repetitive text, an anchor inside an alignment can match on beyond its ends.
                 if x >= end or agree(x, end, y - x, borders) or agree(start - 1, x, y - x, borders):
                     turn.append((number, borders, anchors))
-                    seats.append((number, x, y, *borders))
+                    seats.append((number, x, y))
                     break
             if len(turn) == ANCHORS_AT_ONCE:
                 break
         if not turn:
             return np.hstack(found)
         numbers, *places = np.array(seats).T
-        found.append(np.vstack([numbers, *_both_ways(words, *places, min_words)]))
+        found.append(np.vstack([numbers, *_both_ways(chained, numbers, *places, min_words)]))
         begun = [(*chain, *ends) for chain, ends in zip(turn, found[-1][1:3].T.tolist())]
 
 
-def _both_ways(words: np.ndarray, x, y, low, high, source_low, source_high, min_words: int) -> list:
+def _common_words(text: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """The longest common subsequence of each column of up to 32 words (Crochemore et al., 2001)."""
+    bits = 1 << np.arange(len(text), dtype=np.uint32)[:, None]
+    unpaired = ~np.zeros(text.shape[1], np.uint32)
+    for word in source:
+        equal = unpaired & ((text == word) * bits).sum(axis=0, dtype=np.uint32)
+        unpaired = unpaired + equal | unpaired - equal
+    return np.bitwise_count(~unpaired).astype(np.int64)
+
+
+def _sides(chained: Chains, chain: np.ndarray, x, y) -> tuple[np.ndarray, ...]:
+    """The ways back from all anchors and then the ways on, as `_extensions` takes them."""
+    places = np.array([x, y])
+    return (
+        np.hstack([places - 1, places]),
+        np.hstack([places - chained.low[:, chain], chained.high[:, chain] - places]),
+        np.hstack([chained.cut_low[:, chain], chained.cut_high[:, chain]]),
+        np.repeat([-1, 1], len(chain)),
+    )
+
+
+def _both_ways(chained: Chains, chain: np.ndarray, x, y, min_words: int) -> list:
     """The fields of the `Alignment` that grows from each anchor, within its texts' borders."""
     size = len(x)
-    ends, is_open = _extensions(
-        words,
-        np.hstack([[x - 1, y - 1], [x, y]]),
-        np.hstack([[x - low, y - source_low], [high - x, source_high - y]]),
-        np.repeat([-1, 1], size),
-    )
+    ends, is_open = _extensions(chained.words, *_sides(chained, chain, x, y))
     ends = ends[:, np.argsort(ends[0], kind="stable")]
     side, ends = ends[0], ends[1:]
     borders = np.searchsorted(side, np.arange(2 * size + 1))
@@ -190,12 +268,13 @@ def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_
 
 
 def _extensions(
-    words: np.ndarray, origins: np.ndarray, room: np.ndarray, step: np.ndarray
+    words: np.ndarray, origins: np.ndarray, room: np.ndarray, is_cut: np.ndarray, step: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where alignments that go one way can end, and whether each came to a text's border.
+    """Where alignments that go one way can end, and whether each came to a cut in a text.
 
-    `origins` and `room` have a row for either text. An end is its extension's number and an `_End`.
-    The front holds, for each diagonal, how many words of the first text that many edits reach.
+    `origins`, the `room` from there and whether that `is_cut` have a row for either text. An end is
+    its extension's number and an `_End`. The front holds, for each diagonal, how many words of the
+    first text that many edits reach.
     """
     owner = np.arange(len(step))
     diagonal, entered, best = np.zeros((3, len(step)), np.int64)
@@ -215,7 +294,9 @@ def _extensions(
             bar = np.maximum.accumulate(owner << 32 | bar) & (1 << 32) - 1
             np.maximum.at(best, owner[moved], score[moved])
         is_alive = (done <= most) & (score >= bar - MAX_DROP)
-        is_open[owner[is_alive & (done == most)]] = True
+        if len(at := np.flatnonzero(is_alive & (done == most))):
+            is_spent = room[:, owner[at]] == [done[at], done[at] + diagonal[at]]
+            is_open[owner[at[(is_spent & is_cut[:, owner[at]]).any(axis=0)]]] = True
         if len(at := moved[is_alive[moved]]):
             reached = done[at], done[at] + diagonal[at]
             ends.append(np.array([owner[at], score[at], *reached, np.full(len(at), edits)]))

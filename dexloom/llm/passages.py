@@ -8,6 +8,7 @@
    For inexact ones, documents are also matched on every two nearby seeds (see `seed_pairs`).
 3. The matches of each pair of documents are chained, and each chain is aligned word by word (see
    `chaining`). An alignment that comes to the border of the words fetched for it gets more.
+   Most pairs have a few matches by chance. One byte of each word shows which have no passage.
 
 Texts are never shuffled. Only the word hashes of documents with matches are, in blocks.
 """
@@ -15,21 +16,22 @@ Texts are never shuffled. Only the word hashes of documents with matches are, in
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexloom.llm.batches import map_batches, ragged_index, slabs
-from dexloom.llm.bundles import BUNDLE, bundled, map_bundles, run_starts, task_count
-from dexloom.llm.chaining import aligned_chains, chains
+from dexloom.llm.bundles import BUNDLE, bundled, map_bundles, run_starts, sorted_order, task_count
+from dexloom.llm.chaining import Chains, aligned_chains, can_reach, chain_order
 from dexloom.llm.corpus import row_key, unwrapped, whole_text, wrapped
 from dexloom.llm.pieces import (
     PAIR,
+    PAIR_COLUMNS,
     direct_matches,
-    key_fields,
+    outermost_matches,
+    pair_fields,
     pair_keys,
     section_tasks,
     seed_bundles,
@@ -38,10 +40,9 @@ from dexloom.llm.pieces import (
 from dexloom.llm.seed_pairs import paired_matches
 from dexloom.llm.seeds import kmer_hashes, pick_seeds, word_hashes
 from dexloom.llm.word_blocks import SPAN, Spans, map_spans, span_words, word_blocks
-from dexloom.operators.frames import narrow_to
+from dexloom.operators.frames import narrow_to, union_all
 from dexloom.operators.ordered import EARLIER_ROWS
 from dexloom.sources.scratch import (
-    Iterations,
     materialize,
     materialize_counted,
     materialize_measured,
@@ -57,9 +58,11 @@ SECTION_WORDS = 1 << 15
 # An alignment that comes to the border of its words is repeated with so many times as many.
 GROWTH = 8
 
+_PASSAGE = ("key", "start", "end", "source", "source_start", "source_end", "edits", "identity")
+_CHAINS = f"spans array<{SPAN}>, anchors array<int>"
 _ALIGNMENTS = (
-    f"spans array<{SPAN}>, has_more boolean, start int, end int, source_start int, source_end int,"
-    " edits int, open_start boolean, open_end boolean, x int, y int"
+    f"spans array<{SPAN}>, start int, end int, source_start int, source_end int, edits int,"
+    " open_start boolean, open_end boolean, x int, y int"
 )
 
 
@@ -136,9 +139,10 @@ def _found_passages(
         long_matches = _long_matches(shared.where("is_contested"), blocks, min_words)
         direct = direct_matches(pieces, seed_words, min_words, min_identity)
         matches = materialize(direct.unionByName(long_matches))
-        chained = materialize(_chained(matches.unionByName(paired), margin=2 * min_words))
-        alignments = _whole_alignments(chained, blocks, min_words, min_identity)
-    return _without_echoes(_passages(alignments), matches)
+        chained = _chained(matches.unionByName(paired), margin=2 * min_words)
+        chained = _promising(chained, blocks, min_words)
+        found = _whole_passages(chained, blocks, min_words, min_identity)
+    return _without_echoes(found, matches)
 
 
 def _seed_rows(
@@ -163,83 +167,86 @@ def _long_matches(contested: DataFrame, blocks: DataFrame, length: int) -> DataF
     Of those that overlap, the outermost two are kept, which cover the words of all the others.
     """
     spans = contested.selectExpr("array(struct(key, x AS start, x + size AS end)) AS spans")
-    tasks = task_count(spans.sparkSession, span_words(spans) // 2, TASK_RECORDS)
+    tasks = task_count(spans.sparkSession, span_words(spans, sides=1) // 2, TASK_RECORDS)
     expand = partial(_long_seed_rows, tasks=tasks, k=length)
-    seeds = map_spans(spans, blocks, expand, BUNDLE, task_words=2 * TASK_RECORDS)
-    reached = f"explode(sequence(x DIV {length}, (x + size - 1) DIV {length})) AS stretch"
-    first = f"int(greatest(x, stretch * {length}))"
-    last = f"int(least(x + size, (stretch + 1) * {length}) - 1)"
-    ends = (
-        F.expr(f"struct({end}({at}) AS x, {end}_by(y - x + {at}, x) AS y)")
-        for end, at in (("min", first), ("max", last))
-    )
-    return (
-        shared_pieces(seeds, tasks, SECTION_WORDS)
-        .selectExpr("*", reached)
-        .groupBy("key", "source", "stretch")
-        .agg(F.array_distinct(F.array(*ends)).alias("ends"))
-        .selectExpr("key", "source", "inline(ends)", f"{length} AS weight")
-    )
+    seeds = map_spans(spans, blocks, expand, BUNDLE, sides=1, task_words=2 * TASK_RECORDS)
+    matches = outermost_matches(seeds, tasks, SECTION_WORDS, length)
+    return matches.withColumn("weight", F.lit(length))
 
 
 def _chained(matches: DataFrame, margin: int) -> DataFrame:
-    """One row per chain: its `anchors`, and its `spans` in both documents with a margin to grow."""
-    tasks = task_count(matches.sparkSession, matches.count(), TASK_RECORDS)
+    """One row per chain, with its `spans` in both documents and a margin to grow.
+
+    Its `anchors` are x and y in turn. `weight` is that of all matches of its pair in the section.
+    """
+    tasks = task_count(matches.sparkSession, matches.count(), TASK_RECORDS // 2)
     # A word is in a bounded number of seeds and pairs, so a section's length bounds its matches.
     deal = partial(_match_rows, tasks=tasks, section_words=SECTION_WORDS)
-    bundles = map_batches(matches.where("NOT key.doc_id <=> source.doc_id"), deal, BUNDLE)
+    matches = matches.select(*pair_fields(), "x", "y", "weight").where("doc_id <> source_id")
     chain = partial(_chain_rows, section_words=SECTION_WORDS)
+    schema = f"{PAIR}, x int, y int, last_x int, last_y int, anchors array<int>, weight bigint"
+    chained = materialize(map_bundles(map_batches(matches, deal, BUNDLE), tasks, chain, schema))
     spans = (
-        f"struct({name} AS key, greatest(anchors[0][{side}] - {margin}, 0) AS start,"
-        f" element_at(anchors, -1)[{side}] + {margin} AS end)"
-        for side, name in enumerate(("key", "source"))
-    )
-    return (
-        map_bundles(bundles, tasks, chain, f"{PAIR}, anchors array<array<int>>")
-        .select(*pair_keys(), "anchors")
-        .selectExpr(f"array({', '.join(spans)}) AS spans", "anchors")
+        f"struct({name} AS key, greatest({side} - {margin}, 0) AS start,"
+        f" last_{side} + {margin} AS end)"
+        for name, side in (("key", "x"), ("source", "y"))
     )
+    chained = chained.select("*", *pair_keys())
+    return chained.selectExpr(f"array({', '.join(spans)}) AS spans", "anchors", "weight")
 
 
 def _match_rows(
     batches: Iterator[pa.RecordBatch], tasks: int, section_words: int
 ) -> Iterator[list]:
     for batch in batches:
-        key, source = key_fields(batch["key"]), key_fields(batch["source"])
-        anchor = [batch[name].to_numpy().astype(np.int64) for name in ("x", "y", "weight")]
-        task = section_tasks(*key, anchor[0] // section_words, tasks)
-        yield from bundled(task, [*key, *source, *anchor])
+        fields = [column.to_numpy().astype(np.int64) for column in batch.columns]
+        yield from bundled(section_tasks(*fields[:2], fields[4] // section_words, tasks), fields)
 
 
 def _chain_rows(matches: np.ndarray, section_words: int) -> Iterator[list]:
-    matches = matches.take(np.lexsort(matches[::-1]), axis=1)
-    heaviest = matches[:, np.roll(run_starts(*matches[:-1]), -1)]
-    pair, anchors = heaviest[:4], heaviest[4:].T
-    starts = np.flatnonzero(run_starts(*pair, anchors[:, 0] // section_words))
-    order, borders = [], [0]
-    for start, end in pairwise([*starts.tolist(), len(anchors)]):
-        for chain in chains(anchors[start:end].tolist()):
-            order += [start + index for index in chain]
-            borders.append(len(order))
-    places = pa.FixedSizeListArray.from_arrays(anchors[order, :2].ravel(), 2)
-    yield [*pair[:, np.take(order, borders[:-1])], pa.ListArray.from_arrays(borders, places)]
+    matches = matches.take(sorted_order(*matches), axis=1)
+    *pair, x, y, weight = matches.compress(np.roll(run_starts(*matches[:-1]), -1), axis=1)
+    number = np.cumsum(run_starts(*pair, x // section_words)) - 1
+    order, starts = chain_order(number, x, y, weight)
+    borders = np.append(starts, len(order))
+    first, last = order[starts], order[borders[1:] - 1]
+    anchors = pa.ListArray.from_arrays(2 * borders, np.column_stack([x, y])[order].ravel())
+    weights = np.bincount(number, weight).astype(np.int64)[number[first]]
+    yield [*(field[first] for field in (*pair, x, y)), x[last], y[last], anchors, weights]
+
+
+def _among_words(batch: pa.RecordBatch, spans: Spans) -> Chains:
+    """The chains of a task, with their anchors moved to where its fetched words lie."""
+    asked = (part.to_numpy() for part in batch["spans"].flatten().flatten()[1:])
+    first, last, low, high = (part.reshape(-1, 2).T for part in (*asked, spans.starts, spans.ends))
+    sizes = batch["anchors"].value_lengths().to_numpy() // 2
+    anchors = batch["anchors"].flatten().to_numpy().reshape(-1, 2)
+    anchors = anchors + np.repeat((low - first).T, sizes, axis=0)
+    return Chains(spans.words, anchors, sizes, low, high, first > 0, high - low == last - first)
+
+
+def _promising(chained: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+    """The chains without those that the marks of their words prove to align too few of them."""
+    is_light = F.col("weight") < min_words
+    light, heavy = (chained.where(own).drop("weight") for own in (is_light, ~is_light))
+    keep = partial(_promising_rows, min_words=min_words)
+    kept = map_spans(light, blocks, keep, _CHAINS, task_words=32 * TASK_RECORDS, as_marks=True)
+    return heavy.unionByName(materialize(kept))
+
+
+def _promising_rows(batch: pa.RecordBatch, spans: Spans, min_words: int) -> Iterator[list]:
+    kept = batch.filter(can_reach(_among_words(batch, spans), min_words))
+    yield [kept["spans"], kept["anchors"]]
 
 
 def _align(batch: pa.RecordBatch, spans: Spans, min_words: int) -> Iterator[list]:
-    asked = (part.to_numpy() for part in batch["spans"].flatten().flatten()[1:])
-    first, last, low, high = (part.reshape(-1, 2) for part in (*asked, spans.starts, spans.ends))
-    shift, has_more = low - first, (high - low == last - first).any(axis=1)
-    sizes = batch["anchors"].value_lengths().to_numpy()
-    anchors = batch["anchors"].flatten().flatten().to_numpy().reshape(-1, 2)
-    anchors = anchors + np.repeat(shift, sizes, axis=0)
-    listed = (anchors[a:b].tolist() for a, b in pairwise([0, *np.cumsum(sizes).tolist()]))
-    borders = (border[:, side].tolist() for side in (0, 1) for border in (low, high))
-    chain, *found = aligned_chains(spans.words, zip(*borders, listed), min_words)
+    chain, *found = aligned_chains(_among_words(batch, spans), min_words)
     start, end, source_start, source_end, edits, open_start, open_end, x, y = found
-    own, other = shift[chain].T
+    shift = spans.starts - batch["spans"].flatten().field("start").to_numpy()
+    own, other = shift.reshape(-1, 2)[chain].T
     stretches = start - own, end - own, source_start - other, source_end - other
     sides, anchor = (open_start > 0, open_end > 0), (x - own, y - other)
-    yield [batch["spans"].take(chain), has_more[chain], *stretches, edits, *sides, *anchor]
+    yield [batch["spans"].take(chain), *stretches, edits, *sides, *anchor]
 
 
 def _alignments(
@@ -249,34 +256,42 @@ def _alignments(
     is_good = (F.col("end") - F.col("start") >= min_words) & (F.col("identity") >= min_identity)
     return (
         map_spans(chained, blocks, partial(_align, min_words=min_words), _ALIGNMENTS)
+        .selectExpr("*", "spans[0].key AS key", "spans[1].key AS source")
+        .select("*", *pair_fields())
         .selectExpr(
-            *("spans[0].key AS key", "start", "end"),
-            *("spans[1].key AS source", "source_start", "source_end"),
-            "edits",
+            *PAIR_COLUMNS,
+            *("start", "end", "source_start", "source_end", "edits"),
             "1 - edits / greatest(end - start, source_end - source_start, 1) AS identity",
-            "open_start AND array_max(spans.start) > 0 AS open_start",
-            "open_end AND has_more AS open_end",
-            "spans",
-            "array(x, y) AS anchor",
+            *("open_start", "open_end"),
+            "if(open_start OR open_end, spans, NULL) AS spans",
+            "if(open_start OR open_end, array(x, y), NULL) AS anchor",
         )
         .withColumn("is_good", is_good)
         .where("is_good OR open_start OR open_end")
     )
 
 
-def _whole_alignments(
+def _whole_passages(
     chained: DataFrame, blocks: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
-    """Align the chains, and again with more words until no alignment is left open."""
+    """Align the chains, and again with more words until no alignment is left open.
+
+    Only the pairs of documents that have an open one go on to the next step.
+    """
     align = partial(_alignments, min_words=min_words, min_identity=min_identity)
-    steps, is_open = Iterations(), F.col("open_start") | F.col("open_end")
+    settled, is_open = [], F.col("open_start") | F.col("open_end")
+    goes_on = F.max(is_open).over(Window.partitionBy(*PAIR_COLUMNS))
     found = align(chained, blocks)
     while True:
-        found, measured = steps.advance(_closed_where_taken_over(found), open=F.count_if(is_open))
+        found = _closed_where_taken_over(found).withColumn("goes_on", goes_on)
+        found = found.withColumn("is_passage", _is_passage()).where("goes_on OR is_passage")
+        found, measured = materialize_measured(found, open=F.count_if(is_open))
+        settled.append(found.where("NOT goes_on").select("*", *pair_keys()).select(*_PASSAGE))
         if not measured["open"]:
-            return found
+            return union_all(settled)
+        found = found.where("goes_on").drop("goes_on", "is_passage")
         wider = _widened(found.where(is_open))
-        keys = found.where(is_open).select(F.explode("spans.key").alias("key"))
+        keys = found.where(is_open).select(F.explode("spans.key").alias("key")).distinct()
         longer = align(wider, narrow_to(blocks, keys, 2 * measured["open"]))
         closed = dict.fromkeys(("open_start", "open_end"), F.lit(False))
         found = found.where("is_good").withColumns(closed).unionByName(longer)
@@ -286,7 +301,7 @@ def _closed_where_taken_over(found: DataFrame) -> DataFrame:
     """Close a good alignment on a side where another overlaps it in both texts and goes further."""
     overlaps = "other.source_start < source_end AND other.source_end > source_start"
     for side, near, far in (("open_start", "start", "end"), ("open_end", "-end", "-start")):
-        further = Window.partitionBy("key", "source").orderBy(F.expr(near))
+        further = Window.partitionBy(*PAIR_COLUMNS).orderBy(F.expr(near))
         further = further.rangeBetween(Window.unboundedPreceding, -1)
         stretch = F.expr(f"if(is_good, struct({far} AS far, source_start, source_end), NULL)")
         is_taken_over = F.expr(f"is_good AND other.far > {near} AND {overlaps}")
@@ -303,21 +318,17 @@ def _widened(found: DataFrame) -> DataFrame:
     return (
         found.withColumn("more", F.expr(more))
         .groupBy(F.expr(f"transform(spans, span -> struct(span.key, {start}, {end})) AS spans"))
-        .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+        .agg(F.flatten(F.sort_array(F.collect_set("anchor"))).alias("anchors"))
     )
 
 
-def _passages(alignments: DataFrame) -> DataFrame:
-    """The good alignments that no other one of their pair contains."""
-    earlier = Window.partitionBy("key", "source").orderBy(
+def _is_passage() -> Column:
+    """Whether an alignment is good, and no other good one of its pair contains it."""
+    earlier = Window.partitionBy(*PAIR_COLUMNS).orderBy(
         "start", F.desc("end"), "edits", "source_start", "source_end"
     )
-    return (
-        alignments.where("is_good")
-        .withColumn("covered", F.max("end").over(earlier.rowsBetween(*EARLIER_ROWS)))
-        .where("covered IS NULL OR covered < end")
-        .select("key", "start", "end", "source", "source_start", "source_end", "edits", "identity")
-    )
+    covered = F.max(F.expr("if(is_good, end, NULL)")).over(earlier.rowsBetween(*EARLIER_ROWS))
+    return F.col("is_good") & (F.coalesce(covered, F.lit(-1)) < F.col("end"))
 
 
 def _without_echoes(passages: DataFrame, first_matches: DataFrame) -> DataFrame:

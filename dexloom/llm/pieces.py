@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dexloom.llm.bundles import BUNDLE, bundled, map_bundles, run_starts
+from dexloom.llm.bundles import BUNDLE, bundled, distinct, map_bundles, run_starts, sorted_order
 
 # Stands for a null id in bundles, which hold only numbers.
 NO_ID = -(1 << 63)
@@ -23,6 +23,7 @@ NO_ID = -(1 << 63)
 SEED_BITS = 48
 
 PAIR = "doc_id bigint, version bigint, source_id bigint, source_version bigint"
+PAIR_COLUMNS = ("doc_id", "version", "source_id", "source_version")
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,12 +41,28 @@ def pair_keys() -> list[Column]:
     ]
 
 
+def pair_fields() -> list[Column]:
+    """The columns of a `PAIR` from `pair_keys`. They are sorted and moved faster than structs."""
+    sides = (("key", "doc_id", "version"), ("source", "source_id", "source_version"))
+    return [
+        F.expr(field)
+        for name, doc_id, version in sides
+        for field in (f"nvl({name}.doc_id, {NO_ID}L) AS {doc_id}", f"{name}.version AS {version}")
+    ]
+
+
+def scattered(*fields: np.ndarray) -> np.ndarray:
+    """A hash of 63 bits for each record."""
+    mixed = np.zeros(len(fields[0]), np.uint64)
+    for field in fields:
+        mixed = (mixed + field.astype(np.uint64) + _SCATTER) * _SCATTER
+        mixed ^= mixed >> 32
+    return (mixed >> 1).view(np.int64)
+
+
 def section_tasks(doc_id: np.ndarray, version: np.ndarray, section: np.ndarray, tasks: int):
     """The task that each section of a document goes to."""
-    mixed = np.zeros(len(doc_id), np.uint64)
-    for field in (doc_id, version, section):
-        mixed = (mixed + field.astype(np.uint64)) * _SCATTER
-    return (mixed >> 32).view(np.int64) % tasks
+    return scattered(doc_id, version, section) % tasks
 
 
 def seed_bundles(
@@ -70,6 +87,19 @@ def shared_pieces(seeds: DataFrame, tasks: int, section_words: int) -> DataFrame
     return pieces.select(*pair_keys(), "x", "y", "size", "is_contested")
 
 
+def outermost_matches(seeds: DataFrame, tasks: int, section_words: int, length: int) -> DataFrame:
+    """Matches (`x`, `y`) of `seed_bundles` of `length` words each with their first holders.
+
+    Of those with one source that start in one stretch of that length, only the first and the last
+    are returned, which cover the words of all the others.
+    """
+    whole_stretches = -(-section_words // length) * length
+    match = partial(_with_first_holders, tasks=tasks, section_words=whole_stretches)
+    ends, schema = partial(_stretch_ends, length=length), f"{PAIR}, x int, y int"
+    matches = map_bundles(map_bundles(seeds, tasks, match, BUNDLE), tasks, ends, schema)
+    return matches.select(*pair_keys(), "x", "y")
+
+
 def direct_matches(
     pieces: DataFrame, seed_words: int, min_words: int, min_identity: float
 ) -> DataFrame:
@@ -79,16 +109,17 @@ def direct_matches(
     together. Where they have several sources, `seed_pairs` makes the matches.
     """
     fewest = int(min_words * (1 - seed_words * (1 - min_identity))) - seed_words + 1
-    nearby = Window.partitionBy("key", "source").orderBy("x")
+    nearby = Window.partitionBy(*PAIR_COLUMNS).orderBy("x")
     nearby = nearby.rangeBetween(-2 * min_words, 2 * min_words)
     weight = f"size + {seed_words - 1} AS weight"
     first = f"struct(x, y, {weight})"
     last = f"struct(x + size - 1 AS x, y + size - 1 AS y, {weight})"
     return (
-        pieces.where("NOT key.doc_id <=> source.doc_id")
+        pieces.select(*pair_fields(), "x", "y", "size")
+        .where("doc_id <> source_id")
         .withColumn("seeds", F.sum("size").over(nearby))
         .where(F.col("seeds") >= fewest)
-        .selectExpr("key", "source", f"inline(array({first}, {last}))")
+        .select(*pair_keys(), F.expr(f"inline(array({first}, {last}))"))
     )
 
 
@@ -118,8 +149,15 @@ def _with_first_holders(seeds: np.ndarray, tasks: int, section_words: int) -> It
         yield from bundled(task, [*holder, *source, *span])
 
 
+def _stretch_ends(shared: np.ndarray, length: int) -> Iterator[list]:
+    doc_id, version, x, source_id, source_version, y, *_ = shared
+    *pair, x, y = matches = distinct(np.array([doc_id, version, source_id, source_version, x, y]))
+    is_first = run_starts(*pair, x // length)
+    yield list(matches.compress(is_first | np.roll(is_first, -1), axis=1))
+
+
 def _joined(shared: np.ndarray, section_words: int) -> Iterator[list]:
-    order = np.lexsort(shared[2::-1])
+    order = sorted_order(*shared[:3])
     order = order[run_starts(*shared[:3].take(order, axis=1))]
     doc_id, version, x, source_id, source_version, y, start, end = shared.take(order, axis=1)
     pair = doc_id, version, source_id, source_version

@@ -4,117 +4,160 @@ A passage whose parts are older than the whole consists of several pieces (see `
 sources hold too little of it. So documents are also matched on every two nearby seeds. The pairs
 are not listed: those of two pieces are a rectangle in the plane of their two sources' words. A
 rectangle stands for all later ones that it contains, and is matched with all that it overlaps.
+
+Pieces are shuffled by document, their rectangles by tile, and the matches by document again, to
+drop those that several rectangles give. All three go in `bundles`.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dexloom.llm.batches import map_batches
-from dexloom.llm.corpus import ROW_KEY
-from dexloom.operators.frames import lookup
+from dexloom.llm.batches import map_batches, ragged_index
+from dexloom.llm.bundles import (
+    BUNDLE,
+    bundled,
+    distinct,
+    map_bundles,
+    run_starts,
+    sorted_order,
+    task_count,
+)
+from dexloom.llm.pieces import PAIR, SEED_BITS, pair_fields, pair_keys, scattered, section_tasks
 from dexloom.sources.scratch import materialize, temporary
 
 # The plane of two sources is divided into square tiles of this width.
 TILE_WORDS = 64
+# A task gets about so many pieces or rectangles, and lists so many of their pairs at once.
+TASK_SHAPES = 1 << 19
 
-# A rectangle's corner and size in its tile, and the words from its first piece to its second.
-_SHAPE = ("top", "left", "height", "width", "distance")
+# A rectangle's top and left in its tile, and its height and width less one, make one number.
+_BOX = (TILE_WORDS,) * 4
 
 
 def paired_matches(pieces: DataFrame, seed_words: int, reach: int, slack: int) -> DataFrame:
-    """Matches of all seeds up to `reach` words apart with earlier holders of both.
+    """Matches of all seeds up to `reach` words apart with earlier holders of both, each once.
 
     The two seeds' distance may differ by `slack` words between the documents.
     """
-    with temporary(_rectangles(pieces, reach, slack)) as rectangles:
-        distinct = rectangles.groupBy("tile", "shape").agg(
-            F.min(F.struct("key", "x", "shape", *_SHAPE)).alias("first"),
-            F.count("*").alias("holders"),
-        )
-        tiles = distinct.groupBy("tile").agg(
-            F.sort_array(F.collect_list("first")).alias("firsts"), F.sum("holders").alias("holders")
-        )
-        with temporary(tiles.where("holders > 1").select("firsts")) as shared:
-            alone = shared.where("size(firsts) = 1").selectExpr("inline(firsts)")
-            alone = alone.selectExpr("*", "explode(array(0, distance)) AS offset")
-            partners = map_batches(
-                shared.where("size(firsts) > 1"),
-                partial(_partner_rows, slack=slack),
-                f"shape bigint, source {ROW_KEY}, offset int, y int",
-            ).union(alone.selectExpr("shape", "key", "offset", "x + offset"))
-            matches = lookup(rectangles, partners, "shape").selectExpr(
-                "key", "source", "x + offset AS x", "y", f"{seed_words} AS weight"
-            )
-            return materialize(matches.where("source < key AND NOT key.doc_id <=> source.doc_id"))
-
-
-def _rectangles(pieces: DataFrame, reach: int, slack: int) -> DataFrame:
-    """Every two nearby pieces of a document, unless their one source has them side by side too."""
-    parts = (
-        pieces.selectExpr(
-            "*", f"explode(sequence(y - y % {TILE_WORDS}, y + size - 1, {TILE_WORDS})) AS edge"
-        )
-        .selectExpr("*", "greatest(y, edge) AS low", f"least(y + size, edge + {TILE_WORDS}) high")
-        .selectExpr("key", "source", "edge", "x + low - y AS x", "low AS y", "high - low AS size")
-    )
-    band = 4 * (TILE_WORDS + reach)
-    bands = F.expr(f"explode(sequence(x DIV {band}, (x + size + {reach}) DIV {band}))")
-    first = parts.withColumn("band", bands).alias("a")
-    second = parts.withColumn("band", F.expr(f"x DIV {band}")).alias("b")
-    return (
-        first.join(second, ["key", "band"])
-        .where(f"b.x > a.x AND b.x < a.x + a.size + {reach}")
-        .where(f"a.source <> b.source OR a.y <> b.y AND abs(b.x - a.x - b.y + a.y) > {slack}")
-        .selectExpr(
-            "key",
-            "a.x",
-            "xxhash64(a.source, a.edge, b.source, b.edge) AS tile",
-            "a.y - a.edge AS top",
-            "b.y - b.edge AS left",
-            "a.size AS height",
-            "b.size AS width",
-            "b.x - a.x AS distance",
-        )
-        .withColumn("shape", F.xxhash64("tile", *_SHAPE))
-    )
-
-
-def _partner_rows(batches: Iterator[pa.RecordBatch], slack: int) -> Iterator[list]:
+    spark, limits = pieces.sparkSession, {"reach": reach, "band_words": 64 * (TILE_WORDS + reach)}
+    band_tasks = task_count(spark, pieces.count(), TASK_SHAPES)
+    deal = partial(_part_rows, tasks=band_tasks, **limits)
+    pieces = pieces.select(*pair_fields(), "x", "y", "size")
+    with temporary(map_batches(pieces, deal, BUNDLE)) as parts:
+        counts = map_bundles(parts, band_tasks, partial(_pair_count, **limits), "pairs bigint")
+        tasks = task_count(spark, counts.agg(F.sum("pairs")).first()[0] or 0, TASK_SHAPES)
+        pair = partial(_rectangle_rows, tasks=tasks, slack=slack, **limits)
+        link = partial(_link_rows, tasks=tasks, slack=slack, band_words=limits["band_words"])
+        links = map_bundles(map_bundles(parts, band_tasks, pair, BUNDLE), tasks, link, BUNDLE)
+        matches = materialize(map_bundles(links, tasks, _distinct_rows, f"{PAIR}, x int, y int"))
+    return matches.select(*pair_keys(), "x", "y", F.lit(seed_words).alias("weight"))
+
+
+def _part_rows(
+    batches: Iterator[pa.RecordBatch], tasks: int, reach: int, band_words: int
+) -> Iterator[list]:
+    """Cut pieces at the edges of tiles, and bundle each part for the bands that it reaches."""
     for batch in batches:
-        key, x, shape, *numbers = batch["firsts"].flatten().flatten()
-        shapes = np.column_stack([part.to_numpy() for part in numbers])
-        links, start = [], 0
-        for size in batch["firsts"].value_lengths().to_pylist():
-            found = _partners(shapes[start : start + size].tolist(), slack)
-            links += [(start + own, start + other) for own, other in found]
-            start += size
-        own, other = np.array(links).T
-        top, left, _, _, distance = shapes.T
-        for corner, skipped in ((top, np.zeros_like(distance)), (left, distance)):
-            common = np.maximum(corner[own], corner[other])
-            offset, y = (skipped[side] + common - corner[side] for side in (own, other))
-            yield [shape.take(own), key.take(other), offset, x.to_numpy()[other] + y]
-
-
-def _partners(shapes: list[list[int]], slack: int) -> Iterator[tuple[int, int]]:
-    """Link a tile's rectangles, oldest first, to those they overlap that no older one contains."""
-    boxes = [
-        (distance + top - left, top, left, top + height, left + width)
-        for top, left, height, width, distance in shapes
-    ]
-    outermost = defaultdict(list)
-    for own, (shift, top, left, bottom, right) in enumerate(boxes):
-        kept = outermost[shift]
-        if not any(t <= top and s <= left and b >= bottom and e >= right for _, t, s, b, e in kept):
-            kept.append((own, top, left, bottom, right))
-    for own, (shift, top, left, bottom, right) in enumerate(boxes):
-        for near in range(shift - slack, shift + slack + 1):
-            for other, t, s, b, e in outermost.get(near, ()):
-                if t < bottom and top < b and s < right and left < e:
-                    yield own, other
+        pieces = np.array([column.to_numpy() for column in batch.columns], np.int64)
+        y, size = pieces[-2:]
+        piece, number = ragged_index((y + size - 1) // TILE_WORDS - y // TILE_WORDS + 1)
+        *pair, x, y, size = pieces.take(piece, axis=1)
+        edge = (y // TILE_WORDS + number) * TILE_WORDS
+        low, high = np.maximum(y, edge), np.minimum(y + size, edge + TILE_WORDS)
+        x, y, size = x + low - y, low, high - low
+        part, number = ragged_index((x + size + reach) // band_words - x // band_words + 1)
+        doc_id, version, *source, x, y, size = (field[part] for field in (*pair, x, y, size))
+        band = doc_id, version, x // band_words + number
+        yield from bundled(section_tasks(*band, tasks), [*band, x, *source, y, size])
+
+
+def _neighbours(parts: np.ndarray, reach: int, band_words: int) -> tuple[np.ndarray, ...]:
+    """The parts in order, and the range of those in its band that follow each within reach."""
+    parts = parts.take(sorted_order(*parts[:4]), axis=1)
+    band, x, *_, size = parts[2:]
+    origin = np.cumsum(run_starts(*parts[:3])) << 32
+    nearest, furthest = np.maximum(x + 1, band * band_words), x + size + reach
+    return parts, *((origin + x).searchsorted(origin + end) for end in (nearest, furthest))
+
+
+def _pair_count(parts: np.ndarray, reach: int, band_words: int) -> Iterator[list]:
+    _, starts, ends = _neighbours(parts, reach, band_words)
+    yield [(ends - starts).sum(keepdims=True)]
+
+
+def _rectangle_rows(
+    parts: np.ndarray, tasks: int, slack: int, reach: int, band_words: int
+) -> Iterator[list]:
+    """Every two nearby parts of a document, unless their one source has them side by side too."""
+    parts, starts, ends = _neighbours(parts, reach, band_words)
+    doc_id, version, _, x, source_id, source_version, y, size = parts
+    edge, corner = scattered(source_id, source_version, y // TILE_WORDS), y % TILE_WORDS
+    for a, b in _listed(starts, ends):
+        is_apart = (source_id[a] != source_id[b]) | (source_version[a] != source_version[b])
+        is_apart |= (y[a] != y[b]) & (np.abs(x[b] - x[a] - y[b] + y[a]) > slack)
+        a, b = a[is_apart], b[is_apart]
+        tile = scattered(edge[a], edge[b])
+        box = np.ravel_multi_index((corner[a], corner[b], size[a] - 1, size[b] - 1), _BOX)
+        shift = x[b] - corner[b] - x[a] + corner[a]
+        fields = [tile & (1 << SEED_BITS) - 1, shift, box, doc_id[a], version[a], x[a]]
+        yield from bundled(scattered(tile) % tasks, fields)
+
+
+def _link_rows(rectangles: np.ndarray, tasks: int, slack: int, band_words: int) -> Iterator[list]:
+    """Match all holders of a rectangle with the first of each outermost one that it overlaps."""
+    rectangles = rectangles.take(sorted_order(*rectangles), axis=1)
+    is_new = run_starts(rectangles[0])
+    rectangles = rectangles[:, ~(is_new & np.roll(is_new, -1))]
+    doc_id, version, x = rectangles[3:]
+    firsts = np.flatnonzero(run_starts(*rectangles[:3]))
+    lasts = np.append(firsts[1:], len(x))
+    tile, shift, box, *age = rectangles.take(firsts, axis=1)
+    low, extent = np.reshape(np.unravel_index(box, _BOX), (2, 2, len(box)))
+    high, lane = low + extent, (np.cumsum(run_starts(tile)) << 32) + shift
+    outermost = _outermost(sorted_order(lane, *age), lane, low, high)
+    near = (lane[outermost].searchsorted(lane + end) for end in (-slack, slack + 1))
+    for own, other in _listed(*near):
+        other = outermost[other]
+        common = np.maximum(low[:, own], low[:, other])
+        overlaps = (common <= np.minimum(high[:, own], high[:, other])).all(axis=0)
+        own, other, common = own[overlaps], other[overlaps], common[:, overlaps]
+        offsets = [common - low[0, side] + np.outer([0, 1], shift[side]) for side in (own, other)]
+        for link, holder in _listed(firsts[own], lasts[own]):
+            source = firsts[other[link]]
+            is_later = doc_id[source] < doc_id[holder]
+            link, sides = link[is_later], (holder[is_later], source[is_later])
+            pair = [np.repeat(field[side], 2) for side in sides for field in (doc_id, version)]
+            places = [(x[side] + by[:, link]).T.ravel() for side, by in zip(sides, offsets)]
+            task = section_tasks(*pair[:2], places[0] // band_words, tasks)
+            yield from bundled(task, [*pair, *places])
+
+
+def _outermost(left: np.ndarray, lane: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Of rectangles listed by lane and age, those that no older one of their lane contains."""
+    is_outermost = np.zeros(len(lane), bool)
+    while len(left):
+        is_oldest = run_starts(lane[left])
+        oldest = left[is_oldest][np.cumsum(is_oldest) - 1]
+        is_outermost[oldest] = True
+        juts_out = (low[:, left] < low[:, oldest]) | (high[:, left] > high[:, oldest])
+        left = left[juts_out.any(axis=0)]
+    return np.flatnonzero(is_outermost)
+
+
+def _distinct_rows(matches: np.ndarray) -> Iterator[list]:
+    yield list(distinct(matches))
+
+
+def _listed(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each range's number beside each of its members, about `TASK_SHAPES` of them at a time."""
+    sizes = ends - starts
+    cuts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // TASK_SHAPES))
+    for first, last in pairwise([*cuts.tolist(), len(sizes)]):
+        owner, offset = ragged_index(sizes[first:last])
+        yield first + owner, starts[first + owner] + offset

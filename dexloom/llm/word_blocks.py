@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.llm.batches import flat_bytes, map_batches, map_slabs, ragged_index
-from dexloom.llm.bundles import task_count
+from dexloom.llm.bundles import run_starts, sorted_order, task_count
 from dexloom.llm.corpus import ROW_KEY
-from dexloom.llm.pieces import key_fields
+from dexloom.llm.pieces import NO_ID, key_fields
 from dexloom.llm.seeds import WORD_TYPE, word_hashes
 
 BLOCK_WORDS = 256
+# A word's mark is one byte of its hash: words with different marks differ.
+MARK_TYPE = np.dtype(np.uint8)
 # Words `start` to `end` of a document. The end is excluded, and may lie beyond the document's.
 SPAN = f"struct<key: {ROW_KEY}, start: int, end: int>"
 # A task gets spans of about so many words in all.
@@ -22,6 +24,8 @@ TASK_WORDS = 1 << 23
 # Requests that start within so many words of a document go to one task, and share their words.
 NEARBY_WORDS = 4096
 
+_SPAN_FIELDS = ("key.doc_id", "key.version", "start", "end")
+
 
 class Spans(NamedTuple):
     """Fetched words, and where each span of each request starts and ends among them."""
@@ -32,13 +36,14 @@ class Spans(NamedTuple):
 
 
 def word_blocks(texts: DataFrame) -> DataFrame:
-    """The `words` of each numbered `block` of the `texts` (key, text)."""
-    return map_slabs(texts, _cut, f"key {ROW_KEY}, block bigint, words binary")
+    """The `words` and `marks` of each numbered `block` of the `texts` (key, text)."""
+    return map_slabs(texts, _cut, f"key {ROW_KEY}, block bigint, words binary, marks binary")
 
 
-def span_words(requests: DataFrame) -> int:
-    """How many words the `spans` of all rows ask for."""
-    return requests.selectExpr("inline(spans)").selectExpr("sum(end - start)").first()[0] or 0
+def span_words(requests: DataFrame, sides: int) -> int:
+    """How many words all rows ask for, each of which has `sides` of `spans`."""
+    sizes = " + ".join(f"(spans[{side}].end - spans[{side}].start)" for side in range(sides))
+    return requests.selectExpr(f"sum(0L + {sizes})").first()[0] or 0
 
 
 def map_spans(
@@ -46,57 +51,76 @@ def map_spans(
     blocks: DataFrame,
     function: Callable[[pa.RecordBatch, Spans], Iterable[list]],
     schema: str,
+    sides: int = 2,
     task_words: int = TASK_WORDS,
+    as_marks: bool = False,
 ) -> DataFrame:
     """Like `map_batches`, with one call for a task's requests and the words of their `spans`.
 
-    A task gets a block's words once, however many of its requests ask for them.
+    Each request has `sides` spans. A task gets a block's words once, however many of its requests
+    ask for them.
     """
-    tasks = task_count(requests.sparkSession, span_words(requests), task_words)
+    tasks = task_count(requests.sparkSession, span_words(requests, sides), task_words)
     home = f"xxhash64(spans[0].key, spans[0].start DIV {NEARBY_WORDS})"
     requests = requests.selectExpr("*", f"int(pmod({home}, {tasks})) AS task")
     reached = f"explode(sequence(start DIV {BLOCK_WORDS}, (end - 1) DIV {BLOCK_WORDS})) AS block"
+    key = f"nvl(key.doc_id, {NO_ID}L) AS doc_id", "key.version"
     wanted = (
         requests.selectExpr("task", "inline(spans)")
-        .selectExpr("task", "key.*", "start", "end", reached)
+        .selectExpr("task", *key, "start", "end", reached)
         .groupBy("task", "doc_id", "version", "block")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("key", F.struct("doc_id", "version"))
         .withColumn("start", F.expr(f"greatest(start, block * {BLOCK_WORDS})"))
     )
-    width = WORD_TYPE.itemsize
+    column, word_type = ("marks", MARK_TYPE) if as_marks else ("words", WORD_TYPE)
+    blocks, width = blocks.selectExpr(*key, "block", f"{column} AS words"), word_type.itemsize
     words = f"substr(words, start % {BLOCK_WORDS} * {width} + 1, (end - start) * {width}) AS words"
-    fetched = blocks.join(wanted, ["key", "block"]).selectExpr("task", "key", "start", words)
+    part = "array(doc_id, version, start, end) AS spans"
+    fetched = blocks.join(wanted, ["doc_id", "version", "block"]).selectExpr("task", part, words)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterable[list]:
         if not (batches := list(batches)):
             return ()
-        own = pa.concat_batches([batch.filter(batch["spans"].is_valid()) for batch in batches])
-        parts = pa.concat_batches([batch.filter(batch["spans"].is_null()) for batch in batches])
-        return function(own, _located(own["spans"].flatten(), parts))
-
-    rows = requests.unionByName(fetched, allowMissingColumns=True)
-    return map_batches(rows.repartitionById(tasks, "task"), per_task, schema)
-
-
-def _located(spans: pa.StructArray, parts: pa.RecordBatch) -> Spans:
+        own = pa.concat_batches([batch.filter(batch["words"].is_null()) for batch in batches])
+        parts = pa.concat_batches([batch.filter(batch["words"].is_valid()) for batch in batches])
+        spans = _as_spans(own["spans"])
+        listed = pa.ListArray.from_arrays(np.arange(0, len(spans) + 1, sides), spans)
+        own = own.drop_columns(["spans", "words"]).append_column("spans", listed)
+        return function(own, _located(spans, _as_spans(parts["spans"]), parts["words"], word_type))
+
+    # Spark pays for each nested field of each row that it hands over, so spans go as plain numbers.
+    numbers = [f"spans[{side}].{name}" for side in range(sides) for name in _SPAN_FIELDS]
+    rows = requests.withColumn("spans", F.array(*map(F.expr, numbers)))
+    rows = rows.unionByName(fetched, allowMissingColumns=True)
+    return map_batches(rows.repartitionById(tasks, "task").drop("task"), per_task, schema)
+
+
+def _as_spans(numbers: pa.ListArray) -> pa.StructArray:
+    numbers, step = numbers.flatten(), len(_SPAN_FIELDS)
+    *key, start, end = (numbers.take(np.arange(at, len(numbers), step)) for at in range(step))
+    keys = pa.StructArray.from_arrays(key, ["doc_id", "version"])
+    fields = keys, start.cast(pa.int32()), end.cast(pa.int32())
+    return pa.StructArray.from_arrays(fields, ["key", "start", "end"])
+
+
+def _located(
+    spans: pa.StructArray, parts: pa.StructArray, words: pa.Array, word_type: np.dtype
+) -> Spans:
     """Lay the parts of blocks end to end in order, so that those of a span come together."""
-    numbers: dict[tuple, int] = {}
-
-    def places(keys: pa.StructArray, words: pa.Array) -> np.ndarray:
-        documents = zip(*(field.tolist() for field in key_fields(keys)))
-        number = np.array([numbers.setdefault(key, len(numbers)) for key in documents], np.int64)
-        return number << 32 | words.to_numpy()
+    keys = np.hstack([key_fields(rows.field("key")) for rows in (parts, spans)])
+    by_key = sorted_order(*keys)
+    documents = np.empty_like(by_key)
+    documents[by_key] = np.cumsum(run_starts(*keys.take(by_key, axis=1))) << 32
+    places = documents[: len(parts)] | parts.field("start").to_numpy()
+    wanted = documents[len(parts) :] | [spans.field(end).to_numpy() for end in ("start", "end")]
 
     # A repeated row gives each of its blocks again.
-    origins, order = np.unique(places(parts["key"], parts["start"]), return_index=True)
-    content, borders = flat_bytes(parts["words"].take(order))
-    borders = borders // WORD_TYPE.itemsize
-    keys, *ends = spans.flatten()
-    wanted = np.array([places(keys, words) for words in ends])
+    origins, order = np.unique(places, return_index=True)
+    content, borders = flat_bytes(words.take(order))
+    borders = borders // word_type.itemsize
     part = np.searchsorted(origins, wanted, "right") - 1
     located = np.minimum(borders[part] + wanted - origins[part], borders[part + 1])
-    return Spans(content.view(WORD_TYPE), *located)
+    return Spans(content.view(word_type), *located)
 
 
 def _cut(batch: pa.RecordBatch) -> list:
@@ -104,4 +128,5 @@ def _cut(batch: pa.RecordBatch) -> list:
     owner, number = ragged_index(np.array([-(-len(words) // BLOCK_WORDS) for words in texts]))
     starts = zip(owner, number * BLOCK_WORDS)
     blocks = [texts[text][start : start + BLOCK_WORDS].tobytes() for text, start in starts]
-    return [batch["key"].take(owner), number, blocks]
+    marks = [words[:: WORD_TYPE.itemsize] for words in blocks]
+    return [batch["key"].take(owner), number, blocks, marks]

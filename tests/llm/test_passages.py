@@ -2,15 +2,17 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh32_intdigest
 
-from dexloom.llm import chaining, passages, queries, seeds
+from dexloom.llm import bundles, chaining, passages, pieces, queries, seed_pairs, seeds
+from dexloom.llm.corpus import ROW_KEY
 from tests.compare import records
 from tests.llm import corpora
 from tests.llm.corpora import prose
@@ -192,6 +194,103 @@ def test_no_table_has_a_row_for_each_word(spark, monkeypatch, scratch_rows):
     assert max(scratch_rows) < 500
 
 
+def test_pairs_of_seeds_give_each_match_once_and_no_table_lists_them(spark, scratch_rows):
+    # Three documents hold the same 40 seeds, of 40 sources, on both sides of a band's border.
+    starts = {100: 7270, 101: 0, 102: 7290}
+    rows = [((doc, 0), (n, 0), x + n, 3, 1) for doc, x in starts.items() for n in range(40)]
+    shared = spark.createDataFrame(rows, f"key {ROW_KEY}, source {ROW_KEY}, x int, y int, size int")
+    matches = seed_pairs.paired_matches(shared, 4, 50, 13)
+    assert sorted(matches.select("key.doc_id", "source.doc_id", "x", "y").collect()) == [
+        (doc, 100, starts[doc] + n, starts[100] + n) for doc in (101, 102) for n in range(40)
+    ]
+    assert max(scratch_rows) <= len(rows)
+
+
+def test_long_seeds_of_alternating_sources_give_two_matches_a_stretch(spark):
+    keys, places = pa.array([{"doc_id": n, "version": 0} for n in range(3)]), np.arange(100)
+    owner, x = np.append(places % 2, [2] * 200), np.tile(places, 3)
+    (columns,) = pieces.seed_bundles(keys, 3, owner, x, x, *[0 * x] * 3)
+    rows = zip(*(pa.array(column).to_pylist() for column in columns))
+    matches = pieces.outermost_matches(spark.createDataFrame(rows, bundles.BUNDLE), 3, 30, 50)
+    found = matches.where("key.doc_id = 2").select("x", "y", "source.doc_id").collect()
+    assert sorted(found) == [(x, x, x % 2) for x in (0, 1, 48, 49, 50, 51, 98, 99)]
+
+
+@pytest.fixture
+def aligned_counts(monkeypatch) -> list[int]:
+    """How many chains have had their words fetched in each pass of alignment so far."""
+    counts, align = [], passages._alignments
+
+    def counting(chained, *args, **named):
+        counts.append(chained.count())
+        return align(chained, *args, **named)
+
+    monkeypatch.setattr(passages, "_alignments", counting)
+    return counts
+
+
+def own_words(name: str, count: int) -> list[str]:
+    return [f"{name}-{at}" for at in range(count)]
+
+
+def test_no_words_are_fetched_for_documents_that_share_two_phrases(spark, tmp_path, aligned_counts):
+    texts = [[] for _ in range(7)]
+    for pair in combinations(range(2, 7), 2):
+        phrases = own_words("phrase{}{}".format(*pair), 8)
+        for first, phrase in enumerate((phrases[:4], phrases[4:])):
+            texts[first] += own_words(f"own{first}-{len(texts[first])}", 70) + phrase
+        for doc in pair:
+            own = own_words(f"own{doc}-{len(texts[doc])}", 150)
+            texts[doc] += own[:70] + phrases[:4] + own[70:80] + phrases[4:] + own[80:]
+    shared = own_words("shared", 61)
+    texts += [shared, changed(shared, range(4, 60, 5))]
+    (found,) = checked_passages(spark, corpus_of(tmp_path, texts))
+    assert (found["doc_id"], found["source_doc_id"], aligned_counts) == (8, 7, [1])
+
+
+def test_a_passage_at_the_border_of_one_text_is_aligned_once(spark, tmp_path, aligned_counts):
+    shared = own_words("shared", 60)
+    texts = [own_words("before", 300) + shared + own_words("after", 300), shared]
+    (found,) = checked_passages(spark, corpus_of(tmp_path, texts))
+    assert (found["source_start_word"], found["source_end_word"], aligned_counts) == (300, 360, [1])
+
+
+def test_no_chain_that_aligns_enough_words_is_ruled_out():
+    # The texts and their edits are made up for the test.
+    draw, words, rows = random.Random(1), [], []
+    for _ in range(4000):
+        kinds, damage = draw.choice([4, 30, 9999]), draw.uniform(0.1, 1)
+        odds = [3 - 3 * damage, *[damage] * 3]
+        halves = [[draw.randrange(kinds) for _ in range(draw.randrange(70))] for _ in range(2)]
+        edited = [
+            [w for word in half for w in draw.choices([[word], [], [-1], [word, -1]], odds)[0]]
+            for half in halves
+        ]
+        for before, after in draw.sample([halves, edited], 2):
+            start = len(words)
+            words += [*before, 0, *after]
+            rows.append((start, start + len(before), len(words)))
+    low, anchors, high = np.reshape(rows, (-1, 2, 3)).T
+    sizes, uncut = np.ones(4000, int), np.zeros((2, 2, 4000), bool)
+    whole = chaining.Chains(np.array(words), anchors.T, sizes, low, high, *uncut)
+    chain, start, end, *_ = chaining.aligned_chains(whole, 50)
+    long_enough = chain[end - start >= 50]
+    for margin in (10, 30, 200):
+        first, last = np.maximum(low, anchors - margin), np.minimum(high, anchors + margin)
+        marks = whole.words.astype(np.uint8)
+        seen = chaining.Chains(marks, anchors.T, sizes, first, last, first > low, last < high)
+        reaches = chaining.can_reach(seen, 50)
+        assert reaches[long_enough].all()
+    assert len(long_enough) > 200 and (~reaches).sum() > 200
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(-2, 2) | st.integers(-(1 << 63), (1 << 63) - 1)] * 3)))
+def test_packed_records_sort_like_tuples(rows):
+    order = bundles.sorted_order(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.binary(max_size=60) | st.text("aZé \t\x0b\x1c", max_size=60).map(str.encode)))
 def test_words_hashed_together_equal_those_hashed_one_by_one(texts):
