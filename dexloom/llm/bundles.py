@@ -3,8 +3,10 @@
 As a row of its own, a record takes several times its size on disk and far longer to move.
 """
 
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +53,7 @@ def map_bundles(
     """Like `map_batches`, with one call for all records of a task, as one array row per field."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterable[list]:
+        _freeze_imports()
         fields = _unbundled(batches)
         return function(fields) if fields.size else ()
 
@@ -96,6 +99,15 @@ def distinct(records: np.ndarray) -> np.ndarray:
     return records.compress(run_starts(*records), axis=1)
 
 
+@cache
+def _freeze_imports() -> None:
+    """Once per worker, before it reads any rows, hide what it has loaded from the collector.
+
+    Spark collects all garbage after each task, and would walk pandas, Arrow and itself each time.
+    """
+    gc.freeze()
+
+
 def _unbundled(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     alike, widths, total = defaultdict(list), b"", 0
     for batch in batches:

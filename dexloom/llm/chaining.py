@@ -22,6 +22,8 @@ MAX_DROP = 40
 # So many anchors are extended side by side, and so many words compared in one step at most.
 ANCHORS_AT_ONCE = 1024
 WORDS_AT_ONCE = 1 << 18
+# Comparing so many words takes about as long as the calls to numpy that do it.
+FEW_WORDS = 512
 # An anchor's alignment is bounded by looking at so many words on either side of its match.
 BOUND_WORDS = 24
 
@@ -137,20 +139,12 @@ def can_reach(chained: Chains, min_words: int) -> np.ndarray:
     order. With few of them it gives up within `BOUND_WORDS`, and they pay for few edits. This holds
     as well if some different words look equal, so a part of each word's hash is enough.
     """
-    words, owner = chained.words, np.repeat(np.arange(len(chained.sizes)), chained.sizes)
-    reaches, beside = np.zeros(len(chained.sizes), bool), np.arange(BOUND_WORDS)[:, None]
+    owner = np.repeat(np.arange(len(chained.sizes)), chained.sizes)
+    reaches = np.zeros(len(chained.sizes), bool)
     for start in range(0, len(owner), ANCHORS_AT_ONCE):
         own = slice(start, start + ANCHORS_AT_ONCE)
-        origins, room, is_cut, step = _sides(chained, owner[own], *chained.anchors[own].T)
-        runs = _equal_runs(words, *origins, step, room.min(axis=0))
-        runs *= np.equal(*words.take(origins, mode="clip"))
-        text, source = words.take(origins[:, None] + step * (runs + beside), mode="clip")
-        common = _common_words(text, source)
-        goes_on = EDIT_COST * common + MAX_DROP >= (EDIT_COST - 1) * (BOUND_WORDS - 1)
-        goes_on |= (is_cut & (room < runs + BOUND_WORDS)).any(axis=0)
-        equal = (runs + common).reshape(2, -1).sum(axis=0)
-        is_enough = EDIT_COST * equal >= (EDIT_COST - 1) * min_words
-        reaches[owner[own][is_enough | goes_on.reshape(2, -1).any(axis=0)]] = True
+        outlook = _outlook(chained.words, *_sides(chained, owner[own], *chained.anchors[own].T))
+        reaches[owner[own][_may_reach(*outlook, min_words)]] = True
     return reaches
 
 
@@ -190,16 +184,22 @@ def aligned_chains(chained: Chains, min_words: int = 0) -> np.ndarray:
     listed = np.vstack([lasts - chained.sizes, lasts, chained.low, chained.high]).T[queue]
     xs, ys = map(memoryview, chained.anchors.T)
     waiting = (
-        (number, borders, zip(xs[first:last], ys[first:last]), borders[0], borders[0])
-        for number, (first, last, *borders) in zip(queue.tolist(), listed.tolist())
+        (number, borders, zip(xs[first:last], ys[first:last]), borders[0], borders[0], 0, 0)
+        for number, (first, last, *borders) in zip(queue.tolist(), map(np.ndarray.tolist, listed))
     )
     found, begun = [np.empty((1 + len(Alignment._fields), 0), np.int64)], []
     while True:
         turn, seats = [], []
-        for number, borders, anchors, start, end in itertools.chain(begun, waiting):
+        for number, borders, anchors, *previous in itertools.chain(begun, waiting):
+            start, end, source_start, source_end = previous
             for x, y in anchors:
-                # In repetitive text, an anchor inside an alignment can match on beyond its ends.
-                if x >= end or agree(x, end, y - x, borders) or agree(start - 1, x, y - x, borders):
+                # In repetitive text, an anchor inside an alignment can match on beyond its ends,
+                # though not on the diagonal on which the alignment stopped there.
+                if (
+                    x >= end
+                    or (y - x != source_end - end and agree(x, end, y - x, borders))
+                    or (y - x != source_start - start and agree(start - 1, x, y - x, borders))
+                ):
                     turn.append((number, borders, anchors))
                     seats.append((number, x, y))
                     break
@@ -209,7 +209,7 @@ def aligned_chains(chained: Chains, min_words: int = 0) -> np.ndarray:
             return np.hstack(found)
         numbers, *places = np.array(seats).T
         found.append(np.vstack([numbers, *_both_ways(chained, numbers, *places, min_words)]))
-        begun = [(*chain, *ends) for chain, ends in zip(turn, found[-1][1:3].T.tolist())]
+        begun = [(*chain, *ends) for chain, ends in zip(turn, found[-1][1:5].T.tolist())]
 
 
 def _common_words(text: np.ndarray, source: np.ndarray) -> np.ndarray:
@@ -233,10 +233,41 @@ def _sides(chained: Chains, chain: np.ndarray, x, y) -> tuple[np.ndarray, ...]:
     )
 
 
+def _outlook(
+    words: np.ndarray, origins: np.ndarray, room: np.ndarray, is_cut: np.ndarray, step: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """What lies ahead of each of the `_sides`.
+
+    That is its run of equal words, how many of the next `BOUND_WORDS` it can pair at most, and
+    whether it may go on beyond those or come to a cut among them.
+    """
+    runs = _equal_runs(words, *origins, step, room.min(axis=0))
+    runs *= np.equal(*words.take(origins, mode="clip"))
+    beside = runs + np.arange(BOUND_WORDS)[:, None]
+    common = _common_words(*words.take(origins[:, None] + step * beside, mode="clip"))
+    goes_on = EDIT_COST * common + MAX_DROP >= (EDIT_COST - 1) * (BOUND_WORDS - 1)
+    goes_on |= (is_cut & (room < runs + BOUND_WORDS)).any(axis=0)
+    return runs, common, goes_on
+
+
+def _may_reach(
+    runs: np.ndarray, common: np.ndarray, goes_on: np.ndarray, min_words: int
+) -> np.ndarray:
+    """False for the anchors whose `_outlook` rules out an alignment of `min_words`."""
+    equal = (runs + common).reshape(2, -1).sum(axis=0)
+    is_enough = EDIT_COST * equal >= (EDIT_COST - 1) * min_words
+    return is_enough | goes_on.reshape(2, -1).any(axis=0)
+
+
 def _both_ways(chained: Chains, chain: np.ndarray, x, y, min_words: int) -> list:
     """The fields of the `Alignment` that grows from each anchor, within its texts' borders."""
-    size = len(x)
-    ends, is_open = _extensions(chained.words, *_sides(chained, chain, x, y))
+    size, sides = len(x), _sides(chained, chain, x, y)
+    runs, common, goes_on = outlook = _outlook(chained.words, *sides)
+    # A side ends with its run if the words beyond cannot pay for one edit, unless the alignment
+    # might need them at a loss to get to `min_words`.
+    needs_more = (runs[:size] + runs[size:] < min_words) & _may_reach(*outlook, min_words)
+    tries_edits = goes_on | (common >= EDIT_COST - 1) | np.tile(needs_more, 2)
+    ends, is_open = _extensions(chained.words, *sides, runs, tries_edits)
     ends = ends[:, np.argsort(ends[0], kind="stable")]
     side, ends = ends[0], ends[1:]
     borders = np.searchsorted(side, np.arange(2 * size + 1))
@@ -268,17 +299,25 @@ def _best_ends(before: list[_End], after: list[_End], min_words: int) -> tuple[_
 
 
 def _extensions(
-    words: np.ndarray, origins: np.ndarray, room: np.ndarray, is_cut: np.ndarray, step: np.ndarray
+    words: np.ndarray,
+    origins: np.ndarray,
+    room: np.ndarray,
+    is_cut: np.ndarray,
+    step: np.ndarray,
+    runs: np.ndarray,
+    tries_edits: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where alignments that go one way can end, and whether each came to a cut in a text.
 
     `origins`, the `room` from there and whether that `is_cut` have a row for either text. An end is
     its extension's number and an `_End`. The front holds, for each diagonal, how many words of the
-    first text that many edits reach.
+    first text that many edits reach. It starts after the `runs` of equal words.
     """
-    owner = np.arange(len(step))
-    diagonal, entered, best = np.zeros((3, len(step)), np.int64)
-    ends, is_open = [np.vstack([owner, *[best] * 4])], np.zeros(len(step), bool)
+    numbers, zeros = np.arange(len(step)), np.zeros_like(runs)
+    exact = np.array([numbers, runs, runs, runs, zeros])
+    ends, is_open = [np.array([numbers, *[zeros] * 4]), exact[:, runs > 0]], zeros.astype(bool)
+    owner, best = np.flatnonzero(tries_edits), runs.copy()
+    diagonal, entered = zeros[owner], runs[owner]
     for edits in itertools.count():
         most, way = np.minimum(room[0][owner], room[1][owner] - diagonal), step[owner]
         x, y = origins[0][owner] + way * entered, origins[1][owner] + way * (entered + diagonal)
@@ -320,13 +359,16 @@ def _edited(owner: np.ndarray, diagonal: np.ndarray, done: np.ndarray) -> tuple[
 
 def _equal_runs(words: np.ndarray, x, y, step, most) -> np.ndarray:
     """How many words in a row agree from each (x, y) on, where one does, up to `most`."""
-    runs, going, width = np.ones(len(x), np.int64), np.arange(len(x)), 4
+    runs, going, done = np.ones(len(x), np.int64), np.arange(len(x)), 1
+    # A step costs the same for any few words, so a few runs look far ahead at once.
+    width = 2 + FEW_WORDS // (len(x) + 1)
     while len(going):
-        offsets = step[going, None] * (runs[going, None] + np.arange(width))
-        own, other = (words.take(origin[going, None] + offsets, mode="clip") for origin in (x, y))
-        differs = own != other
-        has_ended = differs.any(axis=1)
-        runs[going] += np.where(has_ended, differs.argmax(axis=1), width)
-        going = going[~has_ended & (runs[going] < most[going])]
-        width = min(8 * width, WORDS_AT_ONCE // (len(going) + 1) + 1)
+        offsets = np.arange(done, done + width)[:, None] * step[going]
+        own = words.take(x[going] + offsets, mode="clip")
+        differs = own != words.take(y[going] + offsets, mode="clip")
+        has_ended = differs.any(axis=0)
+        runs[going] = done + np.where(has_ended, differs.argmax(axis=0), width)
+        done += width
+        going = going[~has_ended & (done < most[going])]
+        width = min(4 * width, WORDS_AT_ONCE // (len(going) + 1) + 1)
     return np.minimum(runs, most)

@@ -129,19 +129,24 @@ def _found_passages(
 ) -> DataFrame:
     tasks = task_count(texts.sparkSession, size // WORD_BYTES, TASK_RECORDS)
     pick = partial(_seed_rows, tasks=tasks, k=seed_words, passage=min_words)
-    shared = materialize(shared_pieces(map_batches(texts, pick, BUNDLE), tasks, SECTION_WORDS))
+    shared, measured = materialize_measured(
+        shared_pieces(map_batches(texts, pick, BUNDLE), tasks, SECTION_WORDS),
+        pieces=F.expr("count_if(NOT is_contested)"),
+        contested_words=F.expr("nvl(sum(if(is_contested, size, 0)), 0)"),
+    )
     pieces = shared.where("NOT is_contested").drop("is_contested")
     slack = math.ceil(min_words * (1 - min_identity) / max(min_identity, 0.5))
-    paired = paired_matches(pieces, seed_words, min_words, slack)
+    paired = paired_matches(pieces, seed_words, min_words, slack, measured["pieces"])
     holders, count = materialize_counted(pieces.select("key").distinct())
 
     with temporary(word_blocks(narrow_to(texts, holders, count))) as blocks:
-        long_matches = _long_matches(shared.where("is_contested"), blocks, min_words)
+        contested = shared.where("is_contested")
+        long_matches = _long_matches(contested, measured["contested_words"], blocks, min_words)
         direct = direct_matches(pieces, seed_words, min_words, min_identity)
         matches = materialize(direct.unionByName(long_matches))
         chained = _chained(matches.unionByName(paired), margin=2 * min_words)
-        chained = _promising(chained, blocks, min_words)
-        found = _whole_passages(chained, blocks, min_words, min_identity)
+        chained, words = _promising(chained, blocks, min_words)
+        found = _whole_passages(chained, words, blocks, min_words, min_identity)
     return _without_echoes(found, matches)
 
 
@@ -161,15 +166,15 @@ def _long_seed_rows(batch: pa.RecordBatch, spans: Spans, tasks: int, k: int) ->
     return seed_bundles(keys, tasks, owner, seeds, positions, *[np.zeros_like(seeds)] * 3)
 
 
-def _long_matches(contested: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
+def _long_matches(contested: DataFrame, words: int, blocks: DataFrame, length: int) -> DataFrame:
     """Matches of every `length` words of the contested spans with their first holder.
 
     Of those that overlap, the outermost two are kept, which cover the words of all the others.
     """
     spans = contested.selectExpr("array(struct(key, x AS start, x + size AS end)) AS spans")
-    tasks = task_count(spans.sparkSession, span_words(spans, sides=1) // 2, TASK_RECORDS)
+    tasks = task_count(spans.sparkSession, words // 2, TASK_RECORDS)
     expand = partial(_long_seed_rows, tasks=tasks, k=length)
-    seeds = map_spans(spans, blocks, expand, BUNDLE, sides=1, task_words=2 * TASK_RECORDS)
+    seeds = map_spans(spans, words, blocks, expand, BUNDLE, sides=1, task_words=2 * TASK_RECORDS)
     matches = outermost_matches(seeds, tasks, SECTION_WORDS, length)
     return matches.withColumn("weight", F.lit(length))
 
@@ -225,13 +230,21 @@ def _among_words(batch: pa.RecordBatch, spans: Spans) -> Chains:
     return Chains(spans.words, anchors, sizes, low, high, first > 0, high - low == last - first)
 
 
-def _promising(chained: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
-    """The chains without those that the marks of their words prove to align too few of them."""
+def _promising(chained: DataFrame, blocks: DataFrame, min_words: int) -> tuple[DataFrame, int]:
+    """The chains without those that the marks of their words prove to align too few of them.
+
+    Also returns the `span_words` of these chains.
+    """
     is_light = F.col("weight") < min_words
+    words = dict(chained.groupBy(is_light).agg(span_words()).collect())
+    light_words, heavy_words = words.get(True, 0), words.get(False, 0)
     light, heavy = (chained.where(own).drop("weight") for own in (is_light, ~is_light))
     keep = partial(_promising_rows, min_words=min_words)
-    kept = map_spans(light, blocks, keep, _CHAINS, task_words=32 * TASK_RECORDS, as_marks=True)
-    return heavy.unionByName(materialize(kept))
+    kept = map_spans(
+        light, light_words, blocks, keep, _CHAINS, task_words=32 * TASK_RECORDS, as_marks=True
+    )
+    kept, measured = materialize_measured(kept, words=span_words())
+    return heavy.unionByName(kept), heavy_words + measured["words"]
 
 
 def _promising_rows(batch: pa.RecordBatch, spans: Spans, min_words: int) -> Iterator[list]:
@@ -250,12 +263,12 @@ def _align(batch: pa.RecordBatch, spans: Spans, min_words: int) -> Iterator[list
 
 
 def _alignments(
-    chained: DataFrame, blocks: DataFrame, min_words: int, min_identity: float
+    chained: DataFrame, words: int, blocks: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
     """Align the chains, and keep what `is_good` or is open towards words that were not fetched."""
     is_good = (F.col("end") - F.col("start") >= min_words) & (F.col("identity") >= min_identity)
     return (
-        map_spans(chained, blocks, partial(_align, min_words=min_words), _ALIGNMENTS)
+        map_spans(chained, words, blocks, partial(_align, min_words=min_words), _ALIGNMENTS)
         .selectExpr("*", "spans[0].key AS key", "spans[1].key AS source")
         .select("*", *pair_fields())
         .selectExpr(
@@ -272,7 +285,7 @@ def _alignments(
 
 
 def _whole_passages(
-    chained: DataFrame, blocks: DataFrame, min_words: int, min_identity: float
+    chained: DataFrame, words: int, blocks: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
     """Align the chains, and again with more words until no alignment is left open.
 
@@ -281,7 +294,7 @@ def _whole_passages(
     align = partial(_alignments, min_words=min_words, min_identity=min_identity)
     settled, is_open = [], F.col("open_start") | F.col("open_end")
     goes_on = F.max(is_open).over(Window.partitionBy(*PAIR_COLUMNS))
-    found = align(chained, blocks)
+    found = align(chained, words, blocks)
     while True:
         found = _closed_where_taken_over(found).withColumn("goes_on", goes_on)
         found = found.withColumn("is_passage", _is_passage()).where("goes_on OR is_passage")
@@ -290,9 +303,9 @@ def _whole_passages(
         if not measured["open"]:
             return union_all(settled)
         found = found.where("goes_on").drop("goes_on", "is_passage")
-        wider = _widened(found.where(is_open))
-        keys = found.where(is_open).select(F.explode("spans.key").alias("key")).distinct()
-        longer = align(wider, narrow_to(blocks, keys, 2 * measured["open"]))
+        wider, asked = materialize_measured(_widened(found.where(is_open)), words=span_words())
+        keys = wider.select(F.explode("spans.key").alias("key")).distinct()
+        longer = align(wider, asked["words"], narrow_to(blocks, keys, 2 * measured["open"]))
         closed = dict.fromkeys(("open_start", "open_end"), F.lit(False))
         found = found.where("is_good").withColumns(closed).unionByName(longer)
 

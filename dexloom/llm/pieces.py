@@ -123,12 +123,21 @@ def direct_matches(
     )
 
 
+def _repeated(seed: np.ndarray) -> np.ndarray:
+    """The places of all seeds that occur more than once, and of a few others, in order of seed.
+
+    Most occur once. They are told by as many upper bits as `sorted_order` takes in one pass.
+    """
+    upper = seed >> max(SEED_BITS + len(seed).bit_length() - 64, 0)
+    order = sorted_order(upper)
+    is_start = run_starts(upper[order])
+    order = order[~(is_start & np.roll(is_start, -1))]
+    return order[np.argsort(seed[order], kind="stable")]
+
+
 def _with_first_holders(seeds: np.ndarray, tasks: int, section_words: int) -> Iterator[list]:
-    order = np.argsort(seeds[0])
-    is_start = run_starts(seeds[0][order])
-    is_repeated = ~(is_start & np.roll(is_start, -1))
-    doc_id, version, x, start, end, context = seeds[1:].take(order[is_repeated], axis=1)
-    starts = np.flatnonzero(is_start[is_repeated])
+    seed, doc_id, version, x, start, end, context = seeds.take(_repeated(seeds[0]), axis=1)
+    starts = np.flatnonzero(run_starts(seed))
     sizes = np.diff(starts, append=len(x))
 
     def per_seed(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:

@@ -40,13 +40,16 @@ TASK_SHAPES = 1 << 19
 _BOX = (TILE_WORDS,) * 4
 
 
-def paired_matches(pieces: DataFrame, seed_words: int, reach: int, slack: int) -> DataFrame:
+def paired_matches(
+    pieces: DataFrame, seed_words: int, reach: int, slack: int, count: int | None = None
+) -> DataFrame:
     """Matches of all seeds up to `reach` words apart with earlier holders of both, each once.
 
-    The two seeds' distance may differ by `slack` words between the documents.
+    The two seeds' distance may differ by `slack` words between the documents. `count` is the
+    number of pieces, if it is known.
     """
     spark, limits = pieces.sparkSession, {"reach": reach, "band_words": 64 * (TILE_WORDS + reach)}
-    band_tasks = task_count(spark, pieces.count(), TASK_SHAPES)
+    band_tasks = task_count(spark, pieces.count() if count is None else count, TASK_SHAPES)
     deal = partial(_part_rows, tasks=band_tasks, **limits)
     pieces = pieces.select(*pair_fields(), "x", "y", "size")
     with temporary(map_batches(pieces, deal, BUNDLE)) as parts:

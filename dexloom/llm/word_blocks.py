@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dexloom.llm.batches import flat_bytes, map_batches, map_slabs, ragged_index
@@ -40,14 +40,15 @@ def word_blocks(texts: DataFrame) -> DataFrame:
     return map_slabs(texts, _cut, f"key {ROW_KEY}, block bigint, words binary, marks binary")
 
 
-def span_words(requests: DataFrame, sides: int) -> int:
-    """How many words all rows ask for, each of which has `sides` of `spans`."""
+def span_words(sides: int = 2) -> Column:
+    """Aggregate: how many words the rows ask for, each of which has `sides` of `spans`."""
     sizes = " + ".join(f"(spans[{side}].end - spans[{side}].start)" for side in range(sides))
-    return requests.selectExpr(f"sum(0L + {sizes})").first()[0] or 0
+    return F.expr(f"nvl(sum(0L + {sizes}), 0)")
 
 
 def map_spans(
     requests: DataFrame,
+    asked_words: int,
     blocks: DataFrame,
     function: Callable[[pa.RecordBatch, Spans], Iterable[list]],
     schema: str,
@@ -57,10 +58,10 @@ def map_spans(
 ) -> DataFrame:
     """Like `map_batches`, with one call for a task's requests and the words of their `spans`.
 
-    Each request has `sides` spans. A task gets a block's words once, however many of its requests
-    ask for them.
+    Each request has `sides` spans, and `asked_words` is the `span_words` of all. A task gets a
+    block's words once, however many of its requests ask for them.
     """
-    tasks = task_count(requests.sparkSession, span_words(requests, sides), task_words)
+    tasks = task_count(requests.sparkSession, asked_words, task_words)
     home = f"xxhash64(spans[0].key, spans[0].start DIV {NEARBY_WORDS})"
     requests = requests.selectExpr("*", f"int(pmod({home}, {tasks})) AS task")
     reached = f"explode(sequence(start DIV {BLOCK_WORDS}, (end - 1) DIV {BLOCK_WORDS})) AS block"

@@ -1,5 +1,6 @@
 """Repeated passages against a table of all windows, and chaining and alignment by brute force."""
 
+import gc
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise, product
@@ -255,8 +256,8 @@ def test_a_passage_at_the_border_of_one_text_is_aligned_once(spark, tmp_path, al
     assert (found["source_start_word"], found["source_end_word"], aligned_counts) == (300, 360, [1])
 
 
-def test_no_chain_that_aligns_enough_words_is_ruled_out():
-    # The texts and their edits are made up for the test.
+def edited_chains() -> chaining.Chains:
+    """Whole pairs of texts with one anchor each. They and their edits are made up for the test."""
     draw, words, rows = random.Random(1), [], []
     for _ in range(4000):
         kinds, damage = draw.choice([4, 30, 9999]), draw.uniform(0.1, 1)
@@ -272,7 +273,12 @@ def test_no_chain_that_aligns_enough_words_is_ruled_out():
             rows.append((start, start + len(before), len(words)))
     low, anchors, high = np.reshape(rows, (-1, 2, 3)).T
     sizes, uncut = np.ones(4000, int), np.zeros((2, 2, 4000), bool)
-    whole = chaining.Chains(np.array(words), anchors.T, sizes, low, high, *uncut)
+    return chaining.Chains(np.array(words), anchors.T, sizes, low, high, *uncut)
+
+
+def test_no_chain_that_aligns_enough_words_is_ruled_out():
+    whole = edited_chains()
+    low, anchors, high, sizes = whole.low, whole.anchors.T, whole.high, whole.sizes
     chain, start, end, *_ = chaining.aligned_chains(whole, 50)
     long_enough = chain[end - start >= 50]
     for margin in (10, 30, 200):
@@ -284,6 +290,67 @@ def test_no_chain_that_aligns_enough_words_is_ruled_out():
     assert len(long_enough) > 200 and (~reaches).sum() > 200
 
 
+def test_no_edits_are_tried_beside_a_repeat_among_unrelated_words(monkeypatch):
+    monkeypatch.setattr(chaining, "_edited", lambda *_: pytest.fail("An edit was tried."))
+    a, b = ([*range(n, n + 40), *range(60), *range(n + 40, n + 80)] for n in (100, 200))
+    found = chaining.aligned(a, b, [(40, 40), (70, 70), (96, 96)], 50)
+    assert list(found) == [(40, 100, 40, 100, 0, False, False, 40, 40)]
+
+
+@pytest.mark.parametrize("margin, min_words", [(12, 0), (30, 10), (200, 10), (200, 50)])
+def test_sides_that_try_no_edits_end_where_they_would_with_them(monkeypatch, margin, min_words):
+    whole, outlook = edited_chains(), chaining._outlook
+    low = np.maximum(whole.low, whole.anchors.T - margin)
+    high = np.minimum(whole.high, whole.anchors.T + margin)
+    seen = whole._replace(low=low, high=high, cut_low=low > whole.low, cut_high=high < whole.high)
+    found = chaining.aligned_chains(seen, min_words)
+
+    def always_going_on(*sides):
+        runs, common, goes_on = outlook(*sides)
+        return runs, common, np.ones_like(goes_on)
+
+    monkeypatch.setattr(chaining, "_outlook", always_going_on)
+    assert np.array_equal(found, chaining.aligned_chains(seen, min_words))
+
+
+def test_seeds_that_differ_in_their_last_bit_alone_are_not_shared():
+    seed = np.append(np.arange(1 << 17), 6)
+    fields = np.array([seed, np.arange(len(seed)), *[0 * seed] * 5])
+    assert [sizes.tolist() for _, sizes, *_ in pieces._with_first_holders(fields, 1, 50)] == [[2]]
+
+
+def test_workers_do_not_search_their_imports_for_garbage(spark):
+    (columns,) = bundles.bundled(np.arange(2), [np.arange(2)])
+    rows = zip(*(pa.array(column).to_pylist() for column in columns))
+
+    def counts(_):
+        yield [[gc.get_freeze_count()], [len(gc.get_objects())]]
+
+    bundled = spark.createDataFrame(rows, bundles.BUNDLE)
+    found = bundles.map_bundles(bundled, 2, counts, "frozen bigint, searched bigint").collect()
+    assert [row.frozen > row.searched for row in found] == [True, True]
+
+
+def test_odd_rows_are_aligned_again_from_chains_that_were_widened_once(spark, monkeypatch, capsys):
+    align, passes = passages._alignments, []
+
+    def watching(chained, words, *args, **named):
+        chained.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert chained.agg(passages.span_words()).first()[0] == words
+        passes.append(words)
+        return align(chained, words, *args, **named)
+
+    monkeypatch.setattr(passages, "_alignments", watching)
+    shared = own_words("shared", 600)
+    edited = " ".join(changed(shared, range(67, 590, 8)))
+    rows = [(None, " ".join(shared)), (1, edited), (1, edited), (1, ""), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = passages.repeated_passages(docs, seed_words=8)
+    assert found.select("key.doc_id", "source.doc_id", "end").collect() == [(1, None, 600)]
+    assert len(passes) == 2
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.integers(-2, 2) | st.integers(-(1 << 63), (1 << 63) - 1)] * 3)))
 def test_packed_records_sort_like_tuples(rows):
