stream_top_tokens: shuffle spans fewer times and log fewer columns

Symptom: The live rating wrote 455 MB of shuffle and read 458 MB for 0.03 GB of input.
Evidence: Valued legs were scattered by span (32 MB) just before being summed by build (121 and 64 MB), traders' spans were shuffled twice (35 and 38 MB), and the swap log moved four unused columns (65 MB in all).
Fix: Sum valued legs in the task that values them, with smaller tasks so that memory does not rise; trim traders' spans in one shuffle that still drops repeats first; log only the columns that a rating uses.
Effect: at 1 GB of input CPU 908 -> 783 s, shuffle 4.97 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.65 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 570 -> 622 MB; at 6 GB of input CPU 3059 -> 2842 s, shuffle 31.23 -> 21.02 GB, spill 0.20 -> 0.24 GB, read 10.09 -> 10.14 GB, longest task 24 -> 40 s, peak JVM execution memory of a task 1411 -> 1103 MB; with hot keys, at 1 GB of input CPU 851 -> 779 s, shuffle 4.91 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.64 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 570 -> 622 MB.

@@ -12,11 +12,14 @@ from dexloom.config import Market
 from dexloom.operators import prices, rating, spans, trades
 from dexloom.operators.frames import union_all
 from dexloom.operators.ordered import EARLIER_ROWS, ranks_of_ties
+from dexloom.session import smaller_tasks
 from dexloom.sources.scratch import materialize
 
 # A sum of nulls must stay null, so each native amount goes with a count of the legs that have one.
 _SUMS = ("valued", "native", "recent_valued", "recent_native", "recent_token")
 _NEVER = 2**62
+# While it is summed, a valued span is two ends, each half as wide again with all the `_SUMS`.
+_GROWTH = 3
 
 
 def ratings(
@@ -29,7 +32,9 @@ def ratings(
     """Rows of the rating history. `known_from` hides a swap from the builds before it."""
     step = builds.step
     seen = spans.window_spans(swaps, builds, market, known_from)
-    figures = materialize(_figures(seen, step, market))
+    figures = _figures(seen, step, market)
+    with smaller_tasks(swaps.sparkSession, _GROWTH):
+        figures = materialize(figures)
     ties = spans.totals_per_build(figures, ["market_volume"], step)
     ranks = ranks_of_ties(ties, ["build"], "market_volume", "spans").selectExpr(
         "market_volume", "rank AS market_volume_rank", "build AS opens", f"build + {step} AS closes"
@@ -54,10 +59,13 @@ def _figures(seen: DataFrame, step: int, market: Market) -> DataFrame:
     priced = spans.overlaps(
         trades.cross_legs(seen, market), spans.fused(by_other, ["other_token"]), "other_token", step
     )
-    indirect = (
-        trades.valued(priced)
-        .groupBy("token", "opens", "closes")
-        .agg(F.count("amount_native").alias("valued"), F.sum("amount_native").alias("native"))
+    # `levels` sums them in the task that values them, where a leg's spans still share their ends.
+    indirect = trades.valued(priced).selectExpr(
+        "token",
+        "opens",
+        "closes",
+        "bigint(amount_native IS NOT NULL) AS valued",
+        "amount_native AS native",
     )
     traders = presence(seen).selectExpr("token", "opens", "closes", "1 AS traders")
     sums = spans.levels(union_all([direct, indirect, traders]), ["token"], [*_SUMS, "traders"])

@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and concurrent actions on it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def build_session(
@@ -51,6 +53,18 @@ def require_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, times: int) -> Iterator[None]:
+    """Inside the block, a task reads so many times less of a shuffle, for rows that grow in it."""
+    before = spark.conf.get(TASK_BYTES)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(TASK_BYTES, max(size // times, 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(TASK_BYTES, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

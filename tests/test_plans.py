@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dexloom import Tables, Warehouse
+from dexloom import Tables, Warehouse, session
 from dexloom.catalog import QUERIES
 from dexloom.config import BUILD_TIME, DAY, MARKET
-from dexloom.operators import frames, ordered
+from dexloom.operators import frames, ordered, rating_series
 from dexloom.sources import schemas
+from dexloom.streaming import trading
 from tests.compare import assert_matches_sql
 from tests.samples import frame
 
@@ -66,6 +67,37 @@ def test_neighbours_share_one_shuffle_of_all_rows(spark, odd_dir, plan_of):
     assert re.search(r"ReusedExchange .*hashpartitioning\(pool#\d+, _slice", plan_of(sandwiches))
 
 
+def test_a_live_rating_shuffles_valued_legs_only_as_sums_per_build(
+    spark, odd_dir, monkeypatch, plan_of
+):
+    plans, materialize = [], rating_series.materialize
+
+    def watching(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(rating_series, "materialize", watching)
+    assert_matches_sql(trading.stream_top_tokens(spark, odd_dir), odd_dir, "stream_top_tokens")
+    assert re.search(r"hashpartitioning\(token#\d+, _groupingexpression", "".join(plans))
+    assert not re.search(r"hashpartitioning\(token#\d+, opens#", "".join(plans))
+
+
+def test_a_live_rating_keeps_only_the_columns_that_it_uses(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    publisher = trading.RatingPublisher(tables, str(tmp_path), range(0))
+    publisher.start(tables.stream("exchange_event")).awaitTermination()
+    logged = spark.read.parquet(publisher.swaps.path)
+    assert logged.count() == tables.swaps.count()
+    assert not {"recipient", "beneficiary", "pool_fee", "beneficiary_fee"} & set(logged.columns)
+
+
+def test_tasks_are_smaller_only_inside_the_block(spark):
+    before = spark.conf.get(session.TASK_BYTES)
+    with session.smaller_tasks(spark, 4):
+        assert spark.conf.get(session.TASK_BYTES) == str(16 << 20)
+    assert spark.conf.get(session.TASK_BYTES) == before
+
+
 def test_a_lookup_splits_a_hot_key(spark, configure, plan_of):
     configure(NO_BROADCASTS)
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"})
