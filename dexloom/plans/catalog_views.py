@@ -6,6 +6,7 @@ pattern of folders, which every query expands anew: readers see new batches with
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,11 +141,14 @@ def lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reading(count_name: str) -> DataFrame:
         columns = ("id", "to_json(struct(*)) AS content", f"1L AS {count_name}")
-        views = [
-            spark.table(f"{database}.{name}").selectExpr(f"'{name}' AS view_name", *columns)
-            for name in VIEWS
-        ]
-        return scratch.materialize(union_all(views))
+        views = {name: spark.table(f"{database}.{name}") for name in VIEWS}
+        rows = [views[name].selectExpr(f"'{name}' AS view_name", *columns) for name in VIEWS]
+        # `tvl_current` rests on these rows, one per pool, and would join all syncs again for them.
+        reserves = views["dex_reserves"].persist(StorageLevel.DISK_ONLY)
+        try:
+            return scratch.materialize(union_all(rows))
+        finally:
+            reserves.unpersist()
 
     before = reading("rows_before")
     ingest(warehouse, Tables(spark, data_dir).feed)

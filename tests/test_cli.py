@@ -1,5 +1,6 @@
 """The command line reaches the jobs with the right arguments."""
 
+import re
 import time
 
 import pytest
@@ -8,6 +9,7 @@ from dexloom import Market, Tables, Warehouse, cli
 from dexloom.catalog import QUERIES
 from dexloom.config import BUILD_TIME, DAY
 from dexloom.plans import catalog_views, views
+from dexloom.sources import scratch
 from dexloom.sources.schemas import INPUT_TABLES
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows, records
@@ -88,6 +90,36 @@ def test_a_reader_of_permanent_views_sees_a_new_batch(spark, tmp_path):
     ]
 
 
+def test_a_reading_of_odd_rows_joins_the_reserves_once(spark, tmp_path, monkeypatch, capsys):
+    readings, materialize = [], scratch.materialize
+
+    def watching(rows):
+        if "view_name" in rows.columns:
+            rows.explain()
+            readings.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(scratch, "materialize", watching)
+    twice = [samples.swap("twice", None, None, "A", None, samples.NATIVE, 1)] * 2
+    data_dir = samples.write_tables(
+        tmp_path,
+        tokens_info=[{"id": samples.NATIVE, "decimals": 9}, {"id": "A"}, {"id": "A"}, {"id": None}],
+        exchange_event=[*twice, {"id": "blank"}],
+        message_feed=feed_rows(message("sync"), None),
+        decoded_payloads=samples.payload_rows(sync=samples.sync_event()),
+        **samples.pool_tables(("pool", samples.NATIVE, 1, "A", 1), ("half", None, 1, "A", 1)),
+    )
+    assert set(catalog_views.lasting_views(spark, data_dir).collect()) == {
+        ("dex_reserves", "pool", 2, 2, True),
+        ("dex_swaps", "twice", 4, 4, False),
+        ("token_info", None, 1, 1, False),
+        ("token_info", samples.NATIVE, 1, 1, False),
+        ("token_info", "A", 2, 2, False),
+        ("tvl_current", "pool", 2, 2, True),
+    }
+    assert [len(re.findall("InMemoryTableScan|Scan In-memory", x)) for x in readings] == [2, 2]
+
+
 def test_a_warehouse_refuses_another_seed(spark, odd_dir, warehouse_dir, tmp_path):
     assert Warehouse.open(spark, warehouse_dir, f"{odd_dir}/").seed_dir.endswith(odd_dir)
     with pytest.raises(ValueError, match="seed_dir"):
